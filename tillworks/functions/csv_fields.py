@@ -4,9 +4,11 @@ Spark's own CSV parser repairs stray quotes, accepts numbers such as ``1e3`` and
 field was wrong. A load that must refuse bad files, and give the reason, needs these checks.
 """
 
-from collections.abc import Iterable
+import re
+from collections.abc import Mapping, Sequence
 
-from tillworks.functions.expressions import choose, literal
+from tillworks.functions.expressions import choose, literal, record
+from tillworks.sources.schemas import Field
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -17,42 +19,97 @@ _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _INTEGER = r"\A[+-]?\d++\z"
 _DECIMAL = r"\A[+-]?\d++(?:\.\d++)?\z"
 
+# Values that are sure to fit: a day that every year has, and numbers with digits to spare.
+_SAFE_DAY = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+)
+_SAFE_VALUES = {
+    "timestamp_ntz": rf"[12]\d\d\d-(?:{_SAFE_DAY}) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+    "int": r"-?\d{1,9}+",
+    "bigint": r"-?\d{1,18}+",
+}
+
 
 def split_record(line: str) -> str:
-    """The array of a record's fields, quotes removed; null if its quoting is broken."""
-    tokens = f"regexp_extract_all(',' || {line}, {literal(f',({_FIELD})')}, 1)"
-    unquoted = """if(startswith(t, '"'), replace(substr(t, 2, length(t) - 2), '""', '"'), t)"""
+    """The array of a record's fields, still in their quotes; null if its quoting is broken."""
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE {literal(_RECORD)} THEN transform({tokens}, t -> {unquoted})
+        WHEN {line} RLIKE {literal(_RECORD)}
+            THEN regexp_extract_all(',' || {line}, {literal(f",({_FIELD})")}, 1)
     END"""
 
 
-def is_blank(field: str) -> str:
-    """Whether a field is empty or holds only spaces and tabs."""
-    return f"(btrim({field}, ' \\t') = '')"
+def unquote(token: str) -> str:
+    """The text of a field from ``split_record``."""
+    inner = f"""replace(substr({token}, 2, length({token}) - 2), '""', '"')"""
+    return f"""if(startswith({token}, '"'), {inner}, {token})"""
 
 
-def field_value(field: str, sql_type: str) -> str:
-    """A field as ``sql_type``. Blank fields are null; other text keeps its padding."""
-    return f"try_cast(if({is_blank(field)}, NULL, {field}) AS {sql_type})"
+def field_value(text: str, sql_type: str) -> str:
+    """A good field as ``sql_type``. Blank fields are null; other text keeps its padding."""
+    if sql_type == "string":
+        return f"if({_is_blank(text)}, NULL, {text})"
+    return f"try_cast({text} AS {sql_type})"
 
 
-def field_problem(field: str, column: str, sql_types: Iterable[str]) -> str:
-    """Why a field cannot load, or null if it can.
+def record_problem(line: str, feed: str, layouts: Mapping[str, Sequence[Field]]) -> str:
+    """Why a record cannot load into the columns that ``layouts`` gives its feed; null if it can.
 
-    ``column`` is a struct of the target's ``sql_type``, one of ``sql_types``, and its ``width``.
+    One pattern per feed lets the plainly good records through. Only the others are split and
+    checked field by field, which costs ten times as much.
     """
-    checks = {sql_type: _type_problem(field, sql_type, f"{column}.width") for sql_type in sql_types}
-    return f"if({is_blank(field)}, NULL, {choose(f'{column}.sql_type', checks)})"
+    plainly_good = choose(
+        feed, {name: f"{line} RLIKE {literal(_safe_record(f))}" for name, f in layouts.items()}
+    )
+    columns = choose(feed, {name: _column_list(fields) for name, fields in layouts.items()})
+    sql_types = sorted({field.sql_type for fields in layouts.values() for field in fields})
+    problem = choose("c.sql_type", {t: _field_problem("f", t, "c.width") for t in sql_types})
+    problems = f"""zip_with(
+        transform(r.tokens, t -> {unquote("t")}), r.columns,
+        (f, c) -> if({_is_blank("f")}, NULL, {problem})
+    )"""
+    verdict = f"""CASE
+        WHEN r.columns IS NULL THEN 'unknown_feed'
+        WHEN NOT array_size(r.tokens) <=> array_size(r.columns) THEN 'bad_fields'
+        ELSE get(array_compact({problems}), 0)
+    END"""
+    # The one-element array names the split record, so that it is computed once and only if needed.
+    split = record({"tokens": split_record(line), "columns": columns})
+    return f"if({plainly_good}, NULL, transform(array({split}), r -> {verdict})[0])"
 
 
-def _type_problem(field: str, sql_type: str, width: str) -> str:
+def _is_blank(text: str) -> str:
+    return f"btrim({text}, ' \\t') = ''"
+
+
+def _field_problem(text: str, sql_type: str, width: str) -> str:
     if sql_type == "string":
-        return f"if(length({field}) > {width}, 'too_long', NULL)"
+        return f"if(length({text}) > {width}, 'too_long', NULL)"
     if sql_type == "timestamp_ntz":
         spelling, reason = _TIMESTAMP, "bad_timestamp"
     else:
         spelling, reason = _DECIMAL if sql_type.startswith("decimal") else _INTEGER, "bad_number"
-    fits = f"try_cast({field} AS {sql_type}) IS NOT NULL"
-    return f"if({field} RLIKE {literal(spelling)} AND {fits}, NULL, '{reason}')"
+    fits = f"try_cast({text} AS {sql_type}) IS NOT NULL"
+    return f"if({text} RLIKE {literal(spelling)} AND {fits}, NULL, '{reason}')"
+
+
+def _column_list(fields: Sequence[Field]) -> str:
+    columns = (
+        record({"sql_type": literal(field.sql_type), "width": f"int({literal(field.width)})"})
+        for field in fields
+    )
+    return f"array({', '.join(columns)})"
+
+
+def _safe_record(fields: Sequence[Field]) -> str:
+    values = (f"(?:{_safe_value(field)})?+" for field in fields)
+    return r"\A" + ",".join(f'(?:"{value}"|{value})' for value in values) + r"\z"
+
+
+def _safe_value(field: Field) -> str:
+    if field.sql_type == "string":
+        return f'[^",]{{0,{field.width or ""}}}+'
+    if decimal := re.fullmatch(r"decimal\((\d+),(\d+)\)", field.sql_type):
+        whole_digits = int(decimal[1]) - int(decimal[2])
+        return rf"-?\d{{1,{whole_digits - 1}}}+(?:\.\d++)?+"
+    return _SAFE_VALUES[field.sql_type]

@@ -220,7 +220,10 @@ def sliced_overviews(report: DataFrame, slices: Mapping[str, Slice]) -> DataFram
     item = choose("breakdown", {name: panel.item for name, panel in _PANELS.items()})
     sort_key = choose("breakdown", {name: panel.sort_key for name, panel in _PANELS.items()})
     limit = translate("breakdown", {name: panel.limit for name, panel in _PANELS.items()})
-    place = f"row_number() OVER (PARTITION BY slice_name, breakdown ORDER BY {sort_key}, item)"
+    # Null groups are ranked last and dropped afterwards. Dropped any earlier, Spark would move
+    # the test below the aggregation and label every order eight times.
+    order = f"item IS NULL, {sort_key}, item"
+    place = f"row_number() OVER (PARTITION BY slice_name, breakdown ORDER BY {order})"
     shown = {
         measure: choose(
             "breakdown", {name: p.measures.get(measure, "NULL") for name, p in _PANELS.items()}
@@ -230,9 +233,8 @@ def sliced_overviews(report: DataFrame, slices: Mapping[str, Slice]) -> DataFram
     return (
         union_all([counted, placeholders])
         .selectExpr("*", f"{item} AS item")
-        .where("item IS NOT NULL")
         .selectExpr("*", f"{place} AS place")
-        .where(f"place <= coalesce({limit}, place)")
+        .where(f"item IS NOT NULL AND place <= coalesce({limit}, place)")
         .withColumns(dict(zip(shown, named(**shown))))
         .selectExpr("slice_name", "breakdown AS panel", "item", "place", "orders", *shown)
     )

@@ -62,12 +62,13 @@ def breakdowns(
     breakdown) and the ``measures``, separately for each value of the ``within`` columns.
     """
     columns = list(dict.fromkeys(column for keys in dimensions.values() for column in keys))
-    cases = " ".join(
-        f"WHEN {' AND '.join(f'grouping({c}) = {int(c not in keys)}' for c in columns)} "
-        f"THEN {literal(name)}"
+    # A grouping id has one bit per column, set if the row is not grouped by that column.
+    ids = {
+        name: int("".join("0" if column in keys else "1" for column in columns), 2)
         for name, keys in dimensions.items()
-    )
+    }
+    names = f"map({', '.join(f'{number}L, {literal(name)}' for name, number in ids.items())})"
     sets = [[*within, *keys] for keys in dimensions.values()]
     return rows.groupingSets(sets, *within, *columns).agg(
-        *named(breakdown=f"CASE {cases} END", **measures)
+        *named(breakdown=f"{names}[grouping_id()]", **measures)
     )

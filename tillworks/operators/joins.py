@@ -32,9 +32,10 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     theirs = [f"_their_{key}" for key in keys]
     equal = [f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs)})"]
-    equal += [f"{ours} = {their}" for ours, their in zip(keys, theirs)]
-    renamed = table.withColumnsRenamed(dict(zip(keys, theirs)))
-    return rows.join(renamed, F.expr(" AND ".join(equal)), how).drop(*theirs)
+    for key, their_key in zip(keys, theirs):
+        equal.append(f"{key} = {their_key}")
+        table = table.withColumnRenamed(key, their_key)
+    return rows.join(table, F.expr(" AND ".join(equal)), how).drop(*theirs)
 
 
 def left_join_many(

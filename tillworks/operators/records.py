@@ -8,8 +8,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tillworks.functions.csv_fields import field_problem, field_value, split_record
-from tillworks.functions.expressions import choose, literal, named, record
+from tillworks.functions.csv_fields import field_value, record_problem, split_record, unquote
+from tillworks.functions.expressions import literal, named
 from tillworks.operators.joins import lookup
 from tillworks.sources.schemas import RAW_TABLES, Table
 
@@ -24,18 +24,9 @@ def judge_lines(lines: DataFrame, tables: Mapping[str, Table] = RAW_TABLES) -> D
     for the leftmost bad field, ``too_long``, ``bad_timestamp`` or ``bad_number``. All feeds are
     judged in the same pass, because a line picks its column list by feed.
     """
-    columns = choose("feed", {feed: _column_list(table) for feed, table in tables.items()})
-    sql_types = sorted({field.sql_type for table in tables.values() for field in table.fields})
-    problems = f"zip_with(fields, columns, (f, c) -> {field_problem('f', 'c', sql_types)})"
-    reason = f"""CASE
-        WHEN NOT {_IS_RECORD} THEN NULL
-        WHEN columns IS NULL THEN 'unknown_feed'
-        WHEN NOT array_size(fields) <=> array_size(columns) THEN 'bad_fields'
-        ELSE get(array_compact({problems}), 0)
-    END"""
-    return lines.selectExpr(
-        "*", f"{split_record('line_text')} AS fields", f"{columns} AS columns"
-    ).selectExpr(*lines.columns, f"{reason} AS reason")
+    layouts = {feed: table.fields for feed, table in tables.items()}
+    problem = record_problem("line_text", "feed", layouts)
+    return lines.selectExpr("*", f"if({_IS_RECORD}, {problem}, NULL) AS reason")
 
 
 def rejected_lines(lines: DataFrame, tables: Mapping[str, Table] = RAW_TABLES) -> DataFrame:
@@ -76,13 +67,13 @@ def typed_records(
 
     Pass only lines that were judged good; a bad field would quietly become null here.
     """
-    values = [
-        f"{field_value(f'get(fields, {position})', field.sql_type)} AS {field.name}"
-        for position, field in enumerate(tables[feed].fields)
-    ]
+    fields = tables[feed].fields
+    texts = (f"{unquote(f'get(tokens, {i})')} AS {field.name}" for i, field in enumerate(fields))
+    values = (f"{field_value(field.name, field.sql_type)} AS {field.name}" for field in fields)
     return (
         lines.where(f"feed = {literal(feed)} AND {_IS_RECORD}")
-        .selectExpr("file_name", "line_no", f"{split_record('line_text')} AS fields")
+        .selectExpr("file_name", "line_no", f"{split_record('line_text')} AS tokens")
+        .selectExpr("file_name", "line_no", *texts)
         .selectExpr("file_name", "line_no", *values)
     )
 
@@ -90,11 +81,3 @@ def typed_records(
 def typed_rows(lines: DataFrame, feed: str, tables: Mapping[str, Table] = RAW_TABLES) -> DataFrame:
     """The records of one feed, exactly as its raw table stores them."""
     return typed_records(lines, feed, tables).drop("file_name", "line_no")
-
-
-def _column_list(table: Table) -> str:
-    columns = (
-        record({"sql_type": literal(field.sql_type), "width": f"int({literal(field.width)})"})
-        for field in table.fields
-    )
-    return f"array({', '.join(columns)})"
