@@ -28,7 +28,7 @@ class Features:
 
     @property
     def names(self) -> list[str]:
-        """The entries of the feature vector, in order."""
+        """The entries of an encoded ``point``, in order."""
         return [*self.categories, *self.numbers, *(f"{name}_missing" for name in self.numbers)]
 
 
@@ -51,7 +51,7 @@ def level_effects(examples: DataFrame, features: Features, prior_examples: int =
 
 
 def encode(examples: DataFrame, features: Features, effects: DataFrame) -> DataFrame:
-    """Add the ``features`` vector. Unseen levels have no effect, and missing numbers are flagged."""
+    """Add the array ``point``. Unseen levels have no effect, and missing numbers are flagged."""
     rows = examples
     for name, value in features.categories.items():
         known = effects.where(f"feature = {literal(name)}")
@@ -65,8 +65,8 @@ def encode(examples: DataFrame, features: Features, effects: DataFrame) -> DataF
         *features.numbers.values(),
         *(f"{value} IS NULL" for value in features.numbers.values()),
     ]
-    vector = F.expr(f"array({', '.join(f'coalesce(double({entry}), 0)' for entry in entries)})")
-    return rows.select(*examples.columns, array_to_vector(vector).alias("features"))
+    point = ", ".join(f"coalesce(double({entry}), 0)" for entry in entries)
+    return rows.selectExpr(*examples.columns, f"array({point}) AS point")
 
 
 def standardise(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
@@ -93,19 +93,21 @@ def grid_cells(points: DataFrame, dimensions: int, cell_width: float = 0.1) -> D
     return points.groupBy(*cell).agg(*named(point=centre, weight="count(*)"))
 
 
-def fit_clusters(cells: DataFrame, clusters: int, restarts: int = 4) -> KMeansModel:
-    """The tightest of several k-means fits to weighted cells; one start can end badly."""
+def assign_clusters(
+    points: DataFrame, cells: DataFrame, clusters: int, restarts: int = 3
+) -> DataFrame:
+    """Add ``cluster_id``, from the tightest of several k-means fits to the points' ``cells``."""
+    k = min(clusters, cells.count())
+    if k < 2:
+        return points.withColumn("cluster_id", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, weightCol="weight", tol=0.01).fit(_as_vectors(cells))
+        kmeans = KMeans(k=k, seed=seed, weightCol="weight", initMode="random", tol=0.01)
+        return kmeans.fit(as_vectors(cells))
 
     models = map_concurrently(cells.sparkSession, fit, range(restarts)).values()
-    return min(models, key=lambda model: model.summary.trainingCost)
-
-
-def assign_clusters(points: DataFrame, model: KMeansModel) -> DataFrame:
-    """Add ``cluster_id``, the number of the nearest centre."""
-    assigned = model.transform(_as_vectors(points))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    assigned = tightest.transform(as_vectors(points))
     return assigned.withColumnRenamed("prediction", "cluster_id").drop("features")
 
 
@@ -126,5 +128,6 @@ def area_under_roc(scored: DataFrame, label: str, probability: str, bins: int =
     )
 
 
-def _as_vectors(points: DataFrame) -> DataFrame:
+def as_vectors(points: DataFrame) -> DataFrame:
+    """Add ``features``: the ``point`` array in the form that MLlib reads."""
     return points.withColumn("features", array_to_vector(F.col("point")))

@@ -45,9 +45,12 @@ class DailyBatch:
             raise LookupError("the daily job has never run in this warehouse")
         return cls(store, datetime.strptime(tags[-1].partition("-")[0], _RUN_ID_FORMAT))
 
+    def is_complete(self) -> bool:
+        return self._is_finished("report")
+
     def run(self) -> None:
         """Do the steps that are left. A failed gate ends the run before completion and report."""
-        if self._is_finished("report"):
+        if self.is_complete():
             return
         with logged_run(self.store, "shop_daily", self.run_time) as run:
             if self.run_to_gate():
@@ -141,7 +144,7 @@ def resume_daily_batch(
 ) -> DataFrame:
     """Restart the latest daily run; with ``quarantine``, first set aside what fails the gate."""
     batch = DailyBatch.latest(Warehouse(spark, warehouse, source))
-    if quarantine and not batch.run_to_gate():
+    if quarantine and not batch.is_complete() and not batch.run_to_gate():
         batch.quarantine_offenders()
     return run_daily_batch(spark, source, warehouse, batch.run_time)
 

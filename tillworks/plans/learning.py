@@ -7,10 +7,9 @@ two are always published together. ``<name>_weights`` lists what each feature co
 
 from datetime import date, datetime
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +34,14 @@ DELIVERY_MODEL = "delivery_days_model"
 RETURN_MODEL = "repeat_purchase_model"
 BUYER_CLUSTERS = "buyer_value_clusters"
 
+DELIVERY_INPUTS = (
+    "stg_market_orders",
+    "stg_market_customers",
+    "stg_market_order_items",
+    "dim_market_products",
+    "dim_market_sellers",
+)
+
 _FITTED = "_fitted"
 
 
@@ -51,15 +58,8 @@ def delivery_days_model(
     """
     catalog = Catalog(spark, source, warehouse)
     store = catalog.store
-    tables = (
-        "stg_market_orders",
-        "stg_market_customers",
-        "stg_market_order_items",
-        "dim_market_products",
-        "dim_market_sellers",
-    )
     with Scratch(spark) as scratch:
-        examples = scratch.save(delivery_examples(*(catalog[name] for name in tables)))
+        examples = scratch.save(delivery_examples(*(catalog[name] for name in DELIVERY_INPUTS)))
         earlier = examples.where(f"to_date(ordered_at) < {literal(train_before)}")
         later = examples.where(f"to_date(ordered_at) >= {literal(train_before)}")
         regression = LinearRegression(solver="normal", regParam=0.001)
@@ -84,7 +84,8 @@ def predict_delivery_days(store: Warehouse, orders: DataFrame) -> DataFrame:
     """Add ``predicted_days`` from the stored model."""
     low, high = DELIVERY_DAYS_RANGE
     days = f"greatest({low}, least({high}, expm1(prediction))) AS predicted_days"
-    return _apply(store, DELIVERY_MODEL, orders, DELIVERY_FEATURES).selectExpr(*orders.columns, days)
+    scored = _apply(store, DELIVERY_MODEL, LinearRegressionModel, orders, DELIVERY_FEATURES)
+    return scored.selectExpr(*orders.columns, days)
 
 
 def repeat_purchase_model(
@@ -97,12 +98,12 @@ def repeat_purchase_model(
     """Learn from first orders who comes back within 180 days, and score the next cohort."""
     catalog = Catalog(spark, source, warehouse)
     store = catalog.store
-    with catalog.computed_once(REPORT) as report, Scratch(spark) as scratch:
-        buyers = scratch.save(first_orders(report))
+    with Scratch(spark) as scratch:
+        buyers = scratch.save(first_orders(catalog[REPORT]))
         earlier = buyers.where(f"to_date(ordered_at) < {literal(train_before)}")
         later = buyers.where(f"to_date(ordered_at) >= {literal(train_before)}")
         cohort = later.where(f"to_date(ordered_at) < {literal(score_before)}")
-        classifier = LogisticRegression(family="binomial", regParam=0.001, maxIter=25, tol=1e-4)
+        classifier = LogisticRegression(family="binomial", regParam=0.001, maxIter=25, tol=0.001)
         _train(store, RETURN_MODEL, earlier, RETURN_FEATURES, classifier)
         scores = store.overwrite(
             "repeat_purchase_scores",
@@ -116,7 +117,8 @@ def repeat_purchase_model(
 def predict_return(store: Warehouse, buyers: DataFrame) -> DataFrame:
     """Add each buyer's ``probability`` of coming back, from the stored model."""
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return _apply(store, RETURN_MODEL, buyers, RETURN_FEATURES).select(*buyers.columns, probability)
+    scored = _apply(store, RETURN_MODEL, LogisticRegressionModel, buyers, RETURN_FEATURES)
+    return scored.select(*buyers.columns, probability)
 
 
 def cluster_buyers(
@@ -132,10 +134,7 @@ def cluster_buyers(
         buyers = scratch.save(buyer_values(catalog[REPORT], (as_of or now()).date()))
         points = learning.standardise(buyers, BUYER_VALUE_FEATURES)
         cells = scratch.save(learning.grid_cells(points, len(BUYER_VALUE_FEATURES)))
-        if cells.isEmpty():
-            assigned = points.withColumn("cluster_id", F.lit(0))
-        else:
-            assigned = learning.assign_clusters(points, learning.fit_clusters(cells, clusters))
+        assigned = learning.assign_clusters(points, cells, clusters)
         centre = {name: f"avg(point[{axis}])" for axis, name in enumerate(BUYER_VALUE_FEATURES)}
         typical = {f"avg_{c}": f"double(avg({c}))" for c in ("recency_days", "order_count", "spend")}
         centres = assigned.groupBy("cluster_id").agg(*named(buyers="count(*)", **centre, **typical))
@@ -148,28 +147,33 @@ def _train(
     name: str,
     examples: DataFrame,
     features: learning.Features,
-    estimator: Estimator,
+    estimator: LinearRegression | LogisticRegression,
 ) -> None:
+    spark = store.spark
     effects = store.draft(name, learning.level_effects(examples, features))
-    if examples.isEmpty():
-        # MLlib cannot fit nothing; two blank examples give a model that knows nothing instead.
-        blank = array_to_vector(F.array_repeat(F.lit(0.0), len(features.names)))
-        training = store.spark.range(2).select(F.col("id").alias("label"), blank.alias("features"))
-    else:
-        encoded = learning.encode(examples, features, effects.rows)
-        training = encoded.selectExpr(f"{features.label} AS label", "features")
-    fitted = Pipeline(stages=[estimator]).fit(training)
+    encoded = learning.encode(examples, features, effects.rows)
+    with Scratch(spark) as scratch:
+        training = scratch.save(encoded.selectExpr(f"{features.label} AS label", "point"))
+        if training.isEmpty():
+            # MLlib cannot fit nothing; two blank examples give a model that knows nothing instead.
+            blank = f"array_repeat(0D, {len(features.names)}) AS point"
+            training = spark.range(2).selectExpr("id AS label", blank)
+        fitted = estimator.fit(learning.as_vectors(training))
     fitted.save(f"{effects.folder}/{_FITTED}")
     store.publish(effects)
     weights = (
         {"feature": feature, "weight": float(weight)}
-        for feature, weight in zip(features.names, fitted.stages[0].coefficients.toArray())
-    )
-    store.overwrite(
-        f"{name}_weights", literal_rows(store.spark, weights, "feature string, weight double")
+        for feature, weight in zip(features.names, fitted.coefficients.toArray())
     )
+    store.overwrite(f"{name}_weights", literal_rows(spark, weights, "feature string, weight double"))
 
 
-def _apply(store: Warehouse, name: str, rows: DataFrame, features: learning.Features) -> DataFrame:
-    fitted = PipelineModel.load(f"{store.latest_folder(name)}/{_FITTED}")
-    return fitted.transform(learning.encode(rows, features, store.read(name)))
+def _apply(
+    store: Warehouse,
+    name: str,
+    kind: type[LinearRegressionModel | LogisticRegressionModel],
+    rows: DataFrame,
+    features: learning.Features,
+) -> DataFrame:
+    fitted = kind.load(f"{store.latest_folder(name)}/{_FITTED}")
+    return fitted.transform(learning.as_vectors(learning.encode(rows, features, store.read(name))))

@@ -9,7 +9,7 @@ from tillworks.functions.expressions import named
 from tillworks.functions.numbers import money
 from tillworks.operators.daily_report import report_totals
 from tillworks.operators.frames import side_by_side, union_all
-from tillworks.operators.rules import Rule, quality_summary
+from tillworks.operators.rules import Rule, quality_gate, quality_summary
 from tillworks.operators.suites import report_rules
 from tillworks.plans.bookkeeping import logged_run, now
 from tillworks.plans.catalog import MARKET_MODELS, REPORT
@@ -30,6 +30,7 @@ def run_market_batch(
     source: str | None = None,
     run_time: datetime | None = None,
     rules: Sequence[Rule] | None = None,
+    raise_on_failure: bool = True,
 ) -> DataFrame:
     """Load the new files of a landing folder, rebuild the marketplace models and validate them.
 
@@ -52,6 +53,8 @@ def run_market_batch(
         else:
             run.status = "failed"
         run.rows_processed = report.rows.count()
+    if raise_on_failure:
+        quality_gate(verdicts)
     return side_by_side(
         files,
         report_totals(report.rows).selectExpr(
@@ -73,7 +76,7 @@ def market_batch_run(
 ) -> DataFrame:
     """Run the marketplace job on the archived files."""
     with replayed_landing(spark, source, MARKET_TABLES) as landing:
-        return run_market_batch(spark, landing, warehouse, source, run_time)
+        return run_market_batch(spark, landing, warehouse, source, run_time, raise_on_failure=False)
 
 
 def _load_new_files(store: Warehouse, landing: str) -> DataFrame:
