@@ -23,12 +23,13 @@ def test_clean_data_goes_through_every_step(spark, tmp_path, warehouse):
     steps = daily_batch.run_daily_batch(spark, source, warehouse, RUN_TIME)
     observed = by_key(steps, "step_name", "observed")
     assert rows_of(steps, "status") == {("success",): 8}
-    assert [observed[s] for s in ("source_count", "build", "log_completion", "report")] == [2, 1, 4, 3]
+    assert (observed["source_count"], observed["build"]) == (2, 1)
+    assert (observed["log_completion"], observed["report"]) == (4, 3)
     store = Warehouse(spark, warehouse)
     assert store.read(daily_batch.COMPLETIONS).collect() == [(RUN_TIME, 4, 4)]
 
 
-def test_a_run_that_failed_its_gate_resumes_without_rebuilding(spark, tmp_path, warehouse, crash_on):
+def test_a_failed_run_resumes_without_rebuilding(spark, tmp_path, warehouse, crash_on):
     source = write_source(tmp_path / "source", raw_orders=[GOOD_ORDER, (2,), (2,)])
     store = Warehouse(spark, warehouse)
     with pytest.raises(QualityGateError, match="order_id_unique"):

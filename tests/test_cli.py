@@ -30,6 +30,6 @@ def test_an_exported_table_loads_back_unchanged(spark, sources, tmp_path, wareho
     feed, source, landing = "raw_market_orders", sources["awkward"], str(tmp_path / "landing")
     export = ["--export", f"{landing}/{feed}", "--format", "csv"]
     assert cli.main(["run_sql", "--source", source, "--sql", f"SELECT * FROM {feed}", *export]) == 0
-    assert cli.main(["ingest", "--landing", landing, "--warehouse", warehouse, "--feeds", feed]) == 0
+    assert cli.main(["ingest", "--landing", landing, "--warehouse", warehouse]) == 0
     original = Warehouse(spark, source=source).read(feed)
     assert rows_of(Warehouse(spark, warehouse).read(feed)) == rows_of(original)

@@ -34,7 +34,8 @@ def test_look_alike_segment_tables_differ_in_nulls_and_in_order(report_of):
 
 
 def test_a_tie_at_the_end_of_a_top_list_goes_to_the_lower_key(report_of):
-    report = report_of(*({"customer_state": s, "primary_category": s} for s in ("b", "Z", None, "a")))
+    keys = ("b", "Z", None, "a")
+    report = report_of(*({"customer_state": key, "primary_category": key} for key in keys))
     assert firsts(business.state_ranking(report, limit=2)) == ["Z", "a"]
     assert firsts(business.top_categories(report, limit=2)) == ["Z", "a"]
     assert by_key(insights.slowest_states(report), "customer_state", "place")[None] == 4

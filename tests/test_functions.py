@@ -38,8 +38,11 @@ def test_an_identifier_may_hold_any_character(spark):
     assert spark.range(1).toDF("a`b c").selectExpr(identifier("a`b c")).first()[0] == 0
 
 
+QUOTIENTS = st.tuples(st.integers(-(10**14), 10**14), st.integers(-(10**9), 10**9))
+
+
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(-(10**14), 10**14), st.integers(-(10**9), 10**9)), min_size=30))
+@given(st.lists(QUOTIENTS, min_size=30))
 @example([(49_999, 100_000), (1, 2), (-1, 2), (201, 2), (5, 0), (10**19 - 1, 2 * 10**12)])
 def test_ratio_rounds_the_exact_quotient_half_away_from_zero(spark, cases):
     rows = [{"amount": Decimal(cents) / 100, "divisor": divisor} for cents, divisor in cases]
@@ -93,5 +96,5 @@ def test_first_row_puts_nulls_last_in_both_directions(spark):
 
 
 def test_side_by_side_keeps_nulls(spark):
-    combined = side_by_side(spark.sql("SELECT 1 AS a, int(NULL) AS b"), spark.sql("SELECT 'x' AS c"))
+    combined = side_by_side(spark.sql("SELECT 1 a, int(NULL) b"), spark.sql("SELECT 'x' c"))
     assert combined.collect() == [(1, None, "x")]

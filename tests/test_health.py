@@ -82,7 +82,10 @@ def test_stored_thresholds_replace_the_defaults(spark, tmp_path):
     [("running", "green", "success"), (None, "yellow", "warning"), ("failed", "red", "failure")],
 )
 def test_the_monitor_logs_its_worst_light(spark, tmp_path, warehouse, build_status, light, logged):
-    runs = [("1", "market_ingestion", "2024-01-01", "failed"), ("2", "market_ingestion", "2024-02-01")]
+    runs = [
+        ("1", "market_ingestion", "2024-01-01", "failed"),
+        ("2", "market_ingestion", "2024-02-01"),
+    ]
     if build_status:
         runs.append(("3", "market_build", None, build_status))
     source = write_source(tmp_path / "source", run_log=runs, table_thresholds=[])
@@ -103,7 +106,8 @@ def test_a_failing_agent_does_not_stop_the_others(spark, tmp_path, warehouse):
         "insights": True,
     }
     store = Warehouse(spark, warehouse)
-    assert rows_of(store.read("agent_activity_log"), "agent_name") == {("quality",): 1, ("insights",): 1}
+    logged = rows_of(store.read("agent_activity_log"), "agent_name")
+    assert logged == {("quality",): 1, ("insights",): 1}
     assert by_key(store.read("critical_nulls"), "column_name", "null_count") == {
         "order_id": 0,
         "customer_id": 1,

@@ -85,9 +85,8 @@ def test_buyer_clusters(spark, built, data):
     assert by_key(centres, "cluster_id", "buyers") == Counter(labels)
     assert set(labels) <= set(range(5))
     if data == "sample":
-        points = np.array(
-            [(r.recency_days, np.log(r.order_count), np.log1p(max(0, float(r.spend)))) for r in rows]
-        )
+        recency, orders, spend = np.array([row[1:4] for row in rows], dtype=float).T
+        points = np.column_stack([recency, np.log(orders), np.log1p(spend.clip(min=0))])
         points = (points - points.mean(0)) / points.std(0)
         within = sum(points[labels == n].var(0).sum() * (labels == n).sum() for n in set(labels))
         assert within <= 0.4 * (points**2).sum()

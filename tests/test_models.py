@@ -31,7 +31,7 @@ def test_shop_orders_survive_unknown_customers_and_double_with_repeated_ones(spa
     source = write_source(
         tmp_path,
         raw_orders=[(1, "twice"), (2, "TWICE"), (3, "nameless"), (4, None)],
-        raw_customers=[("twice", "A", "B"), ("twice", "A", "B"), ("nameless", "A"), (None, "N", "N")],
+        raw_customers=2 * [("twice", "A", "B")] + [("nameless", "A"), (None, "N", "N")],
     )
     assert rows_of(Catalog(spark, source)["fct_orders"], "order_id", "customer_name") == {
         (1, "A B"): 2,
@@ -70,7 +70,7 @@ def test_items_and_payments_do_not_multiply_each_other(spark, tmp_path):
 
 def test_speed_tiers_count_calendar_days_and_follow_their_cut_offs(spark, tmp_path):
     orders = [
-        (str(days), None, None, "2024-01-02 23:00:00", None, None, f"2024-01-{2 + days:02} 01:00:00")
+        (days, None, None, "2024-01-02 23:00:00", None, None, f"2024-01-{2 + days:02} 01:00:00")
         for days in (-1, 7, 8, 14, 15)
     ]
     source = write_source(tmp_path, raw_market_orders=[*orders, ("never",)])
@@ -95,8 +95,9 @@ def test_segments_count_distinct_orders_and_follow_their_cut_offs(spark, tmp_pat
         buyers = models.dim_market_customers(spark, source, **cut_offs)
         return by_key(buyers, "order_count", "customer_segment")
 
-    assert segments() == {0: None, 1: "One Time", 2: "Repeat", 3: "Loyal"}
-    assert segments(repeat_from=3, loyal_from=9) == {0: None, 1: "One Time", 2: "One Time", 3: "Repeat"}
+    usual = {0: None, 1: "One Time", 2: "Repeat", 3: "Loyal"}
+    assert segments() == usual
+    assert segments(repeat_from=3, loyal_from=9) == usual | {2: "One Time", 3: "Repeat"}
 
 
 @pytest.mark.parametrize("name", MODELS)

@@ -41,11 +41,12 @@ def test_only_queries_run(spark, sources, sql):
 
 
 def test_drilling_down_finds_a_planted_cause(spark, sources, report_of, warehouse):
+    planted = ("O'X", "toys")
     orders = [
         {
             "customer_state": state,
             "primary_category": category,
-            "delivery_status": "Late" if (state, category) == ("O'X", "toys") or n == 0 else "On Time",
+            "delivery_status": "Late" if (state, category) == planted or n == 0 else "On Time",
         }
         for state in ("A", "B", "O'X", None)
         for category in ("toys", "books", None)

@@ -70,9 +70,9 @@ def test_a_huge_quoted_field_is_read_whole(spark):
 
 def test_typing_keeps_text_and_rounds_money_half_away_from_zero(spark):
     lines = lines_frame(spark, ITEMS, '007, \t," p,""q"" ",\t,2024-03-10 02:30:00,1.005,"-1.005"')
-    assert records.typed_rows(lines, ITEMS).collect() == [
-        ("007", None, ' p,"q" ', None, datetime(2024, 3, 10, 2, 30), Decimal("1.01"), Decimal("-1.01"))
-    ]
+    (row,) = records.typed_rows(lines, ITEMS).collect()
+    assert row[:4] == ("007", None, ' p,"q" ', None)
+    assert row[4:] == (datetime(2024, 3, 10, 2, 30), Decimal("1.01"), Decimal("-1.01"))
 
 
 def split_by_hand(line: str) -> list[str] | None:

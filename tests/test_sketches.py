@@ -27,7 +27,8 @@ def orders(spark):
 
 def test_distinct_buyers_are_within_five_percent(orders):
     buyers = defaultdict(list)
-    for row in orders.dropna(subset=["customer_unique_id", "customer_state", "order_year"]).collect():
+    known = orders.dropna(subset=["customer_unique_id", "customer_state", "order_year"])
+    for row in known.collect():
         for cell in product((row.customer_state, None), (row.order_year, None)):
             buyers[cell].append(row.customer_unique_id)
     estimates = sketches.active_buyers(orders).collect()
@@ -69,7 +70,8 @@ def test_all_frequent_ids_are_reported_and_no_rare_one(orders, kind):
 
 
 @pytest.mark.parametrize(
-    "estimate", [sketches.active_buyers, sketches.order_quantiles, sketches.frequent_products_sellers]
+    "estimate",
+    [sketches.active_buyers, sketches.order_quantiles, sketches.frequent_products_sellers],
 )
 def test_no_rows_give_no_estimates(orders, estimate):
     assert estimate(orders.limit(0)).collect() == []

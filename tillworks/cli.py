@@ -67,6 +67,8 @@ _OPTION_STYLES: dict[Any, dict[str, Any]] = {
     Mapping[str, Scalar]: {"type": json.loads, "metavar": "JSON"},
 }
 
+_EXPORT_FORMATS = ("parquet", "orc", "json", "csv")
+
 # Exported CSV is spelled the way that a load expects it.
 _CSV_OPTIONS = {
     "header": "true",
@@ -95,14 +97,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillworks", description="Run a warehouse job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
         result = command.add_argument_group("result")
         result.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
         result.add_argument("--export", metavar="FOLDER", help="write all rows to a new folder")
-        result.add_argument("--format", default="parquet", choices=("parquet", "orc", "json", "csv"))
+        result.add_argument("--format", default="parquet", choices=_EXPORT_FORMATS)
     return parser
 
 

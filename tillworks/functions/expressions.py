@@ -39,8 +39,9 @@ def is_in(value: str, allowed: Iterable[Scalar]) -> str:
 
 def within(value: str, low: Scalar, high: Scalar) -> str:
     """Whether ``value`` lies in an inclusive range; a ``None`` bound is open."""
-    bounds = [f"{value} {op} {literal(b)}" for op, b in ((">=", low), ("<=", high)) if b is not None]
-    return f"({' AND '.join(bounds) or 'true'})"
+    bounds = {">=": low, "<=": high}
+    terms = [f"{value} {op} {literal(bound)}" for op, bound in bounds.items() if bound is not None]
+    return f"({' AND '.join(terms) or 'true'})"
 
 
 def translate(value: str, mapping: Mapping[str, Scalar], otherwise: str = "NULL") -> str:

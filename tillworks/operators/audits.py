@@ -120,7 +120,7 @@ def orphan_audit(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 def payment_reconciliation(
     fact: DataFrame, payments: DataFrame, tolerance: float = 0.01
 ) -> DataFrame:
-    """Orders that are unpaid, underpaid or overpaid by more than ``tolerance``, and stray payments."""
+    """Orders that are unpaid or whose payment is over ``tolerance`` off, and stray payments."""
     worth = fact.groupBy("order_id").agg(*named(total_order_value="max(total_order_value)"))
     finding = f"""CASE
         WHEN total_order_value IS NULL THEN 'no_order'

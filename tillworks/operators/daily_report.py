@@ -96,7 +96,8 @@ def report_figures(records: DataFrame) -> DataFrame:
 
     totals = f"array({', '.join(line('totals', literal(name), name) for name in _FIGURES)})"
     sections = [f"transform({s}, e -> {line(s, 'e.item', 'e.count')})" for s in SECTIONS]
-    return records.selectExpr(f"inline(concat({', '.join([totals, *sections])}))", "latest_order_at")
+    lines = f"concat({totals}, {', '.join(sections)})"
+    return records.selectExpr(f"inline({lines})", "latest_order_at")
 
 
 def plain_language(stats: Mapping[str, Any]) -> dict[str, str]:

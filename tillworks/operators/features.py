@@ -61,7 +61,11 @@ BUYER_VALUE_FEATURES = {
 
 
 def delivery_examples(
-    orders: DataFrame, customers: DataFrame, items: DataFrame, products: DataFrame, sellers: DataFrame
+    orders: DataFrame,
+    customers: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    sellers: DataFrame,
 ) -> DataFrame:
     """Delivered orders with ``actual_days`` and what was known about them at purchase.
 
@@ -93,7 +97,8 @@ def delivery_examples(
     baskets = lookup(baskets, products.select("product_id", "product_weight_g"), "product_id")
     baskets = lookup(baskets, _locations(sellers, "seller"), "seller_id")
     homes = one_row_per(customers, "customer_id", "customer_state", "customer_zip_code_prefix")
-    return lookup(lookup(examples, _locations(homes, "customer"), "customer_id"), baskets, "order_id")
+    examples = examples.join(baskets, "order_id", "left")
+    return lookup(examples, _locations(homes, "customer"), "customer_id")
 
 
 def first_orders(report: DataFrame, window_days: int = RETURN_WINDOW_DAYS) -> DataFrame:
@@ -123,7 +128,7 @@ def first_orders(report: DataFrame, window_days: int = RETURN_WINDOW_DAYS) -> Da
 
 
 def buyer_values(report: DataFrame, as_of: date) -> DataFrame:
-    """Recency, number of orders and spend of each buyer with a dated order; an order counts once."""
+    """Recency, distinct orders and their total value, for each buyer with a dated order."""
     orders = (
         report.where("customer_unique_id IS NOT NULL")
         .groupBy("customer_unique_id", "order_id")

@@ -38,11 +38,11 @@ def identity_groups(
     save: Save,
     placeholders: Sequence[str] = PLACEHOLDER_EMAILS,
 ) -> DataFrame:
-    """One row per account: its group by chains of shared addresses, and the group's size and orders.
+    """One row per account: its group by chains of shared addresses, with its size and orders.
 
     Accounts that share an address are linked to the smallest of them instead of to each other.
     """
-    addresses = customers.where(f"NOT {is_in('email', placeholders)}").select("customer_id", "email")
+    addresses = customers.where(f"NOT {is_in('email', placeholders)}")
     shared = (
         addresses.groupBy("email")
         .agg(*named(first_id="min(customer_id)", last_id="max(customer_id)"))
@@ -79,7 +79,9 @@ def _small_star(links: DataFrame) -> DataFrame:
     return (
         lookup(links, parents, "high")
         .selectExpr(
-            "if(low = parent, high, low) AS high", "parent AS low", "moved OR low <> parent AS moved"
+            "if(low = parent, high, low) AS high",
+            "parent AS low",
+            "moved OR low <> parent AS moved",
         )
         .groupBy("high", "low")
         .agg(*named(moved="bool_or(moved)"))

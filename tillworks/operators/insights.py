@@ -53,10 +53,11 @@ INSIGHTS = {
 def answer(report: DataFrame, insight: Insight) -> DataFrame:
     """One insight as its own table: the key, ``orders`` and its measures, in its order."""
     rows = report.where("is_delivered") if insight.delivered_only else report
-    groups = counters_by(rows, insight.key).select(insight.key, "orders", *named(**insight.measures))
+    key = insight.key
+    groups = counters_by(rows, key).select(key, "orders", *named(**insight.measures))
     if insight.sort_key is None:
         return groups
-    ranked = groups.orderBy(F.expr(insight.sort_key).asc_nulls_last(), F.asc_nulls_last(insight.key))
+    ranked = groups.orderBy(F.expr(insight.sort_key).asc_nulls_last(), F.asc_nulls_last(key))
     return ranked if insight.limit is None else ranked.limit(insight.limit)
 
 

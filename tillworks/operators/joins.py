@@ -24,10 +24,9 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. The columns of ``rows`` come first.
 
     Adaptive execution splits an oversized join partition over many tasks, but only if both sides
-    come straight from a shuffle and no later step relies on the join's partitioning. A table that
-    was just grouped by the key breaks the first condition, and a following ``groupBy`` the second;
-    the hot key then silently lands in one task. Joining on the key's hash as well as the key gives
-    the join a partitioning of its own, so it can always be split.
+    come straight from a shuffle. A table that was just grouped by the key does not, and the hot
+    key then silently lands in one task. Joining on the key's hash as well as the key gives the
+    join a shuffle of its own, which can be split.
     """
     keys = [on] if isinstance(on, str) else list(on)
     theirs = [f"_their_{key}" for key in keys]

@@ -20,7 +20,7 @@ from tillworks.session import map_concurrently
 
 @dataclass(frozen=True)
 class Features:
-    """Expressions for what is predicted, and for the categories and numbers it is predicted from."""
+    """Expressions for the label, and for the categories and numbers that predict it."""
 
     label: str
     categories: Mapping[str, str]
@@ -72,7 +72,7 @@ def encode(examples: DataFrame, features: Features, effects: DataFrame) -> DataF
 def standardise(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
     """Add ``point``, the array of ``features`` at mean 0 and variance 1; a constant one is 0."""
     moments = rows.selectExpr(
-        *(f"array(avg({v}), stddev_pop({v}), double(min({v}) < max({v})))" for v in features.values())
+        *(f"struct(avg({v}), stddev_pop({v}), min({v}) < max({v}))" for v in features.values())
     ).first()
     scaled = [
         f"({value} - double({mean!r})) / double({spread!r})" if varies else "0D"
@@ -111,7 +111,9 @@ def assign_clusters(
     return assigned.withColumnRenamed("prediction", "cluster_id").drop("features")
 
 
-def area_under_roc(scored: DataFrame, label: str, probability: str, bins: int = 10_000) -> DataFrame:
+def area_under_roc(
+    scored: DataFrame, label: str, probability: str, bins: int = 10_000
+) -> DataFrame:
     """One row: ``examples``, and the chance that a positive one outscores a negative one.
 
     Probabilities are counted in ``bins`` equal steps, so nothing is sorted; a tie counts half.
@@ -120,10 +122,11 @@ def area_under_roc(scored: DataFrame, label: str, probability: str, bins: int =
         *named(positives=f"count_if({label})", negatives=f"count_if(NOT {label})")
     )
     beaten = "sum(negatives) OVER (ORDER BY step) - negatives / 2 AS beaten"
+    pairs = "double(sum(positives)) * sum(negatives)"
     return steps.selectExpr("*", beaten).agg(
         *named(
             examples="coalesce(sum(positives + negatives), 0)",
-            area_under_roc="try_divide(sum(positives * beaten), double(sum(positives)) * sum(negatives))",
+            area_under_roc=f"try_divide(sum(positives * beaten), {pairs})",
         )
     )
 

@@ -63,7 +63,8 @@ def latest_run_per_job(run_log: DataFrame, expected: Sequence[str] = EXPECTED_JO
     runs = run_log.where("pipeline_name IS NOT NULL").selectExpr(
         "pipeline_name AS job_name", "struct(run_date, run_id, status) AS run"
     )
-    jobs = literal_rows(run_log.sparkSession, ({"job_name": n} for n in expected), "job_name string")
+    names = ({"job_name": name} for name in expected)
+    jobs = literal_rows(run_log.sparkSession, names, "job_name string")
     return (
         union_all([runs, jobs])
         .groupBy("job_name")

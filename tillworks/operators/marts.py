@@ -190,7 +190,8 @@ def rpt_market_orders(
         buyers.select("customer_unique_id", "customer_segment"),
         "customer_unique_id",
     )
-    orders = lookup(lookup(fact, accounts, "customer_id"), payments, "order_id")
+    # Payments come first: a fact table that was just computed is already partitioned for them.
+    orders = lookup(lookup(fact, payments, "order_id"), accounts, "customer_id")
     derived = {
         "delivery_status": """CASE
             WHEN delivered_at IS NULL THEN 'Not Delivered'

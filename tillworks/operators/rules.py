@@ -67,7 +67,8 @@ def expect_in_set(column: str, values: Iterable[Scalar], mostly: float = 1.0) ->
 def expect_between(column: str, low: Scalar, high: Scalar, mostly: float = 1.0) -> Rule:
     """At least the fraction ``mostly`` of the values lies in the range."""
     value = identifier(column)
-    return _row_rule("between", column, f"count({value})", f"NOT {within(value, low, high)}", mostly)
+    outside = f"NOT {within(value, low, high)}"
+    return _row_rule("between", column, f"count({value})", outside, mostly)
 
 
 def expect_unique(column: str) -> Rule:
@@ -127,12 +128,13 @@ def quality_gate(verdicts: DataFrame) -> int:
 
 def grade(verdicts: DataFrame) -> DataFrame:
     """Traffic lights: red if a rule failed, yellow if it passed with exceptions, else green."""
+    light = "CASE WHEN NOT passed THEN 'red' WHEN unexpected > 0 THEN 'yellow' ELSE 'green' END"
     return with_summary(verdicts).selectExpr(
         "rule_kind",
         "column_name",
         "unexpected",
         f"{percent('unexpected', 'try_cast(observed AS BIGINT)', 2)} AS unexpected_pct",
-        "CASE WHEN NOT passed THEN 'red' WHEN unexpected > 0 THEN 'yellow' ELSE 'green' END AS light",
+        f"{light} AS light",
         "quality_score",
     )
 

@@ -7,11 +7,15 @@ holds a third of the data costs no more than any other.
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillworks.functions.expressions import as_rows, literal, named
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+# Sketches are merged within shards first, so that no task has to merge those of all the others.
+_SHARD = "spark_partition_id() % 128 AS shard"
+
 
 def active_buyers(report: DataFrame, precision_bits: int = 15) -> DataFrame:
     """Orders and estimated distinct buyers per state and year, with totals marked by nulls.
@@ -21,12 +25,14 @@ def active_buyers(report: DataFrame, precision_bits: int = 15) -> DataFrame:
     """
     cell = ("customer_state", "order_year")
     sketch = f"hll_sketch_agg(xxhash64(customer_unique_id), {literal(precision_bits)})"
+    estimate = "hll_sketch_estimate(hll_union_agg(buyers))"
     return (
         report.where(" AND ".join(f"{c} IS NOT NULL" for c in ("customer_unique_id", *cell)))
-        .groupBy(*cell)
+        .selectExpr("*", _SHARD)
+        .groupBy(*cell, "shard")
         .agg(*named(orders="count(*)", buyers=sketch))
         .cube(*cell)
-        .agg(*named(orders="sum(orders)", approx_buyers="hll_sketch_estimate(hll_union_agg(buyers))"))
+        .agg(*named(orders="sum(orders)", approx_buyers=estimate))
     )
 
 
@@ -53,28 +59,29 @@ def order_quantiles(report: DataFrame, rank_error: float = 0.0005) -> DataFrame:
 
 
 def frequent_products_sellers(
-    items: DataFrame, min_share: float = 0.004, tracked: int = 10_000
+    items: DataFrame, min_share: float = 0.004, share_error: float = 0.0005
 ) -> DataFrame:
     """The products and sellers estimated to hold at least ``min_share`` of all sold items.
 
-    The frequent-items sketch follows ``tracked`` ids, and is off by at most ``3 / tracked`` of all
-    items: 0.03% by default.
+    Each shard's frequent-items sketch lists every id above ``share_error`` of that shard, so the
+    sum over the shards misses an id's true count by about that share of all items at most.
     """
-    # No more than 1 / min_share ids can reach the share; the rest is room for overestimates.
-    candidates = min(2 * math.ceil(1 / min_share), tracked)
-    kinds = {"product": "product_id", "seller": "seller_id"}
-    sketched = items.agg(
-        *named(
-            **{f"{k}_top": f"approx_top_k({c}, {candidates}, {tracked})" for k, c in kinds.items()},
-            **{f"{k}_total": f"count({c})" for k, c in kinds.items()},
-        )
-    )
-    per_kind = as_rows(
-        {"key_kind": literal(kind), "top": f"{kind}_top", "total_items": f"{kind}_total"}
-        for kind in kinds
+    listed = math.ceil(1 / share_error)
+    summaries = as_rows(
+        {
+            "key_kind": literal(kind),
+            "top": f"approx_top_k({column}, {listed}, {8 * listed})",
+            "shard_items": f"count({column})",
+        }
+        for kind, column in (("product", "product_id"), ("seller", "seller_id"))
     )
     return (
-        sketched.selectExpr(per_kind)
-        .selectExpr("key_kind", "inline(top) AS (key_value, approx_items)", "total_items")
+        items.selectExpr("*", _SHARD)
+        .groupBy("shard")
+        .agg(F.expr(summaries))
+        .selectExpr("*", "sum(shard_items) OVER (PARTITION BY key_kind) AS total_items")
+        .selectExpr("key_kind", "total_items", "inline(top) AS (key_value, items)")
+        .groupBy("key_kind", "key_value")
+        .agg(*named(approx_items="sum(items)", total_items="max(total_items)"))
         .where(f"key_value IS NOT NULL AND approx_items >= {literal(min_share)} * total_items")
     )

@@ -43,7 +43,7 @@ def quality_review_run(
 def insights_run(
     spark: SparkSession, source: str, warehouse: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
-    """Answer the five standing business questions, and store the answers in one table."""
+    """Answer the five standing business questions, and store each answer in its own folder."""
     return run_agent("insights", Catalog(spark, source, warehouse), as_of or now())
 
 
@@ -106,7 +106,9 @@ def _review_quality(catalog: Catalog, as_of: datetime) -> DataFrame:
 
 
 def _find_insights(catalog: Catalog, _as_of: datetime) -> DataFrame:
-    return catalog.store.overwrite("insights", insights.answer_all(catalog[REPORT]))
+    answers = catalog.store.draft("insights", insights.answer_all(catalog[REPORT]), ["insight"])
+    catalog.store.publish(answers)
+    return answers.rows
 
 
 class Agent(NamedTuple):

@@ -48,6 +48,14 @@ class Batch:
         return records.lines_of(self.lines, self.audit, "failed")
 
 
+def create_raw_tables(spark: SparkSession, warehouse: str, source: str | None = None) -> DataFrame:
+    """Create those of the nine typed raw tables that are absent, and give each one's row count."""
+    store = Warehouse(spark, warehouse, source)
+    for table in RAW_TABLES:
+        store.create(table)
+    return union_all(_row_counts(store, RAW_TABLES, "row_count"))
+
+
 def ingest(
     spark: SparkSession,
     landing: str,
@@ -172,12 +180,12 @@ def ingestion_rerun(spark: SparkSession, source: str) -> DataFrame:
         "rows_after_rerun": "append",
         "rows_after_overwrite": "overwrite",
     }
-    counts = _row_counts(store, "rows_before")
+    counts = _row_counts(store, MARKET_TABLES, "rows_before")
     with replayed_landing(spark, source, MARKET_TABLES) as landing, Scratch(spark) as scratch:
         lines = read_landing_folder(landing, scratch)
         for column, mode in loads.items():
             load_lines(store, lines, MARKET_TABLES, mode)
-            counts += _row_counts(store, column)
+            counts += _row_counts(store, MARKET_TABLES, column)
     columns = {column: f"max({column})" for column in ("rows_before", *loads)}
     return union_all(counts).groupBy("table_name").agg(*named(**columns))
 
@@ -248,8 +256,8 @@ def _load_feed(feed: str, spark: SparkSession, source: str, warehouse: str | Non
     return store.read(feed)
 
 
-def _row_counts(store: Warehouse, column: str) -> list[DataFrame]:
+def _row_counts(store: Warehouse, tables: Collection[str], column: str) -> list[DataFrame]:
     return [
         store.read(name).selectExpr(f"{literal(name)} AS table_name", f"count(*) AS {column}")
-        for name in MARKET_TABLES
+        for name in tables
     ]

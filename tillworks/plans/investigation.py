@@ -96,7 +96,7 @@ def drill_down(question: str, steps: Sequence[Step]) -> Query | Conclusion:
     symptom = next((s for words, s in SYMPTOMS.items() if re.search(words, question.lower())), None)
     if symptom is None:
         known = ", ".join(s.label.lower() for s in SYMPTOMS.values())
-        raise ValueError(f"drill_down can look into {known}; pass another analyst for this question")
+        raise ValueError(f"drill_down can look into {known}; pass another analyst for more")
     if steps and steps[-1].error:
         raise RuntimeError(steps[-1].error)
     path = [step.rows[0] for step in steps if step.rows]

@@ -136,7 +136,7 @@ def cluster_buyers(
         cells = scratch.save(learning.grid_cells(points, len(BUYER_VALUE_FEATURES)))
         assigned = learning.assign_clusters(points, cells, clusters)
         centre = {name: f"avg(point[{axis}])" for axis, name in enumerate(BUYER_VALUE_FEATURES)}
-        typical = {f"avg_{c}": f"double(avg({c}))" for c in ("recency_days", "order_count", "spend")}
+        typical = {f"avg_{measure}": f"double(avg({measure}))" for measure in buyers.columns[1:]}
         centres = assigned.groupBy("cluster_id").agg(*named(buyers="count(*)", **centre, **typical))
         tables = {BUYER_CLUSTERS: assigned.drop("point"), "buyer_cluster_centres": centres}
         return catalog.store.overwrite_all(tables)[BUYER_CLUSTERS]
@@ -165,7 +165,8 @@ def _train(
         {"feature": feature, "weight": float(weight)}
         for feature, weight in zip(features.names, fitted.coefficients.toArray())
     )
-    store.overwrite(f"{name}_weights", literal_rows(spark, weights, "feature string, weight double"))
+    columns = "feature string, weight double"
+    store.overwrite(f"{name}_weights", literal_rows(spark, weights, columns))
 
 
 def _apply(

@@ -24,7 +24,8 @@ WITH slices(slice_name, year, segment, state, category) AS (VALUES
                                  END) / 100 AS avg_order_value,
            if(panel IN ('kpis', 'states'),
               round(10 * sum(days_to_deliver) FILTER (is_delivered)
-                    / count(days_to_deliver) FILTER (is_delivered)) / 10, NULL) AS avg_delivery_days,
+                    / count(days_to_deliver) FILTER (is_delivered)) / 10,
+              NULL) AS avg_delivery_days,
            if(panel = 'kpis' AND orders > 0,
               round(1000 * count(*) FILTER (is_delivered) / orders) / 10, NULL) AS delivery_rate,
            if(panel = 'kpis' AND orders > 0,

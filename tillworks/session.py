@@ -10,16 +10,19 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
+# Split a join partition as soon as it is twice the usual size, even if the next join must then
+# shuffle again. Spark's defaults wait for five times the size, and give up if it takes a shuffle.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
+SETTINGS = SKEW_SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Past 2000 shuffle partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Join by hashing instead of sorting whenever every measured build partition is this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One build compiles several hundred classes, and later jobs need the same ones again.
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
@@ -35,6 +38,13 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_skew_settings(spark: SparkSession) -> None:
+    """Give a session the ``SKEW_SETTINGS`` that it has not set itself. They change no result."""
+    for key, value in SKEW_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -67,7 +67,7 @@ def read_landing_folder(
 
     The files are read once, into ``scratch``, so what is validated is exactly what is loaded.
     Large files are read in blocks. A line's number is its place in its block plus the lines of
-    the blocks before, so no line is shuffled and no file passes through a single task.
+    the blocks before, so no line is sorted and no file passes through a single task.
     """
     spark = scratch.spark
     folders = _feed_folders(spark, landing, feeds)

@@ -20,7 +20,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillworks.session import map_concurrently
+from tillworks.session import apply_skew_settings, map_concurrently
 from tillworks.sources.schemas import TABLES
 from tillworks.sources.storage import StoragePath, fresh_folder
 
@@ -64,10 +64,12 @@ class Warehouse:
     folder in the shared checkpoint location.
 
     Any number of jobs may append to a table at once; one that overwrites it must be its only
-    writer.
+    writer. Because every job starts by opening a warehouse, this is also where a session that was
+    made elsewhere gets the settings that the joins rely on.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, source: str | None = None):
+        apply_skew_settings(spark)
         self.spark = spark
         self.source = source
         self._root = root
