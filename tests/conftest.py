@@ -24,6 +24,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
+            # Tests are many short queries, for which the JVM's quick compiler is the faster one.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         },

@@ -1,10 +1,12 @@
 import pytest
 
-from tests.support import by_key, land, rows_of, write_source
+from tests.support import assert_matches_sql, by_key, land, rows_of, write_source
+from tillworks.operators import key_filters
 from tillworks.operators.merges import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, TRANSLATION
 from tillworks.plans import incremental
 from tillworks.plans.catalog import REPORT, Catalog
 from tillworks.sources.warehouse import Warehouse
+from tillworks.statements import statement
 
 
 @pytest.fixture
@@ -44,6 +46,13 @@ def test_the_last_landed_record_replaces_all_versions_of_an_order(spark, tmp_pat
     assert rows_of(Warehouse(spark, warehouse).read(ORDERS), *columns) == rows_of(merged, *columns)
 
 
+def test_overfull_key_filters_cost_time_but_change_no_row(spark, sources, monkeypatch):
+    monkeypatch.setattr(key_filters, "MAX_WORDS", 40)
+    for job in (incremental.market_orders_upsert, incremental.rpt_incremental_refresh):
+        merged = job(spark, sources["sample"])
+        assert_matches_sql(merged, sources["sample"], statement(job.__name__))
+
+
 def test_every_kind_of_late_row_restates_the_old_order(spark, source, tmp_path, warehouse):
     landing = land(tmp_path / "in", ORDERS, "1.csv", "new,c0,created,2025-01-02 00:00:00,,,,")
     land(tmp_path / "in", ITEMS, "1.csv", "o1,2,p0,s,,90,0")

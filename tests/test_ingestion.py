@@ -87,6 +87,13 @@ def test_new_files_load_exactly_once_across_a_crash(spark, tmp_path, warehouse,
     assert Warehouse(spark, warehouse).read("raw_market_category_translation").count() == 1
 
 
+def test_creating_the_raw_tables_keeps_those_that_exist(spark, tmp_path, warehouse):
+    landing = land(tmp_path / "landing", SELLERS, "1.csv", "a,,,")
+    ingestion.ingest(spark, landing, warehouse, feeds=[SELLERS])
+    counts = by_key(ingestion.create_raw_tables(spark, warehouse), "table_name", "row_count")
+    assert counts == dict.fromkeys(RAW_TABLES, 0) | {SELLERS: 1}
+
+
 def test_a_missing_landing_folder_is_an_error(spark, tmp_path, warehouse):
     with pytest.raises(FileNotFoundError):
         ingestion.ingest(spark, str(tmp_path / "nowhere"), warehouse, mode="overwrite")

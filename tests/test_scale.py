@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 
 from tests.support import configured, plan_of, rows_of
 from tillworks.functions.expressions import named
-from tillworks.operators import business, daily_report, insights, records, rules, suites
+from tillworks.operators import (
+    business,
+    daily_report,
+    insights,
+    key_filters,
+    records,
+    rules,
+    suites,
+)
 from tillworks.operators.joins import left_join_many, lookup
 from tillworks.plans import dashboards, operations
 from tillworks.plans.catalog import MODELS, REPORT, Catalog
+from tillworks.sources.storage import Scratch
 
 # Small tables behave like huge ones: nothing can be broadcast, and a few kilobytes are a lot.
 AS_IF_HUGE = {
@@ -61,6 +70,20 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_salted(spark):
         assert rows_of(salted) == rows_of(rows.join(table, "key", "left"))
 
 
+def test_a_key_filter_is_bounded_and_splits_a_table_without_shuffling_it(spark, monkeypatch):
+    monkeypatch.setattr(key_filters, "MAX_WORDS", 1024)
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
+    with configured(spark, AS_IF_HUGE), Scratch(spark) as scratch:
+        words = scratch.save(key_filters.key_filter("key", rows.where("key <= 7300")))
+        passed = key_filters.passing(rows, "key", words)
+        others = key_filters.not_passing(rows, "key", words)
+        assert words.count() <= 1024
+        assert "hashpartitioning" not in plan_of(passed) + plan_of(others)
+        assert rows_of(passed) + rows_of(others) == rows_of(rows)
+        assert passed.where("key <= 7300").count() == 7300
+        assert passed.where("key > 7300").count() < 0.04 * rows.count()
+
+
 def test_no_join_in_a_model_is_a_product_or_a_forced_broadcast_of_growing_data(spark, sources):
     catalog = Catalog(spark, sources["sample"])
     with configured(spark, AS_IF_HUGE):

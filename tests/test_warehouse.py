@@ -40,9 +40,9 @@ def test_a_write_that_fails_or_is_not_published_stays_invisible(spark, warehouse
 
 def test_a_tag_is_published_only_once_even_after_an_overwrite(spark, warehouse):
     store = Warehouse(spark, warehouse)
-    store.append("t", spark.range(1), tag="batch.0")
+    store.append("t", spark.range(1), tag="batch-0")
     store.overwrite("t", store.read("t"))
-    store.append("t", spark.range(1), tag="batch.0")
+    store.append("t", spark.range(1), tag="batch-0")
     assert ids(store.read("t")) == [0]
 
 

@@ -1,7 +1,7 @@
 """General ways to shape DataFrames that many operators need."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.expressions import Scalar, first_row, identifier, literal, named
 
+# Stores a frame and reads it back, so that it is computed once and has no lineage.
+Save = Callable[[DataFrame], DataFrame]
 
-def literal_rows(
-    spark: SparkSession, rows: Iterable[Mapping[str, Scalar]], ddl: str
-) -> DataFrame:
+
+def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Scalar]], ddl: str) -> DataFrame:
     """A few rows, such as settings or a log entry, as a table; omitted columns are null.
 
     Unlike ``createDataFrame`` this starts no Python worker, and Spark knows that it is tiny.

@@ -1,23 +1,21 @@
 """Finding the shop accounts that belong to one person."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tillworks.functions.expressions import is_in, named
+from tillworks.operators.frames import Save
 from tillworks.operators.joins import lookup
 
 # Addresses that many unrelated accounts carry, and that therefore link nothing.
 PLACEHOLDER_EMAILS = ("", "none@shop.invalid")
 
-Save = Callable[[DataFrame], DataFrame]
-
 
 def connected_components(edges: DataFrame, save: Save) -> DataFrame:
     """``node`` and ``root`` for every node that is linked to a smaller one.
 
-    ``edges`` has two columns of node ids, and a root is the smallest id of its component. ``save``
-    stores a frame and reads it back, which keeps each pass independent of those before.
+    ``edges`` has two columns of node ids, and a root is the smallest id of its component.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014). Chains halve with each pass and edges never multiply. A node's

@@ -1,0 +1,43 @@
+"""Picking the few rows of a huge table that a set of keys may concern, without a shuffle.
+
+A key filter is a Bloom filter held as a table of 64-bit words. It has at most ``MAX_WORDS`` rows
+however many keys went in, so it is always safe to broadcast. It passes every row of those keys,
+and all rows of some other keys too: about 3% of them at 30 million keys, and more beyond that.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillworks.functions.expressions import named
+from tillworks.operators.frames import union_all
+
+MAX_WORDS = 2**22
+
+
+def key_filter(key: str, *tables: DataFrame) -> DataFrame:
+    """The filter for the non-null values of ``key`` in any of the tables."""
+    keys = union_all(table.select(key) for table in tables).where(f"{key} IS NOT NULL")
+    return keys.groupBy(*named(_word=_word(key))).agg(*named(_bits=f"bit_or({_bits(key)})"))
+
+
+def passing(rows: DataFrame, key: str, words: DataFrame) -> DataFrame:
+    """The rows whose ``key`` may be in the filter ``words``."""
+    return rows.join(F.broadcast(words), _matches(key), "semi")
+
+
+def not_passing(rows: DataFrame, key: str, words: DataFrame) -> DataFrame:
+    """All other rows: their ``key`` is certainly not in the filter."""
+    return rows.join(F.broadcast(words), _matches(key), "anti")
+
+
+def _word(key: str) -> str:
+    return f"pmod(xxhash64({key}), {MAX_WORDS})"
+
+
+def _bits(key: str) -> str:
+    bits = (f"shiftleft(1L, int(shiftright(xxhash64({key}), {n}) & 63))" for n in (40, 46, 52))
+    return f"({' | '.join(bits)})"
+
+
+def _matches(key: str) -> Column:
+    return F.expr(f"_word = {_word(key)} AND (~_bits & {_bits(key)}) = 0 AND {key} IS NOT NULL")

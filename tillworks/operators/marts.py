@@ -162,7 +162,8 @@ def fct_market_orders(orders: DataFrame, items: DataFrame, products: DataFrame)
         )
     )
     baskets = lookup(baskets, products.select("product_id", "category"), "product_id")
-    return lookup(orders, baskets, "order_id").selectExpr(
+    # There are as many baskets as orders, so a broadcast would save nothing and cost parallelism.
+    return lookup(orders, baskets.hint("merge"), "order_id").selectExpr(
         *orders.columns,
         "coalesce(item_count, 0) AS total_items",
         "CAST(coalesce(price, 0) AS DECIMAL(14,2)) AS total_price",

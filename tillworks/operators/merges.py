@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from tillworks.functions.expressions import named
 from tillworks.functions.text import lower_code
 from tillworks.operators import marts, staging
-from tillworks.operators.frames import union_all
+from tillworks.operators.frames import Save
 from tillworks.operators.joins import lookup
+from tillworks.operators.key_filters import key_filter, not_passing, passing
 
 ORDERS = "raw_market_orders"
 CUSTOMERS = "raw_market_customers"
@@ -21,6 +22,8 @@ REPORT_FEEDS = (ORDERS, CUSTOMERS, ITEMS, PAYMENTS, PRODUCTS, TRANSLATION)
 
 RawTables = Mapping[str, DataFrame]
 
+_BUYER = "customer_unique_id"
+
 
 def latest_records(records: DataFrame, key: str) -> DataFrame:
     """Per non-null ``key``, the record that landed last: greatest file name, then line number."""
@@ -37,15 +40,16 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """``stored`` with each change in place of all the rows that share its key.
 
     ``changes`` has one row per key. ``change_kind`` tells ``kept``, ``updated`` and ``inserted``
-    rows apart. While the changes are small enough to broadcast, the stored rows are not shuffled.
+    rows apart. Only the stored rows that may have a change are ever shuffled.
     """
-    changed_keys = changes.select(key)
-    kept = lookup(stored, changed_keys, key, "anti").selectExpr("*", "'kept' AS change_kind")
-    replaced = lookup(stored.select(key), changed_keys, key, "semi").distinct()
-    merged = changes.join(replaced.selectExpr(key, "true AS was_stored"), key, "left").selectExpr(
+    changed = key_filter(key, changes)
+    suspects = passing(stored, key, changed)
+    kept = not_passing(stored, key, changed).union(lookup(suspects, changes, key, "anti"))
+    stored_keys = suspects.groupBy(key).agg(*named(was_stored="true"))
+    merged = changes.join(stored_keys, key, "left").selectExpr(
         *stored.columns, "if(was_stored, 'updated', 'inserted') AS change_kind"
     )
-    return kept.unionByName(merged)
+    return kept.selectExpr("*", "'kept' AS change_kind").union(merged)
 
 
 def order_status_updates(order_records: DataFrame) -> DataFrame:
@@ -71,66 +75,58 @@ def fold_order_status(updates: DataFrame) -> DataFrame:
     return folded.select("order_id", "latest.*", "versions").selectExpr(*updates.columns)
 
 
-def orders_touched_by(landed: RawTables, raw: RawTables) -> DataFrame:
-    """The distinct ``order_id`` of orders whose own report columns ``landed`` rows can change.
+def refreshed_report(report: DataFrame, landed: RawTables, raw: RawTables, save: Save) -> DataFrame:
+    """What a rebuild from ``raw`` would give, if ``report`` was built before ``landed`` came in.
 
-    ``raw`` holds the raw tables with the landed rows already in them.
+    The orders that the landed rows touch are recomputed, and then the segments of the buyers who
+    gain or lose one. Key filters pick both; recomputing a few others along with them is harmless.
+    All other rows go from the old table to the new one without a shuffle.
     """
-
-    def sharing(table: str, key: str, changed: DataFrame) -> DataFrame:
-        return lookup(raw[table], changed.select(key).distinct(), key, "semi")
-
-    renamed = sharing(PRODUCTS, "product_category_name", landed[TRANSLATION])
-    touched = [
+    orders = save(_touched_orders(landed, raw))
+    rebuilt = save(_report_rows(orders, raw))
+    buyers = save(key_filter(_BUYER, passing(report, "order_id", orders), rebuilt))
+    merged = not_passing(report, "order_id", orders).unionByName(rebuilt)
+    restated = _with_current_segments(passing(merged, _BUYER, buyers))
+    return not_passing(merged, _BUYER, buyers).unionByName(restated)
+
+
+def _touched_orders(landed: RawTables, raw: RawTables) -> DataFrame:
+    """The key filter of the orders whose own report columns the landed rows can change."""
+    renamed = _sharing(raw[PRODUCTS], "product_category_name", landed[TRANSLATION])
+    return key_filter(
+        "order_id",
         landed[ORDERS],
         landed[ITEMS],
         landed[PAYMENTS],
-        sharing(ORDERS, "customer_id", landed[CUSTOMERS]),
-        sharing(ITEMS, "product_id", landed[PRODUCTS].unionByName(renamed)),
-    ]
-    return union_all(rows.select("order_id") for rows in touched).dropna().distinct()
-
-
-def report_rows_of(order_ids: DataFrame, raw: RawTables) -> DataFrame:
-    """The report rows of just these orders, with ``customer_segment`` still null."""
+        _sharing(raw[ORDERS], "customer_id", landed[CUSTOMERS]),
+        _sharing(raw[ITEMS], "product_id", landed[PRODUCTS], renamed),
+    )
 
-    def of_orders(table: str) -> DataFrame:
-        return lookup(raw[table], order_ids, "order_id", "semi")
 
-    orders = staging.stg_market_orders(of_orders(ORDERS))
-    items = staging.stg_market_order_items(of_orders(ITEMS))
-    sold = lookup(raw[PRODUCTS], items.select("product_id").distinct(), "product_id", "semi")
-    products = marts.dim_market_products(staging.stg_market_products(sold, raw[TRANSLATION]))
-    customers = staging.stg_market_customers(
-        lookup(raw[CUSTOMERS], orders.select("customer_id").distinct(), "customer_id", "semi")
+def _report_rows(order_filter: DataFrame, raw: RawTables) -> DataFrame:
+    """The report rows of the orders that pass the filter, with ``customer_segment`` still null."""
+    orders, items, payments = (
+        passing(raw[table], "order_id", order_filter) for table in (ORDERS, ITEMS, PAYMENTS)
     )
-    return marts.rpt_market_orders(
-        marts.fct_market_orders(orders, items, products),
-        customers,
-        buyers=customers.selectExpr("customer_unique_id", "'' AS customer_segment").limit(0),
-        payments=marts.dim_market_payments(staging.stg_market_order_payments(of_orders(PAYMENTS))),
+    sold = _sharing(raw[PRODUCTS], "product_id", items)
+    customers = staging.stg_market_customers(_sharing(raw[CUSTOMERS], "customer_id", orders))
+    fact = marts.fct_market_orders(
+        staging.stg_market_orders(orders),
+        staging.stg_market_order_items(items),
+        marts.dim_market_products(staging.stg_market_products(sold, raw[TRANSLATION])),
     )
+    no_buyers = customers.selectExpr(_BUYER, "'' AS customer_segment").limit(0)
+    paid = marts.dim_market_payments(staging.stg_market_order_payments(payments))
+    return marts.rpt_market_orders(fact, customers, no_buyers, paid)
 
 
-def restated_segments(report: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The new ``customer_segment`` of each buyer who gains or loses a ``rebuilt`` order."""
-    buyer = "customer_unique_id"
-    order_ids = rebuilt.select("order_id").distinct()
-    before = lookup(report, order_ids, "order_id", "semi").select(buyer)
-    buyers = before.unionByName(rebuilt.select(buyer)).dropna().distinct()
-    untouched = lookup(lookup(report, buyers, buyer, "semi"), order_ids, "order_id", "anti")
-    return (
-        untouched.unionByName(rebuilt)
-        .groupBy(buyer)
-        .agg(*named(orders="count(DISTINCT order_id)"))
-        .selectExpr(buyer, f"{marts.customer_segment('orders')} AS customer_segment")
-    )
+def _with_current_segments(rows: DataFrame) -> DataFrame:
+    """All the report rows of some buyers, with the segment that those rows add up to."""
+    segment = marts.customer_segment("count(DISTINCT order_id)")
+    segments = rows.groupBy(_BUYER).agg(*named(customer_segment=segment))
+    return lookup(rows.drop("customer_segment"), segments, _BUYER)
 
 
-def merge_report(report: DataFrame, rebuilt: DataFrame, segments: DataFrame) -> DataFrame:
-    """``report`` with the ``rebuilt`` orders swapped in and the restated ``segments`` applied."""
-    kept = lookup(report, rebuilt.select("order_id").distinct(), "order_id", "anti")
-    restated = segments.withColumnRenamed("customer_segment", "new_segment")
-    merged = lookup(kept.unionByName(rebuilt), restated, "customer_unique_id")
-    segment = "coalesce(new_segment, customer_segment) AS customer_segment"
-    return merged.selectExpr(*(segment if c == "customer_segment" else c for c in report.columns))
+def _sharing(rows: DataFrame, key: str, *others: DataFrame) -> DataFrame:
+    """At least the rows that share their ``key`` with a row of ``others``."""
+    return passing(rows, key, key_filter(key, *others))

@@ -117,7 +117,7 @@ class DailyBatch:
             self.store.append(FINISHED_STEPS, entry, f"{self.run_id}-{name}")
 
     def _is_finished(self, name: str) -> bool:
-        return f"{self.run_id}-{name}" in self.store.tags(FINISHED_STEPS)
+        return self.store.has_tag(FINISHED_STEPS, f"{self.run_id}-{name}")
 
     def _finished(self, name: str) -> DataFrame:
         return self.store.read_tagged(FINISHED_STEPS, f"{self.run_id}-{name}")

@@ -37,12 +37,16 @@ def refresh_report(
     and the result equals a full rebuild. A refresh that stopped can simply be run again.
     """
     store = Warehouse(spark, warehouse, source)
+    for feed in REPORT_FEEDS:
+        store.create(feed)
     if not store.exists(REPORT):
         rpt_market_orders(spark, source, warehouse)
     with Scratch(spark) as scratch:
         for batch in pending_batches(store, read_landing_folder(landing, scratch, REPORT_FEEDS)):
             landed = _apply_to_raw_tables(store, batch, scratch)
-            _apply_to_report(store, landed, batch.tag, scratch)
+            raw = {feed: store.read(feed) for feed in REPORT_FEEDS}
+            report = merges.refreshed_report(store.read(REPORT), landed, raw, scratch.save)
+            store.publish(store.draft(REPORT, report, MODELS[REPORT].partition_by), tag=batch.tag)
     return store.read(REPORT)
 
 
@@ -70,19 +74,6 @@ def _apply_to_raw_tables(store: Warehouse, batch: Batch, scratch: Scratch) -> me
     """Merge the batch's orders and append its other records; give the landed rows by table."""
     appended = load_batch(store, batch, [feed for feed in REPORT_FEEDS if feed != ORDERS])
     changes = scratch.save(_order_changes(batch))
-    store.overwrite(ORDERS, merges.upsert(store.read(ORDERS), changes, "order_id"), batch.tag)
+    merged = merges.upsert(store.read(ORDERS), changes, "order_id")
+    store.overwrite(ORDERS, merged.drop("change_kind"), batch.tag)
     return {ORDERS: changes, **appended}
-
-
-def _apply_to_report(
-    store: Warehouse, landed: merges.RawTables, tag: str, scratch: Scratch
-) -> None:
-    # The three intermediate results grow with the batch, not with the tables. Saving them tells
-    # Spark their size, so it can broadcast them and filter the big tables without a shuffle.
-    raw = {feed: store.read(feed) for feed in REPORT_FEEDS}
-    report = store.read(REPORT)
-    order_ids = scratch.save(merges.orders_touched_by(landed, raw))
-    rebuilt = scratch.save(merges.report_rows_of(order_ids, raw))
-    segments = scratch.save(merges.restated_segments(report, rebuilt))
-    merged = merges.merge_report(report, rebuilt, segments)
-    store.publish(store.draft(REPORT, merged, MODELS[REPORT].partition_by), tag=tag)

@@ -39,8 +39,11 @@ def write_landing_folder(
     """
     piece = "OVER (PARTITION BY feed, file_name, piece)"
     consecutive = f"max(line_no) {piece} - min(line_no) {piece} + 1 = count(*) {piece}"
+    # Creating a file is slow however small it is, so the writing tasks must not be merged by size.
+    writers = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         lines.selectExpr("*", f"line_no DIV {literal(lines_per_piece)} AS piece")
+        .repartition(writers, "feed", "file_name", "piece")
         .selectExpr(
             "*",
             f"min(line_no) {piece} AS first_no",
@@ -73,13 +76,12 @@ def read_landing_folder(
     folders = _feed_folders(spark, landing, feeds)
     if not folders:
         return literal_rows(spark, [], TABLES[LANDING_LINES].ddl)
-    text = scratch.save(
-        union_all(_read_text(spark, landing, folder, feed) for folder, feed in folders.items())
-    )
+    scans = (_read_text(spark, landing, folder, feed) for folder, feed in folders.items())
+    text = scratch.save(union_all(scans), partition_by=["feed"])
     blocks = scratch.save(_number_blocks(text))
     inline = "from_json(value, 'line_no BIGINT, line_text STRING')"
     return text.join(blocks, ["path", "block_start"]).selectExpr(
-        "feed",
+        "coalesce(feed, '') AS feed",
         "file_name",
         f"coalesce(row_id + line_shift, {inline}.line_no) AS line_no",
         f"if(line_shift IS NULL, {inline}.line_text, value) AS line_text",

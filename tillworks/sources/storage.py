@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +31,13 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+    def names(self, pattern: str = "*") -> Iterator[str]:
+        """The names in this folder that match a glob, greatest first; none if it does not exist.
+
+        Each name takes a call into the JVM, so they are fetched only as they are consumed.
+        """
+        entries = self._fs.globStatus((self / pattern)._path) or ()
+        return (entries[i].getPath().getName() for i in reversed(range(len(entries))))
 
     def create(self, text: str = "") -> None:
         """Create a small file; it is an error if one is there already."""
@@ -90,8 +93,8 @@ class Scratch:
             self._folder = fresh_folder(self.spark, "scratch")
         return f"{self._folder}/{uuid4().hex}"
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once and read them back, with no lineage and a known size."""
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)

@@ -3,7 +3,7 @@
 Every write goes to a new folder and becomes visible when an empty marker file is created::
 
     <root>/<table>/<write id>/part-*.parquet
-    <root>/<table>/_published/<number>.<overwrite|append>.<write id>.<tag>
+    <root>/<table>/_published/<number>.<overwrite|append>.<tag>.<write id>
 
 A table is its latest overwrite plus the appends after it. Nothing is renamed or deleted, so this
 is as safe on an object store as on HDFS, and a running query keeps the version it started with.
@@ -12,7 +12,8 @@ is as safe on an object store as on HDFS, and a running query keeps the version
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple, get_args
 from uuid import uuid4
@@ -42,8 +43,8 @@ class MissingTableError(LookupError):
 class _Marker(NamedTuple):
     number: str
     mode: str
-    write_id: str
     tag: str
+    write_id: str
 
 
 @dataclass(frozen=True)
@@ -85,18 +86,18 @@ class Warehouse:
         return Warehouse(self.spark, self.root, self.source)
 
     def exists(self, table: str) -> bool:
-        return bool(self._markers(table) or self._source_paths(table))
+        return any(self._markers(table)) or bool(self._source_paths(table))
 
     def table_names(self) -> list[str]:
         """The tables that were ever written under the root."""
-        return [] if self._root is None else StoragePath(self.spark, self._root).names()
+        return [] if self._root is None else sorted(StoragePath(self.spark, self._root).names())
 
     def latest_folder(self, table: str) -> str:
         """Where the table's most recent write lies."""
-        markers = self._markers(table)
-        if not markers:
+        latest = next(self._markers(table), None)
+        if latest is None:
             raise MissingTableError(f"table {table} was never written")
-        return self._folder(table, markers[-1].write_id)
+        return self._folder(table, latest.write_id)
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now; later writes do not change the result."""
@@ -110,12 +111,15 @@ class Warehouse:
 
     def read_tagged(self, table: str, tag: str) -> DataFrame:
         """Only the rows that were published under ``tag``."""
-        write_ids = {marker.tag: marker.write_id for marker in self._markers(table)}
-        return self._load(table, [self._folder(table, write_ids[tag])])
+        (marker,) = self._markers(table, tag)
+        return self._load(table, [self._folder(table, marker.write_id)])
+
+    def has_tag(self, table: str, tag: str) -> bool:
+        return any(self._markers(table, tag))
 
     def tags(self, table: str) -> list[str]:
         """The tags of all writes ever published to the table, oldest first."""
-        return [marker.tag for marker in self._markers(table) if marker.tag]
+        return [marker.tag for marker in self._markers(table) if marker.tag][::-1]
 
     def appends_since_overwrite(self, table: str) -> int:
         return sum(marker.mode == "append" for marker in self._live_markers(table))
@@ -156,7 +160,9 @@ class Warehouse:
         """Show a draft to readers. A table takes each ``tag`` once, so a retry adds nothing."""
         if mode not in get_args(Mode):
             raise ValueError(f"mode must be append or overwrite, not {mode!r}")
-        if not tag or tag not in self.tags(draft.table):
+        if not re.fullmatch(r"[\w-]*", tag):
+            raise ValueError(f"a tag may hold only letters, digits, _ and -, unlike {tag!r}")
+        if not tag or not self.has_tag(draft.table, tag):
             self._mark(draft.table, draft.write_id, mode, tag)
 
     def publish_all(self, drafts: Iterable[Draft], mode: Mode = "overwrite", tag: str = "") -> None:
@@ -194,20 +200,25 @@ class Warehouse:
         path = f"{self.source}/{table}.parquet"
         return [path] if StoragePath(self.spark, path).exists() else []
 
-    def _markers(self, table: str) -> list[_Marker]:
-        if self._root is None:
-            return []
-        names = StoragePath(self.spark, self._folder(table, _MARKERS)).names()
-        return [_Marker(*name.split(".", 3)) for name in names if name[0].isdigit()]
+    def _markers(self, table: str, tag: str = "*") -> Iterator[_Marker]:
+        """The published writes, newest first."""
+        pattern = ".".join(_Marker("[0-9]*", "*", tag, "*"))
+        if self._root is not None:
+            for name in StoragePath(self.spark, self._folder(table, _MARKERS)).names(pattern):
+                yield _Marker(*name.split("."))
 
     def _live_markers(self, table: str) -> list[_Marker]:
-        markers = self._markers(table)
-        overwrites = [i for i, marker in enumerate(markers) if marker.mode == "overwrite"]
-        return markers[max(overwrites, default=0) :]
+        """The writes that make up the table, oldest first."""
+        live = []
+        for marker in self._markers(table):
+            live.append(marker)
+            if marker.mode == "overwrite":
+                break
+        return live[::-1]
 
     def _mark(self, table: str, write_id: str, mode: Mode, tag: str) -> None:
-        number = max((int(marker.number) for marker in self._markers(table)), default=0) + 1
-        name = ".".join(_Marker(f"{number:010d}", mode, write_id, tag))
+        number = next((int(marker.number) for marker in self._markers(table)), 0) + 1
+        name = ".".join(_Marker(f"{number:010d}", mode, tag, write_id))
         StoragePath(self.spark, f"{self._folder(table, _MARKERS)}/{name}").create()
 
     def _describe(self, table: str, write_id: str, schema: StructType, file_format: str) -> None:
