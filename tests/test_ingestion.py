@@ -51,6 +51,13 @@ def test_windows_line_ends_compression_and_subfolders_are_understood(spark, tmp_
     assert by_key(audit, "file_name", "rows_loaded") == {"day 1/a.csv": 1, "b.csv.gz": 1}
 
 
+@pytest.mark.parametrize(("multiline", "cities"), [(True, {("new\ntown",): 1}), (False, {})])
+def test_a_line_break_in_a_field_loads_on_request(spark, tmp_path, warehouse, multiline, cities):
+    landing = land(tmp_path / "landing", SELLERS, "1.csv", 'a,1,"new', 'town",Y')
+    ingestion.ingest(spark, landing, warehouse, feeds=[SELLERS], multiline=multiline)
+    assert rows_of(Warehouse(spark, warehouse).read(SELLERS), "seller_city") == cities
+
+
 def test_a_bad_record_fails_its_own_file_and_no_other(spark, tmp_path, warehouse):
     landing = land(tmp_path / "landing", SELLERS, "good.csv", "a,01001,x,Y", "a,01001,x,Y")
     land(tmp_path / "landing", SELLERS, "bad.csv", "b,1,x,Y", "c,1,x,TOO LONG", "d")

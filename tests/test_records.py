@@ -75,6 +75,21 @@ def test_typing_keeps_text_and_rounds_money_half_away_from_zero(spark):
     assert row[4:] == (datetime(2024, 3, 10, 2, 30), Decimal("1.01"), Decimal("-1.01"))
 
 
+def test_records_may_continue_over_lines_and_stretches(spark):
+    texts = ["plain", 'a,"one', "", 'two ""2""', 'three","x', 'y"', '"whole"', '"b', 'c"']
+    stray = ['5" nail', "m", "n", "o", "p", "q"]
+    lines = lines_frame(spark, ITEMS, *texts, *stray)
+    joined = records.join_continued_lines(lines, max_record_lines=5, stretch=4)
+    assert by_key(joined, "line_no", "line_text") == {
+        1: "header",
+        2: "plain",
+        3: 'a,"one\n\ntwo ""2""\nthree","x\ny"',
+        8: '"whole"',
+        9: '"b\nc"',
+        **dict(enumerate(stray, start=11)),
+    }
+
+
 def split_by_hand(line: str) -> list[str] | None:
     fields, state = [""], "start"
     for character in line:

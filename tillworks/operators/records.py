@@ -17,6 +17,41 @@ FILE = ("feed", "file_name")
 _IS_RECORD = "line_no <> 1"
 
 
+def join_continued_lines(
+    lines: DataFrame, max_record_lines: int = 10_000, stretch: int = 500_000
+) -> DataFrame:
+    """Make one line of each record that has line breaks inside quotes; it keeps its first number.
+
+    Within a file, the lines with an odd number of quotes alternately open and close such a record.
+    They are counted in stretches of lines, so that no task sees a whole file. A quote that stays
+    open for over ``max_record_lines`` is a stray one: its lines stay apart, and fail their file.
+    """
+    quotes = """length(line_text) - length(replace(line_text, '"'))"""
+    marked = lines.selectExpr("*", f"line_no DIV {stretch} AS stretch", f"({quotes}) % 2 AS odd")
+    in_file = "sum(odd) OVER (PARTITION BY feed, file_name ORDER BY stretch) - odd"
+    in_stretch = "sum(odd) OVER (PARTITION BY feed, file_name, stretch ORDER BY line_no) - odd"
+    carried = (
+        marked.groupBy(*FILE, "stretch")
+        .agg(*named(odd="sum(odd)"))
+        .selectExpr(*FILE, "stretch", f"{in_file} AS carried")
+    )
+    placed = (
+        lookup(marked, carried, [*FILE, "stretch"])
+        .selectExpr("*", f"carried + {in_stretch} AS odd_before")
+        .selectExpr("*", "if(odd = 1 OR odd_before % 2 = 1, odd_before DIV 2, NULL) AS span")
+    )
+    span = [*FILE, "span"]
+    records = placed.groupBy(*span).count().where(f"count <= {literal(max_record_lines)}")
+    text = "array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\\n')"
+    joined = (
+        lookup(placed, records, span, "semi")
+        .groupBy(*span)
+        .agg(*named(line_no="min(line_no)", line_text=text))
+    )
+    single = lookup(placed, records, span, "anti")
+    return single.select(*lines.columns).union(joined.select(*lines.columns))
+
+
 def judge_lines(lines: DataFrame, tables: Mapping[str, Table] = RAW_TABLES) -> DataFrame:
     """Add ``reason``: why the line cannot load, or null for a good record or a header.
 

@@ -63,15 +63,21 @@ def ingest(
     source: str | None = None,
     mode: Mode = "append",
     feeds: Collection[str] | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Load every file in a landing folder, and account for each.
 
     Appending neither clears nor deduplicates, so loading a folder twice doubles its rows.
     Overwriting leaves each table of ``feeds`` (default: all nine) with just the landed rows.
+    ``multiline`` allows line breaks inside quoted fields, at the cost of sorting the lines.
     """
+    if unknown := set(feeds or ()) - set(RAW_TABLES):
+        raise ValueError(f"no raw table is called {', '.join(sorted(unknown))}")
     store = Warehouse(spark, warehouse, source)
     with Scratch(spark) as scratch:
         lines = read_landing_folder(landing, scratch, feeds)
+        if multiline:
+            lines = scratch.save(records.join_continued_lines(lines))
         return load_lines(store, lines, feeds or RAW_TABLES, mode)
 
 
