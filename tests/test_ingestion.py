@@ -94,6 +94,26 @@ def test_new_files_load_exactly_once_across_a_crash(spark, tmp_path, warehouse,
     assert Warehouse(spark, warehouse).read("raw_market_category_translation").count() == 1
 
 
+def test_a_file_that_was_loaded_is_not_opened_again(spark, tmp_path, warehouse):
+    landing = land(tmp_path / "landing", SELLERS, "1.csv")
+    packed = tmp_path / "landing" / SELLERS / "2.csv.gz"
+    packed.write_bytes(gzip.compress(b"header\na,,,\n"))
+    ingestion.ingest(spark, landing, warehouse, feeds=[SELLERS])
+    packed.write_text("made-up damage that no reader would survive")
+    land(tmp_path / "landing", SELLERS, "it's 3 [new]+%.csv", "b,,,")
+    ingestion.ingest_new_files(spark, landing, warehouse)
+    assert seller_ids(spark, warehouse) == ["a", "b"]
+
+
+def test_an_unfinished_batch_insists_on_its_files(spark, tmp_path, warehouse, crash_on):
+    landing = land(tmp_path / "landing", SELLERS, "1.csv", "a,,,", "b,,,")
+    with crash_on(SELLERS):
+        ingestion.ingest_new_files(spark, landing, warehouse)
+    land(tmp_path / "landing", SELLERS, "1.csv", "a,,,")
+    with pytest.raises(FileNotFoundError, match="gone or have changed"):
+        ingestion.ingest_new_files(spark, landing, warehouse)
+
+
 def test_creating_the_raw_tables_keeps_those_that_exist(spark, tmp_path, warehouse):
     landing = land(tmp_path / "landing", SELLERS, "1.csv", "a,,,")
     ingestion.ingest(spark, landing, warehouse, feeds=[SELLERS])

@@ -17,7 +17,7 @@ from tillworks.operators import (
     suites,
 )
 from tillworks.operators.joins import left_join_many, lookup
-from tillworks.plans import dashboards, operations
+from tillworks.plans import dashboards, operations, presets
 from tillworks.plans.catalog import MODELS, REPORT, Catalog
 from tillworks.sources.storage import Scratch
 
@@ -116,7 +116,7 @@ def test_a_query_on_unstored_models_reads_only_the_tables_it_needs(spark, source
         business.filter_cube,
         insights.answer_all,
         daily_report.report_totals,
-        lambda report: business.sliced_overviews(report, dashboards.SAVED_SLICES),
+        lambda report: business.sliced_overviews(report, presets.SAVED_SLICES),
         lambda report: rules.validate(report, suites.report_rules()),
     ],
 )

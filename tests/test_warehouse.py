@@ -2,10 +2,11 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import rows_of, write_source
+from tests.support import arrow_table, rows_of, write_source
 from tillworks.sources.storage import Scratch, fresh_folder
 from tillworks.sources.warehouse import MissingTableError, Warehouse
 
@@ -57,6 +58,15 @@ def test_a_source_table_is_a_working_copy(spark, tmp_path, warehouse):
     assert ids(Warehouse(spark, source=source).read(SELLERS)) == ["a"]
 
 
+def test_a_source_table_may_lie_in_partition_folders(spark, tmp_path, warehouse):
+    folder = tmp_path / "source" / f"{SELLERS}.parquet" / "loaded_on=2025-01-01"
+    folder.mkdir(parents=True)
+    pq.write_table(arrow_table(SELLERS, [("a",)]), folder / "0.parquet")
+    store = Warehouse(spark, warehouse, str(tmp_path / "source"))
+    store.append(SELLERS, store.read(SELLERS))
+    assert rows_of(store.read(SELLERS)) == {("a", None, None, None): 2}
+
+
 def test_a_created_table_is_empty_and_typed(spark, warehouse):
     store = Warehouse(spark, warehouse)
     store.create("raw_orders")

@@ -85,14 +85,14 @@ def audit_files(lines: DataFrame, tables: Mapping[str, Table] = RAW_TABLES) -> D
     )
 
 
-def lines_of(lines: DataFrame, audit: DataFrame, status: str) -> DataFrame:
-    """The lines of the files that have ``status`` in ``audit``."""
-    return lookup(lines, audit.where(f"status = {literal(status)}").select(*FILE), FILE, "semi")
+def of_files(rows: DataFrame, audit: DataFrame) -> DataFrame:
+    """The rows whose file ``audit`` lists."""
+    return lookup(rows, audit.select(*FILE), FILE, "semi")
 
 
-def unseen_lines(lines: DataFrame, audit: DataFrame) -> DataFrame:
-    """The lines of the files that ``audit`` does not list."""
-    return lookup(lines, audit.select(*FILE), FILE, "anti")
+def of_other_files(rows: DataFrame, audit: DataFrame) -> DataFrame:
+    """The rows whose file ``audit`` does not list."""
+    return lookup(rows, audit.select(*FILE), FILE, "anti")
 
 
 def typed_records(

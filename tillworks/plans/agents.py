@@ -18,7 +18,7 @@ from tillworks.operators.rules import grade, validate
 from tillworks.operators.suites import report_rules
 from tillworks.plans.bookkeeping import log_activity, now
 from tillworks.plans.catalog import REPORT, Catalog
-from tillworks.plans.operations import threshold_verdicts
+from tillworks.plans.operations import Expectations, threshold_verdicts
 from tillworks.sources.schemas import RUN_LOG
 
 _log = logging.getLogger(__name__)
@@ -30,21 +30,21 @@ def run_monitor(
     spark: SparkSession, source: str, warehouse: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Check the latest runs, null keys, row bounds and freshness, and give traffic lights."""
-    return run_agent("monitor", Catalog(spark, source, warehouse), as_of or now())
+    return run_agent("monitor", Catalog(spark, source, warehouse), Expectations(as_of or now()))
 
 
 def quality_review_run(
     spark: SparkSession, source: str, warehouse: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Grade each rule of the wide order table, score it out of 100, and store the evidence."""
-    return run_agent("quality", Catalog(spark, source, warehouse), as_of or now())
+    return run_agent("quality", Catalog(spark, source, warehouse), Expectations(as_of or now()))
 
 
 def insights_run(
     spark: SparkSession, source: str, warehouse: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Answer the five standing business questions, and store each answer in its own folder."""
-    return run_agent("insights", Catalog(spark, source, warehouse), as_of or now())
+    return run_agent("insights", Catalog(spark, source, warehouse), Expectations(as_of or now()))
 
 
 def run_agents(
@@ -58,15 +58,15 @@ def run_agents(
     if mode != "all" and mode not in AGENTS:
         raise ValueError(f"mode must be all or one of {', '.join(AGENTS)}, not {mode!r}")
     names = list(AGENTS) if mode == "all" else [mode]
-    return run_in_turn(names, Catalog(spark, source, warehouse), as_of or now())
+    return run_in_turn(names, Catalog(spark, source, warehouse), Expectations(as_of or now()))
 
 
-def run_in_turn(names: Sequence[str], catalog: Catalog, as_of: datetime) -> DataFrame:
+def run_in_turn(names: Sequence[str], catalog: Catalog, expected: Expectations) -> DataFrame:
     """One row per agent: whether it ran to its end, and its headline or its error."""
     outcomes = []
     for name in names:
         try:
-            findings = run_agent(name, catalog, as_of)
+            findings = run_agent(name, catalog, expected)
             headline = findings.selectExpr(f"string({AGENTS[name].headline})").first()[0]
             outcomes.append({"agent_name": name, "completed": True, "headline": headline})
         except Exception as error:
@@ -76,23 +76,23 @@ def run_in_turn(names: Sequence[str], catalog: Catalog, as_of: datetime) -> Data
     return catalog.store.overwrite("agent_outcomes", literal_rows(catalog.spark, outcomes, columns))
 
 
-def run_agent(name: str, catalog: Catalog, as_of: datetime) -> DataFrame:
+def run_agent(name: str, catalog: Catalog, expected: Expectations) -> DataFrame:
     """Let an agent work, log its outcome, and give its findings."""
     agent = AGENTS[name]
-    findings = agent.work(catalog, as_of)
+    findings = agent.work(catalog, expected)
     entry = findings.agg(*named(status=agent.status, summary=agent.summary))
-    log_activity(catalog.store, name, entry, as_of)
+    log_activity(catalog.store, name, entry, expected.as_of)
     return findings
 
 
-def _monitor(catalog: Catalog, as_of: datetime) -> DataFrame:
+def _monitor(catalog: Catalog, expected: Expectations) -> DataFrame:
     findings = health.monitor_findings(
-        catalog[RUN_LOG], catalog[REPORT], threshold_verdicts(catalog, as_of)
+        catalog[RUN_LOG], catalog[REPORT], threshold_verdicts(catalog, expected)
     )
     return catalog.store.overwrite("monitor_findings", findings)
 
 
-def _review_quality(catalog: Catalog, as_of: datetime) -> DataFrame:
+def _review_quality(catalog: Catalog, expected: Expectations) -> DataFrame:
     with catalog.computed_once(REPORT) as report:
         evidence = {
             "quality_grades": grade(validate(report, report_rules())),
@@ -100,12 +100,12 @@ def _review_quality(catalog: Catalog, as_of: datetime) -> DataFrame:
             "value_distribution": audits.value_distribution(report),
             "order_value_anomalies": audits.order_value_anomalies(report),
             "delivery_day_stats": audits.delivery_day_stats(report),
-            "threshold_checks": threshold_verdicts(catalog, as_of),
+            "threshold_checks": threshold_verdicts(catalog, expected),
         }
         return catalog.store.overwrite_all(evidence)["quality_grades"]
 
 
-def _find_insights(catalog: Catalog, _as_of: datetime) -> DataFrame:
+def _find_insights(catalog: Catalog, _expected: Expectations) -> DataFrame:
     answers = catalog.store.draft("insights", insights.answer_all(catalog[REPORT]), ["insight"])
     catalog.store.publish(answers)
     return answers.rows

@@ -40,10 +40,10 @@ class DailyBatch:
     @classmethod
     def latest(cls, store: Warehouse) -> "DailyBatch":
         """The run that most recently finished a step."""
-        tags = store.tags(FINISHED_STEPS)
-        if not tags:
+        tag = store.latest_tag(FINISHED_STEPS)
+        if tag is None:
             raise LookupError("the daily job has never run in this warehouse")
-        return cls(store, datetime.strptime(tags[-1].partition("-")[0], _RUN_ID_FORMAT))
+        return cls(store, datetime.strptime(tag.partition("-")[0], _RUN_ID_FORMAT))
 
     def is_complete(self) -> bool:
         return self._is_finished("report")

@@ -1,7 +1,5 @@
 """The queries behind the marketplace's and the shop's dashboards."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import business, shop
@@ -10,13 +8,6 @@ from tillworks.plans.catalog import REPORT, SHOP_FACT, Catalog, open_table
 
 ALL = "all"
 
-SAVED_SLICES = {
-    "year": Slice(order_year=2024),
-    "loyal_state": Slice(customer_segment="Loyal", customer_state="KV"),
-    "narrow": Slice(2024, "One Time", "KV", "home_textiles"),
-    "quoted": Slice(primary_category="kids' toys"),
-}
-
 
 def business_overview(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Refresh the marketplace dashboard: store its eight panels over all orders."""
@@ -39,16 +30,6 @@ def filtered_overview(
     return business.business_overview(open_table(REPORT, spark, source, warehouse), chosen)
 
 
-def business_overview_sliced(
-    spark: SparkSession,
-    source: str,
-    warehouse: str | None = None,
-    slices: Mapping[str, Slice] = SAVED_SLICES,
-) -> DataFrame:
-    """The eight panels for each of several named slices."""
-    return business.sliced_overviews(open_table(REPORT, spark, source, warehouse), slices)
-
-
 def overview_filter_cube(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:

@@ -42,7 +42,7 @@ def refresh_report(
     if not store.exists(REPORT):
         rpt_market_orders(spark, source, warehouse)
     with Scratch(spark) as scratch:
-        for batch in pending_batches(store, read_landing_folder(landing, scratch, REPORT_FEEDS)):
+        for batch in pending_batches(store, landing, scratch, REPORT_FEEDS):
             landed = _apply_to_raw_tables(store, batch, scratch)
             raw = {feed: store.read(feed) for feed in REPORT_FEEDS}
             report = merges.refreshed_report(store.read(REPORT), landed, raw, scratch.save)

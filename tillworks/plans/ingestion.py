@@ -9,6 +9,7 @@ from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.functions.expressions import is_in, literal, named
 from tillworks.operators import records
 from tillworks.operators.frames import literal_rows, union_all
+from tillworks.operators.records import of_files, of_other_files
 from tillworks.plans.bookkeeping import log_activity, now
 from tillworks.sources.landing import read_landing_folder, write_landing_folder
 from tillworks.sources.schemas import ACTIVITY_LOG, LANDING_LINES, MARKET_TABLES, RAW_TABLES
@@ -41,11 +43,11 @@ class Batch:
 
     @property
     def good_lines(self) -> DataFrame:
-        return records.lines_of(self.lines, self.audit, "loaded")
+        return of_files(self.lines, self.audit.where("status = 'loaded'"))
 
     @property
     def failed_lines(self) -> DataFrame:
-        return records.lines_of(self.lines, self.audit, "failed")
+        return of_files(self.lines, self.audit.where("status = 'failed'"))
 
 
 def create_raw_tables(spark: SparkSession, warehouse: str, source: str | None = None) -> DataFrame:
@@ -87,7 +89,7 @@ def ingest_new_files(
     """Load only the files that no earlier run has seen, exactly once, and give the whole audit."""
     store = Warehouse(spark, warehouse, source)
     with Scratch(spark) as scratch:
-        for batch in pending_batches(store, read_landing_folder(landing, scratch)):
+        for batch in pending_batches(store, landing, scratch):
             load_batch(store, batch, RAW_TABLES)
     return store.read(AUDIT)
 
@@ -114,26 +116,38 @@ def load_batch(
     return {feed: draft.rows for feed, draft in drafts.items()}
 
 
-def pending_batches(store: Warehouse, lines: DataFrame) -> Iterator[Batch]:
-    """Any batch that a stopped run left unfinished, then one with the files not seen before.
+def pending_batches(
+    store: Warehouse, landing: str, scratch: Scratch, feeds: Collection[str] | None = None
+) -> Iterator[Batch]:
+    """The batch that a stopped run left unfinished, if any, then one of the files not seen before.
 
     A batch's file list goes into the audit table before anything is loaded, so a rerun finishes
     exactly that batch, even if more files have landed since. It counts as applied when the caller
     asks for the next one. Files are known by name; send a repaired file under a new one.
     """
-    applied = set(store.tags(APPLIED_BATCHES))
-    tags = [tag for tag in store.tags(AUDIT) if tag not in applied]
-    first_run = not store.exists(AUDIT)
-    unseen = lines if first_run else records.unseen_lines(lines, store.read(AUDIT))
-    audit = store.draft(AUDIT, records.audit_files(unseen))
+
+    def hand_out(batch: Batch) -> Iterator[Batch]:
+        yield batch
+        entry = literal_rows(store.spark, [{"tag": batch.tag}], "tag string")
+        store.append(APPLIED_BATCHES, entry, batch.tag)
+
+    tag = store.latest_tag(AUDIT)
+    if tag and not store.has_tag(APPLIED_BATCHES, tag):
+        planned = store.read_tagged(AUDIT, tag)
+        lines = read_landing_folder(landing, scratch, feeds, partial(of_files, audit=planned))
+        if not planned.exceptAll(records.audit_files(lines)).isEmpty():
+            raise FileNotFoundError(f"files of the unfinished batch {tag} are gone or have changed")
+        yield from hand_out(Batch(lines, planned, tag))
+
+    unseen = partial(of_other_files, audit=store.read(AUDIT)) if store.exists(AUDIT) else None
+    lines = read_landing_folder(landing, scratch, feeds, unseen)
+    audit = store.draft(AUDIT, records.audit_files(lines))
     if not audit.rows.isEmpty():
-        tags.append(f"files-{uuid4().hex}")
-        store.publish(audit, "append", tags[-1])
-    elif first_run:
+        tag = f"files-{uuid4().hex}"
+        store.publish(audit, "append", tag)
+        yield from hand_out(Batch(lines, audit.rows, tag))
+    elif not store.exists(AUDIT):
         store.publish(audit, "append")
-    for tag in tags:
-        yield Batch(lines, store.read_tagged(AUDIT, tag), tag)
-        store.append(APPLIED_BATCHES, literal_rows(store.spark, [{"tag": tag}], "tag string"), tag)
 
 
 @contextmanager

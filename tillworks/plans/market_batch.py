@@ -17,7 +17,6 @@ from tillworks.plans.ingestion import AUDIT, load_batch, pending_batches, replay
 from tillworks.plans.models import draft_models
 from tillworks.plans.quality import REPORT_VERDICTS, store_verdicts
 from tillworks.plans.reporting import store_daily_report
-from tillworks.sources.landing import read_landing_folder
 from tillworks.sources.schemas import MARKET_TABLES
 from tillworks.sources.storage import Scratch
 from tillworks.sources.warehouse import Warehouse
@@ -85,7 +84,7 @@ def _load_new_files(store: Warehouse, landing: str) -> DataFrame:
         store.create(table)
     audits = []
     with Scratch(store.spark) as scratch:
-        for batch in pending_batches(store, read_landing_folder(landing, scratch, MARKET_TABLES)):
+        for batch in pending_batches(store, landing, scratch, MARKET_TABLES):
             load_batch(store, batch, MARKET_TABLES)
             audits.append(batch.audit)
     return union_all(audits or [store.read(AUDIT).limit(0)]).agg(

@@ -1,6 +1,8 @@
 """The queries behind the operations dashboard and the health console."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +16,7 @@ from tillworks.sources.schemas import ACTIVITY_LOG, MARKET_TABLES, RUN_LOG, TABL
 
 EXPECTED_TABLES = (*MARKET_TABLES, *MARKET_MODELS)
 
-# These apply until a table of thresholds is stored in the warehouse or the source folder.
+# These apply if a caller gives none, and no table of thresholds is stored either.
 DEFAULT_THRESHOLDS = (
     Threshold(REPORT, "order_id", *REPORT_ROW_RANGE, "ordered_at", max_freshness_hours=24),
     Threshold(
@@ -22,11 +24,16 @@ DEFAULT_THRESHOLDS = (
     ),
     Threshold("raw_market_order_payments", "order_id", 1, 100_000),
     Threshold("dim_market_customers", "customer_unique_id", 1_000),
-    Threshold("dim_market_returns", "order_id", 1),
-    Threshold("raw_orders", "order_id", 1, is_active=False),
 )
 
 
+class Expectations(NamedTuple):
+    """When tables should be fresh, and any thresholds to use instead of the stored ones."""
+
+    as_of: datetime
+    thresholds: Sequence[Threshold] | None = None
+
+
 def table_health(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The row counts of the nineteen marketplace tables, flagging the empty and missing ones."""
     return count_tables(Catalog(spark, source, warehouse))
@@ -66,7 +73,7 @@ def check_thresholds(
     spark: SparkSession, source: str, warehouse: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Check each table against its active row-count and freshness thresholds."""
-    return threshold_verdicts(Catalog(spark, source, warehouse), as_of or now())
+    return threshold_verdicts(Catalog(spark, source, warehouse), Expectations(as_of or now()))
 
 
 def run_stats(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -99,21 +106,25 @@ def recent_activity(
 
 
 def count_tables(catalog: Catalog) -> DataFrame:
+    """``table_health`` for an open catalog."""
     return health.table_health(catalog.spark, catalog.find_all(EXPECTED_TABLES))
 
 
 def count_grains(catalog: Catalog) -> DataFrame:
+    """``grain_counts`` for an open catalog."""
     tables = catalog.find_all(health.RAW_GRAINS | health.PRODUCTION_GRAINS)
     return health.grain_counts(catalog.spark, tables)
 
 
 def store_summary(catalog: Catalog, as_of: datetime) -> DataFrame:
+    """``operations_summary`` for an open catalog."""
     summary = health.operations_summary(catalog.find_all(EXPECTED_TABLES), catalog[RUN_LOG], as_of)
     stored = catalog.store.overwrite("operations_summary", summary, file_format="json")
     return stored.drop("tables", "checked_at")
 
 
 def refresh_console(catalog: Catalog) -> DataFrame:
+    """``health_console`` for an open catalog."""
     panels = catalog.store.overwrite_all(
         {
             "table_health": count_tables(catalog),
@@ -123,9 +134,10 @@ def refresh_console(catalog: Catalog) -> DataFrame:
     return health.health_console(panels["table_health"], catalog[REPORT])
 
 
-def threshold_verdicts(catalog: Catalog, as_of: datetime) -> DataFrame:
-    thresholds = catalog.find(THRESHOLDS)
+def threshold_verdicts(catalog: Catalog, expected: Expectations) -> DataFrame:
+    """``check_thresholds`` for an open catalog."""
+    thresholds = None if expected.thresholds else catalog.find(THRESHOLDS)
     if thresholds is None:
-        rows = (threshold._asdict() for threshold in DEFAULT_THRESHOLDS)
+        rows = (threshold._asdict() for threshold in expected.thresholds or DEFAULT_THRESHOLDS)
         thresholds = literal_rows(catalog.spark, rows, TABLES[THRESHOLDS].ddl)
-    return health.threshold_checks(thresholds, catalog.find, as_of)
+    return health.threshold_checks(thresholds, catalog.find, expected.as_of)

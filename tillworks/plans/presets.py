@@ -1,4 +1,7 @@
-"""Jobs pinned to the close of 2024, so that they give the same answer whenever they are run."""
+"""The review of 2024: jobs with their times, thresholds and filters filled in.
+
+They give the same answer whenever they are run, and show how to set up a review of your own.
+"""
 
 from datetime import datetime
 
@@ -6,15 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.dates import days_between
 from tillworks.functions.numbers import mean, money
+from tillworks.operators.business import Slice, sliced_overviews
+from tillworks.operators.health import Threshold
 from tillworks.plans.adhoc import run_sql
-from tillworks.plans.agents import run_monitor
+from tillworks.plans.agents import run_agent
+from tillworks.plans.catalog import REPORT, Catalog, open_table
 from tillworks.plans.ingestion import log_rejected_lines
 from tillworks.plans.learning import cluster_buyers
-from tillworks.plans.operations import check_thresholds
+from tillworks.plans.operations import DEFAULT_THRESHOLDS, Expectations, threshold_verdicts
 
 YEAR_END = datetime(2025, 1, 1, 7)
 JANUARY_FILES_CHECKED = datetime(2025, 1, 29, 7)
 
+YEAR_END_EXPECTATIONS = Expectations(
+    YEAR_END,
+    (
+        *DEFAULT_THRESHOLDS,
+        Threshold("dim_market_returns", "order_id", min_rows=1),
+        Threshold("raw_orders", "order_id", min_rows=1, is_active=False),
+    ),
+)
+
+SAVED_SLICES = {
+    "year": Slice(order_year=2024),
+    "loyal_state": Slice(customer_segment="Loyal", customer_state="KV"),
+    "narrow": Slice(2024, "One Time", "KV", "home_textiles"),
+    "quoted": Slice(primary_category="kids' toys"),
+}
+
 FREIGHT_BURDEN_BY_CITY = f"""
     SELECT customer_state,
            customer_city,
@@ -32,12 +54,24 @@ def year_end_thresholds(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """The threshold checks on the morning after the year's close."""
-    return check_thresholds(spark, source, warehouse, YEAR_END)
+    return threshold_verdicts(Catalog(spark, source, warehouse), YEAR_END_EXPECTATIONS)
 
 
 def year_end_monitor(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The monitor's traffic lights on the morning after the year's close."""
-    return run_monitor(spark, source, warehouse, YEAR_END)
+    return run_agent("monitor", Catalog(spark, source, warehouse), YEAR_END_EXPECTATIONS)
+
+
+def year_end_quality_review(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
+    """The quality review's grades and evidence on the morning after the year's close."""
+    return run_agent("quality", Catalog(spark, source, warehouse), YEAR_END_EXPECTATIONS)
+
+
+def saved_overviews(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """The dashboard's eight panels for each of the saved slices."""
+    return sliced_overviews(open_table(REPORT, spark, source, warehouse), SAVED_SLICES)
 
 
 def year_end_buyer_clusters(

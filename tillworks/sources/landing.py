@@ -11,13 +11,12 @@ their numbers have gaps or they contain a line break, go to ``first_line=inline`
 is a JSON object with its own number.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillworks.functions.expressions import literal, named
+from tillworks.functions.expressions import is_in, literal, named
 from tillworks.operators.frames import literal_rows, union_all
 from tillworks.sources.schemas import LANDING_LINES, TABLES
 from tillworks.sources.storage import Scratch, StoragePath
@@ -27,6 +26,11 @@ LINES_PER_PIECE = 500_000
 _PIECE_PATH = literal(r"^file_name=([^/]+)/first_line=([^/]+)/[^/]+$")
 _NOT_PLAIN_TEXT = literal(r"[\r\n]|^\x{FEFF}")
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_TEXT_COLUMNS = (
+    "_metadata.file_block_start AS block_start",
+    "monotonically_increasing_id() AS row_id",
+    "if(endswith(value, '\\r'), left(value, length(value) - 1), value) AS value",
+)
 
 
 def write_landing_folder(
@@ -64,10 +68,15 @@ def write_landing_folder(
 
 
 def read_landing_folder(
-    landing: str, scratch: Scratch, feeds: Collection[str] | None = None
+    landing: str,
+    scratch: Scratch,
+    feeds: Collection[str] | None = None,
+    choose: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Every line of the landed files as ``feed, file_name, line_no, line_text``.
 
+    ``choose`` filters a table of the files' ``feed`` and ``file_name``; the others stay unopened.
+
     The files are read once, into ``scratch``, so what is validated is exactly what is loaded.
     Large files are read in blocks. A line's number is its place in its block plus the lines of
     the blocks before, so no line is sorted and no file passes through a single task.
@@ -76,8 +85,27 @@ def read_landing_folder(
     folders = _feed_folders(spark, landing, feeds)
     if not folders:
         return literal_rows(spark, [], TABLES[LANDING_LINES].ddl)
-    scans = (_read_text(spark, landing, folder, feed) for folder, feed in folders.items())
-    text = scratch.save(union_all(scans), partition_by=["feed"])
+
+    def scan(file_format: str, wanted: str, *columns: str) -> DataFrame:
+        reader = spark.read.format(file_format).options(lineSep="\n", recursiveFileLookup=True)
+        return union_all(
+            reader.load(f"{landing}/{folder}")
+            .where(wanted)
+            .selectExpr(
+                f"{literal(feed)} AS feed",
+                f"{literal(folder)} AS folder",
+                "_metadata.file_path AS path",
+                *columns,
+            )
+            for folder, feed in folders.items()
+        )
+
+    wanted = "true"
+    if choose:
+        # These are paths of Spark's own file listing; only as literals do they prune its scan.
+        paths = [file.path for file in choose(_name_files(scan("binaryFile", wanted))).collect()]
+        wanted = is_in("_metadata.file_path", paths) if paths else "false"
+    text = scratch.save(scan("text", wanted, *_TEXT_COLUMNS), partition_by=["feed"])
     blocks = scratch.save(_number_blocks(text))
     inline = "from_json(value, 'line_no BIGINT, line_text STRING')"
     return text.join(blocks, ["path", "block_start"]).selectExpr(
@@ -103,33 +131,26 @@ def _feed_folders(
     return {name: feed for name, feed in folders.items() if feeds is None or feed in feeds}
 
 
-def _read_text(spark: SparkSession, landing: str, folder: str, feed: str) -> DataFrame:
-    text = spark.read.text(f"{landing}/{folder}", lineSep="\n", recursiveFileLookup=True)
-    return text.selectExpr(
-        f"{literal(feed)} AS feed",
-        f"{literal(folder)} AS folder",
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS row_id",
-        "if(endswith(value, '\\r'), left(value, length(value) - 1), value) AS value",
-    )
-
-
 def _number_blocks(text: DataFrame) -> DataFrame:
     """Per block: its file, and what to add to a row id to get the line number."""
     blocks = text.groupBy("folder", "path", "block_start").agg(
         *named(lines="count(*)", first_row_id="min(row_id)")
     )
-    name = f"substring_index({_percent_decoded('path')}, '/' || folder || '/', -1)"
     lines_before = "sum(lines) OVER (PARTITION BY path ORDER BY block_start) - lines"
+    shift = f"first_line + {lines_before} - first_row_id AS line_shift"
+    return _name_files(blocks).selectExpr("path", "block_start", "file_name", shift)
+
+
+def _name_files(paths: DataFrame) -> DataFrame:
+    """Add the ``file_name`` that a path belongs to, and its ``first_line``: null if inline."""
+    name = f"substring_index({_percent_decoded('path')}, '/' || folder || '/', -1)"
     is_piece = f"name RLIKE {_PIECE_PATH}"
     piece_of = _percent_decoded(f"replace(regexp_extract(name, {_PIECE_PATH}, 1), '{_EMPTY_NAME}')")
     piece_start = f"try_cast(regexp_extract(name, {_PIECE_PATH}, 2) AS BIGINT)"
-    return blocks.selectExpr("*", f"{name} AS name").select(
-        "path",
-        "block_start",
-        F.expr(f"if({is_piece}, {piece_of}, name) AS file_name"),
-        F.expr(f"if({is_piece}, {piece_start}, 1) + {lines_before} - first_row_id AS line_shift"),
+    return paths.selectExpr("*", f"{name} AS name").selectExpr(
+        "*",
+        f"if({is_piece}, {piece_of}, name) AS file_name",
+        f"if({is_piece}, {piece_start}, 1) AS first_line",
     )
 
 

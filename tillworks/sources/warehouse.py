@@ -21,6 +21,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillworks.operators.frames import union_all
 from tillworks.session import apply_skew_settings, map_concurrently
 from tillworks.sources.schemas import TABLES
 from tillworks.sources.storage import StoragePath, fresh_folder
@@ -102,12 +103,12 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """The table as it is now; later writes do not change the result."""
         live = self._live_markers(table)
-        paths = [self._folder(table, marker.write_id) for marker in live]
-        if not live or live[0].mode == "append":
-            paths = self._source_paths(table) + paths
-        if not paths:
+        written = [self._folder(table, marker.write_id) for marker in live]
+        given = self._source_paths(table) if not live or live[0].mode == "append" else []
+        if not given and not written:
             raise MissingTableError(f"table {table} does not exist")
-        return self._load(table, paths)
+        # Two scans, because the source table may be laid out in partition folders of its own.
+        return union_all(self._load(table, paths) for paths in (given, written) if paths)
 
     def read_tagged(self, table: str, tag: str) -> DataFrame:
         """Only the rows that were published under ``tag``."""
@@ -117,15 +118,15 @@ class Warehouse:
     def has_tag(self, table: str, tag: str) -> bool:
         return any(self._markers(table, tag))
 
-    def tags(self, table: str) -> list[str]:
-        """The tags of all writes ever published to the table, oldest first."""
-        return [marker.tag for marker in self._markers(table) if marker.tag][::-1]
+    def latest_tag(self, table: str) -> str | None:
+        """The tag of the most recent write that has one."""
+        return next((marker.tag for marker in self._markers(table, "?*")), None)
 
     def appends_since_overwrite(self, table: str) -> int:
         return sum(marker.mode == "append" for marker in self._live_markers(table))
 
     def unused_folders(self, table: str) -> list[str]:
-        """Replaced versions and unpublished drafts, for a retention policy to expire."""
+        """Replaced versions and unpublished drafts; they can expire once no job is using them."""
         used = {marker.write_id for marker in self._live_markers(table)} | {_MARKERS}
         names = StoragePath(self.spark, f"{self.root}/{table}").names()
         return [self._folder(table, name) for name in names if name not in used]
@@ -227,11 +228,16 @@ class Warehouse:
 
     def _load(self, table: str, paths: list[str]) -> DataFrame:
         if table in TABLES:
-            return self.spark.read.schema(TABLES[table].ddl).parquet(*paths)
+            rows = self.spark.read.schema(TABLES[table].ddl).parquet(*paths)
+            return _with_columns(rows, TABLES[table].columns)
         layout = json.loads(StoragePath(self.spark, f"{paths[-1]}/{_LAYOUT}").read_text())
         return self._scan(paths, StructType.fromJson(layout["schema"]), layout["format"])
 
     def _scan(self, paths: list[str], schema: StructType, file_format: str) -> DataFrame:
         rows = self.spark.read.load(paths, file_format, schema, **_OPTIONS[file_format])
-        # Spark moves partition columns to the end.
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        return _with_columns(rows, schema.names)
+
+
+def _with_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Exactly these columns; Spark puts those of partition folders at the end, wanted or not."""
+    return rows if rows.columns == columns else rows.select(*columns)

@@ -35,7 +35,8 @@ def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: i
         # A stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{source}/{{{table}.parquet}}"
     reader = spark.readStream.schema(TABLES[table].ddl)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    files = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return files.select(*TABLES[table].columns)
 
 
 def run_stream(
