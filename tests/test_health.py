@@ -89,10 +89,12 @@ def test_the_monitor_logs_its_worst_light(spark, tmp_path, warehouse, build_stat
     if build_status:
         runs.append(("3", "market_build", None, build_status))
     source = write_source(tmp_path / "source", run_log=runs, table_thresholds=[])
+    findings = agents.run_monitor(spark, source, warehouse, AS_OF)
+    assert by_key(findings, "subject", "light")["market_build"] == light
     outcome = agents.run_agents(spark, source, warehouse, mode="monitor", as_of=AS_OF)
     assert outcome.collect() == [("monitor", True, light, None)]
     log = Warehouse(spark, warehouse).read("agent_activity_log")
-    assert rows_of(log, "agent_name", "run_time", "status") == {("monitor", AS_OF, logged): 1}
+    assert rows_of(log, "agent_name", "run_time", "status") == {("monitor", AS_OF, logged): 2}
 
 
 def test_a_failing_agent_does_not_stop_the_others(spark, tmp_path, warehouse):

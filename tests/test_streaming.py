@@ -1,12 +1,14 @@
 """However a stream is cut, ordered, stopped or repeated, its table ends up the same."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import arrow_table, assert_matches_sql, rows_of
 from tillworks.sources.warehouse import Warehouse
 from tillworks.statements import statement
 from tillworks.streaming import landed, orders
@@ -57,3 +59,33 @@ def test_batches_crashes_and_restarts_change_nothing(
     if table == landed.STREAMED_ITEMS:
         rejected = f"{statement('load_rejected_lines')} WHERE feed = 'raw_market_order_items'"
         assert_matches_sql(store.read(landed.REJECTED_ITEMS), str(whole), rejected)
+
+
+def test_a_running_stream_takes_in_late_rows_and_ignores_repeats(spark, tmp_path, warehouse):
+    store = Warehouse(spark, warehouse)
+    arrivals = tmp_path / "source" / "raw_orders.parquet"
+    arrivals.mkdir(parents=True)
+    today = (1, None, "2024-12-31 10:00:00", "completed", "1.005")
+    years_late = (2, None, "2020-01-01 10:00:00", "Completed", "5")
+
+    def arrive_and_wait(number, *rows):
+        pq.write_table(arrow_table("raw_orders", rows), arrivals / "_upload")
+        (arrivals / "_upload").rename(arrivals / f"{number}.parquet")
+        deadline = time.monotonic() + 120
+        while not store.has_tag(orders.DAILY_REVENUE, f"batch-{number}"):
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        source = str(arrivals.parent)
+        job = pool.submit(orders.stream_daily_revenue, spark, source, warehouse, 9, "1 second")
+        try:
+            arrive_and_wait(0, today, today)
+            arrive_and_wait(1, today, years_late)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    days = job.result().selectExpr("orders", "double(revenue)", "double(completed_revenue)")
+    assert rows_of(days) == {(1, 1.01, 1.01): 1, (1, 5, 0): 1}
+    assert any(Path(warehouse).rglob("*.changelog")), "the state is not in RocksDB"

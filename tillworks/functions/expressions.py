@@ -78,6 +78,11 @@ def first_row(*sort_keys: str) -> str:
     return f"min({record(fields)})"
 
 
+def key_hash(*keys: str) -> str:
+    """A 64-bit hash of the keys' text, so that equal numbers of different types agree."""
+    return f"xxhash64({', '.join(f'string({key})' for key in keys)})"
+
+
 def named(**expressions: str) -> list[Column]:
     """Aliased columns for ``select`` or ``agg``."""
     return [F.expr(f"{text} AS {identifier(name)}") for name, text in expressions.items()]

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.expressions import named
+from tillworks.functions.expressions import key_hash, named
 
 ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 10_000
@@ -21,7 +21,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
 
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. The columns of ``rows`` come first.
+    Keys are text or whole numbers, and ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 
     Adaptive execution splits an oversized join partition over many tasks, but only if both sides
     come straight from a shuffle. A table that was just grouped by the key does not, and the hot
@@ -30,7 +30,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     theirs = [f"_their_{key}" for key in keys]
-    equal = [f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs)})"]
+    equal = [f"{key_hash(*keys)} = {key_hash(*theirs)}"]
     for key, their_key in zip(keys, theirs):
         equal.append(f"{key} = {their_key}")
         table = table.withColumnRenamed(key, their_key)

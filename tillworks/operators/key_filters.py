@@ -8,7 +8,7 @@ and all rows of some other keys too: about 3% of them at 30 million keys, and mo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.expressions import named
+from tillworks.functions.expressions import key_hash, named
 from tillworks.operators.frames import union_all
 
 MAX_WORDS = 2**22
@@ -31,11 +31,11 @@ def not_passing(rows: DataFrame, key: str, words: DataFrame) -> DataFrame:
 
 
 def _word(key: str) -> str:
-    return f"pmod(xxhash64({key}), {MAX_WORDS})"
+    return f"pmod({key_hash(key)}, {MAX_WORDS})"
 
 
 def _bits(key: str) -> str:
-    bits = (f"shiftleft(1L, int(shiftright(xxhash64({key}), {n}) & 63))" for n in (40, 46, 52))
+    bits = (f"shiftleft(1L, int(shiftright({key_hash(key)}, {n}) & 63))" for n in (40, 46, 52))
     return f"({' | '.join(bits)})"
 
 

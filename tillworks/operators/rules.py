@@ -22,6 +22,14 @@ from tillworks.functions.numbers import percent
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
 
+_TALLY = {
+    "rules_passed": "int(count_if(passed))",
+    "rules_failed": "int(count_if(NOT passed))",
+    "rules_total": "int(count(*))",
+    "suite_passed": "count_if(NOT passed) = 0",
+    "quality_score": "int(100 * count_if(passed) DIV greatest(count(*), 1))",
+}
+
 
 class QualityGateError(RuntimeError):
     """Data failed at least one rule of a gate."""
@@ -109,12 +117,13 @@ def validate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def quality_summary(verdicts: DataFrame) -> DataFrame:
     """One row: how many rules passed and failed, the overall verdict and a score out of 100."""
-    return verdicts.agg(*named(**_tally("")))
+    return verdicts.agg(*named(**_TALLY))
 
 
 def with_summary(verdicts: DataFrame) -> DataFrame:
-    """The verdicts with the columns of ``quality_summary`` repeated on each."""
-    return verdicts.select("*", *named(**_tally(" OVER ()")))
+    """The verdicts, one per rule, with the columns of ``quality_summary`` repeated on each."""
+    gathered = verdicts.agg(*named(verdicts="collect_list(struct(*))", **_TALLY))
+    return gathered.selectExpr("inline(verdicts)", *_TALLY)
 
 
 def quality_gate(verdicts: DataFrame) -> int:
@@ -205,14 +214,3 @@ def _verdicts(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         "unexpected",
         f"coalesce(CASE rule_no {passed} END, false) AS passed",
     )
-
-
-def _tally(window: str) -> dict[str, str]:
-    passed, total = f"count_if(passed){window}", f"count(*){window}"
-    return {
-        "rules_passed": f"int({passed})",
-        "rules_failed": f"int({total} - {passed})",
-        "rules_total": f"int({total})",
-        "suite_passed": f"{passed} = {total}",
-        "quality_score": f"int(100 * {passed} DIV greatest({total}, 1))",
-    }

@@ -1,6 +1,6 @@
 """The rule suites and checklists that guard the shop's and the marketplace's order tables."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -104,15 +104,12 @@ def quality_checklist(
         **dict.fromkeys(_NEVER_TOLERATED, (0, 0)),
         "zero_values": (0, max_zero_values),
     }
-    checks = as_rows(
-        {"metric": literal(metric), "observed": metric, "passed": within(metric, *bounds)}
-        for metric, bounds in allowed.items()
-    )
-    return (
-        quality_metrics(report)
-        .selectExpr(checks)
-        .selectExpr("*", "int(count_if(passed) OVER ()) AS checks_passed")
+    checks = {metric: within(metric, *bounds) for metric, bounds in allowed.items()}
+    listed = as_rows(
+        {"metric": literal(metric), "observed": metric, "passed": passed}
+        for metric, passed in checks.items()
     )
+    return quality_metrics(report).selectExpr(listed, _checks_passed(checks.values()))
 
 
 def console_checklist(report: DataFrame, min_rows: int = domain.REPORT_ROW_RANGE[0]) -> DataFrame:
@@ -126,11 +123,7 @@ def console_checklist(report: DataFrame, min_rows: int = domain.REPORT_ROW_RANGE
     }
     return report.agg(
         *named(total_rows="count(*)", latest_data="CAST(max(ordered_at) AS DATE)", **checks)
-    ).selectExpr(
-        "*",
-        f"{' + '.join(f'int({check})' for check in checks)} AS checks_passed",
-        f"{len(checks)} AS checks_total",
-    )
+    ).selectExpr("*", _checks_passed(checks), f"{len(checks)} AS checks_total")
 
 
 def quality_by_month(report: DataFrame) -> DataFrame:
@@ -146,3 +139,7 @@ def quality_by_month(report: DataFrame) -> DataFrame:
     )
     months = with_order_month(report).groupBy("order_month")
     return months.agg(*named(total_orders="count(*)", **counts))
+
+
+def _checks_passed(checks: Iterable[str]) -> str:
+    return f"{' + '.join(f'int({check})' for check in checks)} AS checks_passed"

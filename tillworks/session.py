@@ -38,11 +38,12 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def apply_skew_settings(spark: SparkSession) -> None:
-    """Give a session the ``SKEW_SETTINGS`` that it has not set itself. They change no result."""
-    for key, value in SKEW_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Give a session those of the settings that it has not set itself, and say which they were."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def map_concurrently(

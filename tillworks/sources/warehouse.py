@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillworks.operators.frames import union_all
-from tillworks.session import apply_skew_settings, map_concurrently
+from tillworks.session import SKEW_SETTINGS, map_concurrently, set_defaults
 from tillworks.sources.schemas import TABLES
 from tillworks.sources.storage import StoragePath, fresh_folder
 
@@ -71,7 +71,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, source: str | None = None):
-        apply_skew_settings(spark)
+        set_defaults(spark, SKEW_SETTINGS)
         self.spark = spark
         self.source = source
         self._root = root

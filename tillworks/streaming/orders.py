@@ -9,7 +9,7 @@ from tillworks.functions.text import lower_code
 from tillworks.operators import marts, staging
 from tillworks.operators.suites import defect_counts
 from tillworks.sources.warehouse import Warehouse
-from tillworks.streaming.runner import FILES_PER_BATCH, read_stream, run_stream, with_state_on_disk
+from tillworks.streaming.runner import FILES_PER_BATCH, STATE_ON_DISK, read_stream, run_stream
 
 STREAMED_FACT = "streamed_fct_orders"
 DAILY_REVENUE = "streamed_daily_revenue"
@@ -58,9 +58,9 @@ def stream_daily_revenue(
         summed = days.groupBy("order_date").agg(*named(orders="sum(orders)", **totals))
         store.overwrite(DAILY_REVENUE, summed, tag)
 
-    raw = read_stream(with_state_on_disk(spark), source, "raw_orders", files_per_batch)
+    raw = read_stream(spark, source, "raw_orders", files_per_batch)
     new = first_arrivals(raw.where("order_id IS NOT NULL AND order_date IS NOT NULL"))
-    run_stream(new, store, DAILY_REVENUE, write_batch, interval, output_mode="update")
+    run_stream(new, store, DAILY_REVENUE, write_batch, interval, "update", STATE_ON_DISK)
     return store.read(DAILY_REVENUE)
 
 
@@ -81,7 +81,7 @@ def stream_hourly_monitor(
         store.overwrite(HOURLY_MONITOR, all_hours, tag)
 
     hours = hourly_counts(read_stream(spark, source, "raw_market_orders", files_per_batch))
-    run_stream(hours, store, HOURLY_MONITOR, write_batch, interval, output_mode="complete")
+    run_stream(hours, store, HOURLY_MONITOR, write_batch, interval, "complete")
     return store.read(HOURLY_MONITOR)
 
 

@@ -1,9 +1,11 @@
 """Reading a source table as a stream, and writing its micro-batches exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.session import set_defaults
 from tillworks.sources.schemas import TABLES
 from tillworks.sources.storage import StoragePath
 from tillworks.sources.warehouse import Warehouse
@@ -11,7 +13,7 @@ from tillworks.sources.warehouse import Warehouse
 FILES_PER_BATCH = 10_000
 
 # State that is never expired belongs on the executors' disks, not in their heap.
-_STATE_ON_DISK = {
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -19,15 +21,6 @@ _STATE_ON_DISK = {
 }
 
 
-def with_state_on_disk(spark: SparkSession) -> SparkSession:
-    """A copy of the session that keeps streaming state in RocksDB, unless told otherwise."""
-    session = spark.newSession()
-    for key, value in (_STATE_ON_DISK | spark.conf.getAll).items():
-        if key in _STATE_ON_DISK or session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    return session
-
-
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int) -> DataFrame:
     """A table of the source folder as a stream of its files, with its declared schema."""
     path = f"{source}/{table}.parquet"
@@ -46,23 +39,36 @@ def run_stream(
     write_batch: Callable[[DataFrame, str], object],
     interval: str | None = None,
     output_mode: str = "append",
+    defaults: Mapping[str, str] | None = None,
 ) -> None:
     """Hand each micro-batch to ``write_batch``, along with a tag to publish it under.
 
     After a failure Spark repeats the last batch with the same tag, which the warehouse takes only
     once. A stream that had no input writes one empty batch, so that its table ``name`` exists.
+    ``defaults`` are settings for this query alone, where the session has none of its own.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
+    writer = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/_progress/{name}")
         .foreachBatch(lambda batch, number: write_batch(batch, f"batch-{number}"))
         .trigger(**trigger)
-        .start()
     )
+    with _settings_if_unset(rows.sparkSession, defaults or {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if not store.exists(name):
         write_batch(store.spark.createDataFrame([], rows.schema), "empty")
+
+
+@contextmanager
+def _settings_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    added = set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
