@@ -8,7 +8,7 @@ drops a lookup altogether from a query that uses none of its columns.
 from pyspark.sql import DataFrame
 
 from tillworks.functions.expressions import first_row, literal, named
-from tillworks.operators.frames import one_row_per
+from tillworks.operators.frames import one_row_per, union_all
 from tillworks.operators.joins import left_join_many, lookup
 
 REPORT_COLUMNS = (
@@ -129,17 +129,19 @@ def dim_market_customers(
 ) -> DataFrame:
     """One row per buyer: distinct orders of any status, first and last order, and segment."""
     accounts = customer_accounts(customers).where("customer_unique_id IS NOT NULL")
-    bought = lookup(orders, accounts, "customer_id", "inner")
+    bought = (
+        lookup(orders, accounts, "customer_id", "inner")
+        .groupBy("customer_unique_id", "order_id")
+        .agg(*named(first_at="min(ordered_at)", last_at="max(ordered_at)"))
+    )
     # Buyers without orders come in through a union. A left join from the accounts would put the
     # orders, and their hot keys, on the side that cannot be split.
-    activity = bought.select("customer_unique_id", "order_id", "ordered_at").unionByName(
-        accounts.select("customer_unique_id"), allowMissingColumns=True
-    )
+    activity = union_all([bought, accounts.select("customer_unique_id")])
     buyers = activity.groupBy("customer_unique_id").agg(
         *named(
-            order_count="count(DISTINCT order_id)",
-            first_order_at="min(ordered_at)",
-            last_order_at="max(ordered_at)",
+            order_count="count(order_id)",
+            first_order_at="min(first_at)",
+            last_order_at="max(last_at)",
         )
     )
     segment = customer_segment("order_count", repeat_from, loyal_from)
@@ -156,8 +158,8 @@ def fct_market_orders(orders: DataFrame, items: DataFrame, products: DataFrame)
     baskets = items.groupBy("order_id").agg(
         *named(
             item_count="count(*)",
-            price="sum(price)",
-            freight="sum(freight_value)",
+            price="CAST(sum(price) AS DECIMAL(14,2))",
+            freight="CAST(sum(freight_value) AS DECIMAL(14,2))",
             product_id=f"{dearest}.product_id",
         )
     )
@@ -166,8 +168,8 @@ def fct_market_orders(orders: DataFrame, items: DataFrame, products: DataFrame)
     return lookup(orders, baskets.hint("merge"), "order_id").selectExpr(
         *orders.columns,
         "coalesce(item_count, 0) AS total_items",
-        "CAST(coalesce(price, 0) AS DECIMAL(14,2)) AS total_price",
-        "CAST(coalesce(freight, 0) AS DECIMAL(14,2)) AS total_freight",
+        "coalesce(price, 0) AS total_price",
+        "coalesce(freight, 0) AS total_freight",
         "CAST(coalesce(price, 0) + coalesce(freight, 0) AS DECIMAL(14,2)) AS total_order_value",
         "category AS primary_category",
     )

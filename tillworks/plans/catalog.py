@@ -112,14 +112,17 @@ class Catalog:
         return model.build(*(self[table] for table in model.inputs), **parameters)
 
     @contextmanager
-    def computed_once(self, name: str) -> Iterator[DataFrame]:
-        """A table for a block that reads it many times; an unstored model is kept in scratch."""
+    def computed_once(self, name: str, columns: Collection[str] = ("*",)) -> Iterator[DataFrame]:
+        """A table for a block that reads its ``columns`` many times.
+
+        A model that is not stored is computed into scratch space, and read there during the block.
+        """
         rows = self[name]
         if name not in self._computed:
             yield rows
             return
         with Scratch(self.spark) as scratch:
-            self._opened[name] = scratch.save(rows)
+            self._opened[name] = scratch.save(rows.selectExpr(*columns))
             self._computed.remove(name)
             try:
                 yield self._opened[name]

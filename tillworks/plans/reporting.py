@@ -96,5 +96,6 @@ def report_payment_counts(
 
 
 def _new_record(catalog: Catalog, run_time: datetime | None) -> DataFrame:
-    with catalog.computed_once(REPORT) as report:
+    validated = {rule.column for rule in report_rules()} - {"*"}
+    with catalog.computed_once(REPORT, sorted(validated | {"is_delivered"})) as report:
         return store_daily_report(catalog.store, report, run_time or now())
