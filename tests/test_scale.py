@@ -1,11 +1,12 @@
 """Properties of the physical plans that decide whether a job still works on far more data."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import configured, plan_of, rows_of
+from tests.support import assert_matches_sql, configured, plan_of, rows_of, write_source
 from tillworks.functions.expressions import named
 from tillworks.operators import (
     business,
@@ -17,9 +18,11 @@ from tillworks.operators import (
     suites,
 )
 from tillworks.operators.joins import left_join_many, lookup
-from tillworks.plans import dashboards, operations, presets
+from tillworks.plans import dashboards, operations, presets, quality
 from tillworks.plans.catalog import MODELS, REPORT, Catalog
+from tillworks.sources.schemas import RAW_TABLES
 from tillworks.sources.storage import Scratch
+from tillworks.statements import statement
 
 # Small tables behave like huge ones: nothing can be broadcast, and a few kilobytes are a lot.
 AS_IF_HUGE = {
@@ -34,11 +37,8 @@ AS_IF_HUGE = {
 
 def largest_share(frame) -> float:
     """The share of the rows that the busiest task produces."""
-    tasks = rows_of(frame.select(F.spark_partition_id(), F.hash("*")))
-    sizes = {}
-    for (task, _), count in tasks.items():
-        sizes[task] = sizes.get(task, 0) + count
-    return max(sizes.values()) / tasks.total()
+    sizes = Counter(row[0] for row in frame.select(F.spark_partition_id(), F.hash("*")).collect())
+    return max(sizes.values()) / sizes.total()
 
 
 def scanned_tables(frame) -> list[str]:
@@ -70,6 +70,58 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_salted(spark):
         assert rows_of(salted) == rows_of(rows.join(table, "key", "left"))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        dashboards.order_kpis,
+        dashboards.orders_issue_counts,
+        dashboards.revenue_by_status,
+        dashboards.daily_revenue,
+        quality.orders_quality_suite,
+        quality.orders_gate_suite,
+    ],
+)
+@pytest.mark.parametrize("data", ["awkward", "empty"])
+def test_the_weighted_shop_fact_gives_the_same_figures(spark, sources, query, data):
+    assert_matches_sql(query(spark, sources[data]), sources[data], statement(query.__name__))
+
+
+def test_ten_billion_pairs_are_counted_without_being_produced(spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        raw_orders=[(n, "GUEST", None, "pending", 2) for n in range(100_000)],
+        raw_customers=[("GUEST", "Guest", n) for n in range(100_000)],
+    )
+    assert dashboards.revenue_by_status(spark, source).first() == ("pending", 10**10, 2 * 10**10)
+
+
+def test_every_large_join_of_the_wide_order_table_is_split_at_a_hot_key(spark, tmp_path):
+    def key(hot_third: int) -> str:
+        return f"if(id % 3 = {hot_third}, 'hot', md5(string(id)))"
+
+    keys = {
+        "raw_market_orders": {"order_id": key(0), "customer_id": key(1)},
+        "raw_market_customers": {"customer_id": key(3), "customer_unique_id": key(2)},
+        "raw_market_order_items": {"order_id": key(3), "product_id": key(2)},
+        "raw_market_order_payments": {"order_id": key(3)},
+        "raw_market_products": {"product_id": key(3), "product_category_name": key(3)},
+        "raw_market_category_translation": {"product_category_name": key(3)},
+    }
+    other = {"timestamp_ntz": "timestamp_seconds(hash(id))", "string": "sha1(string(id))"}
+    for name, values in keys.items():
+        columns = [
+            f"CAST({values.get(column, other.get(kind, 'id'))} AS {kind}) AS {column}"
+            for column, kind, _ in RAW_TABLES[name].fields
+        ]
+        table = spark.range(60_000, numPartitions=8).selectExpr(*columns)
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    with configured(spark, AS_IF_HUGE | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}):
+        report = Catalog(spark, str(tmp_path))[REPORT].selectExpr("count(*)", "max(hash(*))")
+        assert report.collect()[0][0] == 60_000
+    # Items to products, orders to items and payments, two joins on the customer, one on the buyer.
+    assert len(re.findall(r"\) SortMergeJoin\(skew=true\)", plan_of(report))) == 6
+
+
 def test_a_key_filter_is_bounded_and_splits_a_table_without_shuffling_it(spark, monkeypatch):
     monkeypatch.setattr(key_filters, "MAX_WORDS", 1024)
     rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tillworks.functions.expressions import first_row, literal, named
 from tillworks.operators.frames import one_row_per, union_all
 from tillworks.operators.joins import left_join_many, lookup
+from tillworks.operators.weights import COPIES
 
 REPORT_COLUMNS = (
     "order_id",
@@ -69,6 +70,24 @@ def fct_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def weighted_fct_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """``fct_orders`` for counting and summing, without a row per pair of order and customer.
+
+    An order has at most two rows, for its matches with and without a name, and ``COPIES`` says how
+    many each stands for. ``customer_name`` is one of the names; the other details are left out.
+    """
+    matches = (
+        customers.groupBy("customer_id", *named(nameless="full_name IS NULL"))
+        .agg(*named(customer_name="min(full_name)", matches="count(*)"))
+        .drop("nameless")
+    )
+    return (
+        lookup(orders, matches, "customer_id")
+        .selectExpr("*", f"coalesce(matches, 1) AS {COPIES}")
+        .drop("customer_id", "matches")
+    )
+
+
 def dim_market_products(products: DataFrame) -> DataFrame:
     """One row per product, with the category and measures of a single staged row."""
     return one_row_per(

@@ -21,6 +21,7 @@ from tillworks.functions.expressions import (
 from tillworks.functions.numbers import percent
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
+from tillworks.operators.weights import COPIES, count_rows, sum_rows, with_copies
 
 _TALLY = {
     "rules_passed": "int(count_if(passed))",
@@ -63,54 +64,50 @@ class Rule:
 
 def expect_not_null(column: str) -> Rule:
     """The column has no nulls."""
-    return _row_rule("not_null", column, "count(*)", f"{identifier(column)} IS NULL", 1.0)
+    return _row_rule("not_null", column, "true", f"{identifier(column)} IS NULL", 1.0)
 
 
 def expect_in_set(column: str, values: Iterable[Scalar], mostly: float = 1.0) -> Rule:
     """At least the fraction ``mostly`` of the values is among ``values``."""
     value = identifier(column)
-    return _row_rule("in_set", column, f"count({value})", f"NOT {is_in(value, values)}", mostly)
+    unknown = f"NOT {is_in(value, values)}"
+    return _row_rule("in_set", column, f"{value} IS NOT NULL", unknown, mostly)
 
 
 def expect_between(column: str, low: Scalar, high: Scalar, mostly: float = 1.0) -> Rule:
     """At least the fraction ``mostly`` of the values lies in the range."""
     value = identifier(column)
     outside = f"NOT {within(value, low, high)}"
-    return _row_rule("between", column, f"count({value})", outside, mostly)
+    return _row_rule("between", column, f"{value} IS NOT NULL", outside, mostly)
 
 
 def expect_unique(column: str) -> Rule:
     """No value repeats. Every row of a repeated value is unexpected, the first one too."""
-    return Rule(
-        "unique",
-        column,
-        observed="coalesce(sum(_copies), 0)",
-        unexpected="coalesce(sum(if(_copies > 1, _copies, 0)), 0)",
-    )
+    return Rule("unique", column, observed=count_rows(), unexpected=count_rows(f"{COPIES} > 1"))
 
 
 def expect_mean_between(column: str, low: Scalar, high: Scalar) -> Rule:
     """The column's mean lies in the range."""
     value = identifier(column)
-    mean = f"try_divide(sum({value}), count({value}))"
+    mean = f"try_divide({sum_rows(value)}, {count_rows(f'{value} IS NOT NULL')})"
     return Rule("mean", column, observed=mean, passed=within("observed", low, high))
 
 
 def expect_row_count(low: int | None, high: int | None) -> Rule:
     """The number of rows lies in the range."""
-    return Rule("row_count", "*", observed="count(*)", passed=within("observed", low, high))
+    return Rule("row_count", "*", observed=count_rows(), passed=within("observed", low, high))
 
 
 def validate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One verdict per rule: ``rule_name, rule_kind, column_name, observed, unexpected, passed``.
 
     A failed rule never stops the others. They all share one scan, except that a uniqueness rule
-    counts the copies of its own column separately.
+    counts the copies of its own column separately. The rows may be weighted.
     """
     if not rules:
         raise ValueError("there are no rules to validate")
     shared = [rule for rule in rules if rule.kind != "unique"]
-    verdicts = [_verdicts(rows, shared)] if shared else []
+    verdicts = [_verdicts(with_copies(rows), shared)] if shared else []
     verdicts += [_verdicts(_copies(rows, r.column), [r]) for r in rules if r.kind == "unique"]
     return union_all(verdicts)
 
@@ -158,7 +155,7 @@ def mark_offenders(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     for number, rule in enumerate(rule for rule in rules if rule.rejects_rows):
         offends = rule.offends or f"_repeated_{number}"
         if rule.kind == "unique":
-            repeated = _copies(rows, rule.column).where("_copies > 1")
+            repeated = _copies(rows, rule.column).where(f"{COPIES} > 1")
             flagged = repeated.selectExpr(identifier(rule.column), f"true AS {offends}")
             marked = lookup(marked, flagged, rule.column)
         offences[rule.column].append(offends)
@@ -180,17 +177,18 @@ def split_offenders(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame,
     return good, marked.where("broken_columns <> ''")
 
 
-def _row_rule(kind: str, column: str, observed: str, offends: str, mostly: float) -> Rule:
+def _row_rule(kind: str, column: str, tested: str, offends: str, mostly: float) -> Rule:
     if not 0 <= mostly <= 1:
         raise ValueError(f"mostly must lie between 0 and 1, not {mostly}")
     # The fraction is a decimal literal, so exactly 95 of 100 meets 0.95.
     passed = f"observed - unexpected >= {literal(mostly)} * observed"
-    return Rule(kind, column, observed, f"count_if({offends})", passed, offends, mostly)
+    return Rule(kind, column, count_rows(tested), count_rows(offends), passed, offends, mostly)
 
 
 def _copies(rows: DataFrame, column: str) -> DataFrame:
     value = identifier(column)
-    return rows.where(f"{value} IS NOT NULL").groupBy(value).agg(*named(_copies="count(*)"))
+    filled = with_copies(rows).where(f"{value} IS NOT NULL")
+    return filled.groupBy(value).agg(*named(**{COPIES: count_rows()}))
 
 
 def _verdicts(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

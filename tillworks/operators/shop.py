@@ -1,4 +1,4 @@
-"""The shop's dashboard, computed from its order fact table."""
+"""The shop's dashboard, from its order fact table; the figures also take the weighted form."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,23 +7,24 @@ from tillworks.domain import SHOP_STATUSES
 from tillworks.functions.expressions import is_in, named
 from tillworks.functions.numbers import money
 from tillworks.operators.frames import side_by_side
+from tillworks.operators.weights import count_rows, sum_rows, with_copies
 
-_TOTALS = {"orders": "count(*)", "revenue": money("sum(order_amount)")}
+_TOTALS = {"orders": count_rows(), "revenue": money(sum_rows("order_amount"))}
 
 # Revenue follows the completion flag, but the counts follow the cleaned status.
 _KPIS = {
-    "total_orders": "count(*)",
-    "total_revenue": money("coalesce(sum(if(is_completed, order_amount, 0)), 0)"),
-    "completed_orders": "count_if(status = 'completed')",
-    "cancelled_orders": "count_if(status = 'cancelled')",
+    "total_orders": count_rows(),
+    "total_revenue": money(f"coalesce({sum_rows('if(is_completed, order_amount, 0)')}, 0)"),
+    "completed_orders": count_rows("status = 'completed'"),
+    "cancelled_orders": count_rows("status = 'cancelled'"),
 }
 
 # Here a missing status counts as invalid, unlike in the quality rules.
 _ISSUES = {
-    "null_order_ids": "count_if(order_id IS NULL)",
-    "null_customers": "count_if(customer_name IS NULL)",
-    "invalid_amounts": "count_if(order_amount < 0)",
-    "invalid_statuses": f"count_if({is_in('status', SHOP_STATUSES)} IS NOT TRUE)",
+    "null_order_ids": count_rows("order_id IS NULL"),
+    "null_customers": count_rows("customer_name IS NULL"),
+    "invalid_amounts": count_rows("order_amount < 0"),
+    "invalid_statuses": count_rows(f"{is_in('status', SHOP_STATUSES)} IS NOT TRUE"),
 }
 
 
@@ -34,27 +35,29 @@ def raw_order_count(raw_orders: DataFrame) -> DataFrame:
 
 def order_kpis(fact: DataFrame) -> DataFrame:
     """One row: orders, completed revenue, and completed and cancelled orders."""
-    return fact.agg(*named(**_KPIS))
+    return with_copies(fact).agg(*named(**_KPIS))
 
 
 def orders_issue_counts(fact: DataFrame) -> DataFrame:
     """One row: missing ids and customers, negative amounts and invalid statuses."""
-    return fact.agg(*named(**_ISSUES))
+    return with_copies(fact).agg(*named(**_ISSUES))
 
 
 def shop_headline(raw_orders: DataFrame, fact: DataFrame) -> DataFrame:
     """One row: the source count, the KPIs and the issue counters."""
-    return side_by_side(raw_order_count(raw_orders), fact.agg(*named(**_KPIS, **_ISSUES)))
+    figures = with_copies(fact).agg(*named(**_KPIS, **_ISSUES))
+    return side_by_side(raw_order_count(raw_orders), figures)
 
 
 def revenue_by_status(fact: DataFrame) -> DataFrame:
     """Orders and revenue per cleaned status; null is a status."""
-    return fact.groupBy("status").agg(*named(**_TOTALS))
+    return with_copies(fact).groupBy("status").agg(*named(**_TOTALS))
 
 
 def daily_revenue(fact: DataFrame) -> DataFrame:
     """Orders and revenue of every status per day, in calendar order with undated orders last."""
-    return fact.groupBy("order_date").agg(*named(**_TOTALS)).orderBy(F.asc_nulls_last("order_date"))
+    days = with_copies(fact).groupBy("order_date").agg(*named(**_TOTALS))
+    return days.orderBy(F.asc_nulls_last("order_date"))
 
 
 def order_listing(fact: DataFrame) -> DataFrame:

@@ -111,6 +111,12 @@ class Catalog:
         model = MODELS[name]
         return model.build(*(self[table] for table in model.inputs), **parameters)
 
+    def shop_fact_for_counting(self) -> DataFrame:
+        """The shop's fact table if it is stored, else its weighted form, which has no pairs."""
+        if self.store.exists(SHOP_FACT):
+            return self[SHOP_FACT]
+        return marts.weighted_fct_orders(self["stg_orders"], self["stg_customers"])
+
     @contextmanager
     def computed_once(self, name: str, columns: Collection[str] = ("*",)) -> Iterator[DataFrame]:
         """A table for a block that reads its ``columns`` many times.

@@ -108,24 +108,24 @@ def raw_order_count(spark: SparkSession, source: str, warehouse: str | None = No
 
 def order_kpis(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The shop's orders, completed revenue, and completed and cancelled orders."""
-    return shop.order_kpis(open_table(SHOP_FACT, spark, source, warehouse))
+    return shop.order_kpis(Catalog(spark, source, warehouse).shop_fact_for_counting())
 
 
 def orders_issue_counts(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """The shop's orders with a missing id or customer, a negative amount or an invalid status."""
-    return shop.orders_issue_counts(open_table(SHOP_FACT, spark, source, warehouse))
+    return shop.orders_issue_counts(Catalog(spark, source, warehouse).shop_fact_for_counting())
 
 
 def revenue_by_status(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The shop's orders and revenue per status."""
-    return shop.revenue_by_status(open_table(SHOP_FACT, spark, source, warehouse))
+    return shop.revenue_by_status(Catalog(spark, source, warehouse).shop_fact_for_counting())
 
 
 def daily_revenue(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The shop's orders and revenue per day."""
-    return shop.daily_revenue(open_table(SHOP_FACT, spark, source, warehouse))
+    return shop.daily_revenue(Catalog(spark, source, warehouse).shop_fact_for_counting())
 
 
 def order_listing(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

@@ -49,14 +49,15 @@ def orders_quality_suite(
 ) -> DataFrame:
     """Validate the shop's fact table, by default against its six rules, and store the verdicts."""
     catalog = Catalog(spark, source, warehouse)
-    rules = rules or suites.orders_rules()
-    verdicts = store_verdicts(catalog.store, ORDERS_VERDICTS, catalog[SHOP_FACT], rules)
+    # A caller's own rules may read any customer detail, so they get the full table.
+    fact = catalog[SHOP_FACT] if rules else catalog.shop_fact_for_counting()
+    verdicts = store_verdicts(catalog.store, ORDERS_VERDICTS, fact, rules or suites.orders_rules())
     return verdicts.selectExpr(*_COUNTED_VERDICT)
 
 
 def orders_gate_suite(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Try the daily job's four gate rules on the shop's fact table, without running the job."""
-    fact = open_table(SHOP_FACT, spark, source, warehouse)
+    fact = Catalog(spark, source, warehouse).shop_fact_for_counting()
     return with_summary(validate(fact, suites.orders_gate_rules())).selectExpr(*_COUNTED_VERDICT)
 
 
