@@ -25,7 +25,7 @@ def column_of(spark, values):
         (rules.expect_between("n", 0, 5), [0, 5, None], (2, 0, True)),
         (rules.expect_between("n", 0, None), [-1, 999], (2, 1, False)),
         (rules.expect_mean_between("n", 1.5, 2), [1, 2, None], (1.5, None, True)),
-        (rules.expect_mean_between("n", 2, 3), [1, 2], (1.5, None, False)),
+        (rules.expect_mean_between("n", 2, 3), [1, 2, 2], (5 / 3, None, False)),
         (rules.expect_mean_between("n", 0, 9), [None], (None, None, False)),
         (rules.expect_row_count(1, 2), [None, None], (2, None, True)),
         (rules.expect_row_count(1, 2), [], (0, None, False)),

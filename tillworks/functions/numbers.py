@@ -6,6 +6,15 @@ def money(amount: str) -> str:
     return f"CAST({amount} AS DECIMAL(28,2))"
 
 
+def quotient(numerator: str, denominator: str) -> str:
+    """The unrounded quotient as a double; null if dividing by zero.
+
+    Decimal division of large sums keeps only six places. Scaled to whole numbers, money is exact
+    in floating point instead, and the division is the only rounding.
+    """
+    return f"try_divide(double(({numerator}) * 10000BD), double({denominator}) * 10000)"
+
+
 def ratio(numerator: str, denominator: str, digits: int) -> str:
     """The exact quotient, rounded half away from zero, as a double; null if dividing by zero.
 

@@ -18,7 +18,7 @@ from tillworks.functions.expressions import (
     named,
     within,
 )
-from tillworks.functions.numbers import percent
+from tillworks.functions.numbers import percent, quotient
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
 from tillworks.operators.weights import COPIES, count_rows, sum_rows, with_copies
@@ -40,15 +40,15 @@ class QualityGateError(RuntimeError):
 class Rule:
     """A check of one column. Build rules with the ``expect_`` functions.
 
-    ``observed`` and ``unexpected`` are aggregates, and ``passed`` is a condition on those two.
-    ``offends`` is the condition that an offending row meets, if a row can tell on its own.
+    ``observed``, ``unexpected`` and ``passed`` are aggregates over the table. ``offends`` is the
+    condition that an offending row meets, if a row can tell on its own.
     """
 
     kind: str
     column: str
     observed: str
-    unexpected: str = "NULL"
-    passed: str = "unexpected = 0"
+    unexpected: str
+    passed: str
     offends: str | None = None
     mostly: float = 1.0
 
@@ -83,19 +83,21 @@ def expect_between(column: str, low: Scalar, high: Scalar, mostly: float = 1.0)
 
 def expect_unique(column: str) -> Rule:
     """No value repeats. Every row of a repeated value is unexpected, the first one too."""
-    return Rule("unique", column, observed=count_rows(), unexpected=count_rows(f"{COPIES} > 1"))
+    repeated = count_rows(f"{COPIES} > 1")
+    return Rule("unique", column, count_rows(), repeated, passed=f"{repeated} = 0")
 
 
 def expect_mean_between(column: str, low: Scalar, high: Scalar) -> Rule:
     """The column's mean lies in the range."""
     value = identifier(column)
-    mean = f"try_divide({sum_rows(value)}, {count_rows(f'{value} IS NOT NULL')})"
-    return Rule("mean", column, observed=mean, passed=within("observed", low, high))
+    mean = quotient(sum_rows(value), count_rows(f"{value} IS NOT NULL"))
+    return Rule("mean", column, mean, unexpected="NULL", passed=within(mean, low, high))
 
 
 def expect_row_count(low: int | None, high: int | None) -> Rule:
     """The number of rows lies in the range."""
-    return Rule("row_count", "*", observed=count_rows(), passed=within("observed", low, high))
+    rows = count_rows()
+    return Rule("row_count", "*", rows, unexpected="NULL", passed=within(rows, low, high))
 
 
 def validate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -180,9 +182,10 @@ def split_offenders(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame,
 def _row_rule(kind: str, column: str, tested: str, offends: str, mostly: float) -> Rule:
     if not 0 <= mostly <= 1:
         raise ValueError(f"mostly must lie between 0 and 1, not {mostly}")
+    observed, unexpected = count_rows(tested), count_rows(offends)
     # The fraction is a decimal literal, so exactly 95 of 100 meets 0.95.
-    passed = f"observed - unexpected >= {literal(mostly)} * observed"
-    return Rule(kind, column, count_rows(tested), count_rows(offends), passed, offends, mostly)
+    passed = f"{observed} - {unexpected} >= {literal(mostly)} * {observed}"
+    return Rule(kind, column, observed, unexpected, passed, offends, mostly)
 
 
 def _copies(rows: DataFrame, column: str) -> DataFrame:
@@ -192,23 +195,15 @@ def _copies(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _verdicts(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    figures = as_rows(
+    verdicts = as_rows(
         {
-            "rule_no": str(number),
             "rule_name": literal(rule.name),
             "rule_kind": literal(rule.kind),
             "column_name": literal(rule.column),
-            "observed": f"CAST({rule.observed} AS DECIMAL(38,18))",
+            "observed": f"double({rule.observed})",
             "unexpected": f"bigint({rule.unexpected})",
+            "passed": f"({rule.passed}) IS TRUE",
         }
-        for number, rule in enumerate(rules)
-    )
-    passed = " ".join(f"WHEN {number} THEN {rule.passed}" for number, rule in enumerate(rules))
-    return rows.selectExpr(figures).selectExpr(
-        "rule_name",
-        "rule_kind",
-        "column_name",
-        "double(observed) AS observed",
-        "unexpected",
-        f"coalesce(CASE rule_no {passed} END, false) AS passed",
+        for rule in rules
     )
+    return rows.selectExpr(verdicts)

@@ -18,7 +18,7 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
-SETTINGS = SKEW_SETTINGS | {
+SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Past 2000 shuffle partitions Spark reports average block sizes, which would hide a hot key.
