@@ -5,7 +5,7 @@ import gzip
 import pytest
 
 from tests.support import by_key, configured, land, rows_of
-from tillworks.plans import ingestion
+from tillworks.plans import archive, ingestion
 from tillworks.sources.landing import read_landing_folder, write_landing_folder
 from tillworks.sources.schemas import RAW_TABLES
 from tillworks.sources.storage import Scratch
@@ -58,7 +58,7 @@ def test_a_line_break_in_a_field_loads_on_request(spark, tmp_path, warehouse, mu
     assert rows_of(Warehouse(spark, warehouse).read(SELLERS), "seller_city") == cities
 
 
-def test_a_bad_record_fails_its_own_file_and_no_other(spark, tmp_path, warehouse):
+def test_a_bad_record_fails_its_own_file_and_no_other(spark, tmp_path, warehouse, caplog):
     landing = land(tmp_path / "landing", SELLERS, "good.csv", "a,01001,x,Y", "a,01001,x,Y")
     land(tmp_path / "landing", SELLERS, "bad.csv", "b,1,x,Y", "c,1,x,TOO LONG", "d")
     land(tmp_path / "landing", SELLERS, "header-only.csv")
@@ -70,6 +70,7 @@ def test_a_bad_record_fails_its_own_file_and_no_other(spark, tmp_path, warehouse
         ("returns", "good.csv", 1, 1, 2, "failed", 0),
     }
     store = Warehouse(spark, warehouse)
+    assert f"{SELLERS}/bad.csv failed at line 3" in caplog.text
     assert all(map(store.exists, RAW_TABLES))
     assert rows_of(store.read(SELLERS)) == {("a", "01001", "x", "Y"): 2}
     quarantined = store.read(ingestion.QUARANTINED_FILES).where("file_name = 'bad.csv'")
@@ -127,7 +128,7 @@ def test_a_missing_landing_folder_is_an_error(spark, tmp_path, warehouse):
 
 
 def test_each_rejected_line_gets_an_activity_entry_with_its_own_id(spark, sources, warehouse):
-    ingestion.log_rejected_lines(spark, sources["awkward"], warehouse)
+    archive.log_rejected_lines(spark, sources["awkward"], warehouse)
     log = Warehouse(spark, warehouse, sources["awkward"]).read("agent_activity_log")
     summaries = by_key(log, "log_id", "summary")
     assert len(summaries) > 25

@@ -17,6 +17,7 @@ from tillworks.plans import (
     adhoc,
     agents,
     analysis,
+    archive,
     daily_batch,
     dashboards,
     incremental,
@@ -38,6 +39,7 @@ Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
     ingestion,
+    archive,
     incremental,
     models,
     daily_batch,

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import merges, records
 from tillworks.operators.merges import ORDERS, REPORT_FEEDS
+from tillworks.plans.archive import replayed_landing
 from tillworks.plans.catalog import MODELS, REPORT
-from tillworks.plans.ingestion import Batch, load_batch, pending_batches, replayed_landing
+from tillworks.plans.ingestion import Batch, load_batch, pending_batches
 from tillworks.plans.models import rpt_market_orders
 from tillworks.sources.landing import read_landing_folder
 from tillworks.sources.storage import Scratch
@@ -34,7 +35,8 @@ def refresh_report(
     """Apply the landed files that are new to the raw tables and to the stored wide order table.
 
     Only the orders that the files touch are recomputed, along with the segments of their buyers,
-    and the result equals a full rebuild. A refresh that stopped can simply be run again.
+    and the result equals a full rebuild with the default cut-offs. A refresh that stopped can
+    simply be run again.
     """
     store = Warehouse(spark, warehouse, source)
     for feed in REPORT_FEEDS:

@@ -1,38 +1,37 @@
 """Loading landed CSV files into the raw tables.
 
 A file loads whole or not at all: one bad record sends it to quarantine, and affects no other file.
-``ingest`` works on a landing folder. The other jobs here start from files that are archived line
-by line in the source's ``landing_lines`` table, and first replay them into such a folder.
+The audit table accounts for every file either way.
 """
 
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+import logging
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.functions.expressions import is_in, literal, named
+from tillworks.functions.expressions import literal
 from tillworks.operators import records
 from tillworks.operators.frames import literal_rows, union_all
 from tillworks.operators.records import of_files, of_other_files
-from tillworks.plans.bookkeeping import log_activity, now
-from tillworks.sources.landing import read_landing_folder, write_landing_folder
-from tillworks.sources.schemas import ACTIVITY_LOG, LANDING_LINES, MARKET_TABLES, RAW_TABLES
+from tillworks.sources.landing import read_landing_folder
+from tillworks.sources.schemas import RAW_TABLES
 from tillworks.sources.storage import Scratch
 from tillworks.sources.warehouse import Mode, Warehouse
 
 AUDIT = "ingestion_audit"
 QUARANTINED_FILES = "quarantined_files"
-REJECTED_LINES = "rejected_lines"
 APPLIED_BATCHES = "applied_batches"
 
+_FAILURES_LOGGED = 20
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Batch:
-    """Landed files that are loaded together: their ``audit``, and ``lines`` that include theirs.
+    """Landed files that are loaded together: their ``lines`` and their ``audit``.
 
     Every write for a batch carries its ``tag``, which makes loading it a second time harmless.
     """
@@ -55,7 +54,7 @@ def create_raw_tables(spark: SparkSession, warehouse: str, source: str | None =
     store = Warehouse(spark, warehouse, source)
     for table in RAW_TABLES:
         store.create(table)
-    return union_all(_row_counts(store, RAW_TABLES, "row_count"))
+    return row_counts(store, RAW_TABLES)
 
 
 def ingest(
@@ -106,6 +105,7 @@ def load_batch(
     store: Warehouse, batch: Batch, feeds: Collection[str], mode: Mode = "append"
 ) -> dict[str, DataFrame]:
     """Store a batch's good files of ``feeds`` and quarantine its failed ones; give the new rows."""
+    _warn_of_failures(batch.audit)
     good_lines = batch.good_lines
     tables = {feed: records.typed_rows(good_lines, feed) for feed in feeds}
     drafts = store.draft_all({**tables, QUARANTINED_FILES: records.judge_lines(batch.failed_lines)})
@@ -150,134 +150,17 @@ def pending_batches(
         store.publish(audit, "append")
 
 
-@contextmanager
-def replayed_landing(
-    spark: SparkSession, source: str, feeds: Collection[str] | None = None
-) -> Iterator[str]:
-    """A temporary landing folder with the files that ``landing_lines`` archives."""
-    lines = Warehouse(spark, source=source).read(LANDING_LINES)
-    with Scratch(spark) as scratch:
-        landing = scratch.new_path()
-        write_landing_folder(lines.where(is_in("feed", feeds)) if feeds else lines, landing)
-        yield landing
-
-
-def ingestion_run(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Load all archived files into the nine raw tables, and account for each file."""
-    with replayed_landing(spark, source) as landing:
-        return ingest(spark, landing, warehouse)
-
-
-def load_rejected_lines(
-    spark: SparkSession, source: str, warehouse: str | None = None
-) -> DataFrame:
-    """Check every archived record, and quarantine those that cannot load with the reason."""
-    store = Warehouse(spark, warehouse, source)
-    return store.overwrite(REJECTED_LINES, records.rejected_lines(store.read(LANDING_LINES)))
-
-
-def log_rejected_lines(
-    spark: SparkSession, source: str, warehouse: str | None = None, run_time: datetime | None = None
-) -> DataFrame:
-    """Append a warning to the activity log for each bad archived record, and give the whole log."""
-    store = Warehouse(spark, warehouse, source)
-    findings = records.rejected_lines(store.read(LANDING_LINES)).selectExpr(
-        "'warning' AS status", "concat(reason, ' ', line_text) AS summary"
+def row_counts(store: Warehouse, tables: Collection[str], column: str = "row_count") -> DataFrame:
+    """``table_name`` and the number of rows that each table holds at this moment."""
+    return union_all(
+        store.read(name).selectExpr(f"{literal(name)} AS table_name", f"count(*) AS {column}")
+        for name in tables
     )
-    log_activity(store, "quality", findings, run_time or now())
-    return store.read(ACTIVITY_LOG).drop("log_id")
 
 
-def ingestion_rerun(spark: SparkSession, source: str) -> DataFrame:
-    """Rehearse a reload: the row counts after appending, appending again and overwriting.
-
-    It runs on working copies of the marketplace's raw tables, and shows what either mode would do
-    to them.
-    """
-    store = Warehouse(spark, source=source)
-    loads: Mapping[str, Mode] = {
-        "rows_after_load": "append",
-        "rows_after_rerun": "append",
-        "rows_after_overwrite": "overwrite",
-    }
-    counts = _row_counts(store, MARKET_TABLES, "rows_before")
-    with replayed_landing(spark, source, MARKET_TABLES) as landing, Scratch(spark) as scratch:
-        lines = read_landing_folder(landing, scratch)
-        for column, mode in loads.items():
-            load_lines(store, lines, MARKET_TABLES, mode)
-            counts += _row_counts(store, MARKET_TABLES, column)
-    columns = {column: f"max({column})" for column in ("rows_before", *loads)}
-    return union_all(counts).groupBy("table_name").agg(*named(**columns))
-
-
-def load_shop_orders(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Load the shop's archived order exports, and give the stored table."""
-    return _load_feed("raw_orders", spark, source, warehouse)
-
-
-def load_shop_customers(
-    spark: SparkSession, source: str, warehouse: str | None = None
-) -> DataFrame:
-    """Load the shop's archived customer exports, and give the stored table."""
-    return _load_feed("raw_customers", spark, source, warehouse)
-
-
-def load_market_orders(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Load the archived marketplace order files, and give the stored table."""
-    return _load_feed("raw_market_orders", spark, source, warehouse)
-
-
-def load_market_customers(
-    spark: SparkSession, source: str, warehouse: str | None = None
-) -> DataFrame:
-    """Load the archived marketplace customer files, and give the stored table."""
-    return _load_feed("raw_market_customers", spark, source, warehouse)
-
-
-def load_market_order_items(
-    spark: SparkSession, source: str, warehouse: str | None = None
-) -> DataFrame:
-    """Load the archived order item files, and give the stored table."""
-    return _load_feed("raw_market_order_items", spark, source, warehouse)
-
-
-def load_market_order_payments(
-    spark: SparkSession, source: str, warehouse: str | None = None
-) -> DataFrame:
-    """Load the archived payment files, and give the stored table."""
-    return _load_feed("raw_market_order_payments", spark, source, warehouse)
-
-
-def load_market_products(
-    spark: SparkSession, source: str, warehouse: str | None = None
-) -> DataFrame:
-    """Load the archived product files, and give the stored table."""
-    return _load_feed("raw_market_products", spark, source, warehouse)
-
-
-def load_market_sellers(
-    spark: SparkSession, source: str, warehouse: str | None = None
-) -> DataFrame:
-    """Load the archived seller files, and give the stored table."""
-    return _load_feed("raw_market_sellers", spark, source, warehouse)
-
-
-def load_category_translation(
-    spark: SparkSession, source: str, warehouse: str | None = None
-) -> DataFrame:
-    """Load the archived category translation files, and give the stored table."""
-    return _load_feed("raw_market_category_translation", spark, source, warehouse)
-
-
-def _load_feed(feed: str, spark: SparkSession, source: str, warehouse: str | None) -> DataFrame:
-    store = Warehouse(spark, warehouse)
-    with replayed_landing(spark, source, [feed]) as landing:
-        ingest(spark, landing, store.root, feeds=[feed])
-    return store.read(feed)
-
-
-def _row_counts(store: Warehouse, tables: Collection[str], column: str) -> list[DataFrame]:
-    return [
-        store.read(name).selectExpr(f"{literal(name)} AS table_name", f"count(*) AS {column}")
-        for name in tables
-    ]
+def _warn_of_failures(audit: DataFrame) -> None:
+    failed = audit.where("status = 'failed'").take(_FAILURES_LOGGED + 1)
+    for file in failed[:_FAILURES_LOGGED]:
+        _log.warning("%s/%s failed at line %d", file.feed, file.file_name, file.first_bad_line)
+    if len(failed) > _FAILURES_LOGGED:
+        _log.warning("More files failed; %s lists them all", AUDIT)

@@ -11,9 +11,10 @@ from tillworks.operators.daily_report import report_totals
 from tillworks.operators.frames import side_by_side, union_all
 from tillworks.operators.rules import Rule, quality_gate, quality_summary
 from tillworks.operators.suites import report_rules
+from tillworks.plans.archive import replayed_landing
 from tillworks.plans.bookkeeping import logged_run, now
 from tillworks.plans.catalog import MARKET_MODELS, REPORT
-from tillworks.plans.ingestion import AUDIT, load_batch, pending_batches, replayed_landing
+from tillworks.plans.ingestion import AUDIT, load_batch, pending_batches
 from tillworks.plans.models import draft_models
 from tillworks.plans.quality import REPORT_VERDICTS, store_verdicts
 from tillworks.plans.reporting import store_daily_report

@@ -13,8 +13,8 @@ from tillworks.operators.business import Slice, sliced_overviews
 from tillworks.operators.health import Threshold
 from tillworks.plans.adhoc import run_sql
 from tillworks.plans.agents import run_agent
+from tillworks.plans.archive import log_rejected_lines
 from tillworks.plans.catalog import REPORT, Catalog, open_table
-from tillworks.plans.ingestion import log_rejected_lines
 from tillworks.plans.learning import cluster_buyers
 from tillworks.plans.operations import DEFAULT_THRESHOLDS, Expectations, threshold_verdicts
 
