@@ -70,7 +70,7 @@ def test_a_bad_record_fails_its_own_file_and_no_other(spark, tmp_path, warehouse
         ("returns", "good.csv", 1, 1, 2, "failed", 0),
     }
     store = Warehouse(spark, warehouse)
-    assert f"{SELLERS}/bad.csv failed at line 3" in caplog.text
+    assert f"{SELLERS}/bad.csv: line 3 cannot load" in caplog.text
     assert all(map(store.exists, RAW_TABLES))
     assert rows_of(store.read(SELLERS)) == {("a", "01001", "x", "Y"): 2}
     quarantined = store.read(ingestion.QUARANTINED_FILES).where("file_name = 'bad.csv'")

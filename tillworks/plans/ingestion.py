@@ -161,6 +161,7 @@ def row_counts(store: Warehouse, tables: Collection[str], column: str = "row_cou
 def _warn_of_failures(audit: DataFrame) -> None:
     failed = audit.where("status = 'failed'").take(_FAILURES_LOGGED + 1)
     for file in failed[:_FAILURES_LOGGED]:
-        _log.warning("%s/%s failed at line %d", file.feed, file.file_name, file.first_bad_line)
+        name = f"{file.feed}/{file.file_name}"
+        _log.warning("Quarantining %s: line %d cannot load", name, file.first_bad_line)
     if len(failed) > _FAILURES_LOGGED:
-        _log.warning("More files failed; %s lists them all", AUDIT)
+        _log.warning("Quarantining more files; %s lists them all", AUDIT)
