@@ -39,11 +39,15 @@ class StoragePath:
         entries = self._fs.globStatus((self / pattern)._path) or ()
         return (entries[i].getPath().getName() for i in reversed(range(len(entries))))
 
-    def create(self, text: str = "") -> None:
+    def uri(self) -> str:
+        """The whole address, with the scheme of its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def create(self, content: str | bytes = "") -> None:
         """Create a small file; it is an error if one is there already."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
@@ -70,6 +74,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> StoragePath:
     return StoragePath(spark, f"{shared}/{purpose}-{uuid4().hex}")
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` into a fresh folder, for a result that must outlive a job's scratch."""
+    path = str(fresh_folder(rows.sparkSession, purpose))
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class Scratch:
     """Intermediate tables of one job, kept on shared storage so they outlive any executor.
 
