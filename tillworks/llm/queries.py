@@ -1,9 +1,21 @@
 """Each corpus operator applied to the whole tables of a source folder, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import packing, sharding, token_files, winnowing
+from tillworks.llm import (
+    chosen_path,
+    licenses,
+    packing,
+    ppm,
+    quality,
+    sharding,
+    spherical_filters,
+    token_files,
+    toxicity,
+    unigram,
+    winnowing,
+)
 from tillworks.llm.runtime import share_count
 from tillworks.llm.tokens import Vocabulary
 from tillworks.sources.storage import fresh_folder
@@ -11,6 +23,11 @@ from tillworks.sources.storage import fresh_folder
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
+# Documents fall into five folds by their ids. One is kept from each model, to measure it on.
+FOLDS = 5
+CLASSIFIER_FOLD = 0
+LANGUAGE_MODEL_FOLD = 1
+
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One table of a source folder."""
@@ -22,6 +39,20 @@ def vocabulary() -> Vocabulary:
     return Vocabulary.from_file(TOKENIZER_FILE, END_ID)
 
 
+def in_fold(fold: int) -> Column:
+    """Whether a row's ``doc_id`` belongs to this fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """The log10 probability of each document under a PPM model, beside that under single words."""
+    docs, held_out = table(spark, source, "documents"), in_fold(LANGUAGE_MODEL_FOLD)
+    training = docs.where(~held_out)
+    base = unigram.unigram_scores(docs, unigram.count_tokens(training))
+    scores = base.join(ppm.ppm_scores(docs, ppm.fit_ppm(training)), "doc_id")
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     docs = table(spark, source, "documents")
@@ -31,6 +62,21 @@ def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     return packing.place_pieces(pieces, share_count(docs, packing.POOL_BYTES))
 
 
+def document_licenses(spark: SparkSession, source: str) -> DataFrame:
+    """The licences that each document states, and where."""
+    return licenses.scan_licenses(table(spark, source, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """For each embedding, how many others nearly equal it, and its group."""
+    return spherical_filters.cosine_groups(table(spark, source, "embeddings"))
+
+
+def text_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """For each document, how many others share most of its word shingles, and its class."""
+    return chosen_path.jaccard_groups(table(spark, source, "documents")).drop("digest")
+
+
 def document_shards(spark: SparkSession, source: str) -> DataFrame:
     """Write the documents as shards of bounded size, and list where each one was found again."""
     folder = str(fresh_folder(spark, "shards"))
@@ -65,3 +111,27 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
     )
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How likely each document is to be prose and not junk."""
+    docs = table(spark, source, "documents")
+    model = quality.fit_quality(*training_part(docs, table(spark, source, "labels")))
+    return _classified(docs, model.score(F.col("text")), quality.KEEP_FROM)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    docs = table(spark, source, "documents")
+    model = toxicity.fit_toxicity(*training_part(docs, table(spark, source, "labels")))
+    return _classified(docs, model.score(F.col("text")), toxicity.REJECT_FROM)
+
+
+def training_part(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents and the labels that a classifier may learn from."""
+    return docs.where(~in_fold(CLASSIFIER_FOLD)), labels.where(~in_fold(CLASSIFIER_FOLD))
+
+
+def _classified(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", in_fold(CLASSIFIER_FOLD).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

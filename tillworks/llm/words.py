@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillworks.llm.arrays import GOLDEN, bounds_of, mix, ranges, reduce_rows
+from tillworks.llm.arrays import GOLDEN, bounds_of, mix, ranges, reduce_rows, to_binary, to_lists
 
 SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -28,7 +28,7 @@ AT_PUNCTUATION = _folding("".join(c for c in map(chr, range(128)) if not c.isaln
 def joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all texts, each followed by a line feed, and the bounds of each in them."""
     raw = texts.cast(pa.binary()).fill_null(b"")
-    data = b"\n".join([*raw.to_numpy(zero_copy_only=False), b""])
+    data = pc.binary_join(to_lists(raw, [0, len(raw)]), b"\n")[0].as_py() + b"\n"
     return data, bounds_of(pc.binary_length(raw).to_numpy() + 1)
 
 
@@ -62,9 +62,17 @@ class Words:
         """The number of bytes in each word."""
         return self.ends - self.starts
 
-    def hashes(self, stem_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first ``stem_bytes`` bytes."""
-        lengths = self.lengths.clip(max=stem_bytes)
+    def letters(self) -> np.ndarray:
+        """The bytes of all words, with nothing between them."""
+        return np.frombuffer(self.folded.translate(None, b" "), np.uint8)
+
+    def strings(self) -> pa.BinaryArray:
+        """The bytes of each word."""
+        return to_binary(self.letters(), bounds_of(self.lengths))
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        lengths = self.lengths
         chunks = (lengths + 7) >> 3
         offsets = ranges(0, chunks) << 3
         eights = np.ndarray(len(self.folded) - 7, "<u8", self.folded, strides=1)
