@@ -97,7 +97,7 @@ def _dependence(joint: np.ndarray) -> np.ndarray:
     """The mutual information of each two voters, given the class."""
     marginals = _marginals(joint)
     apart = np.einsum("yia,yjb,y->yiajb", marginals, marginals, 1 / marginals[:, 0].sum(axis=1))
-    return (joint * np.log(joint / apart)).sum(axis=(0, 2, 4))
+    return (joint * np.log(np.where(joint > 0, joint / apart, 1))).sum(axis=(0, 2, 4))
 
 
 def _spanning_tree(weights: np.ndarray) -> np.ndarray:

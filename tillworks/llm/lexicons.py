@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.expressions import named
 from tillworks.llm.arrays import row_numbers, tally
 from tillworks.llm.runtime import map_slices
 from tillworks.llm.words import AT_PUNCTUATION, Words
@@ -22,14 +23,16 @@ from tillworks.llm.words import AT_PUNCTUATION, Words
 STEM = b"*"
 STEM_BYTES = (4, 5, 6, 7)
 MAX_CANDIDATES = 4000
-MIN_DOCUMENTS = 2
+MIN_DOCUMENTS = 3
 # In units of one wholly explained document.
-MIN_GAIN = 0.4
+MIN_GAIN = 0.6
 
 # One hit in this many words has a density of 1. A text is taken to be somewhat longer than it is.
 _WORDS_PER_HIT, _EXTRA_WORDS = 150, 50
 # A stem must explain clearly more than a whole word does.
 _STEM_DISCOUNT = 0.9
+# A stray hit seldom condemns a text by itself, so it costs only a part of its density.
+_STRAY_COST = 0.4
 
 
 class Bags:
@@ -72,13 +75,13 @@ def learn_lexicon(examples: DataFrame) -> list[bytes]:
     masses = map_slices(examples, _term_masses, "term binary, marked double, unmarked double")
     candidates = (
         masses.groupBy("term")
-        .agg(F.round(F.sum("marked"), 6).alias("for"), F.round(F.sum("unmarked"), 6).alias("against"))
-        .where(F.col("for") > F.col("against") + MIN_GAIN)
-        .orderBy((F.col("against") - F.col("for")), "term")
+        .agg(*named(marked="round(sum(marked), 6)", cost=f"round({_STRAY_COST} * sum(unmarked), 6)"))
+        .where(f"marked - cost > {MIN_GAIN}")
+        .orderBy(F.expr("cost - marked"), "term")
         .limit(MAX_CANDIDATES)
         .collect()
     )
-    terms, costs = [row.term for row in candidates], np.array([row.against for row in candidates])
+    terms, costs = [row.term for row in candidates], np.array([row.cost for row in candidates])
     densities = map_slices(
         examples.where("target >= 0.5"),
         partial(_densities, terms=terms),

@@ -29,6 +29,8 @@ MAX_VOTERS = 20
 
 # Two voters judge all hits together: repeated and dense ones, and none or only stray ones.
 _DENSE, _STRAY = 0.6, 0.3
+# Small features need large weights, so a penalised classifier trusts the total before a source.
+_SOURCE_SCALE = 0.2
 
 
 @dataclass(frozen=True)
@@ -46,11 +48,12 @@ class Evidence:
         return np.column_stack([self.hits > 0, dense, stray]).astype(np.int64)
 
     def features(self) -> np.ndarray:
-        """What a classifier sees: saturating densities and counts, and a constant."""
-        hits = np.column_stack([self.hits, self.total])
-        densities = -np.expm1(-hits * self.density_per_hit[:, None])
-        repeated = densities[:, -1] * (self.total >= 2)
-        return np.column_stack([densities, repeated, np.ones(len(hits))])
+        """What a classifier sees: saturating densities, repeated hits, any hit, and a constant."""
+        by_source = -np.expm1(-self.hits * self.density_per_hit[:, None]) * _SOURCE_SCALE
+        density = self.total * self.density_per_hit
+        repeated = density.clip(max=1) * (self.total >= 2)
+        overall = [-np.expm1(-density), repeated, self.total >= 1, np.ones(len(density))]
+        return np.column_stack([by_source, *overall])
 
 
 @dataclass(frozen=True)
