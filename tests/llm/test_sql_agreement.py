@@ -1,0 +1,19 @@
+import duckdb
+import pytest
+
+from tests.support import data_folder
+from tillworks.llm import queries
+
+
+@pytest.mark.parametrize(
+    "query", [queries.benchmark_contamination, queries.embedding_duplicates, queries.text_duplicates]
+)
+def test_query_agrees_with_its_sql(spark, query):
+    source = data_folder("sf0.01")
+    with duckdb.connect() as database:
+        for name in ("documents", "embeddings", "benchmark"):
+            database.read_parquet(f"{source}/{name}.parquet").create_view(name)
+        expected = database.sql(queries.statement(query.__name__))
+        result = query(spark, source)
+        assert result.columns == expected.columns
+        assert sorted(map(tuple, result.collect())) == sorted(expected.fetchall())

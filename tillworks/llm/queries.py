@@ -1,5 +1,7 @@
 """Each corpus operator applied to the whole tables of a source folder, with production settings."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def vocabulary() -> Vocabulary:
     return Vocabulary.from_file(TOKENIZER_FILE, END_ID)
 
 
+def statement(name: str) -> str:
+    """The result of the query of this name in DuckDB's SQL, by brute force, as a check."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def in_fold(fold: int) -> Column:
     """Whether a row's ``doc_id`` belongs to this fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)
