@@ -14,7 +14,8 @@ from pathlib import Path
 @cache
 def statements() -> Mapping[str, str]:
     """The text of every statement, by name."""
-    files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
+    folders = (Path(__file__).parent / package / "sql" for package in ("plans", "streaming"))
+    files = sorted(file for folder in folders for file in folder.glob("*.sql"))
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
