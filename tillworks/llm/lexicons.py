@@ -5,7 +5,7 @@ is dense in marked documents that the terms learned so far do not explain, and r
 So the chance vocabulary of a much-copied document is not mistaken for the reason it was marked.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -29,8 +29,8 @@ MIN_GAIN = 0.6
 
 # One hit in this many words has a density of 1. A text is taken to be somewhat longer than it is.
 _WORDS_PER_HIT, _EXTRA_WORDS = 150, 50
-# A stem must explain clearly more than a whole word does.
-_STEM_DISCOUNT = 0.9
+# A stem must explain more than a whole word does, and the more so the shorter it is.
+_STEM_DISCOUNT = 0.5
 # A stray hit seldom condemns a text by itself, so it costs only a part of its density.
 _STRAY_COST = 0.4
 
@@ -66,24 +66,33 @@ class Bags:
         return np.concatenate(places), np.concatenate(matched)
 
 
-def learn_lexicon(examples: DataFrame) -> list[bytes]:
+def learn_lexicon(
+    examples: DataFrame, known: Collection[bytes] = (), trust: float = 1.0
+) -> list[bytes]:
     """The terms that explain ``target``, from 0 to 1, of a bounded sample of ``text``; best first.
 
+    Terms that overlap ``known`` ones are passed over. A marked text counts as ``trust`` of one.
     Spark counts all terms and keeps the ``MAX_CANDIDATES`` most one-sided ones. Only their
     densities in the marked documents are collected, for the greedy choice.
     """
     masses = map_slices(examples, _term_masses, "term binary, marked double, unmarked double")
     candidates = (
         masses.groupBy("term")
-        .agg(*named(marked="round(sum(marked), 6)", cost=f"round({_STRAY_COST} * sum(unmarked), 6)"))
-        .where(f"marked - cost > {MIN_GAIN}")
-        .orderBy(F.expr("cost - marked"), "term")
+        .agg(
+            *named(
+                gain=f"round({trust} * sum(marked), 6)",
+                cost=f"round({_STRAY_COST} * sum(unmarked), 6)",
+            )
+        )
+        .where(f"gain - cost > {MIN_GAIN}")
+        .orderBy(F.expr("cost - gain"), "term")
         .limit(MAX_CANDIDATES)
         .collect()
     )
+    candidates = [row for row in candidates if not any(_overlap(row.term, old) for old in known)]
     terms, costs = [row.term for row in candidates], np.array([row.cost for row in candidates])
     densities = map_slices(
-        examples.where("target >= 0.5"),
+        examples.where("target >= 0.5").withColumn("target", F.col("target") * trust),
         partial(_densities, terms=terms),
         "doc_id long, target double, term long, density double",
     )
@@ -129,7 +138,7 @@ def _choose(
     documents, document = np.unique(doc_id, return_inverse=True)
     unexplained, explains = np.ones(len(documents)), -np.expm1(-density)
     is_open = np.bincount(term, minlength=len(terms)) >= MIN_DOCUMENTS
-    worth = np.array([_STEM_DISCOUNT if each.endswith(STEM) else 1 for each in terms])
+    worth = np.array([1 - each.endswith(STEM) * _STEM_DISCOUNT / len(each) for each in terms])
     chosen = []
     while is_open.any():
         gains = np.bincount(term, target * unexplained[document] * explains, len(terms))

@@ -24,6 +24,8 @@ from tillworks.sources.storage import Scratch
 
 SAMPLE_DOCUMENTS = 20_000
 LEARNED_VOTERS = 4
+# Known terms already explain the posterior labels, so a further term needs far more evidence.
+INFERRED_TRUST = 0.1
 PENALTY = 0.1
 REJECT_FROM = 0.5
 
@@ -81,7 +83,8 @@ def fit_toxicity(
         ids = docs.select("doc_id").distinct().join(known, "doc_id", "left")
         target = F.coalesce("label", text_function(posterior, "double", F.col("text")))
         examples = scratch.save(_sample(docs, ids, sample_documents).withColumn("target", target))
-        sources = voters.with_lexicons(inferred=learn_lexicon(examples))
+        inferred = learn_lexicon(examples, known=voters.terms, trust=INFERRED_TRUST)
+        sources = voters.with_lexicons(inferred=inferred)
         return ToxicityModel(voters, label_model, sources, _fit_classifier(examples, sources))
 
 

@@ -74,13 +74,17 @@ class Voters:
         """The class that each voter votes for, in the order of ``Evidence.fired``."""
         return {**dict.fromkeys([*self.lexicons, *self.patterns], 1), "dense": 1, "stray": 0}
 
+    @property
+    def terms(self) -> list[bytes]:
+        """The terms of all lexicons."""
+        return sorted(set().union(*self.lexicons.values()))
+
     def with_lexicons(self, **lexicons: Sequence[bytes]) -> "Voters":
         return replace(self, lexicons={**self.lexicons, **lexicons})
 
     def examine(self, texts: pa.Array) -> Evidence:
         """Count the hits in whole texts. A word in several lexicons counts once in the total."""
-        bags = Bags(texts)
-        terms = sorted(set().union(*self.lexicons.values()))
+        bags, terms = Bags(texts), self.terms
         places, matched = bags.matches(terms)
 
         def count(words: np.ndarray) -> np.ndarray:
