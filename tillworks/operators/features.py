@@ -30,10 +30,11 @@ DELIVERY_FEATURES = Features(
     },
     numbers={
         "promised_days": _log_of(days_between("ordered_at", "estimated_delivery_at")),
-        "same_state": "int(customer_state = seller_state)",
-        "zip_distance": _log_of("abs(customer_zip - seller_zip) / 1000"),
+        "same_state": "int(customer_state = first_state AND customer_state = last_state)",
+        "zip_distance": _log_of("greatest(customer_zip - low_zip, high_zip - customer_zip) / 1000"),
         "freight_per_item": _log_of("freight_per_item"),
-        "weight": _log_of("product_weight_g"),
+        "weight": _log_of("weight_g"),
+        "sellers": "int(several_sellers)",
         "items": "log(items)",
     },
 )
@@ -69,8 +70,9 @@ def delivery_examples(
 ) -> DataFrame:
     """Delivered orders with ``actual_days`` and what was known about them at purchase.
 
-    Orders that were staged more than once, or took an implausible time, are left out. An order's
-    first item stands for its seller and product; ``products`` and ``sellers`` are the dimensions.
+    Orders that were staged more than once, or took an implausible time, are left out. All items
+    count: their weights add up, the farthest seller gives the distance, and ``seller_id`` is who
+    ships the heaviest. ``products`` and ``sellers`` are the dimensions.
     """
     usable = f"is_delivered AND {within('days_to_deliver', *DELIVERY_DAYS_RANGE)}"
     examples = (
@@ -85,17 +87,21 @@ def delivery_examples(
         )
         .where("actual_days IS NOT NULL")
     )
-    first_item = first_row("order_item_id", "seller_id", "product_id")
+    items = lookup(items, products.select("product_id", "product_weight_g"), "product_id")
+    items = lookup(items, _locations(sellers, "seller"), "seller_id")
     baskets = items.groupBy("order_id").agg(
         *named(
             items="count(*)",
             freight_per_item="avg(double(freight_value))",
-            seller_id=f"{first_item}.seller_id",
-            product_id=f"{first_item}.product_id",
+            weight_g="sum(product_weight_g)",
+            seller_id=f"{first_row('-bigint(product_weight_g)', 'seller_id')}.seller_id",
+            several_sellers="min(seller_id) <> max(seller_id)",
+            first_state="min(seller_state)",
+            last_state="max(seller_state)",
+            low_zip="min(seller_zip)",
+            high_zip="max(seller_zip)",
         )
     )
-    baskets = lookup(baskets, products.select("product_id", "product_weight_g"), "product_id")
-    baskets = lookup(baskets, _locations(sellers, "seller"), "seller_id")
     homes = one_row_per(customers, "customer_id", "customer_state", "customer_zip_code_prefix")
     examples = examples.join(baskets, "order_id", "left")
     return lookup(examples, _locations(homes, "customer"), "customer_id")

@@ -13,6 +13,11 @@ from tillworks.functions.expressions import Scalar, first_row, identifier, liter
 Save = Callable[[DataFrame], DataFrame]
 
 
+def unsaved(rows: DataFrame) -> DataFrame:
+    """The ``Save`` of a plan that must stay lazy: it stores nothing."""
+    return rows
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Scalar]], ddl: str) -> DataFrame:
     """A few rows, such as settings or a log entry, as a table; omitted columns are null.
 
@@ -50,6 +55,34 @@ def top_ranked(rows: DataFrame, limit: int, *order: Column) -> DataFrame:
     return rows.orderBy(*order).limit(limit).select(place, "*")
 
 
+def running_total(
+    rows: DataFrame, amount: str, order: str, stretch: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``before``, the sum of ``amount`` over the rows earlier in ``order``, and the ``total``.
+
+    The rows of a ``within`` group must differ in ``order``, and ``stretch`` is a whole number that
+    never falls as it rises. Each stretch is summed apart, so no task sees a whole group.
+    """
+    keys = [*within, "_stretch"]
+    rows = rows.selectExpr("*", f"{stretch} AS _stretch")
+    group = Window.partitionBy(*within)
+    stretches = (
+        rows.groupBy(*keys)
+        .agg(F.sum(amount).alias("_sum"))
+        .withColumn("_carried", F.sum("_sum").over(group.orderBy("_stretch")) - F.col("_sum"))
+        .withColumn("total", F.sum("_sum").over(group))
+    )
+    so_far = F.sum(amount).over(Window.partitionBy(*keys).orderBy(order))
+    # As one struct, keys match even where a part of them is null.
+    key = F.struct(*keys).alias("_key")
+    return (
+        rows.select("*", key, so_far.alias("_so_far"))
+        .join(stretches.select(key, "_carried", "total"), "_key")
+        .withColumn("before", F.col("_carried") + F.col("_so_far") - F.col(amount))
+        .drop("_key", "_stretch", "_so_far", "_carried")
+    )
+
+
 def breakdowns(
     rows: DataFrame,
     dimensions: Mapping[str, Sequence[str]],

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.expressions import as_rows, literal, named
+from tillworks.operators.frames import running_total
 from tillworks.operators.joins import lookup
 from tillworks.session import map_concurrently
 
@@ -111,22 +112,19 @@ def assign_clusters(
     return assigned.withColumnRenamed("prediction", "cluster_id").drop("features")
 
 
-def area_under_roc(
-    scored: DataFrame, label: str, probability: str, bins: int = 10_000
-) -> DataFrame:
-    """One row: ``examples``, and the chance that a positive one outscores a negative one.
+def area_under_roc(scored: DataFrame, label: str, probability: str) -> DataFrame:
+    """One row: ``examples``, and the exact chance that a positive one outscores a negative one.
 
-    Probabilities are counted in ``bins`` equal steps, so nothing is sorted; a tie counts half.
+    A tie counts half.
     """
-    steps = scored.groupBy(F.expr(f"floor({probability} * {bins}) AS step")).agg(
+    steps = scored.groupBy(F.expr(f"{probability} AS step")).agg(
         *named(positives=f"count_if({label})", negatives=f"count_if(NOT {label})")
     )
-    beaten = "sum(negatives) OVER (ORDER BY step) - negatives / 2 AS beaten"
     pairs = "double(sum(positives)) * sum(negatives)"
-    return steps.selectExpr("*", beaten).agg(
+    return running_total(steps, "negatives", "step", "floor(step * 100000)").agg(
         *named(
             examples="coalesce(sum(positives + negatives), 0)",
-            area_under_roc=f"try_divide(sum(positives * beaten), {pairs})",
+            area_under_roc=f"try_divide(sum(positives * (before + negatives / 2)), {pairs})",
         )
     )
 

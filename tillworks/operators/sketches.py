@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.expressions import as_rows, literal, named
+from tillworks.operators.frames import running_total
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -36,26 +37,30 @@ def active_buyers(report: DataFrame, precision_bits: int = 15) -> DataFrame:
     )
 
 
-def order_quantiles(report: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+def order_quantiles(report: DataFrame) -> DataFrame:
     """The median and upper tail of delivered orders' value and delivery days, per state.
 
-    Each estimate is a value that occurs, at most ``rank_error`` of the group from the true rank.
+    Cents and days are discrete, so a count per value is itself a small summary that merges in
+    parallel. Each quantile is exact: the least value that so large a share does not exceed.
     """
+    group = ("customer_state", "metric")
     metrics = as_rows(
         {"metric": literal(column), "value": f"double({column})"}
         for column in ("total_order_value", "days_to_deliver")
     )
-    levels = ", ".join(map(literal, QUANTILES.values()))
-    estimates = f"percentile_approx(value, array({levels}), {math.ceil(1 / rank_error)})"
-    return (
+    counts = (
         report.where("is_delivered")
         .selectExpr("customer_state", metrics)
         .where("value IS NOT NULL")
-        .groupBy("customer_state", "metric")
-        .agg(*named(value_count="count(*)", estimates=estimates))
-        .selectExpr("*", *(f"estimates[{i}] AS {name}" for i, name in enumerate(QUANTILES)))
-        .drop("estimates")
+        .groupBy(*group, "value")
+        .agg(*named(orders="count(*)"))
     )
+    quantiles = {
+        name: f"min(value) FILTER (WHERE before + orders >= {literal(share)} * total)"
+        for name, share in QUANTILES.items()
+    }
+    ranked = running_total(counts, "orders", "value", "floor(100 * asinh(value))", group)
+    return ranked.groupBy(*group).agg(*named(value_count="max(total)", **quantiles))
 
 
 def frequent_products_sellers(
