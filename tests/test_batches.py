@@ -2,15 +2,17 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import by_key, land, rows_of, write_source
 from tillworks.operators.rules import QualityGateError
 from tillworks.operators.suites import report_rules
-from tillworks.plans import daily_batch
+from tillworks.plans import agents, daily_batch, dashboards, reporting
+from tillworks.plans.adhoc import run_sql
 from tillworks.plans.catalog import REPORT
 from tillworks.plans.market_batch import run_market_batch
 from tillworks.plans.reporting import DAILY_REPORT
-from tillworks.sources.warehouse import Warehouse
+from tillworks.sources.warehouse import MissingTableError, Warehouse
 
 RUN_TIME = datetime(2025, 1, 1, 6)
 GOOD_ORDER = (1, "c", None, "completed", 10)
@@ -74,3 +76,18 @@ def test_readers_keep_the_last_report_that_passed(spark, tmp_path, warehouse):
         ("market_build", "success"): 1,
         ("market_build", "failed"): 1,
     }
+
+
+def test_readers_have_no_report_until_one_has_passed(spark, sources, tmp_path, warehouse):
+    source = sources["empty"]
+    landing = land(tmp_path / "in", "raw_market_orders", "1.csv", "o1,c1,delivered,,,,,")
+    land(tmp_path / "in", "raw_market_order_items", "1.csv", "o1,1,p,s,,900000,10")
+    with pytest.raises(QualityGateError):
+        run_market_batch(spark, landing, warehouse, source)
+    for reader in (dashboards.business_kpis, reporting.daily_report):
+        with pytest.raises(MissingTableError, match="quality gate"):
+            reader(spark, source, warehouse)
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        run_sql(spark, source, f"SELECT * FROM {REPORT}", warehouse=warehouse)
+    findings = agents.run_monitor(spark, source, warehouse)
+    assert findings.where("check_kind = 'overall'").first().light == "red"

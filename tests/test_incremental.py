@@ -1,9 +1,8 @@
 import pytest
 
-from tests.support import assert_matches_sql, by_key, land, rows_of, write_source
-from tillworks.operators import key_filters
+from tests.support import assert_matches_sql, by_key, configured, land, rows_of, write_source
 from tillworks.operators.merges import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, TRANSLATION
-from tillworks.plans import incremental
+from tillworks.plans import incremental, ingestion, models
 from tillworks.plans.catalog import REPORT, Catalog
 from tillworks.sources.warehouse import Warehouse
 from tillworks.statements import statement
@@ -42,15 +41,56 @@ def test_the_last_landed_record_replaces_all_versions_of_an_order(spark, tmp_pat
         ("b", None, None, "kept"): 2,
         (None, "c", None, "kept"): 1,
     }
+    audit = Warehouse(spark, warehouse).read(ingestion.AUDIT)
+    assert by_key(audit, "file_name", "status")["3.csv"] == "failed"
+    assert Warehouse(spark, warehouse).read(ingestion.QUARANTINED_FILES).count() == 3
     incremental.merge_orders(spark, landing, warehouse, source)
-    assert rows_of(Warehouse(spark, warehouse).read(ORDERS), *columns) == rows_of(merged, *columns)
+    stored = Warehouse(spark, warehouse, source).read(ORDERS)
+    assert rows_of(stored, *columns) == rows_of(merged, *columns)
 
 
-def test_overfull_key_filters_cost_time_but_change_no_row(spark, sources, monkeypatch):
-    monkeypatch.setattr(key_filters, "MAX_WORDS", 40)
-    for job in (incremental.market_orders_upsert, incremental.rpt_incremental_refresh):
-        merged = job(spark, sources["sample"])
-        assert_matches_sql(merged, sources["sample"], statement(job.__name__))
+def test_keys_too_many_to_broadcast_change_no_row(spark, sources):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for job in (incremental.market_orders_upsert, incremental.rpt_incremental_refresh):
+            merged = job(spark, sources["sample"])
+            assert_matches_sql(merged, sources["sample"], statement(job.__name__))
+
+
+def test_a_refresh_applies_what_another_job_loaded(spark, source, tmp_path, warehouse):
+    models.rpt_market_orders(spark, source, warehouse)
+    landing = land(tmp_path / "in", ORDERS, "1.csv", "new,c0,created,2025-01-02 00:00:00,,,,")
+    ingestion.ingest_new_files(spark, landing, warehouse, source)
+    report = incremental.refresh_report(spark, landing, warehouse, source)
+    assert report.count() == 9 and rows_of(report) == rebuilt_report(spark, source, warehouse)
+
+
+def test_a_refresh_writes_only_its_changes_and_no_rebuild_undoes_it(
+    spark, source, tmp_path, warehouse
+):
+    store = Warehouse(spark, warehouse)
+    models.build_models(spark, source, warehouse)
+    landing = land(tmp_path / "in", ORDERS, "1.csv", "new,c0,,,,,,", "third,c7,,,,,,")
+    refreshed = rows_of(incremental.refresh_report(spark, landing, warehouse, source))
+    written = spark.read.parquet(store.latest_folder(REPORT))
+    assert set(by_key(written, "order_id", "total_items")) == {"new", "o0", "third", "o6", "o7"}
+    assert store.read("fct_market_orders").count() == 8
+    assert rows_of(models.rpt_market_orders(spark, source, warehouse)) == refreshed
+    assert models.fct_market_orders(spark, source, warehouse).count() == refreshed.total() == 10
+
+
+def test_refreshes_keep_the_cut_offs_and_compact_now_and_then(
+    spark, source, tmp_path, warehouse, monkeypatch
+):
+    monkeypatch.setattr(incremental, "COMPACT_AFTER_WRITES", 3)
+    models.dim_market_customers(spark, source, warehouse, repeat_from=3, loyal_from=4)
+    seen = []
+    for n in range(3):
+        landing = land(tmp_path / "in", ORDERS, f"{n}.csv", f"new{n},c0,,,,,,", f"o1,c1,v{n},,,,,")
+        report = incremental.refresh_report(spark, landing, warehouse, source)
+        assert by_key(report, "order_id", "order_status")["o1"] == f"v{n}"
+        segment = by_key(report, "order_id", "customer_segment")["o0"]
+        seen.append((segment, Warehouse(spark, warehouse).writes_since_overwrite(REPORT)))
+    assert seen == [("One Time", 1), ("Repeat", 2), ("Loyal", 0)]
 
 
 def test_every_kind_of_late_row_restates_the_old_order(spark, source, tmp_path, warehouse):

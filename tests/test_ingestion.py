@@ -1,12 +1,14 @@
 """Landing folders and loads. The broken records here are made up for the tests."""
 
 import gzip
+import os
 
 import pytest
 
 from tests.support import by_key, configured, land, rows_of
 from tillworks.plans import archive, ingestion
-from tillworks.sources.landing import read_landing_folder, write_landing_folder
+from tillworks.sources import landing as landing_folders
+from tillworks.sources.landing import list_landing_folder, read_files, write_landing_folder
 from tillworks.sources.schemas import RAW_TABLES
 from tillworks.sources.storage import Scratch
 from tillworks.sources.warehouse import Warehouse
@@ -18,6 +20,10 @@ def seller_ids(spark, warehouse):
     return sorted(row.seller_id for row in Warehouse(spark, warehouse).read(SELLERS).collect())
 
 
+def read_landing_folder(landing, scratch):
+    return read_files(list(list_landing_folder(scratch.spark, landing)), scratch)
+
+
 def test_lines_survive_a_trip_through_a_landing_folder(spark, sources, tmp_path):
     lines = Warehouse(spark, source=sources["awkward"]).read("landing_lines")
     odd_names = spark.sql(
@@ -100,19 +106,61 @@ def test_a_file_that_was_loaded_is_not_opened_again(spark, tmp_path, warehouse):
     packed = tmp_path / "landing" / SELLERS / "2.csv.gz"
     packed.write_bytes(gzip.compress(b"header\na,,,\n"))
     ingestion.ingest(spark, landing, warehouse, feeds=[SELLERS])
-    packed.write_text("made-up damage that no reader would survive")
+    # Made-up damage that no reader would survive, and that leaves size and time as they were.
+    before = packed.stat()
+    packed.write_bytes(b"?" * before.st_size)
+    os.utime(packed, ns=(before.st_atime_ns, before.st_mtime_ns))
     land(tmp_path / "landing", SELLERS, "it's 3 [new]+%.csv", "b,,,")
     ingestion.ingest_new_files(spark, landing, warehouse)
     assert seller_ids(spark, warehouse) == ["a", "b"]
 
 
-def test_an_unfinished_batch_insists_on_its_files(spark, tmp_path, warehouse, crash_on):
+def test_an_unfinished_batch_is_finished_without_its_files(spark, tmp_path, warehouse, crash_on):
     landing = land(tmp_path / "landing", SELLERS, "1.csv", "a,,,", "b,,,")
-    with crash_on(SELLERS):
+    with crash_on(ingestion.AUDIT):
         ingestion.ingest_new_files(spark, landing, warehouse)
-    land(tmp_path / "landing", SELLERS, "1.csv", "a,,,")
-    with pytest.raises(FileNotFoundError, match="gone or have changed"):
+    with crash_on(SELLERS):
         ingestion.ingest_new_files(spark, landing, warehouse)
+    land(tmp_path / "landing", SELLERS, "1.csv", "c,,,")
+    assert ingestion.ingest_new_files(spark, landing, warehouse).count() == 2
+    assert seller_ids(spark, warehouse) == ["a", "b", "c"]
+
+
+def test_no_delivery_is_skipped_in_silence(spark, tmp_path, warehouse, caplog):
+    folders = [land(tmp_path / "inbox", SELLERS, "daily.csv", "a,,,")]
+    ingestion.ingest_new_files(spark, folders, warehouse)
+    land(tmp_path / "inbox", SELLERS, "daily.csv", "b,,,")
+    folders.append(land(tmp_path / "transfer é", SELLERS, "daily.csv", "c,,,"))
+    (tmp_path / "inbox" / SELLERS / "nothing.csv").touch()
+    for _ in range(2):
+        audit = ingestion.ingest_new_files(spark, folders, warehouse)
+        expected = {("daily.csv", "loaded", 1): 3, ("nothing.csv", "empty", 0): 1}
+        assert rows_of(audit, "file_name", "status", "rows_loaded") == expected
+        assert seller_ids(spark, warehouse) == ["a", "b", "c"]
+    assert caplog.text.count("nothing.csv is empty") == 1
+
+
+def test_many_files_are_taken_in_bounded_batches(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(landing_folders, "FILES_PER_BATCH", 2)
+    landing = str(tmp_path / "landing")
+    for name in "abc":
+        land(tmp_path / "landing", SELLERS, f"{name}.csv", f"{name},,,")
+    ingestion.ingest(spark, landing, warehouse, mode="overwrite", feeds=[SELLERS])
+    for name in "def":
+        land(tmp_path / "landing", SELLERS, f"{name}.csv", f"{name},,,")
+    assert ingestion.ingest_new_files(spark, landing, warehouse).count() == 6
+    assert seller_ids(spark, warehouse) == list("abcdef")
+    assert Warehouse(spark, warehouse).writes_since_overwrite(ingestion.AUDIT) == 4
+
+
+def test_a_record_of_any_length_loads_and_an_open_quote_fails_its_file(spark, tmp_path, warehouse):
+    name = "\n".join(['""x"",y', ""] * 6000)
+    landing = land(tmp_path / "landing", "raw_customers", "long.csv", f'a,,"{name}",,')
+    land(tmp_path / "landing", "raw_customers", "open.csv", 'b,,"open,,', *["c,,,,"] * 99)
+    audit = ingestion.ingest_new_files(spark, landing, warehouse)
+    assert by_key(audit, "file_name", "status") == {"long.csv": "loaded", "open.csv": "failed"}
+    loaded = Warehouse(spark, warehouse).read("raw_customers")
+    assert by_key(loaded, "customer_id", "last_name") == {"a": name.replace('""', '"')}
 
 
 def test_creating_the_raw_tables_keeps_those_that_exist(spark, tmp_path, warehouse):

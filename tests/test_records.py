@@ -79,7 +79,7 @@ def test_records_may_continue_over_lines_and_stretches(spark):
     texts = ["plain", 'a,"one', "", 'two ""2""', 'three","x', 'y"', '"whole"', '"b', 'c"']
     stray = ['5" nail', "m", "n", "o", "p", "q"]
     lines = lines_frame(spark, ITEMS, *texts, *stray)
-    joined = records.join_continued_lines(lines, max_record_lines=5, stretch=4)
+    joined = records.join_continued_lines(lines, stretch=4)
     assert by_key(joined, "line_no", "line_text") == {
         1: "header",
         2: "plain",
@@ -90,6 +90,14 @@ def test_records_may_continue_over_lines_and_stretches(spark):
     }
 
 
+@pytest.mark.parametrize(
+    "texts", [['a,"open', 'b,"c",d', 'e"'], ['a,"more breaks than fit', *[""] * 150, '"']]
+)
+def test_a_span_that_cannot_be_a_record_is_not_gathered(spark, texts):
+    joined = records.join_continued_lines(lines_frame(spark, ITEMS, *texts))
+    assert by_key(joined, "line_no", "line_text") == dict(enumerate(["header", *texts], start=1))
+
+
 def split_by_hand(line: str) -> list[str] | None:
     fields, state = [""], "start"
     for character in line:

@@ -6,20 +6,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, configured, plan_of, rows_of, write_source
+from tests.support import assert_matches_sql, configured, land, plan_of, rows_of, write_source
 from tillworks.functions.expressions import named
-from tillworks.operators import (
-    business,
-    daily_report,
-    insights,
-    key_filters,
-    records,
-    rules,
-    suites,
-)
-from tillworks.operators.joins import left_join_many, lookup
-from tillworks.plans import dashboards, operations, presets, quality
+from tillworks.operators import business, daily_report, insights, marts, records, rules, suites
+from tillworks.operators.joins import SaltedTable, lookup
+from tillworks.plans import dashboards, ingestion, operations, presets, quality
 from tillworks.plans.catalog import MODELS, REPORT, Catalog
+from tillworks.sources.landing import list_landing_folder, read_files
 from tillworks.sources.schemas import RAW_TABLES
 from tillworks.sources.storage import Scratch
 from tillworks.statements import statement
@@ -45,8 +38,13 @@ def scanned_tables(frame) -> list[str]:
     return re.findall(r"Location: .*/((?:raw|rpt)_\w+)", plan_of(frame))
 
 
-def keyed(spark, hot_key: str):
-    rows = spark.range(60_000, numPartitions=16)
+def shuffles(frame) -> list[str]:
+    """The columns that each shuffle of the plan carries."""
+    return re.findall(r"\(\d+\) Exchange\nInput.*", plan_of(frame))
+
+
+def keyed(spark, hot_key: str, partitions: int = 16):
+    rows = spark.range(60_000, numPartitions=partitions)
     return rows.selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key", "xxhash64(id) AS payload")
 
 
@@ -61,11 +59,12 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_would_not(spark, hot_key):
         assert rows_of(split) == rows_of(plain)
 
 
-def test_a_hot_key_on_the_right_of_a_left_join_is_salted(spark):
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_a_hot_key_on_the_right_of_a_left_join_is_salted(spark, partitions):
     rows = spark.range(-5, 3000).selectExpr("nullif(id DIV 2, 7) AS key", "id")
-    table = keyed(spark, "1")
+    table = keyed(spark, "1", partitions)
     with configured(spark, AS_IF_HUGE):
-        salted = left_join_many(rows, table, "key", rows_per_salt=500)
+        salted = SaltedTable.of(table, "key", rows_per_salt=500).left_join(rows)
         assert largest_share(salted) < 0.2
         assert rows_of(salted) == rows_of(rows.join(table, "key", "left"))
 
@@ -122,18 +121,36 @@ def test_every_large_join_of_the_wide_order_table_is_split_at_a_hot_key(spark, t
     assert len(re.findall(r"\) SortMergeJoin\(skew=true\)", plan_of(report))) == 6
 
 
-def test_a_key_filter_is_bounded_and_splits_a_table_without_shuffling_it(spark, monkeypatch):
-    monkeypatch.setattr(key_filters, "MAX_WORDS", 1024)
-    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
+def test_every_heavy_key_is_salted_however_many_there_are(spark):
+    table = spark.range(45_000).selectExpr("id DIV 3 AS key")
+    assert SaltedTable.of(table, "key", rows_per_salt=2).heavy.count() == 15_000
+
+
+def test_the_report_build_reads_each_table_once_and_shuffles_sixteen_times(spark, sources):
+    catalog = Catalog(spark, sources["sample"])
+    staged = [f"stg_market_{t}" for t in ("orders", "customers", "order_items", "order_payments")]
+    inputs = [catalog[name] for name in (*staged, "dim_market_products")]
+    with configured(spark, AS_IF_HUGE), Scratch(spark) as scratch:
+        steps = []
+
+        def save(rows):
+            steps.append(rows)
+            return scratch.save(rows)
+
+        steps.append(marts.report_from_staging(*inputs, save))
+        assert sum(len(shuffles(step)) for step in steps) == 16
+        assert set(Counter(sum(map(scanned_tables, steps), [])).values()) == {1}
+
+
+def test_landed_text_is_never_shuffled(spark, tmp_path):
+    landing = land(tmp_path, "raw_market_sellers", "1.csv", "a,,,", "made-up broken record")
     with configured(spark, AS_IF_HUGE), Scratch(spark) as scratch:
-        words = scratch.save(key_filters.key_filter("key", rows.where("key <= 7300")))
-        passed = key_filters.passing(rows, "key", words)
-        others = key_filters.not_passing(rows, "key", words)
-        assert words.count() <= 1024
-        assert "hashpartitioning" not in plan_of(passed) + plan_of(others)
-        assert rows_of(passed) + rows_of(others) == rows_of(rows)
-        assert passed.where("key <= 7300").count() == 7300
-        assert passed.where("key > 7300").count() < 0.04 * rows.count()
+        lines = read_files(list(list_landing_folder(spark, landing)), scratch)
+        audit = records.audit_files(lines)
+        good, failed = ingestion.split_by_outcome(lines, scratch.save(audit))
+        (counts,) = shuffles(audit)
+        assert not re.search("line_text|value", counts)
+        assert not shuffles(records.typed_rows(good, "raw_market_sellers")) + shuffles(failed)
 
 
 def test_no_join_in_a_model_is_a_product_or_a_forced_broadcast_of_growing_data(spark, sources):
@@ -141,9 +158,7 @@ def test_no_join_in_a_model_is_a_product_or_a_forced_broadcast_of_growing_data(s
     with configured(spark, AS_IF_HUGE):
         for name in MODELS:
             plan = plan_of(catalog[name])
-            assert not re.search("Cartesian|NestedLoop|EvalPython|Window", plan), name
-            # The only broadcast is the list of heavy keys, which a top-k bounds.
-            assert ("BroadcastExchange" in plan) == ("TakeOrderedAndProject" in plan), name
+            assert not re.search("Cartesian|NestedLoop|EvalPython|Window|Broadcast", plan), name
 
 
 @pytest.mark.parametrize(

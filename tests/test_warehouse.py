@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import arrow_table, rows_of, write_source
-from tillworks.sources.storage import Scratch, fresh_folder
+from tests.support import arrow_table, configured, rows_of, write_source
+from tillworks.session import SKEW_SETTINGS
+from tillworks.sources.storage import Scratch, StoragePath, fresh_folder
 from tillworks.sources.warehouse import MissingTableError, Warehouse
 
 SELLERS = "raw_market_sellers"
@@ -47,6 +48,49 @@ def test_a_tag_is_published_only_once_even_after_an_overwrite(spark, warehouse):
     assert ids(store.read("t")) == [0]
 
 
+def test_two_hundred_appends_are_read_from_few_folders_and_markers(spark, warehouse, monkeypatch):
+    store = Warehouse(spark, warehouse)
+    for n in range(200):
+        store.append("t", spark.range(n, n + 1, numPartitions=1), tag=f"batch-{n}")
+    for n in (0, 100, 199):
+        store.append("t", spark.range(1), tag=f"batch-{n}")
+
+    listed, names = [], StoragePath.names
+
+    def counting(folder, pattern):
+        listed.extend(names(folder, pattern))
+        return names(folder, pattern)
+
+    monkeypatch.setattr(StoragePath, "names", counting)
+    table = store.read("t")
+    assert ids(table) == list(range(200))
+    assert len({Path(file).parent for file in table.inputFiles()}) == 10 and len(listed) == 10
+
+
+def test_an_upsert_replaces_earlier_rows_of_its_keys_only(spark, warehouse):
+    store = Warehouse(spark, warehouse)
+    writes = [
+        ("append", "(1), (1), (2), (3), (NULL)"),
+        ("upsert", "(1), (4), (4)"),
+        ("append", "(1), (2)"),
+        ("upsert", "(2), (4)"),
+    ]
+    for number, (mode, keys) in enumerate(writes):
+        store.publish(store.draft("t", spark.sql(f"SELECT *, {number} AS n FROM VALUES {keys}")), mode)
+    assert rows_of(store.read("t")) == dict.fromkeys(
+        [(3, 0), (None, 0), (1, 1), (1, 2), (2, 3), (4, 3)], 1
+    )
+
+
+def test_opening_a_warehouse_changes_no_setting(spark, warehouse):
+    with configured(spark, SKEW_SETTINGS):
+        for key in SKEW_SETTINGS:
+            spark.conf.unset(key)
+        before = spark.conf.getAll
+        Warehouse(spark, warehouse)
+        assert spark.conf.getAll == before
+
+
 def test_a_source_table_is_a_working_copy(spark, tmp_path, warehouse):
     source = write_source(tmp_path / "source", raw_market_sellers=[("a",)])
     store = Warehouse(spark, warehouse, source)

@@ -30,11 +30,16 @@ _SAFE_VALUES = {
 }
 
 
+def is_well_quoted(line: str) -> str:
+    """Whether every quote of a record opens a field, closes one or is doubled inside one."""
+    return f"{line} RLIKE {literal(_RECORD)}"
+
+
 def split_record(line: str) -> str:
     """The array of a record's fields, still in their quotes; null if its quoting is broken."""
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE {literal(_RECORD)}
+        WHEN {is_well_quoted(line)}
             THEN regexp_extract_all(',' || {line}, {literal(f",({_FIELD})")}, 1)
     END"""
 

@@ -6,14 +6,15 @@ it has measured it to be small, and shuffles otherwise.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.expressions import key_hash, named
+from tillworks.operators.frames import Save, unsaved
 
 ROWS_PER_SALT = 100_000
-MAX_SALTED_KEYS = 10_000
 
 
 def lookup(
@@ -37,32 +38,43 @@ def lookup(
     return rows.join(table, F.expr(" AND ".join(equal)), how).drop(*theirs)
 
 
-def left_join_many(
-    rows: DataFrame, table: DataFrame, on: str, rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
-    """A left join in which a key may be hot on either side.
+@dataclass(frozen=True)
+class SaltedTable:
+    """The right side of left joins in which a key may be hot on either side.
 
     Adaptive execution never splits the right side of a left join, so that side is salted. A key
-    with many ``table`` rows is dealt into salts of about ``rows_per_salt`` rows, and its ``rows``
-    are sent to each of them. The heaviest ``MAX_SALTED_KEYS`` keys are treated this way, which
-    bounds the broadcast; every other key joins whole, with one salt.
+    with many rows there is ``heavy``: its rows are ``dealt`` into salts, and the left rows with
+    that key are sent to each of them. Every other key joins whole, with one salt.
     """
-    heavy = F.broadcast(
-        table.groupBy(on)
-        .agg(*named(_salts=f"int(ceil(count(*) / {rows_per_salt}))"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), on)
-        .limit(MAX_SALTED_KEYS)
-    )
-    # The task number spreads exact copies too, and is the same when a lost task runs again.
-    dealt = (
-        table.join(heavy, on, "left")
-        .selectExpr("*", "spark_partition_id() % coalesce(_salts, 1) AS _salt", "true AS _matched")
-        .drop("_salts")
-    )
-    repeated = rows.join(heavy, on, "left").selectExpr(
-        "*", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
-    )
-    joined = lookup(repeated, dealt, [on, "_salt"])
-    # A salted key has a match somewhere, so a salt that stayed empty must not yield a null row.
-    return joined.where("_matched OR _salts IS NULL").drop("_salt", "_salts", "_matched")
+
+    on: str
+    heavy: DataFrame
+    dealt: DataFrame
+
+    @classmethod
+    def of(
+        cls, table: DataFrame, on: str, save: Save = unsaved, rows_per_salt: int = ROWS_PER_SALT
+    ) -> "SaltedTable":
+        """Salt a table that is read from files. Saved, the heavy keys have a size that Spark knows.
+
+        A row's salt follows from its position in the scan. That spreads exact copies and rows that
+        lie together, and is the same when a lost task runs again.
+        """
+        salts = f"int(ceil(count(*) / {rows_per_salt}))"
+        heavy = save(table.groupBy(on).agg(*named(_salts=salts)).where("_salts > 1"))
+        dealt = (
+            lookup(table.withColumn("_position", F.monotonically_increasing_id()), heavy, on)
+            .selectExpr("*", "pmod(xxhash64(_position), coalesce(_salts, 1)) AS _salt")
+            .withColumn("_matched", F.lit(True))
+            .drop("_salts", "_position")
+        )
+        return cls(on, heavy, dealt)
+
+    def left_join(self, rows: DataFrame) -> DataFrame:
+        """Each of ``rows`` with each of its matches in the table, or once with nulls."""
+        repeated = lookup(rows, self.heavy, self.on).selectExpr(
+            "*", "explode(sequence(0L, coalesce(_salts, 1) - 1L)) AS _salt"
+        )
+        joined = lookup(repeated, self.dealt, [self.on, "_salt"])
+        # A salted key has a match somewhere, so a salt that stayed empty must not yield a null row.
+        return joined.where("_matched OR _salts IS NULL").drop("_salt", "_salts", "_matched")

@@ -5,11 +5,13 @@ aggregates that run before the shuffle. Joins therefore never multiply orders or
 drops a lookup altogether from a query that uses none of its columns.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from tillworks.functions.expressions import first_row, literal, named
-from tillworks.operators.frames import one_row_per, union_all
-from tillworks.operators.joins import left_join_many, lookup
+from tillworks.operators.frames import Save, one_row_per, union_all, unsaved
+from tillworks.operators.joins import SaltedTable, lookup
 from tillworks.operators.weights import COPIES
 
 REPORT_COLUMNS = (
@@ -48,17 +50,53 @@ REPORT_COLUMNS = (
 REPEAT_FROM, LOYAL_FROM = 2, 3
 FAST_DAYS, NORMAL_DAYS = 7, 14
 
+BUYER = "customer_unique_id"
+
+_DEAREST_ITEM = first_row("-price", "order_item_id", "product_id")
+_LARGEST_PAYMENT = first_row("-payment_value", "payment_sequential", "payment_type")
+_ITEM_SUMS = {
+    "price": "CAST(sum(price) AS DECIMAL(14,2))",
+    "freight": "CAST(sum(freight_value) AS DECIMAL(14,2))",
+}
+_PAID = "CAST(sum(payment_value) AS DECIMAL(14,2))"
+_BASKET_COLUMNS = (
+    "coalesce(item_count, 0) AS total_items",
+    "coalesce(price, 0) AS total_price",
+    "coalesce(freight, 0) AS total_freight",
+    "CAST(coalesce(price, 0) + coalesce(freight, 0) AS DECIMAL(14,2)) AS total_order_value",
+    "category AS primary_category",
+)
+
+
+class CutOffs(NamedTuple):
+    """The four cut-offs that a wide order table is built with."""
+
+    repeat_from: int = REPEAT_FROM
+    loyal_from: int = LOYAL_FROM
+    fast_days: int = FAST_DAYS
+    normal_days: int = NORMAL_DAYS
 
-def fct_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+
+def fct_orders(orders: DataFrame, customers: DataFrame, save: Save = unsaved) -> DataFrame:
     """Shop orders with their customer's details.
 
     An order with an unknown customer stays, and one whose customer is staged twice appears twice;
     the uniqueness rule of the quality gate is there to catch that.
     """
+    return with_customer_details(orders, customer_details(customers, save))
+
+
+def customer_details(customers: DataFrame, save: Save = unsaved) -> SaltedTable:
+    """The customers' side of ``fct_orders``, prepared once for any number of batches of orders."""
     details = customers.selectExpr(
         "customer_id", "full_name AS customer_name", "email AS customer_email", "customer_since"
     )
-    return left_join_many(orders, details, "customer_id").selectExpr(
+    return SaltedTable.of(details, "customer_id", save)
+
+
+def with_customer_details(orders: DataFrame, details: SaltedTable) -> DataFrame:
+    """The rows of ``fct_orders`` for these orders."""
+    return details.left_join(orders).selectExpr(
         "order_id",
         "order_date",
         "order_amount",
@@ -111,13 +149,12 @@ def dim_market_sellers(sellers: DataFrame) -> DataFrame:
 
 def dim_market_payments(payments: DataFrame) -> DataFrame:
     """One row per paid order; its primary type is that of the largest payment."""
-    largest = first_row("-payment_value", "payment_sequential", "payment_type")
     return payments.groupBy("order_id").agg(
         *named(
-            total_payment_value="CAST(sum(payment_value) AS DECIMAL(14,2))",
+            total_payment_value=_PAID,
             payment_count="count(*)",
             max_installments="max(payment_installments)",
-            primary_payment_type=f"{largest}.payment_type",
+            primary_payment_type=f"{_LARGEST_PAYMENT}.payment_type",
         )
     )
 
@@ -141,13 +178,13 @@ def customer_segment(
 
 
 def dim_market_customers(
-    customers: DataFrame,
+    accounts: DataFrame,
     orders: DataFrame,
     repeat_from: int = REPEAT_FROM,
     loyal_from: int = LOYAL_FROM,
 ) -> DataFrame:
     """One row per buyer: distinct orders of any status, first and last order, and segment."""
-    accounts = customer_accounts(customers).where("customer_unique_id IS NOT NULL")
+    accounts = accounts.where("customer_unique_id IS NOT NULL")
     bought = (
         lookup(orders, accounts, "customer_id", "inner")
         .groupBy("customer_unique_id", "order_id")
@@ -173,30 +210,15 @@ def fct_market_orders(orders: DataFrame, items: DataFrame, products: DataFrame)
     ``products`` is the product dimension. The dearest item is chosen first, so the category is
     looked up once per order instead of once per item.
     """
-    dearest = first_row("-price", "order_item_id", "product_id")
     baskets = items.groupBy("order_id").agg(
-        *named(
-            item_count="count(*)",
-            price="CAST(sum(price) AS DECIMAL(14,2))",
-            freight="CAST(sum(freight_value) AS DECIMAL(14,2))",
-            product_id=f"{dearest}.product_id",
-        )
-    )
-    baskets = lookup(baskets, products.select("product_id", "category"), "product_id")
-    # There are as many baskets as orders, so a broadcast would save nothing and cost parallelism.
-    return lookup(orders, baskets.hint("merge"), "order_id").selectExpr(
-        *orders.columns,
-        "coalesce(item_count, 0) AS total_items",
-        "coalesce(price, 0) AS total_price",
-        "coalesce(freight, 0) AS total_freight",
-        "CAST(coalesce(price, 0) + coalesce(freight, 0) AS DECIMAL(14,2)) AS total_order_value",
-        "category AS primary_category",
+        *named(item_count="count(*)", **_ITEM_SUMS, product_id=f"{_DEAREST_ITEM}.product_id")
     )
+    return _with_baskets(orders, baskets, products).selectExpr(*orders.columns, *_BASKET_COLUMNS)
 
 
 def rpt_market_orders(
     fact: DataFrame,
-    customers: DataFrame,
+    accounts: DataFrame,
     buyers: DataFrame,
     payments: DataFrame,
     fast_days: int = FAST_DAYS,
@@ -204,16 +226,69 @@ def rpt_market_orders(
 ) -> DataFrame:
     """The wide order table that dashboards, reports and quality checks read.
 
-    It has one row per row of ``fact``. ``customers`` is the staging model; ``buyers`` and
-    ``payments`` are the dimensions.
+    It has one row per row of ``fact``. ``buyers`` and ``payments`` are the dimensions.
     """
-    accounts = lookup(
-        customer_accounts(customers),
-        buyers.select("customer_unique_id", "customer_segment"),
-        "customer_unique_id",
-    )
+    accounts = lookup(accounts, buyers.select(BUYER, "customer_segment"), BUYER)
     # Payments come first: a fact table that was just computed is already partitioned for them.
     orders = lookup(lookup(fact, payments, "order_id"), accounts, "customer_id")
+    return _report_columns(orders, fast_days, normal_days)
+
+
+def report_from_staging(
+    orders: DataFrame,
+    customers: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    products: DataFrame,
+    save: Save,
+    cut_offs: CutOffs = CutOffs(),
+) -> DataFrame:
+    """The same table when the fact and the dimensions, but for ``products``, are not wanted.
+
+    Orders meet their accounts once, and buyers are counted from that. Items and payments are
+    reduced together, in one aggregate per order.
+    """
+    placed = save(with_accounts(orders, customers))
+    segmented = lookup(placed, buyer_segments(placed, cut_offs), BUYER)
+    return report_rows(segmented, items, payments, products, cut_offs)
+
+
+def with_accounts(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Staged orders with their buyer and address."""
+    return lookup(orders, customer_accounts(customers), "customer_id")
+
+
+def buyer_segments(orders: DataFrame, cut_offs: CutOffs) -> DataFrame:
+    """Each buyer's segment, from rows that hold all their orders."""
+    segment = customer_segment("count(DISTINCT order_id)", cut_offs.repeat_from, cut_offs.loyal_from)
+    return orders.where(f"{BUYER} IS NOT NULL").groupBy(BUYER).agg(*named(customer_segment=segment))
+
+
+def report_rows(
+    orders: DataFrame, items: DataFrame, payments: DataFrame, products: DataFrame, cut_offs: CutOffs
+) -> DataFrame:
+    """The wide rows of orders that already have their account and their buyer's segment."""
+    children = union_all([items.selectExpr("*", "true AS is_item"), payments])
+    baskets = children.groupBy("order_id").agg(
+        *named(
+            item_count="count(is_item)",
+            **_ITEM_SUMS,
+            product_id=f"({_DEAREST_ITEM} FILTER (WHERE is_item)).product_id",
+            total_payment_value=_PAID,
+            primary_payment_type=f"({_LARGEST_PAYMENT} FILTER (WHERE is_item IS NULL)).payment_type",
+        )
+    )
+    totalled = _with_baskets(orders, baskets, products).selectExpr("*", *_BASKET_COLUMNS)
+    return _report_columns(totalled, cut_offs.fast_days, cut_offs.normal_days)
+
+
+def _with_baskets(orders: DataFrame, baskets: DataFrame, products: DataFrame) -> DataFrame:
+    baskets = lookup(baskets, products.select("product_id", "category"), "product_id")
+    # There are as many baskets as orders, so a broadcast would save nothing and cost parallelism.
+    return lookup(orders, baskets.hint("merge"), "order_id")
+
+
+def _report_columns(orders: DataFrame, fast_days: int, normal_days: int) -> DataFrame:
     derived = {
         "delivery_status": """CASE
             WHEN delivered_at IS NULL THEN 'Not Delivered'

@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillworks.functions.expressions import named
 from tillworks.functions.text import lower_code
 from tillworks.operators import marts, staging
-from tillworks.operators.frames import Save
+from tillworks.operators.frames import Save, union_all
 from tillworks.operators.joins import lookup
-from tillworks.operators.key_filters import key_filter, not_passing, passing
+from tillworks.operators.marts import BUYER, CutOffs
 
 ORDERS = "raw_market_orders"
 CUSTOMERS = "raw_market_customers"
@@ -22,8 +23,6 @@ REPORT_FEEDS = (ORDERS, CUSTOMERS, ITEMS, PAYMENTS, PRODUCTS, TRANSLATION)
 
 RawTables = Mapping[str, DataFrame]
 
-_BUYER = "customer_unique_id"
-
 
 def latest_records(records: DataFrame, key: str) -> DataFrame:
     """Per non-null ``key``, the record that landed last: greatest file name, then line number."""
@@ -36,20 +35,15 @@ def latest_records(records: DataFrame, key: str) -> DataFrame:
     )
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """``stored`` with each change in place of all the rows that share its key.
-
-    ``changes`` has one row per key. ``change_kind`` tells ``kept``, ``updated`` and ``inserted``
-    rows apart. Only the stored rows that may have a change are ever shuffled.
-    """
-    changed = key_filter(key, changes)
-    suspects = passing(stored, key, changed)
-    kept = not_passing(stored, key, changed).union(lookup(suspects, changes, key, "anti"))
-    stored_keys = suspects.groupBy(key).agg(*named(was_stored="true"))
-    merged = changes.join(stored_keys, key, "left").selectExpr(
-        *stored.columns, "if(was_stored, 'updated', 'inserted') AS change_kind"
+def with_change_kinds(after: DataFrame, before: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """A merged table with each row's ``change_kind``: ``kept``, ``updated`` or ``inserted``."""
+    stored_keys = _sharing(before.select(key), key, changes).selectExpr(key, "true AS was_stored")
+    kinds = (
+        union_all([changes.select(key), stored_keys])
+        .groupBy(key)
+        .agg(*named(change_kind="if(bool_or(was_stored), 'updated', 'inserted')"))
     )
-    return kept.selectExpr("*", "'kept' AS change_kind").union(merged)
+    return lookup(after, kinds, key).fillna("kept", "change_kind")
 
 
 def order_status_updates(order_records: DataFrame) -> DataFrame:
@@ -75,58 +69,67 @@ def fold_order_status(updates: DataFrame) -> DataFrame:
     return folded.select("order_id", "latest.*", "versions").selectExpr(*updates.columns)
 
 
-def refreshed_report(report: DataFrame, landed: RawTables, raw: RawTables, save: Save) -> DataFrame:
-    """What a rebuild from ``raw`` would give, if ``report`` was built before ``landed`` came in.
+def report_changes(
+    report: DataFrame, landed: RawTables, raw: RawTables, save: Save, cut_offs: CutOffs = CutOffs()
+) -> DataFrame:
+    """All rows of the orders that ``landed`` changes, as a rebuild from ``raw`` would give them.
 
-    The orders that the landed rows touch are recomputed, and then the segments of the buyers who
-    gain or lose one. Key filters pick both; recomputing a few others along with them is harmless.
-    All other rows go from the old table to the new one without a shuffle.
+    ``report`` was built before ``landed`` came in. The orders that the landed rows touch are
+    recomputed. Their buyers' other orders are taken from the report, and only if their segment
+    moves. Sets of keys are saved, so Spark knows their size and broadcasts those that are small.
     """
-    orders = save(_touched_orders(landed, raw))
-    rebuilt = save(_report_rows(orders, raw))
-    buyers = save(key_filter(_BUYER, passing(report, "order_id", orders), rebuilt))
-    merged = not_passing(report, "order_id", orders).unionByName(rebuilt)
-    restated = _with_current_segments(passing(merged, _BUYER, buyers))
-    return not_passing(merged, _BUYER, buyers).unionByName(restated)
+    touched = save(_touched_orders(landed, raw))
+    rebuilt = save(_report_rows(touched, raw, save, cut_offs))
+    owners = report.select("order_id", BUYER, "customer_segment")
+    buyers = save(_keys(BUYER, _sharing(owners, "order_id", touched), rebuilt).distinct())
+    others = save(lookup(_sharing(owners, BUYER, buyers), touched, "order_id", "anti"))
+
+    segments = marts.buyer_segments(union_all([others, rebuilt]), cut_offs)
+    segments = segments.withColumnRenamed("customer_segment", "new_segment")
+    moved = save(lookup(others, segments, BUYER).where("customer_segment <> new_segment"))
+    changed = _sharing(report, "order_id", moved).unionByName(rebuilt)
+    return (
+        lookup(changed, segments, BUYER)
+        .withColumn("customer_segment", F.coalesce("new_segment", "customer_segment"))
+        .drop("new_segment")
+    )
 
 
 def _touched_orders(landed: RawTables, raw: RawTables) -> DataFrame:
-    """The key filter of the orders whose own report columns the landed rows can change."""
+    """The ids of the orders whose own report columns the landed rows can change."""
     renamed = _sharing(raw[PRODUCTS], "product_category_name", landed[TRANSLATION])
-    return key_filter(
+    return _keys(
         "order_id",
         landed[ORDERS],
         landed[ITEMS],
         landed[PAYMENTS],
         _sharing(raw[ORDERS], "customer_id", landed[CUSTOMERS]),
         _sharing(raw[ITEMS], "product_id", landed[PRODUCTS], renamed),
-    )
+    ).distinct()
 
 
-def _report_rows(order_filter: DataFrame, raw: RawTables) -> DataFrame:
-    """The report rows of the orders that pass the filter, with ``customer_segment`` still null."""
+def _report_rows(order_ids: DataFrame, raw: RawTables, save: Save, cut_offs: CutOffs) -> DataFrame:
+    """The report rows of these orders, with ``customer_segment`` still null."""
     orders, items, payments = (
-        passing(raw[table], "order_id", order_filter) for table in (ORDERS, ITEMS, PAYMENTS)
+        _sharing(raw[table], "order_id", order_ids) for table in (ORDERS, ITEMS, PAYMENTS)
     )
-    sold = _sharing(raw[PRODUCTS], "product_id", items)
+    orders, items = save(orders), save(items)
     customers = staging.stg_market_customers(_sharing(raw[CUSTOMERS], "customer_id", orders))
-    fact = marts.fct_market_orders(
-        staging.stg_market_orders(orders),
+    placed = marts.with_accounts(staging.stg_market_orders(orders), customers)
+    sold = staging.stg_market_products(_sharing(raw[PRODUCTS], "product_id", items), raw[TRANSLATION])
+    return marts.report_rows(
+        placed.selectExpr("*", "string(NULL) AS customer_segment"),
         staging.stg_market_order_items(items),
-        marts.dim_market_products(staging.stg_market_products(sold, raw[TRANSLATION])),
+        staging.stg_market_order_payments(payments),
+        marts.dim_market_products(sold),
+        cut_offs,
     )
-    no_buyers = customers.selectExpr(_BUYER, "'' AS customer_segment").limit(0)
-    paid = marts.dim_market_payments(staging.stg_market_order_payments(payments))
-    return marts.rpt_market_orders(fact, customers, no_buyers, paid)
 
 
-def _with_current_segments(rows: DataFrame) -> DataFrame:
-    """All the report rows of some buyers, with the segment that those rows add up to."""
-    segment = marts.customer_segment("count(DISTINCT order_id)")
-    segments = rows.groupBy(_BUYER).agg(*named(customer_segment=segment))
-    return lookup(rows.drop("customer_segment"), segments, _BUYER)
+def _keys(key: str, *tables: DataFrame) -> DataFrame:
+    return union_all(table.select(key) for table in tables)
 
 
 def _sharing(rows: DataFrame, key: str, *others: DataFrame) -> DataFrame:
-    """At least the rows that share their ``key`` with a row of ``others``."""
-    return passing(rows, key, key_filter(key, *others))
+    """The rows that share their ``key`` with a row of ``others``."""
+    return lookup(rows, _keys(key, *others).distinct(), key, "semi")

@@ -8,26 +8,40 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tillworks.functions.csv_fields import field_value, record_problem, split_record, unquote
-from tillworks.functions.expressions import literal, named
+from tillworks.functions.csv_fields import (
+    field_value,
+    is_well_quoted,
+    record_problem,
+    split_record,
+    unquote,
+)
+from tillworks.functions.expressions import literal, named, translate
 from tillworks.operators.joins import lookup
 from tillworks.sources.schemas import RAW_TABLES, Table
 
 FILE = ("feed", "file_name")
 _IS_RECORD = "line_no <> 1"
+_QUOTES = """(octet_length(line_text) - octet_length(replace(line_text, '"')))"""
+_ODD_QUOTES = f"if({_IS_RECORD}, {_QUOTES} % 2, 0)"
+
+
+def files_with_open_quotes(lines: DataFrame) -> DataFrame:
+    """The files in which some line ends inside a quote; in all others, each line is a record."""
+    return lines.where(f"{_ODD_QUOTES} = 1").select(*FILE).distinct()
 
 
 def join_continued_lines(
-    lines: DataFrame, max_record_lines: int = 10_000, stretch: int = 500_000
+    lines: DataFrame, tables: Mapping[str, Table] = RAW_TABLES, stretch: int = 500_000
 ) -> DataFrame:
     """Make one line of each record that has line breaks inside quotes; it keeps its first number.
 
     Within a file, the lines with an odd number of quotes alternately open and close such a record.
-    They are counted in stretches of lines, so that no task sees a whole file. A quote that stays
-    open for over ``max_record_lines`` is a stray one: its lines stay apart, and fail their file.
+    They are counted in stretches of lines, so that no task sees a whole file. A span is gathered
+    only after aggregates have shown that it closes, is well quoted throughout, and has no more line
+    breaks than its table's text columns can hold. Otherwise its lines stay apart and fail their
+    file, so a stray quote never draws the rest of a file into one row.
     """
-    quotes = """length(line_text) - length(replace(line_text, '"'))"""
-    marked = lines.selectExpr("*", f"line_no DIV {stretch} AS stretch", f"({quotes}) % 2 AS odd")
+    marked = lines.selectExpr("*", f"line_no DIV {stretch} AS stretch", f"{_ODD_QUOTES} AS odd")
     in_file = "sum(odd) OVER (PARTITION BY feed, file_name ORDER BY stretch) - odd"
     in_stretch = "sum(odd) OVER (PARTITION BY feed, file_name, stretch ORDER BY line_no) - odd"
     carried = (
@@ -41,7 +55,21 @@ def join_continued_lines(
         .selectExpr("*", "if(odd = 1 OR odd_before % 2 = 1, odd_before DIV 2, NULL) AS span")
     )
     span = [*FILE, "span"]
-    records = placed.groupBy(*span).count().where(f"count <= {literal(max_record_lines)}")
+    # With the quote that is open before it, and one to close what it leaves open, a line is whole.
+    whole = """repeat('"', odd_before % 2) || line_text || repeat('"', (odd_before + odd) % 2)"""
+    room = translate("feed", {feed: _text_capacity(table) for feed, table in tables.items()}, "0")
+    records = (
+        placed.where("span IS NOT NULL")
+        .groupBy(*span)
+        .agg(
+            *named(
+                closes="sum(odd) = 2",
+                well_quoted=f"bool_and({is_well_quoted(f'({whole})')})",
+                breaks="count(*) - 1",
+            )
+        )
+        .where(f"closes AND well_quoted AND breaks <= coalesce({room}, breaks)")
+    )
     text = "array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\\n')"
     joined = (
         lookup(placed, records, span, "semi")
@@ -85,16 +113,6 @@ def audit_files(lines: DataFrame, tables: Mapping[str, Table] = RAW_TABLES) -> D
     )
 
 
-def of_files(rows: DataFrame, audit: DataFrame) -> DataFrame:
-    """The rows whose file ``audit`` lists."""
-    return lookup(rows, audit.select(*FILE), FILE, "semi")
-
-
-def of_other_files(rows: DataFrame, audit: DataFrame) -> DataFrame:
-    """The rows whose file ``audit`` does not list."""
-    return lookup(rows, audit.select(*FILE), FILE, "anti")
-
-
 def typed_records(
     lines: DataFrame, feed: str, tables: Mapping[str, Table] = RAW_TABLES
 ) -> DataFrame:
@@ -116,3 +134,9 @@ def typed_records(
 def typed_rows(lines: DataFrame, feed: str, tables: Mapping[str, Table] = RAW_TABLES) -> DataFrame:
     """The records of one feed, exactly as its raw table stores them."""
     return typed_records(lines, feed, tables).drop("file_name", "line_no")
+
+
+def _text_capacity(table: Table) -> int | None:
+    """How many characters all text columns hold together; ``None`` if one has no limit."""
+    widths = [field.width for field in table.fields if field.sql_type == "string"]
+    return None if None in widths else sum(widths)

@@ -26,6 +26,10 @@ _log = logging.getLogger(__name__)
 _STATUS_OF_LIGHT = {"green": "success", "yellow": "warning", "red": "failure"}
 
 
+class AgentError(RuntimeError):
+    """An agent did not run to its end."""
+
+
 def run_monitor(
     spark: SparkSession, source: str, warehouse: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
@@ -54,11 +58,17 @@ def run_agents(
     mode: Literal["all", "monitor", "quality", "insights"] = "all",
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Run one agent or all three in turn; one that fails does not stop the others."""
+    """Run one agent or all three in turn; one that fails does not stop the others.
+
+    If any failed, the job itself ends in failure once ``agent_outcomes`` is stored.
+    """
     if mode != "all" and mode not in AGENTS:
         raise ValueError(f"mode must be all or one of {', '.join(AGENTS)}, not {mode!r}")
     names = list(AGENTS) if mode == "all" else [mode]
-    return run_in_turn(names, Catalog(spark, source, warehouse), Expectations(as_of or now()))
+    outcomes = run_in_turn(names, Catalog(spark, source, warehouse), Expectations(as_of or now()))
+    if failed := outcomes.where("NOT completed").collect():
+        raise AgentError("; ".join(f"{each.agent_name}: {each.error}" for each in failed))
+    return outcomes
 
 
 def run_in_turn(names: Sequence[str], catalog: Catalog, expected: Expectations) -> DataFrame:
@@ -87,7 +97,7 @@ def run_agent(name: str, catalog: Catalog, expected: Expectations) -> DataFrame:
 
 def _monitor(catalog: Catalog, expected: Expectations) -> DataFrame:
     findings = health.monitor_findings(
-        catalog[RUN_LOG], catalog[REPORT], threshold_verdicts(catalog, expected)
+        catalog[RUN_LOG], catalog.visible_rows(REPORT), threshold_verdicts(catalog, expected)
     )
     return catalog.store.overwrite("monitor_findings", findings)
 
@@ -114,7 +124,7 @@ def _find_insights(catalog: Catalog, _expected: Expectations) -> DataFrame:
 class Agent(NamedTuple):
     """An agent's work, and three aggregates over the findings that sum them up."""
 
-    work: Callable[[Catalog, datetime], DataFrame]
+    work: Callable[[Catalog, Expectations], DataFrame]
     headline: str
     status: str
     summary: str

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.functions.expressions import is_in, named
 from tillworks.operators import records
 from tillworks.operators.frames import union_all
+from tillworks.operators.joins import lookup
 from tillworks.plans.bookkeeping import log_activity, now
-from tillworks.plans.ingestion import ingest, load_lines, row_counts
-from tillworks.sources.landing import read_landing_folder, write_landing_folder
+from tillworks.plans.ingestion import AUDIT, ingest, row_counts
+from tillworks.sources.landing import write_landing_folder
 from tillworks.sources.schemas import ACTIVITY_LOG, LANDING_LINES, MARKET_TABLES
 from tillworks.sources.storage import Scratch
 from tillworks.sources.warehouse import Mode, Warehouse
@@ -24,10 +25,20 @@ REJECTED_LINES = "rejected_lines"
 
 @contextmanager
 def replayed_landing(
-    spark: SparkSession, source: str, feeds: Collection[str] | None = None
+    spark: SparkSession,
+    source: str,
+    feeds: Collection[str] | None = None,
+    new_to: str | None = None,
 ) -> Iterator[str]:
-    """A temporary landing folder with the files that ``landing_lines`` archives."""
-    lines = Warehouse(spark, source=source).read(LANDING_LINES)
+    """A temporary landing folder with the files that ``landing_lines`` archives.
+
+    A replayed file looks like a new delivery, so those that the warehouse ``new_to`` has seen
+    under their feed and name are left out.
+    """
+    store = Warehouse(spark, new_to, source)
+    lines = store.read(LANDING_LINES)
+    if store.exists(AUDIT):
+        lines = lookup(lines, store.read(AUDIT).select(*records.FILE), records.FILE, "anti")
     with Scratch(spark) as scratch:
         landing = scratch.new_path()
         write_landing_folder(lines.where(is_in("feed", feeds)) if feeds else lines, landing)
@@ -73,10 +84,9 @@ def ingestion_rerun(spark: SparkSession, source: str) -> DataFrame:
         "rows_after_overwrite": "overwrite",
     }
     counts = [row_counts(store, MARKET_TABLES, "rows_before")]
-    with replayed_landing(spark, source, MARKET_TABLES) as landing, Scratch(spark) as scratch:
-        lines = read_landing_folder(landing, scratch)
+    with replayed_landing(spark, source, MARKET_TABLES) as landing:
         for column, mode in loads.items():
-            load_lines(store, lines, MARKET_TABLES, mode)
+            ingest(spark, landing, store.root, source, mode, MARKET_TABLES)
             counts.append(row_counts(store, MARKET_TABLES, column))
     columns = {column: f"max({column})" for column in ("rows_before", *loads)}
     return union_all(counts).groupBy("table_name").agg(*named(**columns))

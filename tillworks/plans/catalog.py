@@ -1,33 +1,43 @@
 """The models, what each is built from, and how a job gets hold of any table by name."""
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import marts, staging
+from tillworks.operators.frames import Save, unsaved
 from tillworks.sources.storage import Scratch
 from tillworks.sources.warehouse import MissingTableError, Warehouse
 
 SHOP_FACT = "fct_orders"
 REPORT = "rpt_market_orders"
+BUYERS = "dim_market_customers"
+ACCOUNTS = "customer_accounts"
 
 
 @dataclass(frozen=True)
 class Model:
-    """A table that ``build`` derives from the tables named in ``inputs``."""
+    """A table that ``build`` derives from the tables named in ``inputs``.
+
+    If it ``saves``, ``build`` takes a ``save`` function for a small table that it needs twice.
+    """
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
+    saves: bool = False
+
+    def apply(self, inputs: Iterable[DataFrame], save: Save, **parameters: int) -> DataFrame:
+        return self.build(*inputs, **parameters, **({"save": save} if self.saves else {}))
 
 
 # Every model is listed after its inputs.
 SHOP_MODELS = {
     "stg_orders": Model(staging.stg_orders, ("raw_orders",)),
     "stg_customers": Model(staging.stg_customers, ("raw_customers",)),
-    SHOP_FACT: Model(marts.fct_orders, ("stg_orders", "stg_customers")),
+    SHOP_FACT: Model(marts.fct_orders, ("stg_orders", "stg_customers"), saves=True),
 }
 MARKET_MODELS = {
     "stg_market_orders": Model(staging.stg_market_orders, ("raw_market_orders",)),
@@ -40,9 +50,7 @@ MARKET_MODELS = {
         staging.stg_market_products, ("raw_market_products", "raw_market_category_translation")
     ),
     "stg_market_sellers": Model(staging.stg_market_sellers, ("raw_market_sellers",)),
-    "dim_market_customers": Model(
-        marts.dim_market_customers, ("stg_market_customers", "stg_market_orders")
-    ),
+    BUYERS: Model(marts.dim_market_customers, (ACCOUNTS, "stg_market_orders")),
     "dim_market_products": Model(marts.dim_market_products, ("stg_market_products",)),
     "dim_market_sellers": Model(marts.dim_market_sellers, ("stg_market_sellers",)),
     "dim_market_payments": Model(marts.dim_market_payments, ("stg_market_order_payments",)),
@@ -52,23 +60,30 @@ MARKET_MODELS = {
     ),
     REPORT: Model(
         marts.rpt_market_orders,
-        (
-            "fct_market_orders",
-            "stg_market_customers",
-            "dim_market_customers",
-            "dim_market_payments",
-        ),
+        ("fct_market_orders", ACCOUNTS, BUYERS, "dim_market_payments"),
         partition_by=("order_year",),
     ),
 }
 MODELS = SHOP_MODELS | MARKET_MODELS
+# The models and the one step that two of them share, which a build computes once but does not keep.
+DERIVED = MODELS | {ACCOUNTS: Model(marts.customer_accounts, ("stg_market_customers",))}
+
+
+def raw_inputs(name: str) -> set[str]:
+    """The raw tables that a table goes back to."""
+    return set().union(*map(raw_inputs, DERIVED[name].inputs)) if name in DERIVED else {name}
+
+
+def raw_versions(store: Warehouse, name: str) -> dict[str, str]:
+    """The present version of each of a model's raw tables. A build notes them with the model."""
+    return {table: store.version(table) for table in raw_inputs(name)}
 
 
 class Catalog:
     """One job's view of the raw tables, logs and models.
 
-    A model that is not stored is computed from its inputs. Each table is opened once, so
-    everything that a job derives from it describes the same state.
+    A model that is not stored is computed from its inputs, unless a quality gate withholds it.
+    Each table is opened once, so everything that a job derives from it describes the same state.
 
     ``views`` are the models that count as existing, for ``find``, without being stored. By default
     that is none of them in a named warehouse, and all of them when there is no warehouse.
@@ -89,7 +104,9 @@ class Catalog:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            if name in MODELS and not self.store.exists(name):
+            if name in DERIVED and not self.store.exists(name):
+                if self.store.is_withheld(name):
+                    raise MissingTableError(f"table {name} has not passed its quality gate yet")
                 self._opened[name] = self.derive(name)
                 self._computed.add(name)
             else:
@@ -103,13 +120,25 @@ class Catalog:
         except MissingTableError:
             return None
 
+    def visible_rows(self, name: str) -> DataFrame:
+        """A model, or its columns without any row while a quality gate withholds it."""
+        hidden = self.store.is_withheld(name) and not self.store.exists(name)
+        return self.derive(name).limit(0) if hidden else self[name]
+
     def find_all(self, names: Collection[str]) -> dict[str, DataFrame | None]:
         return {name: self.find(name) for name in names}
 
-    def derive(self, name: str, **parameters: int) -> DataFrame:
+    def derive(self, name: str, save: Save = unsaved, **parameters: int) -> DataFrame:
         """A model computed afresh from its inputs, whether or not it is stored."""
-        model = MODELS[name]
-        return model.build(*(self[table] for table in model.inputs), **parameters)
+        model = DERIVED[name]
+        return model.apply(map(self.current, model.inputs), save, **parameters)
+
+    def current(self, name: str) -> DataFrame:
+        """A table as the raw tables now have it: a stored model that is behind is derived again."""
+        notes = self.store.notes(name) if name in MODELS else {}
+        if notes and notes["versions"] != raw_versions(self.store, name):
+            return self.derive(name, **notes["parameters"])
+        return self[name]
 
     def shop_fact_for_counting(self) -> DataFrame:
         """The shop's fact table if it is stored, else its weighted form, which has no pairs."""

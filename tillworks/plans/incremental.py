@@ -1,54 +1,80 @@
-"""Bringing stored tables up to date with landed files, without doubling or rebuilding them."""
+"""Bringing stored tables up to date with landed files, without doubling or rebuilding them.
+
+Only changed rows are written, as upserts that readers apply with one join. So that this join stays
+small, a table is written whole again after ``COMPACT_AFTER_WRITES`` writes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators import merges, records
+from tillworks.operators import merges
+from tillworks.operators.marts import CutOffs
 from tillworks.operators.merges import ORDERS, REPORT_FEEDS
 from tillworks.plans.archive import replayed_landing
-from tillworks.plans.catalog import MODELS, REPORT
-from tillworks.plans.ingestion import Batch, load_batch, pending_batches
-from tillworks.plans.models import rpt_market_orders
-from tillworks.sources.landing import read_landing_folder
+from tillworks.plans.catalog import REPORT, Catalog, raw_versions
+from tillworks.plans.ingestion import load_files, load_new_files
+from tillworks.plans.models import draft_model, rebuild_report, rpt_market_orders
+from tillworks.sources.landing import list_landing_folder
 from tillworks.sources.storage import Scratch
 from tillworks.sources.warehouse import Warehouse
 
+COMPACT_AFTER_WRITES = 16
+
 
 def merge_orders(
     spark: SparkSession, landing: str, warehouse: str | None = None, source: str | None = None
 ) -> DataFrame:
     """Merge landed order files into the stored orders, so a re-sent order replaces its versions.
 
-    Gives the merged table with each row's ``change_kind``. Readers keep the old table until the
-    new one is complete, and merging the same files again changes no order.
+    Gives the merged table with each row's ``change_kind``. Files are audited and quarantined as in
+    any load, and merging the same files again changes no order.
     """
-    store = Warehouse(spark, warehouse, source)
+    store = Warehouse(spark, warehouse, source).rooted()
     store.create(ORDERS)
-    with Scratch(spark) as scratch:
-        lines = read_landing_folder(landing, scratch, [ORDERS])
-        changes = scratch.save(_order_changes(Batch(lines, records.audit_files(lines))))
-        return store.overwrite(ORDERS, merges.upsert(store.read(ORDERS), changes, "order_id"))
+    _compact_orders(store)
+    before, version = store.read(ORDERS), store.version(ORDERS)
+    load_files(store, list_landing_folder(spark, landing, [ORDERS]), {ORDERS: "upsert"})
+    changes = store.read_since(ORDERS, version)
+    return merges.with_change_kinds(store.read(ORDERS), before, changes, "order_id")
 
 
 def refresh_report(
     spark: SparkSession, landing: str, warehouse: str, source: str | None = None
 ) -> DataFrame:
-    """Apply the landed files that are new to the raw tables and to the stored wide order table.
+    """Load the new files of a landing folder, merging its orders, and update the wide order table.
 
-    Only the orders that the files touch are recomputed, along with the segments of their buyers,
-    and the result equals a full rebuild with the default cut-offs. A refresh that stopped can
-    simply be run again.
+    A refresh that stopped can simply be run again.
     """
     store = Warehouse(spark, warehouse, source)
     for feed in REPORT_FEEDS:
         store.create(feed)
     if not store.exists(REPORT):
         rpt_market_orders(spark, source, warehouse)
+    modes = dict.fromkeys(REPORT_FEEDS, "append") | {ORDERS: "upsert"}
+    load_new_files(store, list_landing_folder(spark, landing, REPORT_FEEDS), modes)
+    _compact_orders(store)
+    return update_report(spark, warehouse, source)
+
+
+def update_report(spark: SparkSession, warehouse: str, source: str | None = None) -> DataFrame:
+    """Apply to the stored wide order table whatever any job has loaded since it was written.
+
+    The result equals a rebuild with the table's own cut-offs. Only the orders that changed are
+    written, unless a raw table was overwritten or the table is due to be written whole.
+    """
+    catalog = Catalog(spark, source, warehouse)
+    store = catalog.store
+    built, versions = store.notes(REPORT), raw_versions(store, REPORT)
+    applied, cut_offs = built.get("versions", {}), CutOffs(**built.get("parameters", {}))
+    if applied == versions:
+        return store.read(REPORT)
+    landed = {feed: store.read_since(feed, version) for feed, version in applied.items()}
+    known = landed and all(rows is not None for rows in landed.values())
+    if not known or store.writes_since_overwrite(REPORT) >= COMPACT_AFTER_WRITES:
+        return rebuild_report(catalog, cut_offs)
+    raw = {feed: store.read(feed) for feed in REPORT_FEEDS}
     with Scratch(spark) as scratch:
-        for batch in pending_batches(store, landing, scratch, REPORT_FEEDS):
-            landed = _apply_to_raw_tables(store, batch, scratch)
-            raw = {feed: store.read(feed) for feed in REPORT_FEEDS}
-            report = merges.refreshed_report(store.read(REPORT), landed, raw, scratch.save)
-            store.publish(store.draft(REPORT, report, MODELS[REPORT].partition_by), tag=batch.tag)
+        changes = merges.report_changes(store.read(REPORT), landed, raw, scratch.save, cut_offs)
+        store.publish(draft_model(store, REPORT, changes, versions, cut_offs._asdict()), "upsert")
     return store.read(REPORT)
 
 
@@ -64,18 +90,10 @@ def rpt_incremental_refresh(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """Refresh the wide order table with the archived files."""
-    with replayed_landing(spark, source, REPORT_FEEDS) as landing:
+    with replayed_landing(spark, source, REPORT_FEEDS, new_to=warehouse) as landing:
         return refresh_report(spark, landing, Warehouse(spark, warehouse).root, source)
 
 
-def _order_changes(batch: Batch) -> DataFrame:
-    return merges.latest_records(records.typed_records(batch.good_lines, ORDERS), "order_id")
-
-
-def _apply_to_raw_tables(store: Warehouse, batch: Batch, scratch: Scratch) -> merges.RawTables:
-    """Merge the batch's orders and append its other records; give the landed rows by table."""
-    appended = load_batch(store, batch, [feed for feed in REPORT_FEEDS if feed != ORDERS])
-    changes = scratch.save(_order_changes(batch))
-    merged = merges.upsert(store.read(ORDERS), changes, "order_id")
-    store.overwrite(ORDERS, merged.drop("change_kind"), batch.tag)
-    return {ORDERS: changes, **appended}
+def _compact_orders(store: Warehouse) -> None:
+    if store.writes_since_overwrite(ORDERS) >= COMPACT_AFTER_WRITES:
+        store.overwrite(ORDERS, store.read(ORDERS))

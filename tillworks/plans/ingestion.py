@@ -2,51 +2,45 @@
 
 A file loads whole or not at all: one bad record sends it to quarantine, and affects no other file.
 The audit table accounts for every file either way.
+
+A batch of files is written in full before anything is shown. Its audit is published first, with a
+note of the other writes. A load that stops before that has left no trace; one that stops after it
+is finished by the next, which needs none of the files. A warehouse takes one load at a time.
 """
 
 import logging
-from collections.abc import Collection, Iterator
-from dataclasses import dataclass
-from functools import partial
-from uuid import uuid4
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from dataclasses import replace
+from itertools import chain, islice
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.functions.expressions import literal
-from tillworks.operators import records
-from tillworks.operators.frames import literal_rows, union_all
-from tillworks.operators.records import of_files, of_other_files
-from tillworks.sources.landing import read_landing_folder
+from tillworks.operators import merges, records
+from tillworks.operators.frames import Save, union_all
+from tillworks.sources.landing import (
+    FILE_IDENTITY,
+    LandedFile,
+    file_table,
+    in_batches,
+    list_landing_folder,
+    read_files,
+)
 from tillworks.sources.schemas import RAW_TABLES
 from tillworks.sources.storage import Scratch
 from tillworks.sources.warehouse import Mode, Warehouse
 
 AUDIT = "ingestion_audit"
 QUARANTINED_FILES = "quarantined_files"
-APPLIED_BATCHES = "applied_batches"
 
-_FAILURES_LOGGED = 20
+_FILE = list(records.FILE)
+_PROBLEMS_LOGGED = 20
 _log = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class Batch:
-    """Landed files that are loaded together: their ``lines`` and their ``audit``.
-
-    Every write for a batch carries its ``tag``, which makes loading it a second time harmless.
-    """
-
-    lines: DataFrame
-    audit: DataFrame
-    tag: str = ""
-
-    @property
-    def good_lines(self) -> DataFrame:
-        return of_files(self.lines, self.audit.where("status = 'loaded'"))
-
-    @property
-    def failed_lines(self) -> DataFrame:
-        return of_files(self.lines, self.audit.where("status = 'failed'"))
+# The feeds to load, each with the way in which its rows enter its table.
+Modes = Mapping[str, Mode]
 
 
 def create_raw_tables(spark: SparkSession, warehouse: str, source: str | None = None) -> DataFrame:
@@ -62,7 +56,7 @@ def ingest(
     landing: str,
     warehouse: str | None = None,
     source: str | None = None,
-    mode: Mode = "append",
+    mode: Literal["append", "overwrite"] = "append",
     feeds: Collection[str] | None = None,
     multiline: bool = False,
 ) -> DataFrame:
@@ -70,84 +64,72 @@ def ingest(
 
     Appending neither clears nor deduplicates, so loading a folder twice doubles its rows.
     Overwriting leaves each table of ``feeds`` (default: all nine) with just the landed rows.
-    ``multiline`` allows line breaks inside quoted fields, at the cost of sorting the lines.
+    ``multiline`` allows line breaks inside quoted fields, at the cost of sorting those files.
     """
     if unknown := set(feeds or ()) - set(RAW_TABLES):
         raise ValueError(f"no raw table is called {', '.join(sorted(unknown))}")
-    store = Warehouse(spark, warehouse, source)
-    with Scratch(spark) as scratch:
-        lines = read_landing_folder(landing, scratch, feeds)
-        if multiline:
-            lines = scratch.save(records.join_continued_lines(lines))
-        return load_lines(store, lines, feeds or RAW_TABLES, mode)
+    files = list_landing_folder(spark, landing, feeds)
+    modes = dict.fromkeys(feeds or RAW_TABLES, mode)
+    audit = load_files(Warehouse(spark, warehouse, source), files, modes, multiline)
+    return audit.drop("folder", "size", "modified")
 
 
 def ingest_new_files(
-    spark: SparkSession, landing: str, warehouse: str, source: str | None = None
+    spark: SparkSession,
+    landing: Collection[str] | str,
+    warehouse: str,
+    source: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Load only the files that no earlier run has seen, exactly once, and give the whole audit."""
+    """Load the files that no earlier run has seen, exactly once, and give the whole audit.
+
+    ``landing`` is one folder or several. A file is known by its folder, feed, name, size and time
+    of modification. One that is sent again, even under the same name, therefore loads again, and
+    the rows of its predecessor stay. Failed and empty files are logged and have their audit rows.
+    """
     store = Warehouse(spark, warehouse, source)
-    with Scratch(spark) as scratch:
-        for batch in pending_batches(store, landing, scratch):
-            load_batch(store, batch, RAW_TABLES)
+    folders = [landing] if isinstance(landing, str) else set(landing)
+    files = (file for folder in folders for file in list_landing_folder(spark, folder))
+    load_new_files(store, files, dict.fromkeys(RAW_TABLES, "append"), multiline)
     return store.read(AUDIT)
 
 
-def load_lines(store: Warehouse, lines: DataFrame, feeds: Collection[str], mode: Mode) -> DataFrame:
-    """Load all the files in ``lines``, and add their audit to the audit table."""
-    audit = store.draft(AUDIT, records.audit_files(lines))
-    load_batch(store, Batch(lines, audit.rows), feeds, mode)
-    store.publish(audit, "append")
-    return audit.rows
+def load_new_files(
+    store: Warehouse, files: Iterable[LandedFile], modes: Modes, multiline: bool = False
+) -> DataFrame:
+    """Load those of the files that the audit does not list, and give the audit of this run."""
+    finished = _finish_stopped_load(store)
+    seen = store.read(AUDIT) if store.exists(AUDIT) else None
+    return union_all([*finished, load_files(store, files, modes, multiline, seen)])
 
 
-def load_batch(
-    store: Warehouse, batch: Batch, feeds: Collection[str], mode: Mode = "append"
-) -> dict[str, DataFrame]:
-    """Store a batch's good files of ``feeds`` and quarantine its failed ones; give the new rows."""
-    _warn_of_failures(batch.audit)
-    good_lines = batch.good_lines
-    tables = {feed: records.typed_rows(good_lines, feed) for feed in feeds}
-    drafts = store.draft_all({**tables, QUARANTINED_FILES: records.judge_lines(batch.failed_lines)})
-    store.publish(drafts.pop(QUARANTINED_FILES), "append", batch.tag)
-    for feed in feeds:
+def load_files(
+    store: Warehouse,
+    files: Iterable[LandedFile],
+    modes: Modes,
+    multiline: bool = False,
+    seen: DataFrame | None = None,
+) -> DataFrame:
+    """Load the files that are not among those ``seen``, batch after batch, and give their audit."""
+    store = store.rooted()
+    _finish_stopped_load(store)
+    audits = []
+    with Scratch(store.spark) as scratch:
+        for batch in in_batches(_unseen_in_order(files, seen, scratch)):
+            audits.append(_load_batch(store, batch, modes, multiline))
+            modes = {feed: mode.replace("overwrite", "append") for feed, mode in modes.items()}
+    if not audits and ("overwrite" in modes.values() or not store.exists(AUDIT)):
+        audits.append(_load_batch(store, [], modes, multiline))
+    for feed in modes:
         store.create(feed)
-    store.publish_all(drafts.values(), mode, batch.tag)
-    return {feed: draft.rows for feed, draft in drafts.items()}
-
-
-def pending_batches(
-    store: Warehouse, landing: str, scratch: Scratch, feeds: Collection[str] | None = None
-) -> Iterator[Batch]:
-    """The batch that a stopped run left unfinished, if any, then one of the files not seen before.
+    return union_all(audits) if audits else store.read(AUDIT).limit(0)
 
-    A batch's file list goes into the audit table before anything is loaded, so a rerun finishes
-    exactly that batch, even if more files have landed since. It counts as applied when the caller
-    asks for the next one. Files are known by name; send a repaired file under a new one.
-    """
-
-    def hand_out(batch: Batch) -> Iterator[Batch]:
-        yield batch
-        entry = literal_rows(store.spark, [{"tag": batch.tag}], "tag string")
-        store.append(APPLIED_BATCHES, entry, batch.tag)
 
-    tag = store.latest_tag(AUDIT)
-    if tag and not store.has_tag(APPLIED_BATCHES, tag):
-        planned = store.read_tagged(AUDIT, tag)
-        lines = read_landing_folder(landing, scratch, feeds, partial(of_files, audit=planned))
-        if not planned.exceptAll(records.audit_files(lines)).isEmpty():
-            raise FileNotFoundError(f"files of the unfinished batch {tag} are gone or have changed")
-        yield from hand_out(Batch(lines, planned, tag))
-
-    unseen = partial(of_other_files, audit=store.read(AUDIT)) if store.exists(AUDIT) else None
-    lines = read_landing_folder(landing, scratch, feeds, unseen)
-    audit = store.draft(AUDIT, records.audit_files(lines))
-    if not audit.rows.isEmpty():
-        tag = f"files-{uuid4().hex}"
-        store.publish(audit, "append", tag)
-        yield from hand_out(Batch(lines, audit.rows, tag))
-    elif not store.exists(AUDIT):
-        store.publish(audit, "append")
+def split_by_outcome(lines: DataFrame, audit: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of a batch's good files and those of its failed ones, without a shuffle."""
+    # A batch has a bounded number of files.
+    failed = F.broadcast(audit.where("status = 'failed'").select(_FILE))
+    return lines.join(failed, _FILE, "anti"), lines.join(failed, _FILE, "semi")
 
 
 def row_counts(store: Warehouse, tables: Collection[str], column: str = "row_count") -> DataFrame:
@@ -158,10 +140,94 @@ def row_counts(store: Warehouse, tables: Collection[str], column: str = "row_cou
     )
 
 
-def _warn_of_failures(audit: DataFrame) -> None:
-    failed = audit.where("status = 'failed'").take(_FAILURES_LOGGED + 1)
-    for file in failed[:_FAILURES_LOGGED]:
+def _unseen_in_order(
+    files: Iterable[LandedFile], seen: DataFrame | None, scratch: Scratch
+) -> Iterator[LandedFile]:
+    """The files that ``seen`` lacks, by name. A long listing waits in scratch, not in memory."""
+    batches = in_batches(files)
+    first = list(islice(batches, 2))
+    if not first or (len(first) == 1 and seen is None):
+        yield from sorted(chain(*first))
+        return
+    listing, identity = scratch.new_path(), list(FILE_IDENTITY)
+    for n_batches, batch in enumerate(chain(first, batches), start=1):
+        file_table(scratch.spark, batch).write.parquet(listing, mode="append")
+    listed = scratch.spark.read.parquet(listing)
+    unseen = listed if seen is None else listed.join(seen, identity, "anti")
+    ordered = unseen.repartitionByRange(n_batches, *identity).sortWithinPartitions(identity)
+    for row in ordered.toLocalIterator():
+        yield LandedFile(**row.asDict())
+
+
+def _load_batch(
+    store: Warehouse, batch: Sequence[LandedFile], modes: Modes, multiline: bool
+) -> DataFrame:
+    landed = {file.feed for file in batch}
+    modes = {feed: mode for feed, mode in modes.items() if feed in landed or mode == "overwrite"}
+    with Scratch(store.spark) as scratch:
+        lines = read_files(batch, scratch)
+        if multiline:
+            lines = _with_whole_records(lines, scratch.save)
+        audit = store.draft(AUDIT, _audit(batch, lines))
+        good, failed = split_by_outcome(lines, audit.rows)
+        tables = {feed: _new_rows(good, feed, mode) for feed, mode in modes.items()}
+        drafts = store.draft_all({QUARANTINED_FILES: _quarantined(failed, audit.rows), **tables})
+    _warn_of_problems(audit.rows)
+
+    tag = f"load-{audit.write_id}"
+    writes = [(name, draft.write_id, modes.get(name, "append")) for name, draft in drafts.items()]
+    store.publish(replace(audit, notes={"writes": writes}), "append", tag)
+    for name, _, mode in writes:
+        store.publish(drafts[name], mode, tag)
+    for log in (AUDIT, QUARANTINED_FILES):
+        store.merge_appends(log)
+    return audit.rows
+
+
+def _finish_stopped_load(store: Warehouse) -> list[DataFrame]:
+    """Publish what the latest batch wrote but could not show; if there was any, give its audit."""
+    tag = store.latest_tag(AUDIT)
+    writes = store.notes(AUDIT).get("writes", ())
+    unpublished = [write for write in writes if not store.has_tag(write[0], tag)]
+    for table, write_id, mode in unpublished:
+        store.publish(store.reopen(table, write_id), mode, tag)
+    return [store.read_tagged(AUDIT, tag)] if unpublished else []
+
+
+def _with_whole_records(lines: DataFrame, save: Save) -> DataFrame:
+    """Join continued lines. Only the few files of the batch that have any are sorted for it."""
+    affected = F.broadcast(save(records.files_with_open_quotes(lines)))
+    if affected.isEmpty():
+        return lines
+    joined = save(records.join_continued_lines(lines.join(affected, _FILE, "semi")))
+    return lines.join(affected, _FILE, "anti").unionByName(joined)
+
+
+def _audit(batch: Sequence[LandedFile], lines: DataFrame) -> DataFrame:
+    """One row per file of the listing; one without any line has status ``empty``."""
+    listed = file_table(lines.sparkSession, batch).select(*FILE_IDENTITY)
+    nothing = {"records": 0, "bad_records": 0, "status": "empty", "rows_loaded": 0}
+    return listed.join(records.audit_files(lines), _FILE, "left").fillna(nothing)
+
+
+def _new_rows(lines: DataFrame, feed: str, mode: Mode) -> DataFrame:
+    if mode == "upsert":
+        return merges.latest_records(records.typed_records(lines, feed), RAW_TABLES[feed].columns[0])
+    return records.typed_rows(lines, feed)
+
+
+def _quarantined(lines: DataFrame, audit: DataFrame) -> DataFrame:
+    """The lines with their reasons, and with what tells their file from others of its name."""
+    return records.judge_lines(lines).join(F.broadcast(audit.select(*FILE_IDENTITY)), _FILE)
+
+
+def _warn_of_problems(audit: DataFrame) -> None:
+    files = audit.where("status <> 'loaded'").take(_PROBLEMS_LOGGED + 1)
+    for file in files[:_PROBLEMS_LOGGED]:
         name = f"{file.feed}/{file.file_name}"
-        _log.warning("Quarantining %s: line %d cannot load", name, file.first_bad_line)
-    if len(failed) > _FAILURES_LOGGED:
-        _log.warning("Quarantining more files; %s lists them all", AUDIT)
+        if file.status == "empty":
+            _log.warning("%s is empty; its upload may have failed", name)
+        else:
+            _log.warning("Quarantining %s: line %d cannot load", name, file.first_bad_line)
+    if len(files) > _PROBLEMS_LOGGED:
+        _log.warning("More files did not load; %s lists them all", AUDIT)

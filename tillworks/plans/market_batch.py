@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.functions.expressions import named
 from tillworks.functions.numbers import money
 from tillworks.operators.daily_report import report_totals
-from tillworks.operators.frames import side_by_side, union_all
+from tillworks.operators.frames import side_by_side
 from tillworks.operators.rules import Rule, quality_gate, quality_summary
 from tillworks.operators.suites import report_rules
 from tillworks.plans.archive import replayed_landing
 from tillworks.plans.bookkeeping import logged_run, now
 from tillworks.plans.catalog import MARKET_MODELS, REPORT
-from tillworks.plans.ingestion import AUDIT, load_batch, pending_batches
+from tillworks.plans.ingestion import load_new_files
 from tillworks.plans.models import draft_models
 from tillworks.plans.quality import REPORT_VERDICTS, store_verdicts
 from tillworks.plans.reporting import store_daily_report
+from tillworks.sources.landing import list_landing_folder
 from tillworks.sources.schemas import MARKET_TABLES
-from tillworks.sources.storage import Scratch
 from tillworks.sources.warehouse import Warehouse
 
 
@@ -35,9 +35,11 @@ def run_market_batch(
     """Load the new files of a landing folder, rebuild the marketplace models and validate them.
 
     Gives one row about the run. A failed file does not stop it. If a rule fails, readers keep the
-    previous wide order table, no daily report is written and the run is logged as failed.
+    previous wide order table, or have none if no run has passed yet. No daily report is written
+    then, and the run is logged as failed.
     """
     store = Warehouse(spark, warehouse, source).rooted()
+    store.withhold(REPORT)
     run_time = run_time or now()
     with logged_run(store, "market_ingestion", run_time) as run:
         files = _load_new_files(store, landing)
@@ -75,20 +77,14 @@ def market_batch_run(
     spark: SparkSession, source: str, warehouse: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Run the marketplace job on the archived files."""
-    with replayed_landing(spark, source, MARKET_TABLES) as landing:
+    with replayed_landing(spark, source, MARKET_TABLES, new_to=warehouse) as landing:
         return run_market_batch(spark, landing, warehouse, source, run_time, raise_on_failure=False)
 
 
 def _load_new_files(store: Warehouse, landing: str) -> DataFrame:
     """Load the files that no earlier run has seen, and count them in one row."""
-    for table in MARKET_TABLES:
-        store.create(table)
-    audits = []
-    with Scratch(store.spark) as scratch:
-        for batch in pending_batches(store, landing, scratch, MARKET_TABLES):
-            load_batch(store, batch, MARKET_TABLES)
-            audits.append(batch.audit)
-    return union_all(audits or [store.read(AUDIT).limit(0)]).agg(
+    files = list_landing_folder(store.spark, landing, MARKET_TABLES)
+    return load_new_files(store, files, dict.fromkeys(MARKET_TABLES, "append")).agg(
         *named(
             files_loaded="count_if(status = 'loaded')",
             files_failed="count_if(status = 'failed')",

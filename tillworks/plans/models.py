@@ -1,7 +1,8 @@
 """Building and storing the models, one at a time or all together."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark import inheritable_thread_target
@@ -11,7 +12,18 @@ from tillworks.functions.expressions import literal, named
 from tillworks.operators import marts
 from tillworks.operators.frames import union_all
 from tillworks.plans.bookkeeping import logged_run, now
-from tillworks.plans.catalog import MODELS, REPORT, SHOP_FACT, Catalog
+from tillworks.plans.catalog import (
+    BUYERS,
+    DERIVED,
+    MODELS,
+    REPORT,
+    SHOP_FACT,
+    Catalog,
+    raw_inputs,
+    raw_versions,
+)
+from tillworks.sources.schemas import RAW_TABLES
+from tillworks.sources.storage import Scratch
 from tillworks.sources.warehouse import Draft, Warehouse
 
 
@@ -31,20 +43,46 @@ def build_models(
     return sizes
 
 
-def draft_models(store: Warehouse, names: Iterable[str]) -> dict[str, Draft]:
-    """Write models without publishing them; each starts as soon as its inputs are written."""
+def draft_models(store: Warehouse, names: Collection[str]) -> dict[str, Draft]:
+    """Write models from the raw tables without publishing them, each as soon as it can start."""
     store = store.rooted()
-    drafts: dict[str, Future[Draft]] = {}
+    versions = {table: store.version(table) for table in RAW_TABLES}
+    drafts: dict[str, Draft] = {}
+    written: dict[str, Future[DataFrame]] = {}
+
+    def write(name: str) -> DataFrame:
+        model = DERIVED[name]
+        inputs = [written[i].result() if i in DERIVED else store.read(i) for i in model.inputs]
+        rows = model.apply(inputs, scratch.save)
+        if name not in names:
+            return scratch.save(rows)
+        drafts[name] = draft_model(store, name, rows, {t: versions[t] for t in raw_inputs(name)}, {})
+        return drafts[name].rows
+
+    def start(name: str) -> None:
+        if name in DERIVED and name not in written:
+            for table in DERIVED[name].inputs:
+                start(table)
+            written[name] = pool.submit(inheritable_thread_target(store.spark)(write), name)
+
+    with Scratch(store.spark) as scratch, ThreadPoolExecutor(len(DERIVED)) as pool:
+        for name in names:
+            start(name)
+        for each in written.values():
+            each.result()
+    return {name: drafts[name] for name in names}
 
-    def write(name: str) -> Draft:
-        model = MODELS[name]
-        inputs = [drafts[i].result().rows if i in drafts else store.read(i) for i in model.inputs]
-        return store.draft(name, model.build(*inputs), model.partition_by)
 
-    with ThreadPoolExecutor(len(MODELS)) as pool:
-        for name in names:
-            drafts[name] = pool.submit(inheritable_thread_target(store.spark)(write), name)
-    return {name: draft.result() for name, draft in drafts.items()}
+def draft_model(
+    store: Warehouse,
+    name: str,
+    rows: DataFrame,
+    versions: Mapping[str, str],
+    parameters: Mapping[str, int],
+) -> Draft:
+    """Write rows of a model, noting the raw tables' versions and the parameters behind them."""
+    draft = store.draft(name, rows, MODELS[name].partition_by)
+    return replace(draft, notes={"versions": versions, "parameters": parameters})
 
 
 def stg_orders(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -109,7 +147,7 @@ def dim_market_customers(
 ) -> DataFrame:
     """Rebuild the buyers, who are Repeat and Loyal from the given numbers of orders."""
     catalog = Catalog(spark, source, warehouse)
-    return _rebuild("dim_market_customers", catalog, repeat_from=repeat_from, loyal_from=loyal_from)
+    return _rebuild(BUYERS, catalog, repeat_from=repeat_from, loyal_from=loyal_from)
 
 
 def dim_market_products(
@@ -143,13 +181,33 @@ def rpt_market_orders(
     fast_days: int = marts.FAST_DAYS,
     normal_days: int = marts.NORMAL_DAYS,
 ) -> DataFrame:
-    """Rebuild the wide order table, in one folder per order year."""
+    """Rebuild the wide order table, in one folder per order year.
+
+    Segments have the cut-offs that the stored buyer dimension was built with, if there is one.
+    """
     catalog = Catalog(spark, source, warehouse)
-    return _rebuild(REPORT, catalog, fast_days=fast_days, normal_days=normal_days)
+    segments = catalog.store.notes(BUYERS).get("parameters", {})
+    cut_offs = marts.CutOffs(**segments, fast_days=fast_days, normal_days=normal_days)
+    return rebuild_report(catalog, cut_offs)
+
+
+def rebuild_report(catalog: Catalog, cut_offs: marts.CutOffs) -> DataFrame:
+    """``rpt_market_orders`` for an open catalog."""
+    versions = raw_versions(catalog.store, REPORT)
+    staged = (f"stg_market_{t}" for t in ("orders", "customers", "order_items", "order_payments"))
+    inputs = map(catalog.current, (*staged, "dim_market_products"))
+    with Scratch(catalog.spark) as scratch:
+        rows = marts.report_from_staging(*inputs, scratch.save, cut_offs)
+        draft = draft_model(catalog.store, REPORT, rows, versions, cut_offs._asdict())
+    catalog.store.publish(draft)
+    return draft.rows
 
 
 def _rebuild(name: str, catalog: Catalog, **parameters: int) -> DataFrame:
-    draft = catalog.store.draft(name, catalog.derive(name, **parameters), MODELS[name].partition_by)
+    versions = raw_versions(catalog.store, name)
+    with Scratch(catalog.spark) as scratch:
+        rows = catalog.derive(name, scratch.save, **parameters)
+        draft = draft_model(catalog.store, name, rows, versions, parameters)
     catalog.store.publish(draft)
     return draft.rows
 

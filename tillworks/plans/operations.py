@@ -1,4 +1,8 @@
-"""The queries behind the operations dashboard and the health console."""
+"""The queries behind the operations dashboard and the health console.
+
+Those that judge the warehouse's tables count stored ones only: a model that was never built is
+missing, even though other jobs could compute it.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -36,12 +40,12 @@ class Expectations(NamedTuple):
 
 def table_health(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The row counts of the nineteen marketplace tables, flagging the empty and missing ones."""
-    return count_tables(Catalog(spark, source, warehouse))
+    return count_tables(Catalog(spark, source, warehouse, views=()))
 
 
 def grain_counts(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Filled grain keys in the raw and the production tables, to compare the two layers."""
-    return count_grains(Catalog(spark, source, warehouse))
+    return count_grains(Catalog(spark, source, warehouse, views=()))
 
 
 def production_row_total(
@@ -61,12 +65,18 @@ def operations_summary(
     spark: SparkSession, source: str, warehouse: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Store one JSON record on tables, runs and freshness, folded into a health score."""
-    return store_summary(Catalog(spark, source, warehouse), as_of or now())
+    return store_summary(Catalog(spark, source, warehouse, views=()), as_of or now())
 
 
 def health_console(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Refresh the health console: store table counts and recent activity, and give its score."""
-    return refresh_console(Catalog(spark, source, warehouse))
+    return refresh_console(Catalog(spark, source, warehouse, views=()))
+
+
+def active_thresholds(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """The row bounds that are switched on in the stored table of thresholds."""
+    active = health.active_thresholds(open_table(THRESHOLDS, spark, source, warehouse))
+    return active.select("table_name", "min_rows", "max_rows")
 
 
 def check_thresholds(

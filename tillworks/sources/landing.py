@@ -11,19 +11,26 @@ their numbers have gaps or they contain a line break, go to ``first_line=inline`
 is a JSON object with its own number.
 """
 
-from collections.abc import Callable, Collection
+import re
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import groupby
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillworks.functions.expressions import is_in, literal, named
-from tillworks.operators.frames import literal_rows, union_all
+from tillworks.functions.expressions import literal, named
+from tillworks.operators.frames import literal_rows
 from tillworks.sources.schemas import LANDING_LINES, TABLES
-from tillworks.sources.storage import Scratch, StoragePath
+from tillworks.sources.storage import FileInfo, Scratch, StoragePath, is_hidden
 
 LINES_PER_PIECE = 500_000
+# Files are taken in batches until none is left, so no list of them grows with the folder.
+FILES_PER_BATCH = 10_000
+BYTES_PER_BATCH = 1 << 40
 
-_PIECE_PATH = literal(r"^file_name=([^/]+)/first_line=([^/]+)/[^/]+$")
+_PIECE_PATH = re.compile(r"file_name=([^/]+)/first_line=([^/]+)/[^/]+")
 _NOT_PLAIN_TEXT = literal(r"[\r\n]|^\x{FEFF}")
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 _TEXT_COLUMNS = (
@@ -33,6 +40,23 @@ _TEXT_COLUMNS = (
 )
 
 
+class LandedFile(NamedTuple):
+    """A delivered file. The first five fields identify it, so a file sent again is a new one.
+
+    ``pieces`` has the number of the first line at each address; ``None`` for an inline piece.
+    """
+
+    folder: str
+    feed: str
+    file_name: str
+    size: int
+    modified: int
+    pieces: dict[str, int | None]
+
+
+FILE_IDENTITY = LandedFile._fields[:5]
+
+
 def write_landing_folder(
     lines: DataFrame, landing: str, lines_per_piece: int = LINES_PER_PIECE
 ) -> None:
@@ -67,46 +91,74 @@ def write_landing_folder(
     )
 
 
-def read_landing_folder(
-    landing: str,
-    scratch: Scratch,
-    feeds: Collection[str] | None = None,
-    choose: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Every line of the landed files as ``feed, file_name, line_no, line_text``.
-
-    ``choose`` filters a table of the files' ``feed`` and ``file_name``; the others stay unopened.
+def list_landing_folder(
+    spark: SparkSession, landing: str, feeds: Collection[str] | None = None
+) -> Iterator[LandedFile]:
+    """The files of a landing folder, empty ones included, fetched as they are consumed."""
+    root = StoragePath(spark, landing)
+    if not root.exists():
+        raise FileNotFoundError(f"landing folder {landing} does not exist")
+    folder = unquote(root.uri())
+    for name in sorted(root.names()):
+        feed = _partition_value(name.removeprefix("feed="))
+        if is_hidden(name) or (feeds is not None and feed not in feeds) or (root / name).is_file():
+            continue
+        for file_name, group in groupby((root / name).files(), lambda info: _place_of(info)[0]):
+            parts = list(group)
+            size, modified = sum(part.size for part in parts), max(part.modified for part in parts)
+            pieces = {part.address: _place_of(part)[1] for part in parts}
+            yield LandedFile(folder, feed, file_name, size, modified, pieces)
+
+
+def in_batches(files: Iterable[LandedFile]) -> Iterator[list[LandedFile]]:
+    """The files in order, in lists that are of one folder and bounded in number and in bytes."""
+    batch, size = [], 0
+    for file in files:
+        full = len(batch) == FILES_PER_BATCH or size + file.size > BYTES_PER_BATCH
+        if batch and (full or file.folder != batch[0].folder):
+            yield batch
+            batch, size = [], 0
+        batch.append(file)
+        size += file.size
+    if batch:
+        yield batch
+
+
+def file_table(spark: SparkSession, batch: Sequence[LandedFile]) -> DataFrame:
+    """A batch of files as a table."""
+    identity = "folder string, feed string, file_name string, size bigint, modified bigint"
+    rows = (file._asdict() for file in batch)
+    return literal_rows(spark, rows, f"{identity}, pieces map<string, bigint>")
+
+
+def read_files(batch: Sequence[LandedFile], scratch: Scratch) -> DataFrame:
+    """Every line of a batch of files as ``feed, file_name, line_no, line_text``.
 
     The files are read once, into ``scratch``, so what is validated is exactly what is loaded.
     Large files are read in blocks. A line's number is its place in its block plus the lines of
-    the blocks before, so no line is sorted and no file passes through a single task.
+    the blocks before, so no line is sorted or shuffled and no file passes through a single task.
     """
     spark = scratch.spark
-    folders = _feed_folders(spark, landing, feeds)
-    if not folders:
+    addresses = [address for file in batch if file.size for address in file.pieces]
+    if not addresses:
         return literal_rows(spark, [], TABLES[LANDING_LINES].ddl)
-
-    def scan(file_format: str, wanted: str, *columns: str) -> DataFrame:
-        reader = spark.read.format(file_format).options(lineSep="\n", recursiveFileLookup=True)
-        return union_all(
-            reader.load(f"{landing}/{folder}")
-            .where(wanted)
-            .selectExpr(
-                f"{literal(feed)} AS feed",
-                f"{literal(folder)} AS folder",
-                "_metadata.file_path AS path",
-                *columns,
-            )
-            for folder, feed in folders.items()
+    pieces = F.broadcast(
+        file_table(spark, batch).selectExpr(
+            "feed", "file_name", "explode(pieces) AS (path, first_line)"
         )
-
-    wanted = "true"
-    if choose:
-        # These are paths of Spark's own file listing; only as literals do they prune its scan.
-        paths = [file.path for file in choose(_name_files(scan("binaryFile", wanted))).collect()]
-        wanted = is_in("_metadata.file_path", paths) if paths else "false"
-    text = scratch.save(scan("text", wanted, *_TEXT_COLUMNS), partition_by=["feed"])
+    )
+    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(address)) for address in addresses]
+    scan = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True)
+    text = scratch.save(
+        scan.selectExpr("_metadata.file_path AS path", *_TEXT_COLUMNS)
+        .join(pieces, "path", "left")
+        .withColumn("feed", F.expr("coalesce(feed, raise_error('unlisted file ' || path))")),
+        partition_by=["feed"],
+    )
     blocks = scratch.save(_number_blocks(text))
+    # A batch of bounded size has few blocks. Only a single larger file leaves the choice to Spark.
+    if sum(file.size for file in batch) <= BYTES_PER_BATCH:
+        blocks = F.broadcast(blocks)
     inline = "from_json(value, 'line_no BIGINT, line_text STRING')"
     return text.join(blocks, ["path", "block_start"]).selectExpr(
         "coalesce(feed, '') AS feed",
@@ -116,43 +168,22 @@ def read_landing_folder(
     )
 
 
-def _feed_folders(
-    spark: SparkSession, landing: str, feeds: Collection[str] | None
-) -> dict[str, str]:
-    """The feed of each wanted subfolder. Hidden names are uploads that have not finished."""
-    root = StoragePath(spark, landing)
-    if not root.exists():
-        raise FileNotFoundError(f"landing folder {landing} does not exist")
-    folders = {
-        name: unquote(name.removeprefix("feed=")).replace(_EMPTY_NAME, "")
-        for name in root.names()
-        if not name.startswith(("_", ".")) and not (root / name).is_file()
-    }
-    return {name: feed for name, feed in folders.items() if feeds is None or feed in feeds}
-
-
 def _number_blocks(text: DataFrame) -> DataFrame:
-    """Per block: its file, and what to add to a row id to get the line number."""
-    blocks = text.groupBy("folder", "path", "block_start").agg(
+    """Per block, what to add to a row id to get the line number."""
+    blocks = text.groupBy("path", "block_start", "first_line").agg(
         *named(lines="count(*)", first_row_id="min(row_id)")
     )
     lines_before = "sum(lines) OVER (PARTITION BY path ORDER BY block_start) - lines"
     shift = f"first_line + {lines_before} - first_row_id AS line_shift"
-    return _name_files(blocks).selectExpr("path", "block_start", "file_name", shift)
-
-
-def _name_files(paths: DataFrame) -> DataFrame:
-    """Add the ``file_name`` that a path belongs to, and its ``first_line``: null if inline."""
-    name = f"substring_index({_percent_decoded('path')}, '/' || folder || '/', -1)"
-    is_piece = f"name RLIKE {_PIECE_PATH}"
-    piece_of = _percent_decoded(f"replace(regexp_extract(name, {_PIECE_PATH}, 1), '{_EMPTY_NAME}')")
-    piece_start = f"try_cast(regexp_extract(name, {_PIECE_PATH}, 2) AS BIGINT)"
-    return paths.selectExpr("*", f"{name} AS name").selectExpr(
-        "*",
-        f"if({is_piece}, {piece_of}, name) AS file_name",
-        f"if({is_piece}, {piece_start}, 1) AS first_line",
-    )
+    return blocks.selectExpr("path", "block_start", shift)
+
+
+def _place_of(part: FileInfo) -> tuple[str, int | None]:
+    """The name of the file that this is, or is a piece of, and the number of its first line."""
+    if piece := _PIECE_PATH.fullmatch(part.name):
+        return _partition_value(piece[1]), None if piece[2] == "inline" else int(piece[2])
+    return part.name, 1
 
 
-def _percent_decoded(text: str) -> str:
-    return f"url_decode(replace({text}, '+', '%2B'))"
+def _partition_value(escaped: str) -> str:
+    return unquote(escaped).replace(_EMPTY_NAME, "")

@@ -123,7 +123,11 @@ RUN_LOG = "run_log"
 ACTIVITY_LOG = "agent_activity_log"
 THRESHOLDS = "table_thresholds"
 
+# The tables of a second shop, each with the shop table whose columns it has.
+OUTLET_TABLES = {"outlet_orders": "raw_orders", "outlet_customers": "raw_customers"}
+
 TABLES = RAW_TABLES | {
+    **{name: SHOP_TABLES[like] for name, like in OUTLET_TABLES.items()},
     LANDING_LINES: _table(
         Field("feed"),
         Field("file_name"),

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator, Sequence
+from threading import Lock
+from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+class FileInfo(NamedTuple):
+    """A file's ``name`` within a folder, its ``address`` as Spark spells it, bytes and time."""
+
+    name: str
+    address: str
+    size: int
+    modified: int
+
+
+def is_hidden(name: str) -> bool:
+    """Whether a name is that of a marker or of an upload that has not finished."""
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
 class StoragePath:
     """A file or folder on any file system that Spark can read."""
 
@@ -40,8 +57,28 @@ class StoragePath:
         return (entries[i].getPath().getName() for i in reversed(range(len(entries))))
 
     def uri(self) -> str:
-        """The whole address, with the scheme of its file system."""
-        return self._fs.makeQualified(self._path).toString()
+        """The whole address, percent-encoded and with the scheme of its file system."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
+    def files(self) -> Iterator[FileInfo]:
+        """The files below this folder, without hidden ones, fetched as they are consumed."""
+
+        def below(folder: object, parents: str) -> Iterator[FileInfo]:
+            entries = self._fs.listStatusIterator(folder)
+            while entries.hasNext():
+                entry = entries.next()
+                path = entry.getPath()
+                address = path.toUri().toString().replace(":///", ":/", 1)
+                name = unquote(address.rpartition("/")[2])
+                if is_hidden(name):
+                    continue
+                if entry.isDirectory():
+                    yield from below(path, f"{parents}{name}/")
+                else:
+                    size, modified = entry.getLen(), entry.getModificationTime()
+                    yield FileInfo(parents + name, address, size, modified)
+
+        return below(self._path, "")
 
     def create(self, content: str | bytes = "") -> None:
         """Create a small file; it is an error if one is there already."""
@@ -90,6 +127,7 @@ class Scratch:
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self._folder: StoragePath | None = None
+        self._lock = Lock()
 
     def __enter__(self) -> Scratch:
         return self
@@ -100,8 +138,8 @@ class Scratch:
 
     def new_path(self) -> str:
         """A place where nothing exists yet."""
-        if self._folder is None:
-            self._folder = fresh_folder(self.spark, "scratch")
+        with self._lock:
+            self._folder = self._folder or fresh_folder(self.spark, "scratch")
         return f"{self._folder}/{uuid4().hex}"
 
     def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

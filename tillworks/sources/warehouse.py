@@ -3,34 +3,48 @@
 Every write goes to a new folder and becomes visible when an empty marker file is created::
 
     <root>/<table>/<write id>/part-*.parquet
-    <root>/<table>/_published/<number>.<overwrite|append>.<tag>.<write id>
+    <root>/<table>/_published/<number>.<mode>.<tag>.<write id>
 
-A table is its latest overwrite plus the appends after it. Nothing is renamed or deleted, so this
-is as safe on an object store as on HDFS, and a running query keeps the version it started with.
+A table is its latest overwrite plus the appends and upserts after it. An upsert replaces the rows
+that share a value of the table's first column with it. Nothing is renamed or deleted, so this is as
+safe on an object store as on HDFS, and a running query keeps the version it started with.
+
+Tables that are appended to for years stay cheap to open. Runs of appends are merged into one
+folder, and markers move on to a new page (``_pages/<n>``) once ``MARKERS_PER_PAGE`` are there.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from typing import Literal, NamedTuple, get_args
+from dataclasses import dataclass, field
+from itertools import takewhile
+from typing import Any, Literal, NamedTuple, get_args
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.operators.frames import union_all
-from tillworks.session import SKEW_SETTINGS, map_concurrently, set_defaults
+from tillworks.operators.joins import lookup
+from tillworks.session import map_concurrently
 from tillworks.sources.schemas import TABLES
 from tillworks.sources.storage import StoragePath, fresh_folder
 
-Mode = Literal["append", "overwrite"]
+Mode = Literal["append", "overwrite", "upsert"]
 FileFormat = Literal["parquet", "json"]
 
-_MARKERS = "_published"
+MARKERS_PER_PAGE = 64
+MERGE_AFTER_APPENDS = 32
+# The newest markers are never merged, since a concurrent append may still take their number.
+_UNMERGED = 4
+
 _LAYOUT = "_layout.json"
+_NOTES = "_notes.json"
+_WITHHELD = "_withheld"
 _OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
@@ -50,12 +64,13 @@ class _Marker(NamedTuple):
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but that no reader of the table sees until they are published."""
+    """Rows that no reader of the table sees until they are published, with their ``notes``."""
 
     table: str
     write_id: str
     folder: str
     rows: DataFrame
+    notes: Mapping[str, Any] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -65,13 +80,11 @@ class Warehouse:
     it a working copy without copying a byte. Without a ``root``, the first write picks a fresh
     folder in the shared checkpoint location.
 
-    Any number of jobs may append to a table at once; one that overwrites it must be its only
-    writer. Because every job starts by opening a warehouse, this is also where a session that was
-    made elsewhere gets the settings that the joins rely on.
+    Any number of jobs may append to a table at once; one that overwrites or upserts must be its
+    only writer.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, source: str | None = None):
-        set_defaults(spark, SKEW_SETTINGS)
         self.spark = spark
         self.source = source
         self._root = root
@@ -103,40 +116,69 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """The table as it is now; later writes do not change the result."""
         live = self._live_markers(table)
-        written = [self._folder(table, marker.write_id) for marker in live]
-        given = self._source_paths(table) if not live or live[0].mode == "append" else []
+        plain = list(takewhile(lambda marker: marker.mode != "upsert", live))
+        written = [self._folder(table, marker.write_id) for marker in plain]
+        given = [] if live and live[0].mode == "overwrite" else self._source_paths(table)
         if not given and not written:
             raise MissingTableError(f"table {table} does not exist")
         # Two scans, because the source table may be laid out in partition folders of its own.
-        return union_all(self._load(table, paths) for paths in (given, written) if paths)
+        rows = union_all(self._load(table, paths) for paths in (given, written) if paths)
+        return rows if plain == live else self._with_upserts(table, rows, live[len(plain) :])
 
     def read_tagged(self, table: str, tag: str) -> DataFrame:
         """Only the rows that were published under ``tag``."""
-        (marker,) = self._markers(table, tag)
-        return self._load(table, [self._folder(table, marker.write_id)])
+        return self._load_writes(table, self._tagged(table, tag))
+
+    def version(self, table: str) -> str:
+        """Names the table's present state; empty if it was never written here."""
+        return next((marker.write_id for marker in self._changes(table)), "")
+
+    def read_since(self, table: str, version: str) -> DataFrame | None:
+        """The rows appended or upserted after ``version``; ``None`` if the table was rewritten."""
+        newer = []
+        for marker in takewhile(lambda marker: marker.write_id != version, self._markers(table)):
+            if marker.mode in ("overwrite", "merge"):
+                return None
+            newer.append(marker)
+        return self._load_writes(table, newer) if newer else self.read(table).limit(0)
+
+    def notes(self, table: str) -> dict[str, Any]:
+        """What the table's latest write was published with."""
+        version = self.version(table)
+        return self._notes(table, version) if version else {}
 
     def has_tag(self, table: str, tag: str) -> bool:
-        return any(self._markers(table, tag))
+        return bool(self._tagged(table, tag))
 
     def latest_tag(self, table: str) -> str | None:
         """The tag of the most recent write that has one."""
-        return next((marker.tag for marker in self._markers(table, "?*")), None)
+        return next((marker.tag for marker in self._markers(table) if marker.tag), None)
 
-    def appends_since_overwrite(self, table: str) -> int:
-        return sum(marker.mode == "append" for marker in self._live_markers(table))
+    def writes_since_overwrite(self, table: str) -> int:
+        live = self._live_markers(table)
+        overwritten = int(live[0].number) if live and live[0].mode == "overwrite" else 0
+        return int(live[-1].number) - overwritten if live else 0
 
     def unused_folders(self, table: str) -> list[str]:
-        """Replaced versions and unpublished drafts; they can expire once no job is using them."""
-        used = {marker.write_id for marker in self._live_markers(table)} | {_MARKERS}
-        names = StoragePath(self.spark, f"{self.root}/{table}").names()
+        """Replaced or merged writes and unpublished drafts; they can expire once no job uses them."""
+        used = {marker.write_id for marker in self._live_markers(table)}
+        names = StoragePath(self.spark, f"{self.root}/{table}").names("[0-9a-f]*")
         return [self._folder(table, name) for name in names if name not in used]
 
+    def withhold(self, table: str) -> None:
+        """Record that readers may have a model only as published, and must not derive it."""
+        if not self.is_withheld(table):
+            self._path(table, _WITHHELD).create()
+
+    def is_withheld(self, table: str) -> bool:
+        return self._root is not None and self._path(table, _WITHHELD).exists()
+
     def create(self, table: str) -> None:
         """Create a declared table, empty, unless it exists."""
         if not self.exists(table):
             write_id = uuid4().hex
             self._describe(table, write_id, StructType.fromDDL(TABLES[table].ddl), "parquet")
-            self._mark(table, write_id, "append", "")
+            self._mark(table, write_id, "append")
 
     def draft(
         self,
@@ -160,11 +202,42 @@ class Warehouse:
     def publish(self, draft: Draft, mode: Mode = "overwrite", tag: str = "") -> None:
         """Show a draft to readers. A table takes each ``tag`` once, so a retry adds nothing."""
         if mode not in get_args(Mode):
-            raise ValueError(f"mode must be append or overwrite, not {mode!r}")
+            raise ValueError(f"mode must be append, overwrite or upsert, not {mode!r}")
         if not re.fullmatch(r"[\w-]*", tag):
             raise ValueError(f"a tag may hold only letters, digits, _ and -, unlike {tag!r}")
+        if mode == "upsert" and not self.exists(draft.table):
+            mode = "append"
         if not tag or not self.has_tag(draft.table, tag):
-            self._mark(draft.table, draft.write_id, mode, tag)
+            self._mark(draft.table, draft.write_id, mode, tag, draft.notes)
+
+    def reopen(self, table: str, write_id: str) -> Draft:
+        """A draft that an earlier process wrote."""
+        folder = self._folder(table, write_id)
+        return Draft(table, write_id, folder, self._load(table, [folder]))
+
+    def merge_appends(self, table: str) -> None:
+        """Rewrite a long run of appends as one folder; readers see no difference.
+
+        Earlier merges join in only while they are no larger, as in a binary counter. After n
+        appends a table thus has about log2(n) merged folders, and no row was rewritten more often.
+        """
+        live = self._live_markers(table)
+        kept = [m for m in live if int(m.number) <= int(live[-1].number) - _UNMERGED]
+        merged = list(takewhile(lambda marker: marker.mode == "append", reversed(kept)))
+        appends = len(merged)
+        if appends < MERGE_AFTER_APPENDS:
+            return
+        del kept[-appends:]
+        while kept and kept[-1].mode == "merge":
+            earlier = self._notes(table, kept[-1].write_id)["appends"]
+            if earlier > appends:
+                break
+            appends += earlier
+            merged.append(kept.pop())
+        file_format = self._layout(self._folder(table, merged[0].write_id))["format"]
+        draft = self.draft(table, self._load_writes(table, merged[::-1]), file_format=file_format)
+        notes = {"appends": appends, "kept": kept}
+        self._mark(table, draft.write_id, "merge", notes=notes, number=int(merged[0].number))
 
     def publish_all(self, drafts: Iterable[Draft], mode: Mode = "overwrite", tag: str = "") -> None:
         for draft in drafts:
@@ -176,6 +249,7 @@ class Warehouse:
         """Add rows to a table and return them as stored."""
         draft = self.draft(table, rows, file_format=file_format)
         self.publish(draft, "append", tag)
+        self.merge_appends(table)
         return draft.rows
 
     def overwrite(
@@ -201,26 +275,91 @@ class Warehouse:
         path = f"{self.source}/{table}.parquet"
         return [path] if StoragePath(self.spark, path).exists() else []
 
-    def _markers(self, table: str, tag: str = "*") -> Iterator[_Marker]:
-        """The published writes, newest first."""
-        pattern = ".".join(_Marker("[0-9]*", "*", tag, "*"))
-        if self._root is not None:
-            for name in StoragePath(self.spark, self._folder(table, _MARKERS)).names(pattern):
-                yield _Marker(*name.split("."))
+    def _path(self, table: str, name: str) -> StoragePath:
+        return StoragePath(self.spark, self._folder(table, name))
+
+    def _page(self, table: str, page: int) -> StoragePath:
+        return self._path(table, f"_pages/{page}" if page else "_published")
+
+    def _markers(self, table: str) -> Iterator[_Marker]:
+        """The published writes, newest first. An older page is listed only when it is reached."""
+        if self._root is None:
+            return
+        beyond = 1
+        while self._page(table, beyond).exists():
+            beyond *= 2
+        pages = bisect_left(
+            range(beyond), True, beyond // 2 + 1, key=lambda n: not self._page(table, n).exists()
+        )
+        for page in reversed(range(pages)):
+            yield from self._markers_on(table, page)
+
+    def _markers_on(self, table: str, page: int, tag: str = "*") -> Iterator[_Marker]:
+        names = self._page(table, page).names(".".join(_Marker("[0-9]*", "*", tag, "*")))
+        return (_Marker(*name.split(".")) for name in names)
+
+    def _changes(self, table: str) -> Iterator[_Marker]:
+        return (marker for marker in self._markers(table) if marker.mode != "merge")
+
+    def _tagged(self, table: str, tag: str) -> list[_Marker]:
+        """The marker with this tag, if any: on the first page, or on one that ``_tags`` names."""
+        if self._root is None:
+            return []
+        pages = [0, *map(int, self._path(table, f"_tags/{tag}").names("[0-9]*"))]
+        return [marker for page in pages for marker in self._markers_on(table, page, tag)]
 
     def _live_markers(self, table: str) -> list[_Marker]:
         """The writes that make up the table, oldest first."""
         live = []
         for marker in self._markers(table):
-            live.append(marker)
+            live.insert(0, marker)
             if marker.mode == "overwrite":
                 break
-        return live[::-1]
+            if marker.mode == "merge":
+                return [*map(_Marker._make, self._notes(table, marker.write_id)["kept"]), *live]
+        return live
 
-    def _mark(self, table: str, write_id: str, mode: Mode, tag: str) -> None:
-        number = next((int(marker.number) for marker in self._markers(table)), 0) + 1
+    def _mark(
+        self,
+        table: str,
+        write_id: str,
+        mode: str,
+        tag: str = "",
+        notes: Mapping[str, Any] | None = None,
+        number: int | None = None,
+    ) -> None:
+        if notes:
+            self._path(table, f"{write_id}/{_NOTES}").create(json.dumps(notes))
+        number = number or next((int(marker.number) for marker in self._markers(table)), 0) + 1
+        page = number // MARKERS_PER_PAGE
+        if tag and page and not (pointer := self._path(table, f"_tags/{tag}/{page}")).exists():
+            pointer.create()
         name = ".".join(_Marker(f"{number:010d}", mode, tag, write_id))
-        StoragePath(self.spark, f"{self._folder(table, _MARKERS)}/{name}").create()
+        (self._page(table, page) / name).create()
+
+    def _notes(self, table: str, write_id: str) -> dict[str, Any]:
+        path = self._path(table, f"{write_id}/{_NOTES}")
+        return json.loads(path.read_text()) if path.exists() else {}
+
+    def _with_upserts(self, table: str, rows: DataFrame, later: Sequence[_Marker]) -> DataFrame:
+        """``rows`` and the ``later`` writes, without the rows whose key a newer upsert has."""
+        key = rows.columns[0]
+        writes = {
+            marker: self._load_writes(table, [marker]).withColumn("_write", F.lit(place))
+            for place, marker in enumerate(later)
+        }
+        upserts = union_all(write for marker, write in writes.items() if marker.mode == "upsert")
+        added = union_all(writes.values())
+        if len(later) > 1:
+            newest = upserts.groupBy(key).agg(F.max("_write").alias("_newest"))
+            added = lookup(added, newest, key).where("_write >= coalesce(_newest, 0)")
+        return lookup(rows, upserts.select(key), key, "anti").union(added.select(*rows.columns))
+
+    def _load_writes(self, table: str, markers: Sequence[_Marker]) -> DataFrame:
+        return self._load(table, [self._folder(table, marker.write_id) for marker in markers])
+
+    def _layout(self, folder: str) -> dict[str, Any]:
+        return json.loads(StoragePath(self.spark, f"{folder}/{_LAYOUT}").read_text())
 
     def _describe(self, table: str, write_id: str, schema: StructType, file_format: str) -> None:
         layout = json.dumps({"format": file_format, "schema": schema.jsonValue()})
@@ -230,7 +369,7 @@ class Warehouse:
         if table in TABLES:
             rows = self.spark.read.schema(TABLES[table].ddl).parquet(*paths)
             return _with_columns(rows, TABLES[table].columns)
-        layout = json.loads(StoragePath(self.spark, f"{paths[-1]}/{_LAYOUT}").read_text())
+        layout = self._layout(paths[-1])
         return self._scan(paths, StructType.fromJson(layout["schema"]), layout["format"])
 
     def _scan(self, paths: list[str], schema: StructType, file_format: str) -> DataFrame:

@@ -36,6 +36,8 @@ def stream_load_order_items(
             store.publish_all(store.draft_all(tables).values(), "append", tag)
         finally:
             judged.unpersist()
+        for table in tables:
+            store.merge_appends(table)
 
     judged_lines = _judged_lines(spark, source, ITEMS, files_per_batch)
     run_stream(judged_lines, store, STREAMED_ITEMS, write_batch, interval)
@@ -59,7 +61,7 @@ def stream_order_status_upsert(
 
     def write_batch(updates: DataFrame, tag: str) -> None:
         store.append(ORDER_STATUS, fold_order_status(updates), tag)
-        if store.appends_since_overwrite(ORDER_STATUS) >= compact_after:
+        if store.writes_since_overwrite(ORDER_STATUS) >= compact_after:
             store.overwrite(ORDER_STATUS, fold_order_status(store.read(ORDER_STATUS)))
 
     good_lines = _judged_lines(spark, source, ORDERS, files_per_batch).where("reason IS NULL")

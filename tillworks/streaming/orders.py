@@ -1,5 +1,7 @@
 """Streams of raw orders: the shop's fact table and daily revenue, and an hourly monitor."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.dates import hour_start
@@ -8,6 +10,7 @@ from tillworks.functions.numbers import money
 from tillworks.functions.text import lower_code
 from tillworks.operators import marts, staging
 from tillworks.operators.suites import defect_counts
+from tillworks.sources.storage import Scratch
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming.runner import FILES_PER_BATCH, STATE_ON_DISK, read_stream, run_stream
 
@@ -23,15 +26,21 @@ def stream_fct_orders(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Clean arriving shop orders, add their customers' details and append them to a fact table."""
-    store = Warehouse(spark, warehouse, source).rooted()
+    """Clean arriving shop orders, add their customers' details and append them to a fact table.
 
-    def write_batch(orders: DataFrame, tag: str) -> None:
+    The customers are prepared once, as they are at the start. Restart the job to take in new ones.
+    """
+    store = Warehouse(spark, warehouse, source).rooted()
+    arriving = staging.stg_orders(read_stream(spark, source, "raw_orders", files_per_batch))
+    with Scratch(spark) as scratch:
         customers = staging.stg_customers(store.read("raw_customers"))
-        store.append(STREAMED_FACT, marts.fct_orders(orders, customers), tag)
+        details = marts.customer_details(customers, scratch.save)
+        details = replace(details, dealt=scratch.save(details.dealt))
 
-    arriving = staging.stg_orders(read_stream(spark, source, "raw_orders", files_per_batch))
-    run_stream(arriving, store, STREAMED_FACT, write_batch, interval)
+        def write_batch(orders: DataFrame, tag: str) -> None:
+            store.append(STREAMED_FACT, marts.with_customer_details(orders, details), tag)
+
+        run_stream(arriving, store, STREAMED_FACT, write_batch, interval)
     return store.read(STREAMED_FACT)
 
 
