@@ -6,6 +6,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.support import by_key, rows_of, write_source
+from tillworks import cli
 from tillworks.operators import health, logs
 from tillworks.operators.frames import literal_rows
 from tillworks.plans import agents, models, operations
@@ -75,6 +76,16 @@ def test_stored_thresholds_replace_the_defaults(spark, tmp_path):
         ("stg_orders", 2, None, 1, False, 7 * 3600, False),
         ("raw_customers", None, None, 0, True, None, False),
     }
+    assert set(rows_of(operations.active_thresholds(spark, source))) == {
+        ("raw_orders", 1, 1),
+        ("stg_orders", 2, None),
+        ("raw_customers", None, None),
+    }
+
+
+def test_models_that_were_never_built_are_not_healthy(spark, sources):
+    tables = operations.table_health(spark, sources["awkward"])
+    assert rows_of(tables, "layer", "healthy") == {("Raw", True): 7, ("Unknown", False): 12}
 
 
 @pytest.mark.parametrize(
@@ -101,7 +112,8 @@ def test_a_failing_agent_does_not_stop_the_others(spark, tmp_path, warehouse):
     source = write_source(tmp_path / "source", raw_market_orders=[("o",)])
     # A made-up damaged file.
     Path(source, "run_log.parquet").write_text("not a Parquet file")
-    outcomes = agents.run_agents(spark, source, warehouse)
+    assert cli.main(["run_agents", "--source", source, "--warehouse", warehouse]) == 1
+    outcomes = Warehouse(spark, warehouse).read("agent_outcomes")
     assert by_key(outcomes, "agent_name", "completed") == {
         "monitor": False,
         "quality": True,

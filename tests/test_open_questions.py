@@ -2,9 +2,11 @@ import pytest
 from pyspark.errors import ParseException
 
 from tests.support import by_key, rows_of
-from tillworks.plans.adhoc import run_sql
+from tillworks.operators.advice import Advice
+from tillworks.plans import answers, presets
+from tillworks.plans.adhoc import run_sql, warehouse_catalog
 from tillworks.plans.catalog import REPORT
-from tillworks.plans.investigation import Conclusion, Query, agent_open_investigation
+from tillworks.plans.investigation import Query, agent_open_investigation
 from tillworks.sources.warehouse import Warehouse
 
 
@@ -59,26 +61,115 @@ def test_drilling_down_finds_a_planted_cause(spark, sources, report_of, warehous
         return steps.where("kind = 'answer'").first().text
 
     assert "customer_state is O'X and primary_category is toys: 20 of 20" in answer("Why so late?")
+    assert Warehouse(spark, warehouse).read("investigation_evidence_1").count() == 3
     assert "spread evenly" in answer("Who cancels?")
-    with pytest.raises(ValueError, match="pass another analyst"):
-        answer("What is the weather like?")
 
 
-def test_an_analyst_sees_its_errors_and_its_results(spark, built):
+def test_an_analyst_sees_the_columns_its_errors_and_its_whole_results(spark, sources, warehouse):
     # A made-up stand-in for a language model.
-    def analyst(question, steps):
+    def analyst(brief, steps):
+        assert brief.tables[REPORT]["total_order_value"] == "decimal(14,2)"
         if not steps:
             return Query("guess", "SELECT revenue FROM rpt_market_orders")
         if steps[-1].error:
-            return Query("retry", "SELECT order_id FROM raw_orders")
-        return Conclusion(f"{len(steps[-1].rows)} rows, more: {steps[-1].more_rows}", "none")
-
-    steps = agent_open_investigation(spark, *built("awkward"), "Anything?", analyst)
-    assert by_key(steps, "step_no", "text")[4] == "50 rows, more: True"
-
-
-def test_an_analyst_that_never_concludes_is_stopped(spark, built):
-    steps = agent_open_investigation(
-        spark, *built("empty"), analyst=lambda *_: Query("again", "SELECT 1"), max_queries=2
-    )
-    assert rows_of(steps, "kind")[("query",)] == 2
+            return Query("retry", "SELECT id FROM range(1000)")
+        if len(steps) == 2:
+            return Query("follow up", f"SELECT max(id) AS last FROM {steps[-1].table}")
+        return Advice(f"The last is {steps[-1].rows.first().last}.", "None.")
+
+    steps = agent_open_investigation(spark, sources["empty"], warehouse, "Anything?", analyst)
+    assert by_key(steps, "step_no", "text")[5] == "The last is 999."
+    evidence = Warehouse(spark, warehouse).read(by_key(steps, "step_no", "evidence")[3])
+    assert evidence.count() == by_key(steps, "step_no", "rows")[3] == 1000
+
+
+def test_the_catalog_lists_what_sql_can_select(spark, built):
+    source, warehouse = built("empty")
+    listing = warehouse_catalog(spark, source, warehouse)
+    assert len(rows_of(listing, "table_name")) == 26
+    assert rows_of(run_sql(spark, source, "SELECT * FROM warehouse_catalog")) == rows_of(listing)
+    columns = listing.where(f"table_name = '{REPORT}'").orderBy("ordinal")
+    selected = run_sql(spark, source, f"SELECT * FROM {REPORT}", warehouse=warehouse)
+    assert columns.select("column_name", "data_type").collect() == selected.dtypes
+    assert warehouse_catalog(spark, f"{source}/nowhere").isEmpty()
+
+
+@pytest.fixture(scope="module")
+def planted(spark, sources, report_of, tmp_path_factory) -> tuple[str, str]:
+    """Six cheap and fast one-time orders, and then two dear and slow ones of loyal buyers."""
+    dear = {
+        "customer_state": "ZZ",
+        "customer_segment": "Loyal",
+        "primary_category": "pianos",
+        "total_order_value": 900,
+        "days_to_deliver": 21,
+        "delivery_speed_tier": "Slow",
+        "order_day_of_week": 5,
+        "order_month_num": 2,
+    }
+    folder = str(tmp_path_factory.mktemp("planted"))
+    Warehouse(spark, folder).overwrite(REPORT, report_of(*[{}] * 6, dear, dear))
+    return sources["empty"], folder
+
+
+@pytest.mark.parametrize(
+    ("question", "in_answer", "in_action"),
+    [
+        ("Why is our retention so low?", "place 25.0% of them, from 0.0% in toys", "toys"),
+        ("Which state gives the best ROI?", "ZZ brings the most order value, 1800.00", "ZZ"),
+        ("What is behind fast delivery?", "from 5.0 days in KV to 21.0 in ZZ", "ZZ"),
+        ("Where are our revenue opportunities?", "most in pianos, at 900.00", "pianos"),
+        ("What is the main risk to revenue growth?", "ZZ, which brings 75.0%", "ZZ"),
+        ("Why is revenue growth slowing?", "2024-03, brought 600.00 against 1800.00", "ZZ"),
+        ("Which product category should we invest in?", "category is pianos", "pianos"),
+        ("Which segment drives most revenue?", "The Loyal segment", "Loyal"),
+        ("Which states have the best and worst delivery?", "5.0 days in KV to 21.0 in ZZ", "ZZ"),
+        ("How does order value relate to delivery speed?", "Slow deliveries are worth most", "300"),
+        ("Which day of week has most orders?", "Monday is the busiest day, with 6", "Monday"),
+        ("What % of revenue is from repeat vs one-time buyers?", "bring 75.0% of all", "voucher"),
+        ("What is the weather like?", "No standing analysis fits", "pianos"),
+    ],
+)
+def test_any_question_gets_evidence_an_answer_and_an_action(
+    spark, planted, question, in_answer, in_action
+):
+    steps = agent_open_investigation(spark, *planted, question)
+    texts = by_key(steps, "kind", "text")
+    assert in_answer in texts["answer"] and in_action in texts["action"]
+    assert by_key(steps, "kind", "rows")["query"] > 1
+
+
+def test_a_question_is_answered_within_the_filters(spark, planted):
+    source, warehouse = planted
+    question = "Which category is best?"
+    answer = answers.answer_question(spark, source, question, warehouse, state="KV").first()
+    assert answer[:5] == (6, 600, 100, 5, 0) and "toys" in answer.action
+    steps = agent_open_investigation(spark, source, warehouse, question, state="KV")
+    assert by_key(steps, "kind", "text")["answer"] == answer.insight
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_each_slice_gets_six_different_answers_from_its_own_figures(spark, built, data):
+    rows = presets.saved_answers(spark, *built(data)).collect()
+    assert len(rows) == 30 and all(row.action for row in rows)
+    for kpis in presets.saved_overviews(spark, *built(data)).where("panel = 'kpis'").collect():
+        own = [row for row in rows if row.slice_name == kpis.slice_name]
+        assert {(row.total_orders, row.total_revenue) for row in own} == {(kpis.orders, kpis.revenue)}
+        assert all(f"{kpis.orders} orders" in row.insight for row in own)
+        assert len({row.insight for row in own}) == (6 if kpis.orders else 1)
+
+
+def test_every_finding_has_its_figure_its_meaning_and_its_own_action(spark, planted):
+    rows = answers.recommended_actions(spark, *planted).collect()
+    assert {row[1:5] for row in rows} == {
+        ("row_count", "*", "red", 8),
+        ("segment_revenue", "Loyal", None, 1800),
+        ("payment_revenue", "boleto", None, 2400),
+        ("fastest_states", "KV", None, 5),
+        ("slowest_states", "ZZ", None, 21),
+        ("busiest_weekdays", "1", None, 6),
+        ("value_by_delivery_speed", "Slow", None, 900),
+        ("repeat_revenue_share", "returning", None, 75),
+    }
+    assert all(f" {row.figure:g}" in row.meaning for row in rows)
+    assert len({row.action for row in rows}) == len(rows)

@@ -17,6 +17,7 @@ from tillworks.plans import (
     adhoc,
     agents,
     analysis,
+    answers,
     archive,
     daily_batch,
     dashboards,
@@ -27,6 +28,7 @@ from tillworks.plans import (
     market_batch,
     models,
     operations,
+    outlet,
     presets,
     quality,
     reporting,
@@ -44,6 +46,7 @@ _JOB_MODULES = (
     models,
     daily_batch,
     market_batch,
+    outlet,
     quality,
     dashboards,
     reporting,
@@ -52,6 +55,7 @@ _JOB_MODULES = (
     analysis,
     learning,
     adhoc,
+    answers,
     investigation,
     presets,
     landed,
@@ -111,12 +115,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if a quality gate failed or an input is missing."""
+    """Run one job. The exit status is 1 if a gate or an agent failed, or an input is missing."""
     options = vars(build_parser().parse_args(arguments))
     name, show, export, file_format = map(options.pop, ("job", "show", "export", "format"))
     try:
         result = jobs()[name](get_session(), **options)
-    except (QualityGateError, MissingTableError, FileNotFoundError) as error:
+    except (QualityGateError, agents.AgentError, MissingTableError, FileNotFoundError) as error:
         print(f"{name} failed: {error}", file=sys.stderr)
         return 1
     if export:

@@ -39,3 +39,9 @@ def month_label(year: str, month: str) -> str:
 def minute_label(time: str) -> str:
     """A label such as ``2024-03-09 14:05``; the seconds are cut off, never rounded."""
     return f"substring_index(CAST({time} AS STRING), ':', 2)"
+
+
+def weekday_name(day_of_week: str) -> str:
+    """The English name of a day from Sunday (0) to Saturday (6)."""
+    names = "'Sunday', 'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday'"
+    return f"get(array({names}), {day_of_week})"

@@ -210,7 +210,7 @@ def sliced_overviews(report: DataFrame, slices: Mapping[str, Slice]) -> DataFram
     are null, and a slice without orders has only its ``kpis`` row.
     """
     panels = {name: panel.keys for name, panel in _PANELS.items()}
-    counted = breakdowns(_rows_by_slice(report, slices), panels, COUNTERS, within=["slice_name"])
+    counted = breakdowns(rows_by_slice(report, slices), panels, COUNTERS, within=["slice_name"])
     # Each slice gets a headline row of zero orders. It sorts after a real one, and is then cut.
     placeholders = literal_rows(
         report.sparkSession,
@@ -240,7 +240,7 @@ def sliced_overviews(report: DataFrame, slices: Mapping[str, Slice]) -> DataFram
     )
 
 
-def _rows_by_slice(report: DataFrame, slices: Mapping[str, Slice]) -> DataFrame:
+def rows_by_slice(report: DataFrame, slices: Mapping[str, Slice]) -> DataFrame:
     """Each row once per slice that it belongs to. The plain filter is what reaches the scan."""
     conditions = {name: chosen.matches() for name, chosen in slices.items()}
     names = F.array(*(F.when(matches, name) for name, matches in conditions.items()))

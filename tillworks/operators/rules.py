@@ -23,6 +23,8 @@ from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
 from tillworks.operators.weights import COPIES, count_rows, sum_rows, with_copies
 
+LIGHT = "CASE WHEN NOT passed THEN 'red' WHEN unexpected > 0 THEN 'yellow' ELSE 'green' END"
+
 _TALLY = {
     "rules_passed": "int(count_if(passed))",
     "rules_failed": "int(count_if(NOT passed))",
@@ -136,13 +138,12 @@ def quality_gate(verdicts: DataFrame) -> int:
 
 def grade(verdicts: DataFrame) -> DataFrame:
     """Traffic lights: red if a rule failed, yellow if it passed with exceptions, else green."""
-    light = "CASE WHEN NOT passed THEN 'red' WHEN unexpected > 0 THEN 'yellow' ELSE 'green' END"
     return with_summary(verdicts).selectExpr(
         "rule_kind",
         "column_name",
         "unexpected",
         f"{percent('unexpected', 'try_cast(observed AS BIGINT)', 2)} AS unexpected_pct",
-        f"{light} AS light",
+        f"{LIGHT} AS light",
         "quality_score",
     )
 

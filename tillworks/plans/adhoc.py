@@ -7,10 +7,13 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.expressions import Scalar
+from tillworks.operators.frames import literal_rows
 from tillworks.plans.catalog import MODELS, Catalog
-from tillworks.sources.schemas import TABLES
+from tillworks.sources.schemas import ACTIVITY_LOG, RAW_TABLES, RUN_LOG, TABLES
 from tillworks.sources.warehouse import MissingTableError
 
+CATALOG = "warehouse_catalog"
+
 
 def run_sql(
     spark: SparkSession,
@@ -23,21 +26,44 @@ def run_sql(
     """Run a Spark SQL query in which any raw table, log, model or stored result can be named.
 
     ``:name`` markers take their values from ``parameters``, as data and never as query text.
-    With ``first_row`` the result has only the query's first row, or none.
+    With ``first_row`` the result has only the query's first row, or none. The table
+    ``warehouse_catalog`` lists the columns there are.
     """
     result = query(Catalog(spark, source, warehouse), sql, parameters)
     return result.limit(1) if first_row else result
 
 
-def query(catalog: Catalog, sql: str, parameters: Mapping[str, Scalar] | None = None) -> DataFrame:
-    """The result of a query over the catalog's tables.
+def warehouse_catalog(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Every column of the raw tables, logs and models that SQL can name, with place and type."""
+    return _column_list(Catalog(spark, source, warehouse))
+
+
+def schemas(catalog: Catalog) -> dict[str, dict[str, str]]:
+    """The columns and types of each raw table, log and model that can be opened."""
+    found = {}
+    for name in (*RAW_TABLES, RUN_LOG, ACTIVITY_LOG, *MODELS):
+        with suppress(MissingTableError):
+            found[name] = dict(catalog[name].dtypes)
+    return found
+
+
+def query(
+    catalog: Catalog,
+    sql: str,
+    parameters: Mapping[str, Scalar] | None = None,
+    views: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """The result of a query over the catalog's tables, and over ``views``, which go before them.
 
     The tables that the text mentions are handed in as common table expressions. That leaves no
     view behind in the session, and a statement that would change a table does not parse.
     """
     known = {*TABLES, *MODELS, *catalog.store.table_names()}
-    tables = {}
-    for name in sorted(known.intersection(re.findall(r"\w+", sql.lower()))):
+    words = set(re.findall(r"\w+", sql.lower()))
+    tables = {name: rows for name, rows in (views or {}).items() if name in words}
+    if CATALOG in words:
+        tables[CATALOG] = _column_list(catalog)
+    for name in sorted((known & words) - tables.keys()):
         with suppress(MissingTableError):
             tables[name] = catalog[name]
     body = f"(\n{sql.strip().removesuffix(';')}\n)"
@@ -45,3 +71,13 @@ def query(catalog: Catalog, sql: str, parameters: Mapping[str, Scalar] | None =
         definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
         body = f"WITH {definitions} {body.replace('{', '{{').replace('}', '}}')}"
     return catalog.spark.sql(body, dict(parameters or {}), **tables)
+
+
+def _column_list(catalog: Catalog) -> DataFrame:
+    rows = (
+        {"table_name": table, "column_name": column, "ordinal": place, "data_type": kind}
+        for table, columns in schemas(catalog).items()
+        for place, (column, kind) in enumerate(columns.items(), start=1)
+    )
+    ddl = "table_name string, column_name string, ordinal int, data_type string"
+    return literal_rows(catalog.spark, rows, ddl)

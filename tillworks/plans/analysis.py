@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators import insights, sketches, trends
+from tillworks.operators import insights, opportunities, sketches, trends
 from tillworks.operators.identity import identity_groups
 from tillworks.plans.catalog import REPORT, Catalog, open_table
 from tillworks.sources.storage import Scratch
@@ -77,6 +77,37 @@ def seller_delivery_scorecard(
     )
 
 
+def revenue_change_drivers(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
+    """Each month's revenue change by segment, state and category, split into volume and value."""
+    return opportunities.revenue_change_drivers(open_table(REPORT, spark, source, warehouse))
+
+
+def delivery_stage_times(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
+    """Where delivery time goes on each route: in approval, at the seller or in transit."""
+    catalog = Catalog(spark, source, warehouse)
+    return opportunities.delivery_stage_times(
+        catalog[REPORT], catalog["stg_market_order_items"], catalog["dim_market_sellers"]
+    )
+
+
+def cross_sell_pairs(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    min_baskets: int = opportunities.MIN_BASKETS,
+) -> DataFrame:
+    """Store the products that are bought together, and how much more often than by chance."""
+    catalog = Catalog(spark, source, warehouse)
+    orders, items = catalog["stg_market_orders"], catalog["stg_market_order_items"]
+    with Scratch(spark) as scratch:
+        pairs = opportunities.cross_sell_pairs(orders, items, scratch.save, min_baskets)
+        return catalog.store.overwrite("cross_sell_pairs", pairs)
+
+
 def approx_active_buyers(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,12 @@ from tillworks.plans.catalog import REPORT, SHOP_FACT, Catalog, open_table
 ALL = "all"
 
 
+def chosen_slice(period: str | int, segment: str, state: str, category: str) -> Slice:
+    """The slice that the dashboard's four filters select; ``all`` turns a filter off."""
+    year = None if period == ALL else int(period)
+    return Slice(year, *(None if value == ALL else value for value in (segment, state, category)))
+
+
 def business_overview(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Refresh the marketplace dashboard: store its eight panels over all orders."""
     catalog = Catalog(spark, source, warehouse)
@@ -25,8 +31,7 @@ def filtered_overview(
     category: str = ALL,
 ) -> DataFrame:
     """The eight panels for one year, segment, state and category; ``all`` turns a filter off."""
-    year = None if period == ALL else int(period)
-    chosen = Slice(year, *(None if value == ALL else value for value in (segment, state, category)))
+    chosen = chosen_slice(period, segment, state, category)
     return business.business_overview(open_table(REPORT, spark, source, warehouse), chosen)
 
 

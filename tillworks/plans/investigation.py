@@ -1,26 +1,38 @@
 """Answering an open question, by letting an analyst choose queries and read their results.
 
-An analyst is a function of the question and the steps so far that gives the next ``Query`` or a
-``Conclusion``. Wrap a language model in one to ask anything. The built-in ``drill_down`` analyst
-needs no outside service, and answers where a known kind of problem is concentrated.
+An analyst is a function of the brief and the steps so far that gives the next ``Query`` or its
+``Advice``. Wrap a language model in one to ask anything. The built-in analyst needs no outside
+service: it finds where a known kind of problem is concentrated, answers the standing business
+questions, and gives an overview for any other.
 """
 
-import json
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillworks.functions.expressions import Scalar, as_rows, literal
+from tillworks.functions.expressions import Scalar, is_in, literal
+from tillworks.operators.advice import Advice, advise, group_figures, slice_facts, topic_of
+from tillworks.operators.business import Slice, slice_orders
 from tillworks.operators.frames import literal_rows
 from tillworks.operators.suites import DEFECTS
 from tillworks.plans import adhoc
 from tillworks.plans.catalog import REPORT, Catalog
+from tillworks.plans.dashboards import ALL, chosen_slice
 
-ROWS_SHOWN = 50
+# The figures per segment, state, category and so on, which an analyst's SQL can name too.
+FIGURES = "group_figures"
+
+
+class Brief(NamedTuple):
+    """What an analyst starts from: the question, and each table's columns with their types."""
+
+    question: str
+    tables: Mapping[str, Mapping[str, str]]
 
 
 @dataclass(frozen=True)
@@ -34,23 +46,15 @@ class Query:
 
 @dataclass(frozen=True)
 class Step:
-    """A query with its first ``ROWS_SHOWN`` rows, or with the error that it caused."""
+    """A query with its whole result and the ``table`` that stores it, or with its error."""
 
     query: Query
-    rows: Sequence[Mapping[str, Any]] = ()
-    more_rows: bool = False
+    rows: DataFrame | None = None
+    table: str | None = None
     error: str | None = None
 
 
-@dataclass(frozen=True)
-class Conclusion:
-    """What an analyst found, and what to do about it."""
-
-    answer: str
-    action: str
-
-
-Analyst = Callable[[str, Sequence[Step]], Query | Conclusion]
+Analyst = Callable[[Brief, Sequence[Step]], Query | Advice]
 
 
 class Symptom(NamedTuple):
@@ -62,7 +66,7 @@ class Symptom(NamedTuple):
     remedy: str
 
 
-# The problems that ``drill_down`` knows, by a pattern that a question about them contains.
+# The problems that the built-in analyst traces, by a pattern that a question about them contains.
 SYMPTOMS = {
     r"\blate\b|delay": Symptom(
         "Late deliveries",
@@ -70,19 +74,13 @@ SYMPTOMS = {
         "delivery_status = 'Late'",
         "Add carrier capacity or promise later dates",
     ),
-    r"\bslow": Symptom(
+    r"\bslow\b.*deliver|deliver.*\bslow\b": Symptom(
         "Slow deliveries", "is_delivered", "delivery_speed_tier = 'Slow'", "Find closer sellers"
     ),
     r"cancel": Symptom("Cancellations", "true", "is_canceled", "Check stock and product pages"),
     r"unpaid|not paid": Symptom(
         "Unpaid orders", "true", DEFECTS["unpaid_orders"], "Check the payment feed"
     ),
-    r"retention|one.time|come back": Symptom(
-        "One-time purchases",
-        "customer_segment IS NOT NULL",
-        "customer_segment = 'One Time'",
-        "Send follow-up offers",
-    ),
 }
 DIMENSIONS = ("customer_state", "primary_category", "primary_payment_type", "order_month_num")
 
@@ -91,30 +89,19 @@ MIN_CASES = 10
 MIN_SURPRISE = 3
 
 
-def drill_down(question: str, steps: Sequence[Step]) -> Query | Conclusion:
-    """Narrow a problem down to the group that stands out most, until no group does."""
-    symptom = next((s for words, s in SYMPTOMS.items() if re.search(words, question.lower())), None)
-    if symptom is None:
-        known = ", ".join(s.label.lower() for s in SYMPTOMS.values())
-        raise ValueError(f"drill_down can look into {known}; pass another analyst for more")
-    if steps and steps[-1].error:
+def built_in_analyst(brief: Brief, steps: Sequence[Step]) -> Query | Advice:
+    """Pick the analysis that the question's words call for, run it, and word what it shows."""
+    question = brief.question.lower()
+    symptom = next((s for words, s in SYMPTOMS.items() if re.search(words, question)), None)
+    topic = topic_of(question)
+    if not steps:
+        sql = f"SELECT * FROM {FIGURES} WHERE {is_in('breakdown', ('total', *topic.groups))}"
+        return _outliers(symptom) if symptom else Query(f"The figures behind {topic.name}", sql)
+    if steps[-1].error:
         raise RuntimeError(steps[-1].error)
-    path = [step.rows[0] for step in steps if step.rows]
-    if len(path) == len(steps) < len(DIMENSIONS):
-        return _outliers(symptom, {row["dimension"]: row["value"] for row in path})
-    if not path:
-        return Conclusion(
-            f"{symptom.label} are spread evenly over states, categories, payment types and months.",
-            f"{symptom.remedy} for all orders alike.",
-        )
-    place = " and ".join(f"{row['dimension']} is {row['value']}" for row in path)
-    group = path[-1]
-    return Conclusion(
-        f"{symptom.label} are concentrated where {place}: {group['cases']:,} of "
-        f"{group['orders']:,} orders, or {group['cases'] / group['orders']:.1%}, "
-        f"against {path[0]['usual_rate']:.1%} overall.",
-        f"{symptom.remedy} where {place}.",
-    )
+    if symptom:
+        return _concentration(symptom, steps[-1])
+    return advise(topic, slice_facts(steps[-1].rows, ["chosen"]).first())
 
 
 def agent_open_investigation(
@@ -122,73 +109,93 @@ def agent_open_investigation(
     source: str,
     warehouse: str | None = None,
     question: str = "Where do late deliveries come from?",
-    analyst: Analyst = drill_down,
-    max_queries: int = 20,
+    analyst: Analyst = built_in_analyst,
+    period: str = ALL,
+    segment: str = ALL,
+    state: str = ALL,
+    category: str = ALL,
 ) -> DataFrame:
-    """Investigate a question, and store each query with its evidence, the answer and the action."""
+    """Investigate a question within the dashboard's filters; store the steps, answer and action.
+
+    The filters narrow the wide order table and its figures. Each query's whole result is stored as
+    the table that ``evidence`` names, where later queries can read it. The analyst alone decides
+    when it has seen enough.
+    """
     catalog = Catalog(spark, source, warehouse)
     steps: list[Step] = []
-    with catalog.computed_once(REPORT):
-        while isinstance(move := analyst(question, tuple(steps)), Query):
-            if len(steps) == max_queries:
-                move = Conclusion(f"No answer after {max_queries} queries.", "Narrow the question.")
-                break
-            steps.append(_run(catalog, move))
+    with catalog.computed_once(REPORT) as report:
+        orders = slice_orders(report, chosen_slice(period, segment, state, category))
+        views = {REPORT: orders, FIGURES: group_figures(orders, {"chosen": Slice()})}
+        brief = Brief(question, adhoc.schemas(catalog) | {FIGURES: dict(views[FIGURES].dtypes)})
+        while isinstance(move := analyst(brief, tuple(steps)), Query):
+            steps.append(_run(catalog, move, views, f"investigation_evidence_{len(steps) + 1}"))
     entries = [
         {"kind": "question", "text": question},
         *map(_entry, steps),
-        {"kind": "answer", "text": move.answer},
+        {"kind": "answer", "text": move.insight},
         {"kind": "action", "text": move.action},
     ]
     numbered = ({"step_no": number, **entry} for number, entry in enumerate(entries, start=1))
-    columns = "step_no int, kind string, text string, statement string, evidence string"
+    columns = "step_no int, kind string, text string, statement string, evidence string, rows bigint"
     return catalog.store.overwrite("investigation", literal_rows(spark, numbered, columns))
 
 
-def _run(catalog: Catalog, query: Query) -> Step:
+def _run(catalog: Catalog, query: Query, views: Mapping[str, DataFrame], table: str) -> Step:
     """Run a query over the whole tables. The analyst sees its errors, and may try another."""
     try:
-        rows = adhoc.query(catalog, query.sql, query.parameters).take(ROWS_SHOWN + 1)
+        rows = adhoc.query(catalog, query.sql, query.parameters, views)
+        return Step(query, catalog.store.overwrite(table, rows), table)
     except PySparkException as error:
         return Step(query, error=str(error))
-    return Step(query, [row.asDict(True) for row in rows[:ROWS_SHOWN]], len(rows) > ROWS_SHOWN)
 
 
-def _entry(step: Step) -> dict[str, str]:
+def _entry(step: Step) -> dict[str, Scalar]:
     return {
         "kind": "query",
         "text": step.query.purpose,
         "statement": step.query.sql,
-        "evidence": step.error or json.dumps(step.rows, default=str),
+        "evidence": step.error or step.table,
+        "rows": None if step.error else step.rows.count(),
     }
 
 
-def _outliers(symptom: Symptom, chosen: Mapping[str, str]) -> Query:
-    """The groups that stand out most within the ``chosen`` values, by any other dimension."""
-    groups = as_rows(
-        {"dimension": literal(name), "value": f"string({name})"}
+def _outliers(symptom: Symptom) -> Query:
+    """Every group, by any of the dimensions, that stands out from each group one step wider."""
+    terms = ", ".join(
+        f"if(grouping({name}) = 0, {literal(f'{name} is ')} || nvl(string({name}), 'missing'), NULL)"
         for name in DIMENSIONS
-        if name not in chosen
     )
-    scope = " AND ".join([symptom.population, *(f"string({name}) = :{name}" for name in chosen)])
     sql = f"""
-        WITH scoped AS (
-            SELECT {symptom.condition} AS is_case, {groups} FROM {REPORT} WHERE {scope}
-        ), counted AS (
-            SELECT dimension, value, count(*) AS orders, count_if(is_case) AS cases
-            FROM scoped GROUP BY dimension, value
+        WITH counted AS (
+            SELECT array_compact(array({terms})) AS terms,
+                   count(*) AS orders, count_if({symptom.condition}) AS cases
+            FROM {REPORT} WHERE {symptom.population} GROUP BY CUBE ({", ".join(DIMENSIONS)})
         ), compared AS (
-            SELECT *, sum(cases) OVER whole / sum(orders) OVER whole AS usual_rate
-            FROM counted WINDOW whole AS (PARTITION BY dimension)
-        ), scored AS (
-            SELECT *, try_divide(
-                cases - orders * usual_rate, sqrt(orders * usual_rate * (1 - usual_rate))
-            ) AS surprise
-            FROM compared
+            SELECT own.terms, own.orders, own.cases, wider.cases / wider.orders AS usual_rate
+            FROM (SELECT *, explode(terms) AS term FROM counted WHERE cases >= {MIN_CASES}) own
+            JOIN counted wider ON wider.terms = array_remove(own.terms, own.term)
         )
-        SELECT * FROM scored
-        WHERE value IS NOT NULL AND cases >= {MIN_CASES} AND surprise >= {MIN_SURPRISE}
-        ORDER BY surprise DESC, dimension, value
-        LIMIT 3"""
-    within = "".join(f", {name} {value}" for name, value in chosen.items())
-    return Query(f"{symptom.label}{within}: which groups stand out?", sql, chosen)
+        SELECT array_join(terms, ' and ') AS place, size(terms) AS depth, orders, cases,
+               max(usual_rate) AS usual_rate,
+               min(zeroifnull(try_divide(
+                   cases - orders * usual_rate, sqrt(orders * usual_rate * (1 - usual_rate))
+               ))) AS surprise
+        FROM compared GROUP BY terms, orders, cases"""
+    standing_out = f"SELECT * FROM ({sql}) WHERE surprise >= {MIN_SURPRISE}"
+    return Query(f"{symptom.label}: which groups stand out?", standing_out)
+
+
+def _concentration(symptom: Symptom, step: Step) -> Advice:
+    worst = step.rows.orderBy(F.desc("surprise"), "place").first()
+    if worst is None:
+        return Advice(
+            f"{symptom.label} are spread evenly over states, categories, payment types and months.",
+            f"{symptom.remedy} for all orders alike.",
+        )
+    return Advice(
+        f"{symptom.label} are most concentrated where {worst.place}: {worst.cases:,} of "
+        f"{worst.orders:,} orders, or {worst.cases / worst.orders:.1%}, against "
+        f"{worst.usual_rate:.1%} among similar ones. The table {step.table} lists every group that "
+        f"stands out, {step.rows.count():,} in all.",
+        f"{symptom.remedy} where {worst.place}, and then for the other groups listed.",
+    )

@@ -13,11 +13,14 @@ from tillworks.operators.business import Slice, sliced_overviews
 from tillworks.operators.health import Threshold
 from tillworks.plans.adhoc import run_sql
 from tillworks.plans.agents import run_agent
+from tillworks.plans.answers import answer_all
 from tillworks.plans.archive import log_rejected_lines
 from tillworks.plans.catalog import REPORT, Catalog, open_table
 from tillworks.plans.learning import cluster_buyers
 from tillworks.plans.operations import DEFAULT_THRESHOLDS, Expectations, threshold_verdicts
+from tillworks.plans.outlet import run_outlet_batch
 
+YEAR_END_BATCH = datetime(2025, 1, 1, 6)
 YEAR_END = datetime(2025, 1, 1, 7)
 JANUARY_FILES_CHECKED = datetime(2025, 1, 29, 7)
 
@@ -37,6 +40,15 @@ SAVED_SLICES = {
     "quoted": Slice(primary_category="kids' toys"),
 }
 
+STANDING_QUESTIONS = (
+    "Why is retention low?",
+    "Which state pays off best?",
+    "What makes delivery fast?",
+    "Where do the biggest revenue opportunities lie?",
+    "What most threatens revenue growth?",
+    "Which category deserves more investment?",
+)
+
 FREIGHT_BURDEN_BY_CITY = f"""
     SELECT customer_state,
            customer_city,
@@ -74,6 +86,19 @@ def saved_overviews(spark: SparkSession, source: str, warehouse: str | None = No
     return sliced_overviews(open_table(REPORT, spark, source, warehouse), SAVED_SLICES)
 
 
+def saved_answers(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """The six standing questions, answered for all orders and for each of the saved slices."""
+    report = open_table(REPORT, spark, source, warehouse)
+    return answer_all(report, {"all": Slice(), **SAVED_SLICES}, STANDING_QUESTIONS)
+
+
+def year_end_outlet_batch(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
+    """The outlet's daily job on the morning after the year's close."""
+    return run_outlet_batch(spark, source, warehouse, YEAR_END_BATCH)
+
+
 def year_end_buyer_clusters(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
