@@ -42,10 +42,11 @@ def test_quality_scores_are_those_of_two_plain_gaussians(spark):
 
     rows = quality.statistics(pa.array(texts))
     classes = [rows[:200][good[:200] == label] for label in (False, True)]
-    moments = [quality.Moments(len(own), own.mean(axis=0), np.cov(own.T, ddof=0)) for own in classes]
+    moments = [quality.Moments(len(x), x.mean(axis=0), np.cov(x.T, ddof=0)) for x in classes]
     expected = quality.regularise(moments, quality.POOLING, quality.SHRINKAGE)
     for own, fitted, plain in zip(classes, model.classes, expected):
-        covariance, apart = np.linalg.inv(plain.whitener.T @ plain.whitener), rows - own.mean(axis=0)
+        covariance = np.linalg.inv(plain.whitener.T @ plain.whitener)
+        apart = rows - own.mean(axis=0)
         distances = (apart * np.linalg.solve(covariance, apart.T).T).sum(axis=1)
         density = np.log(len(own)) - (distances + np.linalg.slogdet(covariance)[1]) / 2
         assert fitted.log_density(rows) == pytest.approx(density)
@@ -125,7 +126,8 @@ def test_toxicity_without_labels_or_documents(spark):
     probes, no_labels = pa.array([laced(999, abuse), prose(999, 80)]), labels(spark, "toxic", [])
     unsupervised = toxicity.fit_toxicity(documents(spark, numbered(texts)), no_labels)
     assert (unsupervised.probabilities(probes) >= 0.5).tolist() == [True, False]
-    assert (toxicity.fit_toxicity(documents(spark, []), no_labels).probabilities(probes) < 0.5).all()
+    untrained = toxicity.fit_toxicity(documents(spark, []), no_labels)
+    assert (untrained.probabilities(probes) < 0.5).all()
 
 
 @pytest.mark.parametrize(

@@ -65,15 +65,18 @@ def test_exclusion_makes_the_next_byte_a_whole_distribution(method, context):
     grams = ppm._grams(pa.array([prose(1, 500), ""]), 4)[0].to_numpy()
     trie = ppm.grow_trie([], grams, np.ones(len(grams)), 4)
     choices = (int.from_bytes(context) << 8) + np.arange(256)
-    assert (10 ** ppm.log_probabilities(trie, choices, ppm.ESCAPES[method])).sum() == pytest.approx(1)
+    chances = 10 ** ppm.log_probabilities(trie, choices, ppm.ESCAPES[method])
+    assert chances.sum() == pytest.approx(1)
 
 
 def test_models_of_nothing(spark):
     nothing, docs = documents(spark, []), documents(spark, numbered(["some words", None]))
     model, counts = ppm.fit_ppm(nothing), unigram.count_tokens(nothing)
-    assert [r.bits_per_symbol for r in ppm.ppm_scores(docs, model).collect()] == pytest.approx([8, 8])
+    bits = [row.bits_per_symbol for row in ppm.ppm_scores(docs, model).collect()]
+    assert bits == pytest.approx([8, 8])
     assert ppm.ppm_scores(nothing, model).collect() == []
-    assert sorted(unigram.unigram_scores(docs, counts).collect()) == [(0, 3, 0, 0, 0), (1, 1, 0, 0, 0)]
+    base = unigram.unigram_scores(docs, counts)
+    assert sorted(base.collect()) == [(0, 3, 0, 0, 0), (1, 1, 0, 0, 0)]
 
 
 def test_the_sample_corpus_against_plain_word_counts(spark, tmp_path):

@@ -89,7 +89,8 @@ def test_cosine_links_and_components_are_those_of_all_pairs(spark):
     centres = rng.standard_normal((200, 64))
     chain = centres[1] + np.cumsum(0.2 * rng.standard_normal((15, 64)), axis=0)
     crowd = centres[0] + 0.22 * rng.standard_normal((120, 64))
-    points = np.vstack([crowd, centres, chain, [centres[0]] * 50, 1e-3 * centres[2:9], -centres[:5]])
+    copies = [centres[0]] * 50
+    points = np.vstack([crowd, centres, chain, copies, 1e-3 * centres[2:9], -centres[:5]])
     unit = spherical_filters._unit(points)
     expected = link_summary(range(len(points)), unit @ unit.T >= 0.95)
     rows = vectors(spark, numbered(points.tolist()))

@@ -6,7 +6,8 @@ from tillworks.llm import queries
 
 
 @pytest.mark.parametrize(
-    "query", [queries.benchmark_contamination, queries.embedding_duplicates, queries.text_duplicates]
+    "query",
+    [queries.benchmark_contamination, queries.embedding_duplicates, queries.text_duplicates],
 )
 def test_query_agrees_with_its_sql(spark, query):
     source = data_folder("sf0.01")

@@ -45,13 +45,14 @@ def test_hits_are_those_of_a_plain_search(spark, monkeypatch, broadcast_bytes):
     texts = [
         *ODD_TEXTS,
         *(babble(n) for n in range(0, 120, 3)),
-        *(" ".join(passage[:size]) + " pad" * pads for size, pads in ((12, 0), (13, 247), (13, 248))),
+        *(" ".join(passage[:n]) + " pad" * pads for n, pads in ((12, 0), (13, 247), (13, 248))),
         "A LONELY, nameless-item; the same id again",
         f"{prose(1, 30_000)} {'_'.join(passage[8:]).upper()}",
     ]
     rows = with_odd_ids(numbered(texts))
+    docs = documents(spark, rows)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        result = by_id(winnowing.find_contamination(documents(spark, rows), benchmark(spark, items)))
+        result = by_id(winnowing.find_contamination(docs, benchmark(spark, items)))
     for doc_id, text in rows:
         row = result[doc_id]
         hit = [at for start, length in row.spans for at in range(start, start + length)]
@@ -69,4 +70,5 @@ def test_only_contaminated_rows_are_removed(spark):
 def test_empty_tables(spark):
     clean = winnowing.find_contamination(documents(spark, [(1, ITEM)]), benchmark(spark, []))
     assert rows_of(clean, "n_words", "n_hit", "contaminated") == {(30, 0, False): 1}
-    assert winnowing.find_contamination(documents(spark, []), benchmark(spark, [(1, ITEM)])).isEmpty()
+    nothing = winnowing.find_contamination(documents(spark, []), benchmark(spark, [(1, ITEM)]))
+    assert nothing.isEmpty()

@@ -36,6 +36,7 @@ _EXPECTED_DEPTH = 6
 _UNIFORM = 0.9
 
 _DIGEST = "base64(unhex(sha2(text, 224)))"
+_EMBEDDED = "id long, digest string, bytes long, tokens array<int>"
 
 
 def jaccard_groups(
@@ -64,13 +65,14 @@ def jaccard_groups(
     verify = partial(_similar, threshold=threshold, shingle_words=shingle_words)
     with Scratch(docs.sparkSession) as scratch:
         save = scratch.save
-        sets = save(map_slices(texts, embed, "id long, digest string, bytes long, tokens array<int>"))
+        sets = save(map_slices(texts, embed, _EMBEDDED))
         nodes = save(collapse_copies(sets))
         distinct = sets.join(nodes.where("id = representative"), ["id", "digest"], "semi")
 
         leaves, runs, depth = [], 0, _EXPECTED_DEPTH
         while runs < (needed := runs_for(recall, threshold, depth)):
-            more, reached = _follow_paths(distinct, range(runs, needed), threshold, small_bucket, save)
+            new_runs = range(runs, needed)
+            more, reached = _follow_paths(distinct, new_runs, threshold, small_bucket, save)
             leaves, runs, depth = [*leaves, more], needed, max(depth, reached)
 
         payloads = texts.withColumnRenamed("text", "payload")
@@ -93,7 +95,7 @@ def remove_near_copies(docs: DataFrame, **options: float) -> DataFrame:
 
 
 def runs_for(recall: float, threshold: float, depth: int) -> int:
-    """How many runs find a pair at the threshold with probability ``recall``, ``depth`` splits down.
+    """How many runs of this ``depth`` find a pair at the threshold with probability ``recall``.
 
     The paths that a pair shares are a branching process. Its survival is computed for each number
     of tokens that the pair may have in common, since all runs draw on the same tokens.

@@ -46,11 +46,11 @@ class Bags:
         self.rows = row_numbers(words.bounds)
         self.density_per_hit = _WORDS_PER_HIT / (words.counts + _EXTRA_WORDS)
 
-    def terms(self, stem_bytes: Sequence[int] = STEM_BYTES) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    def terms(self, sizes: Collection[int] = STEM_BYTES) -> Iterator[tuple[pa.Array, np.ndarray]]:
         """For words and for each length of stem: the terms, and the distinct words they are of."""
         lengths = pc.binary_length(self.distinct).to_numpy()
         yield self.distinct, np.arange(len(lengths))
-        for size in stem_bytes:
+        for size in sizes:
             words = np.flatnonzero(lengths >= size)
             stems = pc.binary_slice(self.distinct.take(words), 0, size)
             yield pc.binary_join_element_wise(stems, STEM, b""), words

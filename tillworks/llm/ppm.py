@@ -99,9 +99,8 @@ def ppm_scores(
     def totals(logs: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
         return {"n_symbols": np.diff(bounds), "score": reduce_rows(np.add, logs, bounds)}
 
-    scores = score_by_counts(
-        docs, model.counts, _keys(order), answer, totals, "n_symbols long, score double", block_bytes
-    )
+    columns = "n_symbols long, score double"
+    scores = score_by_counts(docs, model.counts, _keys(order), answer, totals, columns, block_bytes)
     return scores.withColumn("bits_per_symbol", F.expr("-score * log2(10) / n_symbols"))
 
 
@@ -112,7 +111,9 @@ def grow_trie(top: list[Level], grams: np.ndarray, counts: np.ndarray, order: in
         own, places = np.unique(grams & _mask(depth), return_inverse=True)
         seen = np.bincount(places, weights=counts)
         bounds = np.append(run_starts(own >> 8), len(own))
-        shorter = levels[-1].counts[find(levels[-1].grams, own & _mask(depth - 1))] if depth else seen
+        shorter = seen
+        if depth:
+            shorter = levels[-1].counts[find(levels[-1].grams, own & _mask(depth - 1))]
         totals, in_parent = (reduce_rows(np.add, each, bounds) for each in (seen, shorter))
         levels.append(Level(own, seen, own[bounds[:-1]] >> 8, totals, np.diff(bounds), in_parent))
     return levels

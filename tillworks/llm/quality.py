@@ -118,7 +118,7 @@ class QualityModel:
     """The densities of junk and of prose, or just a ``prior`` if a class had no examples."""
 
     prior: float
-    classes: tuple[Gaussian, ...] = ()
+    classes: Sequence[Gaussian] = ()
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         if not self.classes:
@@ -162,7 +162,7 @@ def keep_prose(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FRO
     return docs.where(model.score(F.col("text")) >= keep_from)
 
 
-def regularise(classes: Sequence[Moments], pooling: float, shrinkage: float) -> tuple[Gaussian, ...]:
+def regularise(classes: Sequence[Moments], pooling: float, shrinkage: float) -> list[Gaussian]:
     """Shrink the covariances. The sphere is one in units of each statistic's overall spread."""
     counts = [each.count for each in classes]
     pooled = np.average([each.covariance for each in classes], axis=0, weights=counts)
@@ -174,7 +174,7 @@ def regularise(classes: Sequence[Moments], pooling: float, shrinkage: float) ->
         radius = shrinkage * np.mean(covariance.diagonal() / overall) + _RIDGE
         shrunk = (1 - shrinkage) * covariance + np.diag(radius * overall)
         densities.append(Gaussian.of(each.count, each.mean, shrunk))
-    return tuple(densities)
+    return densities
 
 
 def _class_moments(examples: DataFrame) -> Iterator[tuple[int, Moments]]:

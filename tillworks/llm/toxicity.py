@@ -34,7 +34,7 @@ _SAMPLED_ID_BYTES = 48
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``voters`` with their label model, and the classifier: its ``sources`` and ``weights``."""
+    """The ``voters`` with their label model, and the classifier's ``sources`` and ``weights``."""
 
     voters: Voters
     label_model: LabelModel
