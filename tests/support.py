@@ -69,10 +69,9 @@ def land(landing: Path, feed: str, file_name: str, *records: str) -> str:
 def database(source: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a source folder."""
     connection = duckdb.connect()
-    for name in SOURCE_TABLES:
-        path = Path(source) / f"{name}.parquet"
+    for path in Path(source).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

@@ -169,7 +169,8 @@ def test_a_month_is_compared_with_the_calendar_month_before(spark, small):
 def test_a_huge_basket_counts_without_being_paired(spark):
     huge = spark.range(200_000).selectExpr("'huge' AS order_id", "string(id) AS product_id")
     items = huge.union(spark.sql("VALUES ('small', '1'), ('small', '2')"))
-    assert opportunities.cross_sell_pairs(items, items, unsaved).collect() == [("1", "2", 2, 2, 2, 1)]
+    pairs = opportunities.cross_sell_pairs(items, items, unsaved)
+    assert pairs.collect() == [("1", "2", 2, 2, 2, 1)]
 
 
 def test_the_area_under_the_curve_tells_the_closest_scores_apart(spark):

@@ -154,7 +154,8 @@ def test_each_slice_gets_six_different_answers_from_its_own_figures(spark, built
     assert len(rows) == 30 and all(row.action for row in rows)
     for kpis in presets.saved_overviews(spark, *built(data)).where("panel = 'kpis'").collect():
         own = [row for row in rows if row.slice_name == kpis.slice_name]
-        assert {(row.total_orders, row.total_revenue) for row in own} == {(kpis.orders, kpis.revenue)}
+        figures = {(row.total_orders, row.total_revenue) for row in own}
+        assert figures == {(kpis.orders, kpis.revenue)}
         assert all(f"{kpis.orders} orders" in row.insight for row in own)
         assert len({row.insight for row in own}) == (6 if kpis.orders else 1)
 

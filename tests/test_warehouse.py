@@ -76,7 +76,8 @@ def test_an_upsert_replaces_earlier_rows_of_its_keys_only(spark, warehouse):
         ("upsert", "(2), (4)"),
     ]
     for number, (mode, keys) in enumerate(writes):
-        store.publish(store.draft("t", spark.sql(f"SELECT *, {number} AS n FROM VALUES {keys}")), mode)
+        rows = spark.sql(f"SELECT *, {number} AS n FROM VALUES {keys}")
+        store.publish(store.draft("t", rows), mode)
     assert rows_of(store.read("t")) == dict.fromkeys(
         [(3, 0), (None, 0), (1, 1), (1, 2), (2, 3), (4, 3)], 1
     )

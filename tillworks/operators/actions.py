@@ -12,7 +12,7 @@ from tillworks.operators.suites import report_rules
 # A meaning and an action by finding. The subject goes in at %1$s and the figure at %2$s.
 _WORDING = {
     "row_count": (
-        "The report has %2$s rows, outside the expected range, so a load may be missing or doubled.",
+        "The report has %2$s rows, outside its bounds, so a load may be missing or doubled.",
         "Compare the ingestion audit with the deliveries, and reset the row bounds if they agree.",
     ),
     "not_null": (

@@ -170,8 +170,8 @@ TOPICS = (
         r"",
         tuple(_GROUPS),
         "No standing analysis fits the question, so this is an overview: a delivered order is worth"
-        " {avg_order_value:.2f} on average, and returning buyers place {retention_rate}% of orders.",
-        "Start with {top_category.item}, the largest category, and ask about its delivery or buyers.",
+        " {avg_order_value:.2f} on average, and returning buyers place {retention_rate}%.",
+        "Start with {top_category.item}, the largest category, and ask about its buyers.",
     ),
 )
 

@@ -260,7 +260,8 @@ def with_accounts(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def buyer_segments(orders: DataFrame, cut_offs: CutOffs) -> DataFrame:
     """Each buyer's segment, from rows that hold all their orders."""
-    segment = customer_segment("count(DISTINCT order_id)", cut_offs.repeat_from, cut_offs.loyal_from)
+    order_count = "count(DISTINCT order_id)"
+    segment = customer_segment(order_count, cut_offs.repeat_from, cut_offs.loyal_from)
     return orders.where(f"{BUYER} IS NOT NULL").groupBy(BUYER).agg(*named(customer_segment=segment))
 
 
@@ -269,13 +270,14 @@ def report_rows(
 ) -> DataFrame:
     """The wide rows of orders that already have their account and their buyer's segment."""
     children = union_all([items.selectExpr("*", "true AS is_item"), payments])
+    largest_payment = f"{_LARGEST_PAYMENT} FILTER (WHERE is_item IS NULL)"
     baskets = children.groupBy("order_id").agg(
         *named(
             item_count="count(is_item)",
             **_ITEM_SUMS,
             product_id=f"({_DEAREST_ITEM} FILTER (WHERE is_item)).product_id",
             total_payment_value=_PAID,
-            primary_payment_type=f"({_LARGEST_PAYMENT} FILTER (WHERE is_item IS NULL)).payment_type",
+            primary_payment_type=f"({largest_payment}).payment_type",
         )
     )
     totalled = _with_baskets(orders, baskets, products).selectExpr("*", *_BASKET_COLUMNS)

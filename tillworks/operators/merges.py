@@ -35,7 +35,9 @@ def latest_records(records: DataFrame, key: str) -> DataFrame:
     )
 
 
-def with_change_kinds(after: DataFrame, before: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def with_change_kinds(
+    after: DataFrame, before: DataFrame, changes: DataFrame, key: str
+) -> DataFrame:
     """A merged table with each row's ``change_kind``: ``kept``, ``updated`` or ``inserted``."""
     stored_keys = _sharing(before.select(key), key, changes).selectExpr(key, "true AS was_stored")
     kinds = (
@@ -116,12 +118,12 @@ def _report_rows(order_ids: DataFrame, raw: RawTables, save: Save, cut_offs: Cut
     orders, items = save(orders), save(items)
     customers = staging.stg_market_customers(_sharing(raw[CUSTOMERS], "customer_id", orders))
     placed = marts.with_accounts(staging.stg_market_orders(orders), customers)
-    sold = staging.stg_market_products(_sharing(raw[PRODUCTS], "product_id", items), raw[TRANSLATION])
+    sold = _sharing(raw[PRODUCTS], "product_id", items)
     return marts.report_rows(
         placed.selectExpr("*", "string(NULL) AS customer_segment"),
         staging.stg_market_order_items(items),
         staging.stg_market_order_payments(payments),
-        marts.dim_market_products(sold),
+        marts.dim_market_products(staging.stg_market_products(sold, raw[TRANSLATION])),
         cut_offs,
     )
 

@@ -212,7 +212,7 @@ def _audit(batch: Sequence[LandedFile], lines: DataFrame) -> DataFrame:
 
 def _new_rows(lines: DataFrame, feed: str, mode: Mode) -> DataFrame:
     if mode == "upsert":
-        return merges.latest_records(records.typed_records(lines, feed), RAW_TABLES[feed].columns[0])
+        return merges.latest_records(records.typed_records(lines, feed), *RAW_TABLES[feed].key)
     return records.typed_rows(lines, feed)
 
 

@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.expressions import Scalar, is_in, literal
+from tillworks.functions.expressions import Scalar, is_in
 from tillworks.operators.advice import Advice, advise, group_figures, slice_facts, topic_of
 from tillworks.operators.business import Slice, slice_orders
 from tillworks.operators.frames import literal_rows
@@ -136,8 +136,8 @@ def agent_open_investigation(
         {"kind": "action", "text": move.action},
     ]
     numbered = ({"step_no": number, **entry} for number, entry in enumerate(entries, start=1))
-    columns = "step_no int, kind string, text string, statement string, evidence string, rows bigint"
-    return catalog.store.overwrite("investigation", literal_rows(spark, numbered, columns))
+    ddl = "step_no int, kind string, text string, statement string, evidence string, rows bigint"
+    return catalog.store.overwrite("investigation", literal_rows(spark, numbered, ddl))
 
 
 def _run(catalog: Catalog, query: Query, views: Mapping[str, DataFrame], table: str) -> Step:
@@ -162,7 +162,7 @@ def _entry(step: Step) -> dict[str, Scalar]:
 def _outliers(symptom: Symptom) -> Query:
     """Every group, by any of the dimensions, that stands out from each group one step wider."""
     terms = ", ".join(
-        f"if(grouping({name}) = 0, {literal(f'{name} is ')} || nvl(string({name}), 'missing'), NULL)"
+        f"if(grouping({name}) = 0, '{name} is ' || nvl(string({name}), 'missing'), NULL)"
         for name in DIMENSIONS
     )
     sql = f"""

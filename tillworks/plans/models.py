@@ -56,7 +56,8 @@ def draft_models(store: Warehouse, names: Collection[str]) -> dict[str, Draft]:
         rows = model.apply(inputs, scratch.save)
         if name not in names:
             return scratch.save(rows)
-        drafts[name] = draft_model(store, name, rows, {t: versions[t] for t in raw_inputs(name)}, {})
+        own_versions = {table: versions[table] for table in raw_inputs(name)}
+        drafts[name] = draft_model(store, name, rows, own_versions, {})
         return drafts[name].rows
 
     def start(name: str) -> None:

@@ -160,7 +160,7 @@ class Warehouse:
         return int(live[-1].number) - overwritten if live else 0
 
     def unused_folders(self, table: str) -> list[str]:
-        """Replaced or merged writes and unpublished drafts; they can expire once no job uses them."""
+        """Replaced or merged writes and unpublished drafts; they can expire once unused."""
         used = {marker.write_id for marker in self._live_markers(table)}
         names = StoragePath(self.spark, f"{self.root}/{table}").names("[0-9a-f]*")
         return [self._folder(table, name) for name in names if name not in used]
