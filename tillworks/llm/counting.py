@@ -20,8 +20,8 @@ from tillworks.llm.arrays import bounds_of, run_starts, to_lists
 from tillworks.llm.runtime import id_and_text, share_count, ship_package, sliced
 from tillworks.sources.storage import stored
 
-BLOCK_BYTES = 32 << 20
-KEYS_PER_SHARD = 1_000_000
+BLOCK_BYTES = 16 << 20
+KEYS_PER_SHARD = 500_000
 # So many blocks share one copy of the counts, which bounds the questions that any task gets.
 BLOCKS_PER_COPY = 1024
 _SLICE_BYTES = 2 << 20
