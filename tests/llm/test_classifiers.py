@@ -65,11 +65,14 @@ def test_statistics_do_not_depend_on_the_other_texts():
     assert np.isfinite(together).all() and np.array_equal(together, alone)
 
 
-@pytest.mark.parametrize(("marks", "score"), [([], 1 / 2), ([1, 1], 3 / 4), ([1, 0], 1)])
+@pytest.mark.parametrize(
+    ("marks", "score"), [([], 1 / 2), ([1, 1], 3 / 4), ([0, 0], 1 / 4), ([1, 0], 1)]
+)
 def test_quality_from_too_few_examples(spark, marks, score):
     docs = documents(spark, numbered([prose(1, 90), junk(1)][: len(marks)]))
     model = quality.fit_quality(docs, labels(spark, "quality", numbered(marks)))
     assert model.probabilities(pa.array([prose(1, 90)])) == pytest.approx([score])
+    assert quality.keep_prose(docs, model).count() == len(marks) - (len(set(marks)) == 2)
 
 
 def test_the_label_model_recovers_accuracies_and_an_echo_without_any_labels():
@@ -120,6 +123,13 @@ def test_toxicity_learns_slang_from_labels_and_more_from_unlabelled_texts(spark)
     assert model.accuracies()["learned_1"] > 0.9
 
 
+def test_ordinary_words_are_not_learned_when_most_texts_are_toxic(spark):
+    texts = [laced(n, ["zorbag"]) if n % 3 else prose(n, 130) for n in range(300)]
+    marks = labels(spark, "toxic", [(n, int(n % 3 > 0)) for n in range(300)])
+    model = toxicity.fit_toxicity(documents(spark, numbered(texts)), marks)
+    assert set(model.sources.terms) - set(Voters().terms) == {b"zorbag"}
+
+
 def test_toxicity_without_labels_or_documents(spark):
     abuse = ["idiot", "loser", "scum", "shut up"]
     texts = [laced(n, abuse) if n % 6 == 0 else prose(n, 80) for n in range(120)]

@@ -60,3 +60,10 @@ def test_ties_are_placed_alike_however_the_rows_are_partitioned(spark, vocabular
 
 def test_no_documents_make_no_pieces(spark, vocabulary):
     assert packing.pack_documents(documents(spark, []), vocabulary).collect() == []
+
+
+def test_broken_utf8_is_read_as_the_replacement_character(spark, vocabulary, plain_ids):
+    # A made-up corrupted text.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    (piece,) = packing.cut_pieces(docs, vocabulary).collect()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == plain_ids("a\ufffdb")

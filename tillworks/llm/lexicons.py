@@ -5,6 +5,7 @@ is dense in marked documents that the terms learned so far do not explain, and r
 So the chance vocabulary of a much-copied document is not mistaken for the reason it was marked.
 """
 
+import math
 from collections.abc import Collection, Iterator, Sequence
 from functools import partial
 
@@ -24,7 +25,7 @@ STEM = b"*"
 STEM_BYTES = (4, 5, 6, 7)
 MAX_CANDIDATES = 4000
 MIN_DOCUMENTS = 3
-# In units of one wholly explained document.
+# In wholly explained documents, if a tenth of all are marked.
 MIN_GAIN = 0.6
 
 # One hit in this many words has a density of 1. A text is taken to be somewhat longer than it is.
@@ -33,6 +34,8 @@ _WORDS_PER_HIT, _EXTRA_WORDS = 150, 50
 _STEM_DISCOUNT = 0.5
 # A stray hit seldom condemns a text by itself, so it costs only a part of its density.
 _STRAY_COST = 0.4
+# However many texts are marked, a term must be this many times denser in them than in the rest.
+_MIN_LIFT = 3
 
 
 class Bags:
@@ -67,24 +70,24 @@ class Bags:
 
 
 def learn_lexicon(
-    examples: DataFrame, known: Collection[bytes] = (), trust: float = 1.0
+    examples: DataFrame, known: Collection[bytes] = (), min_gain: float = MIN_GAIN
 ) -> list[bytes]:
     """The terms that explain ``target``, from 0 to 1, of a bounded sample of ``text``; best first.
 
-    Terms that overlap ``known`` ones are passed over. A marked text counts as ``trust`` of one.
+    Terms that overlap ``known`` ones are passed over, as are those below ``min_gain``.
     Spark counts all terms and keeps the ``MAX_CANDIDATES`` most one-sided ones. Only their
     densities in the marked documents are collected, for the greedy choice.
     """
+    marked, texts = examples.selectExpr("round(zeroifnull(sum(target)), 6)", "count(*)").first()
+    share = (marked + 1) / (texts + 2)
+    # The more texts are marked, the more of them a term can be confined to by chance.
+    min_gain /= -math.log10(share)
     masses = map_slices(examples, _term_masses, "term binary, marked double, unmarked double")
     candidates = (
         masses.groupBy("term")
-        .agg(
-            *named(
-                gain=f"round({trust} * sum(marked), 6)",
-                cost=f"round({_STRAY_COST} * sum(unmarked), 6)",
-            )
-        )
-        .where(f"gain - cost > {MIN_GAIN}")
+        .agg(*named(gain="round(sum(marked), 6)", cost=f"round({_STRAY_COST} * sum(unmarked), 6)"))
+        .where(f"gain - cost > {min_gain}")
+        .where(f"gain / {share} >= {_MIN_LIFT / _STRAY_COST} * cost / {1 - share}")
         .orderBy(F.expr("cost - gain"), "term")
         .limit(MAX_CANDIDATES)
         .collect()
@@ -92,12 +95,12 @@ def learn_lexicon(
     candidates = [row for row in candidates if not any(_overlap(row.term, old) for old in known)]
     terms, costs = [row.term for row in candidates], np.array([row.cost for row in candidates])
     densities = map_slices(
-        examples.where("target >= 0.5").withColumn("target", F.col("target") * trust),
+        examples.where("target >= 0.5"),
         partial(_densities, terms=terms),
         "doc_id long, target double, term long, density double",
     )
     ordered = densities.toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
-    return _choose(terms, costs, *(column.to_numpy() for column in ordered))
+    return _choose(terms, costs, min_gain, *(column.to_numpy() for column in ordered))
 
 
 def _term_masses(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -129,6 +132,7 @@ def _densities(batch: pa.RecordBatch, terms: Sequence[bytes]) -> pa.RecordBatch:
 def _choose(
     terms: Sequence[bytes],
     costs: np.ndarray,
+    min_gain: float,
     doc_id: np.ndarray,
     target: np.ndarray,
     term: np.ndarray,
@@ -144,7 +148,7 @@ def _choose(
         gains = np.bincount(term, target * unexplained[document] * explains, len(terms))
         gains = np.where(is_open, worth * gains - costs, 0)
         best = gains.argmax()
-        if gains[best] < MIN_GAIN:
+        if gains[best] < min_gain:
             break
         chosen.append(terms[best])
         unexplained[document[term == best]] *= 1 - explains[term == best]

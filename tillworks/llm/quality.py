@@ -158,8 +158,11 @@ def fit_quality(
 
 
 def keep_prose(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
-    """The rows of ``docs``, unchanged, that score at least ``keep_from``."""
-    return docs.where(model.score(F.col("text")) >= keep_from)
+    """The rows of ``docs``, unchanged, that score at least ``keep_from``.
+
+    A model that lacked examples of a class cannot tell texts apart, and keeps them all.
+    """
+    return docs.where(model.score(F.col("text")) >= keep_from) if model.classes else docs
 
 
 def regularise(classes: Sequence[Moments], pooling: float, shrinkage: float) -> list[Gaussian]:

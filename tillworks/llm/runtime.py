@@ -41,8 +41,9 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, with an empty text for a null one."""
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
+    """Just ``doc_id`` and ``text``, with an empty text for null and U+FFFD for broken UTF-8."""
+    text = "make_valid_utf8(coalesce(text, ''))"
+    return docs.selectExpr("bigint(doc_id) AS doc_id", f"{text} AS text")
 
 
 def share_count(docs: DataFrame, max_bytes: int) -> int:

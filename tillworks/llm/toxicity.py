@@ -25,7 +25,7 @@ from tillworks.sources.storage import Scratch
 SAMPLE_DOCUMENTS = 20_000
 LEARNED_VOTERS = 4
 # Known terms already explain the posterior labels, so a further term needs far more evidence.
-INFERRED_TRUST = 0.1
+MIN_INFERRED_GAIN = 2.5
 PENALTY = 0.1
 REJECT_FROM = 0.5
 
@@ -67,7 +67,7 @@ def fit_toxicity(
     never chosen, and a repeated id is chosen once. Without labels the fixed voters decide alone,
     and a model of no documents calls nothing toxic.
     """
-    docs = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
+    docs = id_and_text(docs)
     with Scratch(docs.sparkSession) as scratch:
         known = scratch.save(known_labels(labels, "toxic").join(docs, "doc_id", "semi"))
         seeds = _sample(docs, known, sample_documents)
@@ -83,7 +83,7 @@ def fit_toxicity(
         ids = docs.select("doc_id").distinct().join(known, "doc_id", "left")
         target = F.coalesce("label", text_function(posterior, "double", F.col("text")))
         examples = scratch.save(_sample(docs, ids, sample_documents).withColumn("target", target))
-        inferred = learn_lexicon(examples, known=voters.terms, trust=INFERRED_TRUST)
+        inferred = learn_lexicon(examples, known=voters.terms, min_gain=MIN_INFERRED_GAIN)
         sources = voters.with_lexicons(inferred=inferred)
         return ToxicityModel(voters, label_model, sources, _fit_classifier(examples, sources))
 
