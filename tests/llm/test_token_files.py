@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, numbered, prose, with_odd_ids
+from tests.support import configured
 from tillworks.llm import pfor
 from tillworks.llm.token_files import TokenFile, file_bytes, read_token_files, write_token_files
 
@@ -45,9 +46,9 @@ def test_a_corpus_round_trips_in_id_order(spark, vocabulary, plain_ids, tmp_path
     rows = with_odd_ids(numbered([*(prose(n, n) for n in range(150)), *ODD_TEXTS], first=-20))
     rows.append((3, "another text under a used id"))
     folder = str(tmp_path / "with space")
-    manifest = write_token_files(
-        documents(spark, rows), vocabulary, folder, file_text_bytes=9000, range_bytes=200_000
-    )
+    docs = documents(spark, rows)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        manifest = write_token_files(docs, vocabulary, folder, file_text_bytes=9000)
     assert manifest.count() == len(list(tmp_path.rglob("*.pfor"))) > 8
     # A made-up torn file, as a lost executor would leave it.
     (tmp_path / "with space" / "tokens" / "00000000-000000000000-lost.pfor").write_bytes(b"TWPF")

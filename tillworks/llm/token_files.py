@@ -24,13 +24,11 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import pfor
 from tillworks.llm.arrays import bounds_of, run_starts, to_binary
-from tillworks.llm.runtime import id_and_text, share_count, ship_package, sliced
+from tillworks.llm.runtime import id_and_text, ship_package, sliced
 from tillworks.llm.tokens import ID_TYPE, TOKEN_SLICE_BYTES, Vocabulary
 from tillworks.sources.storage import Scratch, StoragePath
 
 MAGIC = b"TWPFOR01"
-# The text that one task sorts and encodes.
-RANGE_BYTES = 32 << 20
 _IDS_PER_READ = 1 << 19
 
 _HEADER = np.dtype([("magic", "S8"), ("documents", "<i8"), ("blocks", "<i8")])
@@ -78,7 +76,6 @@ def write_token_files(
     folder: str,
     percentile: float = pfor.PERCENTILE,
     file_text_bytes: int = TOKEN_SLICE_BYTES,
-    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Write all documents in ascending ``doc_id`` order, and return the manifest.
 
@@ -115,7 +112,7 @@ def write_token_files(
 
     ordered = (
         id_and_text(docs)
-        .repartitionByRange(share_count(docs, range_bytes), "doc_id")
+        .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
         .withColumn("range", F.spark_partition_id())
     )
@@ -137,8 +134,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield from _documents(TokenFile(source), entry["start"])
 
     manifest = spark.read.parquet(f"{folder}/manifest")
-    files, size = manifest.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)").first()
-    tasks = max(1, size // RANGE_BYTES, min(files, spark.sparkContext.defaultParallelism))
+    # A manifest row is tiny beside its file, so the reading tasks must not be merged by size.
+    tasks = min(manifest.count() or 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (
         manifest.select("file", "start")
         .repartition(tasks)
