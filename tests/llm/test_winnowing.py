@@ -72,3 +72,9 @@ def test_empty_tables(spark):
     assert rows_of(clean, "n_words", "n_hit", "contaminated") == {(30, 0, False): 1}
     nothing = winnowing.find_contamination(documents(spark, []), benchmark(spark, [(1, ITEM)]))
     assert nothing.isEmpty()
+
+
+def test_a_long_text_that_is_hit_all_over(spark):
+    docs = documents(spark, [(1, "pad lonely " * 100_000)])
+    row = winnowing.find_contamination(docs, benchmark(spark, [(1, "Lonely")])).first()
+    assert (row.n_words, row.n_hit, len(row.spans)) == (200_000, 100_000, 100_000)

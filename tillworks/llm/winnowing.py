@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.expressions import literal, named
+from tillworks.functions.expressions import as_rows, literal, named
 from tillworks.llm.runtime import broadcast_if_small
 from tillworks.operators.joins import lookup
 from tillworks.sources.storage import Scratch, stored
@@ -32,10 +32,11 @@ _KEY_BYTES = 48
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Each ``item_id`` with the ``words`` of each of its windows; a shorter item is one window."""
+    last_start = f"greatest(size(words) - {window_words - 1}, 1)"
     return (
         benchmark.selectExpr("string(item_id) AS item_id", f"{_WORDS} AS words")
         .where("size(words) > 0")
-        .selectExpr("*", f"explode(sequence(1, greatest(size(words) - {window_words - 1}, 1))) AS i")
+        .selectExpr("*", f"explode(sequence(1, {last_start})) AS i")
         .selectExpr("item_id", f"slice(words, i, {window_words}) AS words")
         .distinct()
     )
@@ -71,7 +72,7 @@ def find_contamination(
         suspects = screened.where("size(hits) > 0").select("document", "hits")
         hits = suspects.agg(F.sum(F.size("hits"))).first()[0] or 0
         suspects = keyed.join(broadcast_if_small(suspects, hits * 3 * _KEY_BYTES), "document")
-        found = _extend(suspects, spans, gram_words).join(windows, "words")
+        found = _extend(suspects).join(windows, "words")
         return stored(_summarise(screened, found, words_per_hit), "contamination")
 
 
@@ -103,35 +104,33 @@ def _guaranteed_spans(lengths: Sequence[int], window_words: int) -> list[int]:
     return [*spans, window_words]
 
 
-def _gram_hashes(words: str, size: int) -> str:
-    """The hash of each run of ``size`` words."""
-    starts = f"slice({words}, 1, greatest(size({words}) - {size - 1}, 0))"
-    members = ", ".join(f"{words}[i + {place}]" for place in range(size))
-    return f"transform({starts}, (_, i) -> xxhash64({members}))"
+def _fold_runs(rows: DataFrame, column: str, size: int, combine: str) -> DataFrame:
+    """Replace each element of an array by the fold of the run of ``size`` that it begins.
 
-
-def _minima(words: str, span: int, gram_words: int) -> str:
-    """The least gram hash in each run of ``span`` words."""
-    size = min(gram_words, span)
-    grams = span - size + 1
-    starts = f"slice(hashes, 1, greatest(size(hashes) - {grams - 1}, 0))"
-    sliding = f"transform({starts}, (_, i) -> array_min(slice(hashes, i + 1, {grams})))"
-    # The outer lambda gives the hashes a name, so that they are computed once.
-    return f"transform(array({_gram_hashes(words, size)}), hashes -> {sliding})[0]"
+    Two runs that touch or overlap make one of up to twice the length, so this takes log2(size)
+    passes. The last ``size - 1`` results are of incomplete runs.
+    """
+    covered = 1
+    while covered < size:
+        step = min(covered, size - covered)
+        later = f"slice({column}, {step + 1}, size({column}))"
+        rows = rows.withColumn(column, F.expr(f"zip_with({column}, {later}, {combine})"))
+        covered += step
+    return rows
 
 
 def _winnowed(docs: DataFrame, spans: Sequence[int], gram_words: int) -> DataFrame:
-    """One row per document and ``span``, with its ``words`` and their ``minima``."""
-    schemes = ", ".join(
-        f"struct({span} AS span, {_minima('word_hashes', span, gram_words)} AS minima)"
-        for span in spans
-    )
-    return (
-        docs.withColumn("words", F.expr(_WORDS))
-        .withColumn("word_hashes", F.expr("transform(words, word -> xxhash64(word))"))
-        .selectExpr("*", "size(words) AS n_words")
-        .selectExpr("*", f"inline(array({schemes}))")
-    )
+    """One row per document and ``span``: its ``words``, and the least gram hash of each span."""
+    rows = docs.withColumn("words", F.expr(_WORDS)).withColumn("n_words", F.size("words"))
+    schemes = []
+    for span in spans:
+        column, size = f"hashes_{span}", min(gram_words, span)
+        rows = rows.withColumn(column, F.expr("transform(words, word -> xxhash64(word))"))
+        rows = _fold_runs(rows, column, size, "(a, b) -> xxhash64(a, b)")
+        rows = _fold_runs(rows, column, span - size + 1, "(a, b) -> if(b < a, b, a)")
+        complete = f"slice({column}, 1, greatest(n_words - {span - 1}, 0))"
+        schemes.append({"span": literal(span), "minima": complete})
+    return rows.selectExpr("*", as_rows(schemes))
 
 
 def _test_fingerprints(windows: DataFrame, spans: Sequence[int], gram_words: int) -> DataFrame:
@@ -148,61 +147,53 @@ def _test_fingerprints(windows: DataFrame, spans: Sequence[int], gram_words: int
 def _join_fingerprints(
     docs: DataFrame, tests: DataFrame, spans: Sequence[int], gram_words: int
 ) -> DataFrame:
-    """Every ``document`` with ``n_words`` and its ``hits`` among the test fingerprints."""
-    selected = "filter(minima, (least, i) -> i = 0 OR least <> minima[i - 1])"
-    hit = "if(lengths IS NULL, NULL, struct(span, fingerprint, lengths))"
+    """Every ``document`` with ``n_words`` and its ``hits`` among the test fingerprints.
+
+    Neighbouring spans mostly have the same least hash. It is kept once, with the ``first`` and the
+    ``last`` of the words at which those spans begin.
+    """
+    changes = "transform(minima, (least, i) -> if(least = get(minima, i - 1), NULL, i))"
+    last = "coalesce(get(firsts, n + 1), size(minima)) - 1"
+    fingerprints = f"transform(firsts, (i, n) -> struct(minima[i], i, {last}))"
     return (
         _winnowed(docs, spans, gram_words)
-        .selectExpr(
-            "document", "n_words", "span", f"posexplode_outer({selected}) AS (place, fingerprint)"
-        )
+        .withColumn("firsts", F.expr(f"array_compact({changes})"))
+        .selectExpr("*", f"inline_outer({fingerprints}) AS (fingerprint, first, last)")
         .join(tests, ["span", "fingerprint"], "left")
-        .where("lengths IS NOT NULL OR coalesce(place, 0) = 0")
+        .where("lengths IS NOT NULL OR coalesce(first, 0) = 0")
         .groupBy("document", "n_words")
-        .agg(*named(hits=f"collect_set({hit})"))
+        .agg(*named(hits="collect_set(if(lengths IS NULL, NULL, struct(first, last, lengths)))"))
     )
 
 
-def _extend(suspects: DataFrame, spans: Sequence[int], gram_words: int) -> DataFrame:
-    """The ``start`` and ``words`` of every window whose fingerprint is one of the ``hits``."""
-    lengths = "filter(hits, hit -> hit.span = span AND hit.fingerprint = least).lengths"
-    windows = (
-        f"transform(flatten({lengths}), n -> struct(i AS start, slice(words, i + 1, n) AS words))"
-    )
-    at_hits = f"transform(minima, (least, i) -> if(array_contains(wanted, least), {windows}, array()))"
-    named_once = f"transform(array(hits.fingerprint), wanted -> flatten({at_hits}))[0]"
-    return _winnowed(suspects, spans, gram_words).selectExpr("document", f"inline({named_once})")
+def _extend(suspects: DataFrame) -> DataFrame:
+    """The ``start`` and ``words`` of every window that begins within one of the ``hits``."""
+    from_word = "transform(hit.lengths, n -> struct(i AS start, slice(words, i + 1, n) AS words))"
+    of_hit = f"flatten(transform(sequence(hit.first, hit.last), i -> {from_word}))"
+    windows = f"inline(flatten(transform(hits, hit -> {of_hit})))"
+    return suspects.withColumn("words", F.expr(_WORDS)).selectExpr("document", windows)
 
 
 def _summarise(screened: DataFrame, found: DataFrame, words_per_hit: int) -> DataFrame:
     """Merge each document's occurrences into spans, and judge it."""
-    last = "element_at(merged, -1)"
-    grown = f"struct({last}.start AS start, greatest({last}.stop, next.stop) AS stop)"
-    merge = f"""aggregate(occurrences, slice(occurrences, 1, 1), (merged, next) ->
-        if(next.start > {last}.stop, array_append(merged, next),
-           array_append(slice(merged, 1, size(merged) - 1), {grown})))"""
-    hit = (
-        found.groupBy("document")
-        .agg(
-            *named(
-                occurrences="sort_array(collect_set(struct(start, start + size(words) AS stop)))",
-                item_ids="sort_array(collect_set(item_id))",
-            )
-        )
-        .withColumn("occurrences", F.col("occurrences").cast("array<struct<start:int,stop:int>>"))
-        .selectExpr(
-            "document",
-            "item_ids",
-            f"transform({merge}, s -> struct(s.start AS start, s.stop - s.start AS length)) AS spans",
+    occurrences = "collect_set(sequence(start, start + size(words) - 1))"
+    covered = found.groupBy("document").agg(
+        *named(
+            hit=f"sort_array(array_distinct(flatten({occurrences})))",
+            item_ids="sort_array(collect_set(item_id))",
         )
     )
+    starts, ends = (
+        f"filter(hit, (word, i) -> NOT get(hit, i + {side}) <=> word + {side})" for side in (-1, 1)
+    )
+    spans = f"zip_with({starts}, {ends}, (a, b) -> struct(a AS start, b - a + 1 AS length))"
     return (
-        screened.join(hit, "document", "left")
+        screened.join(covered, "document", "left")
         .selectExpr(
             "document.*",
             "bigint(n_words) AS n_words",
-            "coalesce(aggregate(spans, 0L, (total, s) -> total + s.length), 0) AS n_hit",
-            "coalesce(spans, array()) AS spans",
+            "bigint(coalesce(array_size(hit), 0)) AS n_hit",
+            f"coalesce({spans}, array()) AS spans",
             "coalesce(item_ids, array()) AS item_ids",
         )
         .withColumn("contaminated", F.expr(f"n_hit > 0 AND {words_per_hit} * n_hit >= n_words"))
