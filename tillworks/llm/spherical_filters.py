@@ -28,7 +28,7 @@ RECALL = 0.999
 FILTERS_PER_VECTOR = 1024
 MAX_CODEWORDS = 1024
 # The share of random vectors that pass at least one filter of a code, which fixes the cap.
-PASSING_SHARE = 0.7
+PASSING_SHARE = 0.4
 
 _MIN_COORDINATES = 64
 _TRIAL_PAIRS = 4000
