@@ -25,10 +25,14 @@ def days_between(start: str, end: str) -> str:
     return f"datediff(CAST({end} AS DATE), CAST({start} AS DATE))"
 
 
+def exact_seconds_between(start: str, end: str) -> str:
+    """Seconds from ``start`` to ``end`` as a decimal."""
+    return f"CAST(CAST({end} - {start} AS INTERVAL SECOND) AS DECIMAL(20,6))"
+
+
 def seconds_between(start: str, end: str) -> str:
     """Whole seconds from ``start`` to ``end``, rounded down."""
-    seconds = f"CAST(CAST({end} - {start} AS INTERVAL SECOND) AS DECIMAL(20,6))"
-    return f"CAST(floor({seconds}) AS BIGINT)"
+    return f"CAST(floor({exact_seconds_between(start, end)}) AS BIGINT)"
 
 
 def month_label(year: str, month: str) -> str:

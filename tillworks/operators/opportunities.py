@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tillworks.functions.dates import exact_seconds_between
 from tillworks.functions.expressions import as_rows, choose, literal, named
 from tillworks.functions.numbers import money
 from tillworks.operators.frames import Save, breakdowns
@@ -84,10 +85,12 @@ def delivery_stage_times(report: DataFrame, items: DataFrame, sellers: DataFrame
     )
     senders = lookup(deadlines, sellers.select("seller_id", "seller_state"), "seller_id")
     timed = " AND ".join(f"{start} <= {end}" for start, end in _STAGES.values())
-    hours = {
-        name: f"avg(timestampdiff(MICROSECOND, {start}, {end}) / 3.6e9) FILTER (WHERE {timed})"
-        for name, (start, end) in _STAGES.items()
-    }
+
+    def mean_hours(start: str, end: str) -> str:
+        seconds = f"sum({exact_seconds_between(start, end)}) FILTER (WHERE {timed})"
+        return f"double({seconds}) / count_if({timed}) / 3600"
+
+    hours = {name: mean_hours(*times) for name, times in _STAGES.items()}
     return (
         lookup(report.where("is_delivered"), senders, "order_id", "inner")
         .groupBy("seller_state", "customer_state")
