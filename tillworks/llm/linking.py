@@ -20,7 +20,7 @@ from tillworks.operators.identity import connected_components
 from tillworks.operators.joins import lookup
 
 # A larger cell is cut into chunks of this size, and each pair of chunks is a tile of its own.
-CHUNK_ROWS = 1024
+CHUNK_ROWS = 256
 CHUNK_BYTES = 4 << 20
 _MATRIX_CELLS = 1 << 22
 
@@ -104,7 +104,7 @@ def _tiles(
     """
     shared = members.groupBy("bucket").agg(*named(cell="min(id)", last="max(id)"))
     cells = lookup(members, shared.where("cell < last"), "bucket", "inner")
-    cells = save(cells.select("id", "cell").distinct().join(nodes, "id"))
+    cells = save(_merge_overlapping(save(cells.select("id", "cell").distinct())).join(nodes, "id"))
     chunks = f"ceil(greatest(count(*) / {chunk_rows}, sum(bytes) / {CHUNK_BYTES}))"
     sizes = cells.groupBy("cell").agg(*named(chunks=f"least({chunks}, count(*))"))
     return (
@@ -120,6 +120,22 @@ def _tiles(
     )
 
 
+def _merge_overlapping(cells: DataFrame) -> DataFrame:
+    """Merge a cell into the one that is the first of most of its members.
+
+    A crowd of near copies thus ends up in a single cell, while chance neighbours stay apart.
+    """
+    homes = cells.groupBy("id").agg(*named(home="min(cell)"))
+    moves = (
+        cells.join(homes, "id")
+        .groupBy("cell", "home")
+        .agg(*named(members="count(*)"))
+        .groupBy("cell")
+        .agg(*named(merged="if(2 * max(members) > sum(members), max_by(home, members), cell)"))
+    )
+    return lookup(cells, moves, "cell", "inner").selectExpr("id", "merged AS cell").distinct()
+
+
 def _link_tile(tile: pa.Table, verify: Verify) -> pa.Table:
     """The members with links in this tile: how many ``links``, and their smallest ``root``."""
     cell, first, second = (tile[name][0].as_py() for name in ("cell", "first", "second"))
