@@ -17,8 +17,8 @@ from tillworks.llm.arrays import bounds_of, from_lists
 # Wherever ids are stored as bytes, they are little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 # Large slices hold more repeats of a word, and so ask less of the cache.
-TOKEN_SLICE_BYTES = 8 << 20
-CACHED_WORDS = 2_000_000
+TOKEN_SLICE_BYTES = 4 << 20
+CACHED_WORDS = 1_250_000
 
 _ID_LISTS = pa.list_(pa.uint32())
 # Steps that neither keep white space nor look across it, as a tokenizer file spells them.
@@ -55,6 +55,8 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their bounds. Null is empty."""
         ids, bounds = _encoder(self.definition).encode(texts.fill_null(""))
+        # The cache was just copied, and Arrow would hold on to the old copy's memory.
+        pa.default_memory_pool().release_unused()
         ended = np.insert(ids, bounds[1:], self.end_id).astype(ID_TYPE, copy=False)
         return ended, bounds + np.arange(len(bounds))
 
