@@ -9,7 +9,7 @@ from tillworks.llm import tokens
 from tillworks.llm.runtime import slices
 from tillworks.llm.words import AT_PUNCTUATION, AT_SPACES, Words
 
-TEXTS = st.lists(st.none() | st.text("aAbé́'sΣ.1 \t\n\x00\x1c ", max_size=40), min_size=1)
+TEXTS = st.lists(st.none() | st.text("aAbé́'sΣ.,(<1 \t\n\x00\x1c ", max_size=40), min_size=1)
 
 
 def ragged(values, bounds) -> list[list]:
@@ -43,7 +43,7 @@ def test_slices_cover_all_rows_and_stay_small():
     assert not list(slices(texts[:0]))
 
 
-@settings(deadline=None)
+@settings(deadline=None, max_examples=500)
 @given(TEXTS | st.lists(st.text(), min_size=1))
 def test_cached_ids_are_the_librarys(vocabulary, plain_ids, texts):
     assert ragged(*vocabulary.encode(pa.array(texts, pa.string()))) == list(map(plain_ids, texts))

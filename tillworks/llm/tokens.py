@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched
@@ -12,7 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillworks.llm.arrays import bounds_of, from_lists
+from tillworks.llm.arrays import bounds_of, from_lists, to_binary
+from tillworks.llm.words import joined
 
 # Wherever ids are stored as bytes, they are little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -20,8 +22,16 @@ ID_TYPE = np.dtype("<u4")
 TOKEN_SLICE_BYTES = 4 << 20
 CACHED_WORDS = 1_250_000
 
+_LETTER, _PUNCTUATION, _SPACE = 1, 2, 3
+_SPACES = string.whitespace.encode()
+_WORD_ENDS = b"!\"#$%&()*,.:;?"
+_KINDS = bytes(
+    _LETTER * bytes([b]).isalpha() + _PUNCTUATION * (b in _WORD_ENDS) + _SPACE * (b in _SPACES)
+    for b in range(256)
+)
 _ID_LISTS = pa.list_(pa.uint32())
-# Steps that neither keep white space nor look across it, as a tokenizer file spells them.
+# Steps that drop white space, never look across it and end a word at punctuation, as a tokenizer
+# file spells them.
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -29,7 +39,6 @@ _WORDWISE_NORMALIZERS = (
 )
 _WORDWISE_SPLITTERS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -82,10 +91,11 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self.wordwise:
             return from_lists(self._tokenize(texts, at_once=16))
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
-        ids, word_bounds = from_lists(self._ids_of(words.dictionary).take(words.indices))
-        return ids, word_bounds[bounds_of(split.value_lengths().to_numpy())]
+        words, bounds = _split(texts)
+        words = words.dictionary_encode()
+        ids_by_word = self._ids_of(words.dictionary.cast(pa.string()))
+        ids, word_bounds = from_lists(ids_by_word.take(words.indices))
+        return ids, word_bounds[bounds]
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         if len(self.words) > self.capacity:
@@ -121,6 +131,18 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut at white space and between a letter and punctuation, and their bounds."""
+    data, text_bounds = joined(texts)
+    kinds = np.frombuffer((b" " + data).translate(_KINDS), np.uint8)
+    before, here = kinds[:-1], kinds[1:]
+    within = (before == _LETTER) & (here == _PUNCTUATION)
+    starts = np.flatnonzero(within | (before == _SPACE) & (here != _SPACE))
+    ends = np.flatnonzero(within | (before != _SPACE) & (here == _SPACE))
+    letters = np.frombuffer(data.translate(None, _SPACES), np.uint8)
+    return to_binary(letters, bounds_of(ends - starts)), np.searchsorted(starts, text_bounds)
+
+
 def _is_wordwise(definition: dict) -> bool:
     """Whether a text's ids are sure to be those of its words, one word after another."""
 
@@ -129,9 +151,10 @@ def _is_wordwise(definition: dict) -> bool:
         return step.get(members, [step]) if step else []
 
     splitters = steps("pre_tokenizer", "pretokenizers")
+    added = "".join(token["content"] for token in definition["added_tokens"]).encode()
     return (
         all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
         and any(step in _WORDWISE_SPLITTERS for step in splitters[:1])
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and not any(c.isspace() for token in definition["added_tokens"] for c in token["content"])
+        and set(added).isdisjoint(_SPACES + _WORD_ENDS)
     )
