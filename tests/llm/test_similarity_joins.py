@@ -2,7 +2,6 @@ import random
 from itertools import product
 
 import numpy as np
-import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, link_summary, numbered, prose
 from tests.support import rows_of

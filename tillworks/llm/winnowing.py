@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.expressions import as_rows, literal, named
 from tillworks.llm.runtime import broadcast_if_small
-from tillworks.operators.joins import lookup
 from tillworks.sources.storage import Scratch, stored
 
 WINDOW_WORDS = 13
