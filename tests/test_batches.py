@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from tests.support import by_key, land, rows_of, write_source
 from tillworks.operators.rules import QualityGateError
 from tillworks.operators.suites import report_rules
-from tillworks.plans import agents, daily_batch, dashboards, reporting
+from tillworks.plans import agents, daily_batch, dashboards, operations, reporting
 from tillworks.plans.adhoc import run_sql
 from tillworks.plans.catalog import REPORT
 from tillworks.plans.market_batch import run_market_batch
@@ -91,3 +91,4 @@ def test_readers_have_no_report_until_one_has_passed(spark, sources, tmp_path, w
         run_sql(spark, source, f"SELECT * FROM {REPORT}", warehouse=warehouse)
     findings = agents.run_monitor(spark, source, warehouse)
     assert findings.where("check_kind = 'overall'").first().light == "red"
+    assert operations.health_console(spark, source, warehouse).first().verdict == "Warning"

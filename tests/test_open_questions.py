@@ -146,6 +146,8 @@ def test_a_question_is_answered_within_the_filters(spark, planted):
     assert answer[:5] == (6, 600, 100, 5, 0) and "toys" in answer.action
     steps = agent_open_investigation(spark, source, warehouse, question, state="KV")
     assert by_key(steps, "kind", "text")["answer"] == answer.insight
+    alone = answers.answer_question(spark, source, "How is delivery?", warehouse, state="ZZ")
+    assert "21.0 days on average, and no state stands apart" in alone.first().insight
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])

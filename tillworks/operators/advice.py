@@ -8,7 +8,7 @@ rules, so every number in an answer is one that was computed.
 import re
 from collections.abc import Mapping
 from string import Formatter
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
@@ -57,6 +57,12 @@ _LEADERS_BY_MEAN = {
     "dearest_speed": ("speed", "avg_order_value"),
     "cheapest_speed": ("speed", "-avg_order_value"),
 }
+# Opposite leaders. One group that is both makes no contrast.
+_CONTRASTS = {
+    "slowest_state": "fastest_state",
+    "fickle_category": "loyal_category",
+    "cheapest_speed": "dearest_speed",
+}
 
 
 class Advice(NamedTuple):
@@ -67,13 +73,17 @@ class Advice(NamedTuple):
 
 
 class Topic(NamedTuple):
-    """A kind of question: words that mark it, the groups that bear on it, and two templates."""
+    """A kind of question: words that mark it, the groups that bear on it, and two templates.
+
+    A finding that contrasts two groups has an ``alone`` wording for a slice with only one of them.
+    """
 
     name: str
     pattern: str
     groups: tuple[str, ...]
     finding: str
     action: str
+    alone: Advice | None = None
 
 
 _OPENING = "The {total_orders} orders brought a delivered revenue of {total_revenue}."
@@ -99,6 +109,10 @@ TOPICS = (
         "Returning buyers place {retention_rate}% of them, from {fickle_category.retention_rate}%"
         " in {fickle_category.item} to {loyal_category.retention_rate}% in {loyal_category.item}.",
         "Send buyers of {fickle_category.item} a follow-up offer within a month of delivery.",
+        Advice(
+            "Returning buyers place {retention_rate}% of them, and no category stands apart.",
+            "Send these buyers a follow-up offer within a month of delivery.",
+        ),
     ),
     Topic(
         "order value and delivery speed",
@@ -116,6 +130,10 @@ TOPICS = (
         " {fastest_state.avg_delivery_days} days in {fastest_state.item} to"
         " {slowest_state.avg_delivery_days} in {slowest_state.item}.",
         "Recruit sellers or add a carrier close to {slowest_state.item}.",
+        Advice(
+            "Delivery takes {avg_delivery_days} days on average, and no state stands apart.",
+            "Compare seller handling and transit times on the routes to {fastest_state.item}.",
+        ),
     ),
     Topic(
         "risks to growth",
@@ -226,12 +244,20 @@ def advise(topic: Topic, facts: Row) -> Advice:
     if not facts.total_orders:
         return _NO_ORDERS
     values = facts.asDict()
-    opening = _OPENING.format(**values)
-    for _, field, _, _ in Formatter().parse(topic.finding + topic.action):
-        name, _, part = (field or "total_orders").partition(".")
-        if values[name] is None or (part and values[name][part] is None):
-            return Advice(
-                f"{opening} They hold too little to judge {topic.name}.",
-                f"Widen the filters or complete the data before deciding on {topic.name}.",
-            )
-    return Advice(f"{opening} {topic.finding.format(**values)}", topic.action.format(**values))
+    values |= {low: None for low, high in _CONTRASTS.items() if values[low] == values[high]}
+    too_little = Advice(
+        f"They hold too little to judge {topic.name}.",
+        f"Widen the filters or complete the data before deciding on {topic.name}.",
+    )
+    wordings = (Advice(topic.finding, topic.action), topic.alone, too_little)
+    finding, action = next(each for each in wordings if each and _can_fill(each, values))
+    return Advice(f"{_OPENING} {finding}".format(**values), action.format(**values))
+
+
+def _can_fill(wording: Advice, values: Mapping[str, Any]) -> bool:
+    """Whether every fact that the templates name is known."""
+    fields = (field.partition(".") for _, field, *_ in Formatter().parse("".join(wording)) if field)
+    return all(
+        values[name] is not None and (not part or values[name][part] is not None)
+        for name, _, part in fields
+    )

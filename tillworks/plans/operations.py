@@ -141,7 +141,7 @@ def refresh_console(catalog: Catalog) -> DataFrame:
             "recent_activity": logs.recent_activity(catalog[ACTIVITY_LOG]),
         }
     )
-    return health.health_console(panels["table_health"], catalog[REPORT])
+    return health.health_console(panels["table_health"], catalog.visible_rows(REPORT))
 
 
 def threshold_verdicts(catalog: Catalog, expected: Expectations) -> DataFrame:
