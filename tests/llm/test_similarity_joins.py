@@ -5,7 +5,8 @@ import numpy as np
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, link_summary, numbered, prose
 from tests.support import rows_of
-from tillworks.llm import chosen_path, spherical_filters
+from tillworks.llm import chosen_path, linking, spherical_filters
+from tillworks.sources.storage import Scratch
 
 
 def edited(text: str, seed: int, edits: int) -> str:
@@ -47,6 +48,20 @@ def test_links_and_classes_are_those_of_all_pairs(spark):
     assert summary(groups, "class_id") == plain_jaccard(rows)
 
 
+def test_a_crowded_bucket_is_verified_in_small_tiles_and_each_pair_counts_once(spark):
+    def all_linked(payloads, left, right):
+        if len(payloads) > 300:
+            raise MemoryError("a tile holds too much of the bucket")
+        return np.ones((len(left), len(right)), bool)
+
+    items = spark.range(3000).selectExpr("id", "string(id) AS digest", "1 AS bytes", "0 AS payload")
+    members = items.where("id % 3 = 0").selectExpr("id", "explode(array(-1, id % 2)) AS bucket")
+    with Scratch(spark) as scratch:
+        nodes = linking.collapse_copies(items)
+        groups = linking.link_buckets(nodes, members, items, all_linked, scratch.save, 100)
+        assert rows_of(groups.where("n_links > 0"), "n_links", "group_id") == {(999, 0): 1000}
+
+
 def test_long_texts_are_compared_whole(spark):
     start = prose(1, 20_000)
     rows = numbered([start + prose(2, 9000), start + prose(3, 9000), start + prose(2, 8000)])
