@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import bounds_of, run_starts, to_lists
-from tillworks.llm.runtime import id_and_text, share_count, ship_package, sliced
+from tillworks.llm.runtime import id_and_text, prepare_workers, share_count, sliced
 from tillworks.sources.storage import stored
 
 BLOCK_BYTES = 16 << 20
@@ -43,7 +43,7 @@ class Keys:
 
 def count_keys(docs: DataFrame, keys: Keys) -> DataFrame:
     """Each ``key`` of all texts with its number of occurrences ``n``, as a stored table."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for counts in _partial_counts(batches, keys):
@@ -63,7 +63,7 @@ def score_by_counts(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """For each row of ``docs``, its ``doc_id`` and the ``columns`` that ``totals`` computes."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     n_blocks = share_count(docs, block_bytes)
     n_copies = math.ceil(n_blocks / BLOCKS_PER_COPY)
     n_shards = max(n_blocks // n_copies, math.ceil(counts.count() / KEYS_PER_SHARD))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.expressions import named
 from tillworks.llm.arrays import from_lists, row_numbers, run_starts
-from tillworks.llm.runtime import ship_package
+from tillworks.llm.runtime import prepare_workers
 from tillworks.operators.frames import Save
 from tillworks.operators.identity import connected_components
 from tillworks.operators.joins import lookup
@@ -57,7 +57,7 @@ def link_buckets(
     ``bucket``, and ``payloads`` has what ``verify`` needs (``payload``) by ``id`` and ``digest``.
     All pairs that share a bucket are verified, however large it is, and each counts once.
     """
-    ship_package(nodes.sparkSession)
+    prepare_workers(nodes.sparkSession)
     tiles = _tiles(nodes, members, payloads, save, chunk_rows).groupBy("cell", "first", "second")
     found = save(
         tiles.applyInArrow(lambda tile: _link_tile(tile, verify), "id long, root long, links long")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.llm.arrays import bounds_of, ranges, row_numbers, to_binary
-from tillworks.llm.runtime import id_and_text, map_slices, share_count, ship_package
+from tillworks.llm.runtime import id_and_text, map_slices, prepare_workers, share_count
 from tillworks.llm.tokens import ID_TYPE, TOKEN_SLICE_BYTES, Vocabulary
 
 SEQUENCE_TOKENS = 2048
@@ -110,7 +110,7 @@ def place_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS)
     corpus's mix of lengths and even one huge document is spread out. Ties in length go by
     ``doc_id`` and ``start``. Sequence ids are unique and repeatable, but not consecutive.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     first_id = F.shiftleft(F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(pools)), 32)

@@ -14,6 +14,8 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.llm.arrays import run_starts
+from tillworks.session import set_defaults
 from tillworks.sources.storage import fresh_folder
 
 # Arrays made from this much text stay in the processor's cache.
@@ -21,12 +23,18 @@ SLICE_BYTES = 1 << 20
 # What a row costs beside its text, so that very many empty texts are work too.
 ROW_BYTES = 64
 MAX_BROADCAST_BYTES = 32 << 20
+# A batch is held several times over on its way to Python, and all of it outside the heap.
+WORKER_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, unless it was submitted as an archive."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the executors, unless it was submitted as an archive.
+
+    A session that has not set ``WORKER_SETTINGS`` gets them for good, since results are lazy.
+    """
+    set_defaults(spark, WORKER_SETTINGS)
     package = Path(__file__).resolve().parents[1]
     if spark.sparkContext in _shipped or not package.is_dir():
         return
@@ -59,9 +67,10 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts, each of at most ``max_bytes`` plus its last text."""
+    """Even runs of whole texts, each of at most ``max_bytes`` plus its last text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
-    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes, prepend=-1)).tolist()
+    total = max(1, sizes.sum())
+    starts = run_starts((np.cumsum(sizes) - sizes) * math.ceil(total / max_bytes) // total).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
@@ -81,13 +90,13 @@ def map_slices(
     max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to all rows where they lie, a bounded amount of ``text`` at a time."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.mapInArrow(lambda batches: map(function, sliced(batches, max_bytes)), schema)
 
 
 def text_function(function: Callable[[pa.Array], pa.Array], kind: str, text: Column) -> Column:
     """A column of type ``kind`` that ``function`` computes from slices of texts."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in slices(texts)])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from tillworks.llm.arrays import from_lists, mix, ranges, row_numbers
 from tillworks.llm.linking import CHUNK_ROWS, collapse_copies, link_buckets
-from tillworks.llm.runtime import ship_package
+from tillworks.llm.runtime import prepare_workers
 from tillworks.sources.storage import Scratch, stored
 
 THRESHOLD = 0.95
@@ -122,7 +122,7 @@ def cosine_groups(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
-    ship_package(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     usable = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)"
     vectors = embeddings.selectExpr(
         "bigint(vec_id) AS id",

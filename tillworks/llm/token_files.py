@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import pfor
 from tillworks.llm.arrays import bounds_of, run_starts, to_binary
-from tillworks.llm.runtime import id_and_text, ship_package, sliced
+from tillworks.llm.runtime import id_and_text, prepare_workers, sliced
 from tillworks.llm.tokens import ID_TYPE, TOKEN_SLICE_BYTES, Vocabulary
 from tillworks.sources.storage import Scratch, StoragePath
 
@@ -85,7 +85,7 @@ def write_token_files(
     ``folder`` must be on a file system that both Spark and Arrow reach, and have no manifest yet.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     tokens_uri = (StoragePath(spark, folder) / "tokens").uri()
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +124,7 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of a folder: ``doc_id``, ``start``, ``n_tokens`` and its ``ids`` as bytes."""
-    ship_package(spark)
+    prepare_workers(spark)
     tokens_uri = (StoragePath(spark, folder) / "tokens").uri()
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from tillworks.llm.words import joined
 # Wherever ids are stored as bytes, they are little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 # Large slices hold more repeats of a word, and so ask less of the cache.
-TOKEN_SLICE_BYTES = 4 << 20
+TOKEN_SLICE_BYTES = 5 << 20
 CACHED_WORDS = 1_250_000
 
 _LETTER, _PUNCTUATION, _SPACE = 1, 2, 3
