@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.expressions import named
 from tillworks.llm.arrays import from_lists, row_numbers, run_starts
-from tillworks.llm.runtime import prepare_workers
+from tillworks.llm.runtime import ID_BYTES, broadcast_if_small, prepare_workers
 from tillworks.operators.frames import Save
 from tillworks.operators.identity import connected_components
 from tillworks.operators.joins import lookup
@@ -58,7 +58,10 @@ def link_buckets(
     All pairs that share a bucket are verified, however large it is, and each counts once.
     """
     prepare_workers(nodes.sparkSession)
-    tiles = _tiles(nodes, members, payloads, save, chunk_rows).groupBy("cell", "first", "second")
+    cells = save(_cells(members, save).join(nodes, "id"))
+    candidates = broadcast_if_small(cells.select("id"), cells.count() * ID_BYTES)
+    payloads = save(payloads.select("id", "digest", "payload").join(candidates, "id", "semi"))
+    tiles = _tiles(cells, payloads, chunk_rows).groupBy("cell", "first", "second")
     found = save(
         tiles.applyInArrow(lambda tile: _link_tile(tile, verify), "id long, root long, links long")
     )
@@ -94,24 +97,26 @@ def intersection_sizes(
     return shared
 
 
-def _tiles(
-    nodes: DataFrame, members: DataFrame, payloads: DataFrame, save: Save, chunk_rows: int
-) -> DataFrame:
-    """One row per member and tile, with its payload and the list of all its ``cells``.
+def _cells(members: DataFrame, save: Save) -> DataFrame:
+    """Each ``id`` that shares a bucket, with every ``cell`` in which it is to be compared.
 
     Similar items meet in many buckets. Buckets with the same smallest member are therefore merged
     into one cell, so that a payload travels once for all of them.
     """
     shared = members.groupBy("bucket").agg(*named(cell="min(id)", last="max(id)"))
     cells = lookup(members, shared.where("cell < last"), "bucket", "inner")
-    cells = save(_merge_overlapping(save(cells.select("id", "cell").distinct())).join(nodes, "id"))
+    return _merge_overlapping(save(cells.select("id", "cell").distinct()))
+
+
+def _tiles(cells: DataFrame, payloads: DataFrame, chunk_rows: int) -> DataFrame:
+    """One row per member and tile, with its payload and the list of all its ``cells``."""
     chunks = f"ceil(greatest(count(*) / {chunk_rows}, sum(bytes) / {CHUNK_BYTES}))"
     sizes = cells.groupBy("cell").agg(*named(chunks=f"least({chunks}, count(*))"))
     return (
         lookup(cells, sizes, "cell", "inner")
         .groupBy("id", "digest", "copies")
         .agg(*named(places="collect_list(struct(cell, chunks))"))
-        .join(payloads.select("id", "digest", "payload"), ["id", "digest"])
+        .join(payloads, ["id", "digest"])
         .selectExpr("id", "copies", "payload", "places.cell AS cells", "inline(places)")
         .selectExpr("*", "explode(sequence(0, chunks - 1)) AS other")
         .withColumn("chunk", F.expr("pmod(xxhash64(id), chunks)"))

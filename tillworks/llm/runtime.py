@@ -23,6 +23,8 @@ SLICE_BYTES = 1 << 20
 # What a row costs beside its text, so that very many empty texts are work too.
 ROW_BYTES = 64
 MAX_BROADCAST_BYTES = 32 << 20
+# What one id takes in a broadcast hash table.
+ID_BYTES = 48
 # A batch is held several times over on its way to Python, and all of it outside the heap.
 WORKER_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
