@@ -2,6 +2,8 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, link_summary, numbered, prose
 from tests.support import rows_of
@@ -54,14 +56,66 @@ def test_a_crowded_bucket_is_verified_in_small_tiles_and_each_pair_counts_once(s
             raise MemoryError("a tile holds too much of the bucket")
         return np.ones((len(left), len(right)), bool)
 
+    def none_central(payloads, anchors):
+        return np.zeros(len(payloads), bool)
+
     items = spark.range(3000).selectExpr("id", "string(id) AS digest", "1 AS bytes", "0 AS payload")
     members = items.where("id % 3 = 0").selectExpr("id", "explode(array(-1, id % 2)) AS bucket")
     with Scratch(spark) as scratch:
         nodes = linking.collapse_copies(items)
-        groups = linking.link_buckets(nodes, members, items, all_linked, scratch.save, 100)
+        groups = linking.link_buckets(
+            nodes, members, items, all_linked, none_central, scratch.save, 100
+        )
         assert rows_of(groups.where("n_links > 0"), "n_links", "group_id") == {(999, 0): 1000}
 
 
+def test_overlapping_cores_and_their_fringes_count_each_pair_once(spark):
+    def close(payloads, left, right):
+        return abs(payloads.to_numpy()[left, None] - payloads.to_numpy()[right]) <= 40
+
+    def central(payloads, anchors):
+        return abs(payloads.to_numpy() - payloads.to_numpy()[anchors].mean()) <= 20
+
+    # Points on a line, a third of them twice, in buckets that overlap by the linking distance.
+    points = np.random.default_rng(0).permutation(400) % 300
+    items = spark.createDataFrame(numbered(points.tolist()), "id long, payload long")
+    items = items.selectExpr("*", "string(payload) AS digest", "1 AS bytes")
+    nodes = linking.collapse_copies(items)
+    members = items.join(nodes.where("id = representative"), "id", "semi").selectExpr(
+        "id", "explode(array(payload DIV 50, (payload + 40) DIV 50)) AS bucket"
+    )
+    with Scratch(spark) as scratch:
+        groups = linking.link_buckets(nodes, members, items, close, central, scratch.save, 16)
+        found = {own: (row.n_links, row.group_id) for own, row in by_id(groups).items()}
+    assert found == link_summary(range(400), abs(points[:, None] - points) <= 40)
+
+
+def test_tight_crowds_are_linked_without_comparing_a_pair(spark, monkeypatch):
+    def refuse(*arguments, **options):
+        raise AssertionError("pairs of the crowd were compared")
+
+    monkeypatch.setattr(chosen_path, "_similar", refuse)
+    monkeypatch.setattr(spherical_filters, "_close", refuse)
+    texts = [edited(prose(1, 150), n % 900, 1) for n in range(1000)]
+    groups = chosen_path.jaccard_groups(documents(spark, numbered(texts)))
+    assert rows_of(groups, "n_links", "class_id") == {(999, 0): 1000}
+    points = 1 + 0.05 * np.random.default_rng(0).standard_normal((1000, 64))
+    groups = spherical_filters.cosine_groups(vectors(spark, numbered(points.tolist())))
+    assert rows_of(groups, "n_links", "component_id") == {(999, 0): 1000}
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95])
+def test_any_two_members_of_a_core_are_linked(threshold):
+    anchors, noise = np.arange(9), np.random.default_rng(0).standard_normal((300, 3))
+    texts = pa.array([edited(prose(1, 500), n, n // 9) for n in range(300)])
+    core = np.flatnonzero(chosen_path._central(texts, anchors, threshold, 5))
+    linked = chosen_path._similar(texts, core, core, threshold, 5)
+    assert 9 < len(core) < 300 and (linked | np.eye(len(core), dtype=bool)).all()
+    points = pa.array([*(1 + np.arange(300)[:, None] / 150 * noise).tolist(), [1, 1, 1, 0]])
+    core = np.flatnonzero(spherical_filters._central(points, anchors, threshold))
+    assert 9 < len(core) < 300 and spherical_filters._close(points, core, core, threshold).all()
+
+
 def test_long_texts_are_compared_whole(spark):
     start = prose(1, 20_000)
     rows = numbered([start + prose(2, 9000), start + prose(3, 9000), start + prose(2, 8000)])

@@ -15,8 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import bounds_of, matrix_rows, mix, multipliers, reduce_rows, tally
-from tillworks.llm.linking import CHUNK_ROWS, collapse_copies, intersection_sizes, link_buckets
+from tillworks.llm.arrays import bounds_of, find, matrix_rows, mix, multipliers, reduce_rows, tally
+from tillworks.llm.linking import (
+    CHUNK_ROWS,
+    CORE_MARGIN,
+    collapse_copies,
+    intersection_sizes,
+    link_buckets,
+)
 from tillworks.llm.runtime import map_slices
 from tillworks.llm.words import AT_SPACES, Words
 from tillworks.operators.frames import Save, union_all
@@ -63,6 +69,7 @@ def jaccard_groups(
     texts = docs.selectExpr("bigint(doc_id) AS id", f"{_DIGEST} AS digest", "text")
     embed = partial(_embed, shingle_words=shingle_words)
     verify = partial(_similar, threshold=threshold, shingle_words=shingle_words)
+    central = partial(_central, threshold=threshold, shingle_words=shingle_words)
     with Scratch(docs.sparkSession) as scratch:
         save = scratch.save
         sets = save(map_slices(texts, embed, _EMBEDDED))
@@ -76,7 +83,7 @@ def jaccard_groups(
             leaves, runs, depth = [*leaves, more], needed, max(depth, reached)
 
         payloads = texts.withColumnRenamed("text", "payload")
-        groups = link_buckets(nodes, union_all(leaves), payloads, verify, save, chunk_rows)
+        groups = link_buckets(nodes, union_all(leaves), payloads, verify, central, save, chunk_rows)
         named_groups = groups.selectExpr(
             "id AS doc_id", "group_id AS class_id", "n_links", "id = group_id AS kept", "digest"
         )
@@ -170,8 +177,23 @@ def _with_sizes(paths: DataFrame) -> DataFrame:
 def _similar(
     texts: pa.Array, left: np.ndarray, right: np.ndarray, threshold: float, shingle_words: int
 ) -> np.ndarray:
-    shingles, bounds = Words.of(texts, AT_SPACES).shingles(shingle_words)
-    sets = [tally(own)[0] for own in np.split(shingles, bounds[1:-1])]
+    sets = _shingle_sets(texts, shingle_words)
     sizes = np.array([len(own) for own in sets])
     shared = intersection_sizes(np.concatenate(sets), bounds_of(sizes), left, right)
     return shared / (sizes[left, None] + sizes[right] - shared) >= threshold
+
+
+def _central(
+    texts: pa.Array, anchors: np.ndarray, threshold: float, shingle_words: int
+) -> np.ndarray:
+    """Which texts lie within half the linking distance of the shingles that most anchors have."""
+    sets = _shingle_sets(texts, shingle_words)
+    shingles, holders = tally(np.concatenate([sets[place] for place in anchors]))
+    centre = shingles[2 * holders > len(anchors)]
+    sizes, shared = np.array([(len(own), (find(centre, own) >= 0).sum()) for own in sets]).T
+    return shared / (sizes + len(centre) - shared) > (1 + threshold) / 2 + CORE_MARGIN
+
+
+def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    shingles, bounds = Words.of(texts, AT_SPACES).shingles(shingle_words)
+    return [tally(own)[0] for own in np.split(shingles, bounds[1:-1])]

@@ -3,6 +3,9 @@
 This is the part that similarity joins have in common. Pairs never become rows: a task compares
 the members of one tile as a matrix, and reports for each member its number of links and the
 smallest id it is connected with there. Exact copies are represented by their smallest id.
+
+A crowd of near copies is not compared pair by pair. Its members within half the linking distance of
+one centre are its core. By the triangle inequality they are all linked, so their links are a sum.
 """
 
 from collections.abc import Callable
@@ -22,10 +25,17 @@ from tillworks.operators.joins import lookup
 # A larger cell is cut into chunks of this size, and each pair of chunks is a tile of its own.
 CHUNK_ROWS = 256
 CHUNK_BYTES = 4 << 20
+# So many members of a crowded cell fix its centre.
+ANCHORS = 9
+# A core is narrowed by this much similarity, so that rounding cannot admit an unlinked pair.
+CORE_MARGIN = 1e-9
 _MATRIX_CELLS = 1 << 22
+_LINKED = "id long, root long, links long"
 
 # From the payloads of a tile and two lists of places in it, to a matrix of which pairs are linked.
 Verify = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
+# From some payloads and the places of the anchors among them, to which are in the anchors' core.
+Central = Callable[[pa.Array, np.ndarray], np.ndarray]
 
 
 def collapse_copies(items: DataFrame) -> DataFrame:
@@ -48,6 +58,7 @@ def link_buckets(
     members: DataFrame,
     payloads: DataFrame,
     verify: Verify,
+    central: Central,
     save: Save,
     chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
@@ -55,16 +66,17 @@ def link_buckets(
 
     ``nodes`` comes from ``collapse_copies``. ``members`` puts representatives (``id``) into each
     ``bucket``, and ``payloads`` has what ``verify`` needs (``payload``) by ``id`` and ``digest``.
-    All pairs that share a bucket are verified, however large it is, and each counts once.
+    Every pair that shares a bucket counts once, however large the bucket is: either both are in
+    one core by ``central``, or the pair is verified.
     """
     prepare_workers(nodes.sparkSession)
     cells = save(_cells(members, save).join(nodes, "id"))
     candidates = broadcast_if_small(cells.select("id"), cells.count() * ID_BYTES)
     payloads = save(payloads.select("id", "digest", "payload").join(candidates, "id", "semi"))
-    tiles = _tiles(cells, payloads, chunk_rows).groupBy("cell", "first", "second")
-    found = save(
-        tiles.applyInArrow(lambda tile: _link_tile(tile, verify), "id long, root long, links long")
-    )
+    cores = save(_cores(cells, payloads, central, save, chunk_rows))
+    tiles = _tiles(cells, cores, payloads, chunk_rows).groupBy("cell", "first", "second")
+    compared = tiles.applyInArrow(lambda tile: _link_tile(tile, verify), _LINKED)
+    found = save(compared.unionByName(cores.drop("core")))
     roots = connected_components(found.select("id", "root"), save).withColumnRenamed("node", "id")
     linked = found.groupBy("id").agg(F.sum("links").alias("links")).join(roots, "id", "left")
     return lookup(
@@ -108,23 +120,68 @@ def _cells(members: DataFrame, save: Save) -> DataFrame:
     return _merge_overlapping(save(cells.select("id", "cell").distinct()))
 
 
-def _tiles(cells: DataFrame, payloads: DataFrame, chunk_rows: int) -> DataFrame:
-    """One row per member and tile, with its payload and the list of all its ``cells``."""
-    chunks = f"ceil(greatest(count(*) / {chunk_rows}, sum(bytes) / {CHUNK_BYTES}))"
-    sizes = cells.groupBy("cell").agg(*named(chunks=f"least({chunks}, count(*))"))
+def _cores(
+    cells: DataFrame, payloads: DataFrame, central: Central, save: Save, chunk_rows: int
+) -> DataFrame:
+    """Each ``id`` in the ``core`` of a cell, with that core's ``root`` and its ``links`` there.
+
+    A crowded cell is read once, in chunks that each get all its anchors and so agree on the centre.
+    A member of several cores stays in the first.
+    """
+    least = (f"min(if(pmod(xxhash64(id), {ANCHORS}) = {n}, id, NULL))" for n in range(ANCHORS))
+    anchors = f"array_compact(array({', '.join(least)}))"
+    sizes = cells.groupBy("cell").agg(
+        *named(members="count(*)", chunks=_chunks(chunk_rows), anchors=anchors)
+    )
+    crowds = lookup(cells, sizes.where(f"members > {chunk_rows}"), "cell", "inner").selectExpr(
+        "id", "digest", "copies", "cell", "chunks", "array_contains(anchors, id) AS anchor"
+    )
+    own_chunks = "if(anchor, sequence(0, chunks - 1), array(pmod(xxhash64(id), chunks)))"
+    inside = save(
+        payloads.join(save(crowds), ["id", "digest"])
+        .selectExpr("*", f"explode({own_chunks}) AS chunk")
+        .groupBy("cell", "chunk")
+        .applyInArrow(lambda chunk: _in_core(chunk, central), "id long, copies long, cell long")
+        .groupBy("id", "copies")
+        .agg(*named(core="min(cell)"))
+    )
+    totals = inside.groupBy("core").agg(*named(root="min(id)", total="sum(copies)"))
+    return lookup(inside, totals, "core", "inner").selectExpr(
+        "id", "core", "root", "total - copies AS links"
+    )
+
+
+def _tiles(cells: DataFrame, cores: DataFrame, payloads: DataFrame, chunk_rows: int) -> DataFrame:
+    """One row per member and tile, with its payload, its ``root`` so far and all its ``cells``.
+
+    The members outside a cell's core are its fringe, and fill its first chunks. Each of those is
+    paired with every chunk, while two chunks of the core never meet.
+    """
+    in_core = "(core <=> cell)"
+    cells = cells.join(cores, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    sizes = cells.groupBy("cell").agg(
+        *named(n_fringe=_chunks(chunk_rows, f"NOT {in_core}"), n_core=_chunks(chunk_rows, in_core))
+    )
+    chunk = f"if({in_core}, n_fringe + pmod(xxhash64(id), n_core), pmod(xxhash64(id), n_fringe))"
+    place = f"struct(cell, {chunk} AS chunk, n_fringe + if({in_core}, 0, n_core) AS partners)"
     return (
-        lookup(cells, sizes, "cell", "inner")
-        .groupBy("id", "digest", "copies")
-        .agg(*named(places="collect_list(struct(cell, chunks))"))
+        lookup(cells, sizes.where("n_fringe > 0"), "cell", "inner")
+        .groupBy("id", "digest", "copies", "root")
+        .agg(*named(places=f"collect_list({place})"))
         .join(payloads, ["id", "digest"])
-        .selectExpr("id", "copies", "payload", "places.cell AS cells", "inline(places)")
-        .selectExpr("*", "explode(sequence(0, chunks - 1)) AS other")
-        .withColumn("chunk", F.expr("pmod(xxhash64(id), chunks)"))
+        .selectExpr("id", "copies", "root", "payload", "places.cell AS cells", "inline(places)")
+        .selectExpr("*", "explode(sequence(0, partners - 1)) AS other")
         .selectExpr("*", "least(chunk, other) AS first", "greatest(chunk, other) AS second")
-        .drop("chunks", "other")
+        .drop("partners", "other")
     )
 
 
+def _chunks(chunk_rows: int, condition: str = "true") -> str:
+    """An aggregate for the number of chunks that the members meeting ``condition`` fill."""
+    rows, size = f"count_if({condition})", f"sum(if({condition}, bytes, 0))"
+    return f"least(ceil(greatest({rows} / {chunk_rows}, {size} / {CHUNK_BYTES})), {rows})"
+
+
 def _merge_overlapping(cells: DataFrame) -> DataFrame:
     """Merge a cell into the one that is the first of most of its members.
 
@@ -141,18 +198,29 @@ def _merge_overlapping(cells: DataFrame) -> DataFrame:
     return lookup(cells, moves, "cell", "inner").selectExpr("id", "merged AS cell").distinct()
 
 
+def _distinct_members(tile: pa.Table) -> pa.Table:
+    """One row per id, in ascending order."""
+    return tile.take(np.unique(tile["id"].to_numpy(), return_index=True)[1])
+
+
+def _in_core(chunk: pa.Table, central: Central) -> pa.Table:
+    chunk = _distinct_members(chunk)
+    inside = central(chunk["payload"].combine_chunks(), np.flatnonzero(chunk["anchor"].to_numpy()))
+    return chunk.select(["id", "copies", "cell"]).filter(inside)
+
+
 def _link_tile(tile: pa.Table, verify: Verify) -> pa.Table:
     """The members with links in this tile: how many ``links``, and their smallest ``root``."""
     cell, first, second = (tile[name][0].as_py() for name in ("cell", "first", "second"))
-    ids, distinct = np.unique(tile["id"].to_numpy(), return_index=True)
-    tile = tile.take(distinct)
-    chunk, copies = tile["chunk"].to_numpy(), tile["copies"].to_numpy()
+    tile = _distinct_members(tile)
+    ids, chunk, copies, root = (tile[name].to_numpy() for name in ("id", "chunk", "copies", "root"))
     left, right = np.flatnonzero(chunk == first), np.flatnonzero(chunk == second)
 
-    # A pair is counted only in the smallest cell that holds both.
+    # A pair is counted only in the smallest cell that holds both, unless a core has counted it.
     cells, bounds = from_lists(tile["cells"])
     earlier = np.flatnonzero(cells < cell)
     pairs = intersection_sizes(cells[earlier], np.searchsorted(earlier, bounds), left, right) == 0
+    pairs &= root[left, None] != root[right]
     if first == second:
         pairs = np.triu(pairs, 1)
     if pairs.any():

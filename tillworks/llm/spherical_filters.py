@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillworks.llm.arrays import from_lists, mix, ranges, row_numbers
-from tillworks.llm.linking import CHUNK_ROWS, collapse_copies, link_buckets
+from tillworks.llm.linking import CHUNK_ROWS, CORE_MARGIN, collapse_copies, link_buckets
 from tillworks.llm.runtime import prepare_workers
 from tillworks.sources.storage import Scratch, stored
 
@@ -139,10 +139,12 @@ def cosine_groups(
         distinct = vectors.join(representatives, ["id", "digest"], "semi").select("id", "payload")
         members = scratch.save(distinct.mapInArrow(decode, "id long, bucket long"))
         verify = partial(_close, threshold=threshold)
-        groups = link_buckets(nodes, members, vectors, verify, scratch.save, chunk_rows).selectExpr(
+        central = partial(_central, threshold=threshold)
+        groups = link_buckets(nodes, members, vectors, verify, central, scratch.save, chunk_rows)
+        named_groups = groups.selectExpr(
             "id AS vec_id", "n_links", "group_id AS component_id", "id = group_id AS kept"
         )
-        return stored(groups, "cosine-groups")
+        return stored(named_groups, "cosine-groups")
 
 
 def _passed_filters(
@@ -173,6 +175,14 @@ def _close(vectors: pa.Array, left: np.ndarray, right: np.ndarray, threshold: fl
     return (cosines >= threshold) & (lengths[left, None] == lengths[right])
 
 
+def _central(vectors: pa.Array, anchors: np.ndarray, threshold: float) -> np.ndarray:
+    """Which vectors lie within half the linking angle of the anchors' mean direction."""
+    directions, lengths = _unit(_matrix(vectors)), pc.list_value_length(vectors).to_numpy()
+    centre = directions[anchors].sum(axis=0)
+    least = (math.sqrt((1 + threshold) / 2) + CORE_MARGIN) * np.linalg.norm(centre)
+    return (directions @ centre > least) & (lengths == lengths[anchors[0]])
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """The vectors as rows of doubles, each scaled by a power of two so that squares stay finite."""
     values, bounds = from_lists(vectors)
