@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, link_summary, numbered, prose
 from tests.support import rows_of
-from tillworks.llm import chosen_path, linking, spherical_filters
+from tillworks.llm import chosen_path, linking, runtime, spherical_filters
 from tillworks.sources.storage import Scratch
 
 
@@ -123,7 +123,9 @@ def test_long_texts_are_compared_whole(spark):
     assert summary(groups, "class_id") == {0: (1, 0), 1: (0, 1), 2: (1, 0)}
 
 
-def test_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("broadcast_bytes", [runtime.MAX_BROADCAST_BYTES, 0])
+def test_one_row_of_each_class_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", broadcast_bytes)
     text = prose(1, 200)
     rows = [(5, text), (5, text), (7, edited(text, 1, 1)), (None, text), (8, None), (9, None)]
     docs = documents(spark, [*rows, (10, "one text"), (10, "another text")])
@@ -132,6 +134,15 @@ def test_one_row_of_each_class_stays(spark):
     assert rows_of(kept, "doc_id") == {(doc_id,): 1 for doc_id in (5, None, 8, 9, 10)}
 
 
+def test_the_rows_that_stay_are_neither_shuffled_nor_digested_again(spark):
+    kept = chosen_path.remove_near_copies(
+        spark.range(9).selectExpr("id AS doc_id", "concat('text ', id % 4) AS text")
+    )
+    assert rows_of(kept, "doc_id") == {(doc_id,): 1 for doc_id in range(4)}
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "sha2" not in plan
+
+
 def test_more_recall_and_longer_paths_take_more_runs():
     runs = chosen_path.runs_for
     assert runs(0.999, 1, 9) == 1 < runs(0.9, 0.8, 3) < runs(0.999, 0.8, 3) < runs(0.999, 0.8, 12)

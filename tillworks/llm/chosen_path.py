@@ -23,7 +23,7 @@ from tillworks.llm.linking import (
     intersection_sizes,
     link_buckets,
 )
-from tillworks.llm.runtime import map_slices
+from tillworks.llm.runtime import ID_BYTES, broadcast_if_small, map_slices
 from tillworks.llm.words import AT_SPACES, Words
 from tillworks.operators.frames import Save, union_all
 from tillworks.operators.joins import lookup
@@ -93,12 +93,20 @@ def jaccard_groups(
 def remove_near_copies(docs: DataFrame, **options: float) -> DataFrame:
     """One row of ``docs`` for each class of ``jaccard_groups``: that with the smallest id.
 
-    Rows without an id are in no class, and stay.
+    Rows without an id are in no class, and stay. Only the ids that go or are repeated are joined,
+    so while those can be broadcast the other rows stay where they lie.
     """
-    kept = jaccard_groups(docs, **options).where("kept").select("doc_id", "digest")
-    rows = docs.selectExpr("struct(*) AS row", "doc_id", f"{_DIGEST} AS own_digest")
-    chosen = rows.join(kept, "doc_id").where("digest IS NULL OR digest = own_digest")
-    return chosen.dropDuplicates(["doc_id"]).select("row.*").union(docs.where("doc_id IS NULL"))
+    groups = jaccard_groups(docs, **options)
+    rows = docs.selectExpr("struct(*) AS row", "bigint(doc_id) AS doc_id", f"{_DIGEST} AS own")
+    repeats = rows.groupBy("doc_id").count().where("count > 1")
+    special = stored(groups.join(repeats, "doc_id", "left").where("NOT kept OR count > 1"), "ids")
+    n_special, n_repeated = special.selectExpr("count(*)", "count_if(kept)").first()
+    ids = broadcast_if_small(special.select("doc_id"), n_special * ID_BYTES)
+    single = lookup(rows, ids, "doc_id", "anti").select("row.*")
+    if not n_repeated:
+        return single
+    chosen = rows.join(special.where("kept"), "doc_id").where("digest IS NULL OR digest = own")
+    return single.union(chosen.dropDuplicates(["doc_id"]).select("row.*"))
 
 
 def runs_for(recall: float, threshold: float, depth: int) -> int:
