@@ -186,7 +186,7 @@ def dim_market_customers(
     """One row per buyer: distinct orders of any status, first and last order, and segment."""
     accounts = accounts.where("customer_unique_id IS NOT NULL")
     bought = (
-        lookup(orders, accounts, "customer_id", "inner")
+        lookup(orders, _large(accounts), "customer_id", "inner")
         .groupBy("customer_unique_id", "order_id")
         .agg(*named(first_at="min(ordered_at)", last_at="max(ordered_at)"))
     )
@@ -228,9 +228,9 @@ def rpt_market_orders(
 
     It has one row per row of ``fact``. ``buyers`` and ``payments`` are the dimensions.
     """
-    accounts = lookup(accounts, buyers.select(BUYER, "customer_segment"), BUYER)
+    accounts = lookup(accounts, _large(buyers.select(BUYER, "customer_segment")), BUYER)
     # Payments come first: a fact table that was just computed is already partitioned for them.
-    orders = lookup(lookup(fact, payments, "order_id"), accounts, "customer_id")
+    orders = lookup(lookup(fact, _large(payments), "order_id"), _large(accounts), "customer_id")
     return _report_columns(orders, fast_days, normal_days)
 
 
@@ -286,8 +286,15 @@ def report_rows(
 
 def _with_baskets(orders: DataFrame, baskets: DataFrame, products: DataFrame) -> DataFrame:
     baskets = lookup(baskets, products.select("product_id", "category"), "product_id")
-    # There are as many baskets as orders, so a broadcast would save nothing and cost parallelism.
-    return lookup(orders, baskets.hint("merge"), "order_id")
+    return lookup(orders, _large(baskets), "order_id")
+
+
+def _large(table: DataFrame) -> DataFrame:
+    """Keep a table with about as many rows as there are orders from passing through the driver.
+
+    Judged by its compressed files, even one of a million rows looks small enough to broadcast.
+    """
+    return table.hint("merge")
 
 
 def _report_columns(orders: DataFrame, fast_days: int, normal_days: int) -> DataFrame:

@@ -6,6 +6,7 @@ outside service; a notifier can follow the log.
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from datetime import datetime
 from typing import Literal, NamedTuple
 
@@ -17,7 +18,7 @@ from tillworks.operators.frames import literal_rows
 from tillworks.operators.rules import grade, validate
 from tillworks.operators.suites import report_rules
 from tillworks.plans.bookkeeping import log_activity, now
-from tillworks.plans.catalog import REPORT, Catalog
+from tillworks.plans.catalog import ACCOUNTS, BUYERS, REPORT, Catalog
 from tillworks.plans.operations import Expectations, threshold_verdicts
 from tillworks.sources.schemas import RUN_LOG
 
@@ -65,12 +66,24 @@ def run_agents(
     if mode != "all" and mode not in AGENTS:
         raise ValueError(f"mode must be all or one of {', '.join(AGENTS)}, not {mode!r}")
     names = list(AGENTS) if mode == "all" else [mode]
-    outcomes = run_in_turn(names, Catalog(spark, source, warehouse), Expectations(as_of or now()))
+    catalog = Catalog(spark, source, warehouse)
+    with ExitStack() as block:
+        if mode == "all":
+            try:
+                block.enter_context(shared_models(catalog))
+            except Exception as error:
+                _log.warning("The agents cannot share their models, so each tries alone: %r", error)
+        outcomes = run_in_turn(names, catalog, Expectations(as_of or now()))
     if failed := outcomes.where("NOT completed").collect():
         raise AgentError("; ".join(f"{each.agent_name}: {each.error}" for each in failed))
     return outcomes
 
 
+def shared_models(catalog: Catalog) -> AbstractContextManager[DataFrame]:
+    """The wide order table, for a block in which neither it nor the buyers are computed again."""
+    return catalog.computed_once(REPORT, steps=(ACCOUNTS, BUYERS))
+
+
 def run_in_turn(names: Sequence[str], catalog: Catalog, expected: Expectations) -> DataFrame:
     """One row per agent: whether it ran to its end, and its headline or its error."""
     outcomes = []
@@ -103,7 +116,7 @@ def _monitor(catalog: Catalog, expected: Expectations) -> DataFrame:
 
 
 def _review_quality(catalog: Catalog, expected: Expectations) -> DataFrame:
-    with catalog.computed_once(REPORT) as report:
+    with shared_models(catalog) as report:
         evidence = {
             "quality_grades": grade(validate(report, report_rules())),
             "critical_nulls": audits.column_profile(report, audits.CRITICAL_COLUMNS),

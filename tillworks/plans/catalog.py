@@ -1,6 +1,6 @@
 """The models, what each is built from, and how a job gets hold of any table by name."""
 
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import marts, staging
 from tillworks.operators.frames import Save, unsaved
-from tillworks.sources.storage import Scratch
+from tillworks.sources.storage import COMPACT, Scratch
 from tillworks.sources.warehouse import MissingTableError, Warehouse
 
 SHOP_FACT = "fct_orders"
@@ -147,23 +147,29 @@ class Catalog:
         return marts.weighted_fct_orders(self["stg_orders"], self["stg_customers"])
 
     @contextmanager
-    def computed_once(self, name: str, columns: Collection[str] = ("*",)) -> Iterator[DataFrame]:
+    def computed_once(
+        self, name: str, columns: Collection[str] = ("*",), steps: Sequence[str] = ()
+    ) -> Iterator[DataFrame]:
         """A table for a block that reads its ``columns`` many times.
 
         A model that is not stored is computed into scratch space, and read there during the block.
+        So are ``steps``, tables on the way to it that are needed again, each after its own inputs.
         """
         rows = self[name]
         if name not in self._computed:
             yield rows
             return
+        lazy = {table: self[table] for table in (*steps, name) if table in self._computed}
         with Scratch(self.spark) as scratch:
-            self._opened[name] = scratch.save(rows.selectExpr(*columns))
-            self._computed.remove(name)
             try:
+                for table in lazy:
+                    rows = self.derive(table).selectExpr(*(columns if table == name else ["*"]))
+                    self._opened[table] = scratch.save(rows, compression=COMPACT)
+                    self._computed.remove(table)
                 yield self._opened[name]
             finally:
-                self._opened[name] = rows
-                self._computed.add(name)
+                self._opened.update(lazy)
+                self._computed.update(lazy)
 
 
 def open_table(name: str, spark: SparkSession, source: str, warehouse: str | None) -> DataFrame:

@@ -12,6 +12,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# The compression for large tables of ids and times, which Spark's default hardly shrinks.
+COMPACT = "zstd"
 
 
 class FileInfo(NamedTuple):
@@ -142,8 +144,10 @@ class Scratch:
             self._folder = self._folder or fresh_folder(self.spark, "scratch")
         return f"{self._folder}/{uuid4().hex}"
 
-    def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def save(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+    ) -> DataFrame:
         """Compute ``rows`` once and read them back, with no lineage and a known size."""
         path = self.new_path()
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
         return self.spark.read.schema(rows.schema).parquet(path)
