@@ -2,13 +2,17 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import by_key, configured, plan_of, rows_of, write_source
-from tillworks.plans import agents
-from tillworks.plans.catalog import BUYERS, REPORT, Catalog
+from tests.test_scale import AS_IF_HUGE, keyed, largest_share
+from tillworks.operators.joins import lookup, lookup_for_buckets
+from tillworks.plans import agents, models
+from tillworks.plans.catalog import BUYERS, MODELS, REPORT, Catalog
+from tillworks.sources import storage
 from tillworks.sources.warehouse import Warehouse
 
 
@@ -35,10 +39,17 @@ def written_plans(spark, monkeypatch):
         start(self, rows)
 
     monkeypatch.setattr(DataFrameWriter, "__init__", noting)
-    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    whole = ("spark.sql.maxMetadataStringLength", "spark.sql.debug.maxToStringFields")
+    with configured(spark, dict.fromkeys(whole, "1000")):
         yield plans
 
 
+def report_shuffle_keys(plans: list[str]) -> set[str]:
+    """What the rows are shuffled by on their way from the stored models to the wide order table."""
+    (plan,) = (plan for plan in plans if "AS delivery_status" in plan)
+    return set(re.findall(r"hashpartitioning\((?:xxhash64\()?(?:_their_)?(\w+)#", plan))
+
+
 def test_the_agents_together_read_the_customers_once(spark, source, written_plans):
     assert all(by_key(agents.run_agents(spark, source), "agent_name", "completed").values())
     scans = Counter(re.findall(r"/(raw_\w+)\.parquet", "".join(written_plans)))
@@ -60,3 +71,41 @@ def test_a_model_that_cannot_be_shared_stops_only_its_readers(spark, source, tmp
         agents.run_agents(spark, source, warehouse)
     outcomes = by_key(Warehouse(spark, warehouse).read("agent_outcomes"), "agent_name", "completed")
     assert outcomes == {"monitor": True, "quality": False, "insights": True}
+
+
+def test_a_build_joins_payments_without_a_shuffle(spark, source, warehouse, written_plans):
+    tables = spark.catalog.listTables()
+    models.build_models(spark, source, warehouse)
+    assert report_shuffle_keys(written_plans) == {"customer_id", "customer_unique_id"}
+    report = Warehouse(spark, warehouse).read(REPORT)
+    assert by_key(report, "order_id", "total_payment_value") == {f"o{n}": n for n in range(30)}
+    files = [file for name in MODELS for file in Path(warehouse, name).rglob("*.parquet")]
+    assert {file.suffixes[-2] for file in files} == {".zstd"}
+    assert spark.catalog.listTables() == tables
+
+
+def test_a_hot_key_is_split_before_and_after_it_is_stored_in_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "CROWDED_BUCKET_BYTES", 4096)
+    store = Warehouse(spark, f"{tmp_path}/50% full")
+    rows = keyed(spark, "1").selectExpr("string(key) AS key", "payload")
+    table = spark.range(60_000).selectExpr("string(id DIV 2) AS key").groupBy("key").count()
+    with configured(spark, AS_IF_HUGE):
+        joined = lookup_for_buckets(rows, table, "key")
+        assert largest_share(joined) < 0.05
+        crowded = store.draft_buckets("crowded", joined, "key")
+        even = store.draft_buckets("even", table, "key")
+        assert even.in_buckets and not crowded.in_buckets
+        assert rows_of(crowded.rows) == rows_of(rows.join(table, "key", "left"))
+        assert len(crowded.rows.inputFiles()) < 2 * 64
+        assert len(list(Path(even.folder).glob("*.parquet"))) == 64
+        assert largest_share(lookup(crowded.rows, even.rows.toDF("key", "again"), "key")) < 0.2
+
+
+def test_a_build_with_a_hot_order_keeps_the_join_that_can_be_split(
+    spark, tmp_path, monkeypatch, written_plans
+):
+    monkeypatch.setattr(storage, "CROWDED_BUCKET_BYTES", 0)
+    source = write_source(tmp_path, raw_market_orders=[("hot", n) for n in range(50)])
+    drafts = models.draft_models(Warehouse(spark, source=source), MODELS)
+    assert "order_id" in report_shuffle_keys(written_plans)
+    assert drafts[REPORT].rows.count() == 50

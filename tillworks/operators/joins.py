@@ -38,6 +38,14 @@ def lookup(
     return rows.join(table, F.expr(" AND ".join(equal)), how).drop(*theirs)
 
 
+def lookup_for_buckets(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """A left ``lookup`` on a text key whose result is partitioned by that key alone, like buckets.
+
+    The join still gets a shuffle of its own, as Spark takes the table's key for a new value.
+    """
+    return rows.join(table.withColumn(on, F.concat(on, F.lit(""))), on, "left")
+
+
 @dataclass(frozen=True)
 class SaltedTable:
     """The right side of left joins in which a key may be hot on either side.

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from tillworks.functions.expressions import first_row, literal, named
 from tillworks.operators.frames import Save, one_row_per, union_all, unsaved
-from tillworks.operators.joins import SaltedTable, lookup
+from tillworks.operators.joins import SaltedTable, lookup, lookup_for_buckets
+from tillworks.operators.staging import with_order_progress
 from tillworks.operators.weights import COPIES
 
 REPORT_COLUMNS = (
@@ -204,16 +205,20 @@ def dim_market_customers(
     return buyers.selectExpr("*", f"{segment} AS customer_segment")
 
 
-def fct_market_orders(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+def fct_market_orders(
+    orders: DataFrame, items: DataFrame, products: DataFrame, in_buckets: bool = False
+) -> DataFrame:
     """Each staged order with its item totals and the category of its dearest item.
 
     ``products`` is the product dimension. The dearest item is chosen first, so the category is
-    looked up once per order instead of once per item.
+    looked up once per order instead of once per item. With ``in_buckets`` the result is
+    partitioned so that it can be stored in buckets by ``order_id``.
     """
     baskets = items.groupBy("order_id").agg(
         *named(item_count="count(*)", **_ITEM_SUMS, product_id=f"{_DEAREST_ITEM}.product_id")
     )
-    return _with_baskets(orders, baskets, products).selectExpr(*orders.columns, *_BASKET_COLUMNS)
+    totalled = _with_baskets(orders, baskets, products, in_buckets)
+    return totalled.selectExpr(*orders.columns, *_BASKET_COLUMNS)
 
 
 def rpt_market_orders(
@@ -223,14 +228,20 @@ def rpt_market_orders(
     payments: DataFrame,
     fast_days: int = FAST_DAYS,
     normal_days: int = NORMAL_DAYS,
+    in_buckets: bool = False,
 ) -> DataFrame:
     """The wide order table that dashboards, reports and quality checks read.
 
     It has one row per row of ``fact``. ``buyers`` and ``payments`` are the dimensions.
+    ``in_buckets`` says that ``fact`` and ``payments`` were stored in buckets by ``order_id``.
     """
     accounts = lookup(accounts, _large(buyers.select(BUYER, "customer_segment")), BUYER)
-    # Payments come first: a fact table that was just computed is already partitioned for them.
-    orders = lookup(lookup(fact, _large(payments), "order_id"), _large(accounts), "customer_id")
+    # Payments come first: a fact table that is bucketed or just computed is partitioned for them.
+    if in_buckets:
+        paid = fact.join(_large(payments), "order_id", "left")
+        orders = with_order_progress(lookup(paid, _large(accounts), "customer_id"))
+    else:
+        orders = lookup(lookup(fact, _large(payments), "order_id"), _large(accounts), "customer_id")
     return _report_columns(orders, fast_days, normal_days)
 
 
@@ -284,8 +295,12 @@ def report_rows(
     return _report_columns(totalled, cut_offs.fast_days, cut_offs.normal_days)
 
 
-def _with_baskets(orders: DataFrame, baskets: DataFrame, products: DataFrame) -> DataFrame:
+def _with_baskets(
+    orders: DataFrame, baskets: DataFrame, products: DataFrame, in_buckets: bool = False
+) -> DataFrame:
     baskets = lookup(baskets, products.select("product_id", "category"), "product_id")
+    if in_buckets:
+        return with_order_progress(lookup_for_buckets(orders, _large(baskets), "order_id"))
     return lookup(orders, _large(baskets), "order_id")
 
 

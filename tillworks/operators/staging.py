@@ -52,13 +52,21 @@ def stg_market_orders(raw: DataFrame) -> DataFrame:
         "order_delivered_customer_date AS delivered_at",
         "order_estimated_delivery_date AS estimated_delivery_at",
     )
-    return renamed.selectExpr(
-        "*",
-        "order_status <=> 'delivered' AS is_delivered",
-        "order_status <=> 'canceled' AS is_canceled",
-        f"{days_between('ordered_at', 'delivered_at')} AS days_to_deliver",
-        f"{days_between('delivered_at', 'estimated_delivery_at')} AS days_early_or_late",
-    )
+    return with_order_progress(renamed)
+
+
+def with_order_progress(orders: DataFrame) -> DataFrame:
+    """Work out the flags and day counts from each order's status and times.
+
+    Done again after a join, this keeps the four columns out of its shuffle.
+    """
+    progress = {
+        "is_delivered": "order_status <=> 'delivered'",
+        "is_canceled": "order_status <=> 'canceled'",
+        "days_to_deliver": days_between("ordered_at", "delivered_at"),
+        "days_early_or_late": days_between("delivered_at", "estimated_delivery_at"),
+    }
+    return orders.drop(*progress).select("*", *named(**progress))
 
 
 def stg_market_customers(raw: DataFrame) -> DataFrame:

@@ -22,12 +22,16 @@ class Model:
     """A table that ``build`` derives from the tables named in ``inputs``.
 
     If it ``saves``, ``build`` takes a ``save`` function for a small table that it needs twice.
+    A full build stores it in buckets by ``bucket_by``, which is the key of its last shuffle, and
+    tells a ``build`` that ``joins_buckets`` whether such inputs can be read ``in_buckets``.
     """
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     saves: bool = False
+    bucket_by: str | None = None
+    joins_buckets: bool = False
 
     def apply(self, inputs: Iterable[DataFrame], save: Save, **parameters: int) -> DataFrame:
         return self.build(*inputs, **parameters, **({"save": save} if self.saves else {}))
@@ -50,18 +54,25 @@ MARKET_MODELS = {
         staging.stg_market_products, ("raw_market_products", "raw_market_category_translation")
     ),
     "stg_market_sellers": Model(staging.stg_market_sellers, ("raw_market_sellers",)),
-    BUYERS: Model(marts.dim_market_customers, (ACCOUNTS, "stg_market_orders")),
+    BUYERS: Model(
+        marts.dim_market_customers, (ACCOUNTS, "stg_market_orders"), bucket_by=marts.BUYER
+    ),
     "dim_market_products": Model(marts.dim_market_products, ("stg_market_products",)),
     "dim_market_sellers": Model(marts.dim_market_sellers, ("stg_market_sellers",)),
-    "dim_market_payments": Model(marts.dim_market_payments, ("stg_market_order_payments",)),
+    "dim_market_payments": Model(
+        marts.dim_market_payments, ("stg_market_order_payments",), bucket_by="order_id"
+    ),
     "fct_market_orders": Model(
         marts.fct_market_orders,
         ("stg_market_orders", "stg_market_order_items", "dim_market_products"),
+        bucket_by="order_id",
+        joins_buckets=True,
     ),
     REPORT: Model(
         marts.rpt_market_orders,
         ("fct_market_orders", ACCOUNTS, BUYERS, "dim_market_payments"),
         partition_by=("order_year",),
+        joins_buckets=True,
     ),
 }
 MODELS = SHOP_MODELS | MARKET_MODELS

@@ -23,7 +23,7 @@ from tillworks.plans.catalog import (
     raw_versions,
 )
 from tillworks.sources.schemas import RAW_TABLES
-from tillworks.sources.storage import Scratch
+from tillworks.sources.storage import COMPACT, Scratch
 from tillworks.sources.warehouse import Draft, Warehouse
 
 
@@ -50,15 +50,23 @@ def draft_models(store: Warehouse, names: Collection[str]) -> dict[str, Draft]:
     drafts: dict[str, Draft] = {}
     written: dict[str, Future[DataFrame]] = {}
 
+    def in_buckets(tables: Collection[str]) -> bool:
+        bucketed = (table for table in tables if table in MODELS and MODELS[table].bucket_by)
+        return all(table in drafts and drafts[table].in_buckets for table in bucketed)
+
     def write(name: str) -> DataFrame:
         model = DERIVED[name]
         inputs = [written[i].result() if i in DERIVED else store.read(i) for i in model.inputs]
-        rows = model.apply(inputs, scratch.save)
+        layout = {"in_buckets": in_buckets(model.inputs)} if model.joins_buckets else {}
+        rows = model.apply(inputs, scratch.save, **layout)
         if name not in names:
-            return scratch.save(rows)
-        own_versions = {table: versions[table] for table in raw_inputs(name)}
-        drafts[name] = draft_model(store, name, rows, own_versions, {})
-        return drafts[name].rows
+            return scratch.save(rows, compression=COMPACT)
+        if model.bucket_by:
+            draft = store.draft_buckets(name, rows, model.bucket_by, compression=COMPACT)
+        else:
+            draft = store.draft(name, rows, model.partition_by, compression=COMPACT)
+        drafts[name] = _noted(draft, {table: versions[table] for table in raw_inputs(name)}, {})
+        return draft.rows
 
     def start(name: str) -> None:
         if name in DERIVED and name not in written:
@@ -82,8 +90,7 @@ def draft_model(
     parameters: Mapping[str, int],
 ) -> Draft:
     """Write rows of a model, noting the raw tables' versions and the parameters behind them."""
-    draft = store.draft(name, rows, MODELS[name].partition_by)
-    return replace(draft, notes={"versions": versions, "parameters": parameters})
+    return _noted(store.draft(name, rows, MODELS[name].partition_by), versions, parameters)
 
 
 def stg_orders(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -213,6 +220,10 @@ def _rebuild(name: str, catalog: Catalog, **parameters: int) -> DataFrame:
     return draft.rows
 
 
+def _noted(draft: Draft, versions: Mapping[str, str], parameters: Mapping[str, int]) -> Draft:
+    return replace(draft, notes={"versions": versions, "parameters": parameters})
+
+
 def _size(model: Draft) -> DataFrame:
     return model.rows.agg(
         *named(

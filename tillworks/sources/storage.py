@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from threading import Lock
 from typing import NamedTuple
@@ -14,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The compression for large tables of ids and times, which Spark's default hardly shrinks.
 COMPACT = "zstd"
+# A bucket is crowded if it has more bytes than this, and more than twice those of the average one.
+CROWDED_BUCKET_BYTES = 32 << 20
+
+_BUCKET_OF_FILE = re.compile(r"_(\d+)\.")
 
 
 class FileInfo(NamedTuple):
@@ -120,6 +126,31 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_buckets(rows: DataFrame, folder: str, key: str, **options: str) -> DataFrame | None:
+    """Store rows that were just shuffled by ``key``, with each partition as a bucket.
+
+    The rows that come back can be joined and grouped by the key without another shuffle. One task
+    then reads a whole bucket, so if a hot key crowds one this gives ``None``: read the plain files.
+    """
+    spark = rows.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = StoragePath(spark, folder)
+    # A table's relative path would start in Spark's own warehouse folder.
+    address = unquote(path.uri())
+    # Spark knows buckets only of catalog tables. This one is external, so its files outlive it.
+    name = f"tillworks_{uuid4().hex}"
+    try:
+        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=address, **options)
+        bucketed = spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    sizes = Counter()
+    for file in path.files():
+        sizes[_BUCKET_OF_FILE.search(file.name)[1]] += file.size
+    crowded = max(CROWDED_BUCKET_BYTES, 2 * sizes.total() / buckets)
+    return None if any(size > crowded for size in sizes.values()) else bucketed
+
+
 class Scratch:
     """Intermediate tables of one job, kept on shared storage so they outlive any executor.
 

@@ -32,7 +32,7 @@ from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
 from tillworks.session import map_concurrently
 from tillworks.sources.schemas import TABLES
-from tillworks.sources.storage import StoragePath, fresh_folder
+from tillworks.sources.storage import StoragePath, fresh_folder, write_buckets
 
 Mode = Literal["append", "overwrite", "upsert"]
 FileFormat = Literal["parquet", "json"]
@@ -71,6 +71,7 @@ class Draft:
     folder: str
     rows: DataFrame
     notes: Mapping[str, Any] = field(default_factory=dict)
+    in_buckets: bool = False
 
 
 class Warehouse:
@@ -186,14 +187,29 @@ class Warehouse:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         file_format: FileFormat = "parquet",
+        **options: str,
     ) -> Draft:
         """Write rows without publishing them, so that they can be checked first."""
         write_id = uuid4().hex
         folder = self._folder(table, write_id)
-        rows.write.partitionBy(*partition_by).save(folder, file_format, **_OPTIONS[file_format])
+        options = _OPTIONS[file_format] | options
+        rows.write.partitionBy(*partition_by).save(folder, file_format, **options)
         self._describe(table, write_id, rows.schema, file_format)
         return Draft(table, write_id, folder, self._scan([folder], rows.schema, file_format))
 
+    def draft_buckets(self, table: str, rows: DataFrame, key: str, **options: str) -> Draft:
+        """A draft of rows that were just shuffled by ``key``; ``in_buckets`` unless one is hot."""
+        write_id = uuid4().hex
+        folder = self._folder(table, write_id)
+        bucketed = write_buckets(rows, folder, key, **options)
+        self._describe(table, write_id, rows.schema, "parquet")
+        if bucketed is None:
+            # A hot key's rows lie in few files, and Spark splits a join only between its senders.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            dealt = self._scan([folder], rows.schema, "parquet").repartition(tasks)
+            return Draft(table, write_id, folder, dealt)
+        return Draft(table, write_id, folder, bucketed, in_buckets=True)
+
     def draft_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Draft]:
         """Write several drafts side by side."""
         store = self.rooted()
