@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support import by_key, configured, plan_of, rows_of, write_source
 from tests.test_scale import AS_IF_HUGE, keyed, largest_share
 from tillworks.operators.joins import lookup, lookup_for_buckets
-from tillworks.plans import agents, models
+from tillworks.plans import agents, daily_batch, models
 from tillworks.plans.catalog import BUYERS, MODELS, REPORT, Catalog
 from tillworks.sources import storage
 from tillworks.sources.warehouse import Warehouse
@@ -109,3 +109,11 @@ def test_a_build_with_a_hot_order_keeps_the_join_that_can_be_split(
     drafts = models.draft_models(Warehouse(spark, source=source), MODELS)
     assert "order_id" in report_shuffle_keys(written_plans)
     assert drafts[REPORT].rows.count() == 50
+
+
+def test_a_recovery_splits_the_fact_table_without_a_shuffle(spark, source, written_plans):
+    outcome = daily_batch.daily_batch_resume(spark, source).first()
+    assert (outcome.quarantined_rows, outcome.kept_rows, outcome.report_total_orders) == (2, 1, 30)
+    good, bad = (plan for plan in written_plans if "_repeated_" in plan and "Join" in plan)
+    assert "hashpartitioning" not in good + bad
+    assert "order_id" not in report_shuffle_keys(written_plans)

@@ -19,7 +19,7 @@ from tillworks.functions.expressions import (
     within,
 )
 from tillworks.functions.numbers import percent, quotient
-from tillworks.operators.frames import union_all
+from tillworks.operators.frames import Save, union_all, unsaved
 from tillworks.operators.joins import lookup
 from tillworks.operators.weights import COPIES, count_rows, sum_rows, with_copies
 
@@ -148,10 +148,11 @@ def grade(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def mark_offenders(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def mark_offenders(rows: DataFrame, rules: Sequence[Rule], save: Save = unsaved) -> DataFrame:
     """Add ``broken_columns``: where a row breaks a rule that tolerates no exceptions.
 
-    The names are in table order and joined by commas; a good row has empty text.
+    The names are in table order and joined by commas; a good row has empty text. Saved, the
+    repeated values are found once, and the rows need no shuffle if Spark measures them to be few.
     """
     marked = rows
     offences: dict[str, list[str]] = {column: [] for column in rows.columns}
@@ -160,7 +161,7 @@ def mark_offenders(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         if rule.kind == "unique":
             repeated = _copies(rows, rule.column).where(f"{COPIES} > 1")
             flagged = repeated.selectExpr(identifier(rule.column), f"true AS {offends}")
-            marked = lookup(marked, flagged, rule.column)
+            marked = lookup(marked, save(flagged), rule.column)
         offences[rule.column].append(offends)
     names = [
         f"if({' OR '.join(conditions)}, {literal(column)}, NULL)"
@@ -173,9 +174,11 @@ def mark_offenders(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def split_offenders(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
+def split_offenders(
+    rows: DataFrame, rules: Sequence[Rule], save: Save = unsaved
+) -> tuple[DataFrame, DataFrame]:
     """The good rows, and the offending rows with their ``broken_columns``."""
-    marked = mark_offenders(rows, rules)
+    marked = mark_offenders(rows, rules, save)
     good = marked.where("broken_columns = ''").drop("broken_columns")
     return good, marked.where("broken_columns <> ''")
 
