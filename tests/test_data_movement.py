@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import by_key, configured, plan_of, rows_of, write_source
+from tests.support import by_key, configured, land, plan_of, rows_of, write_source
 from tests.test_scale import AS_IF_HUGE, keyed, largest_share
 from tillworks.operators.joins import lookup, lookup_for_buckets
-from tillworks.plans import agents, daily_batch, models
+from tillworks.plans import agents, daily_batch, market_batch, models
 from tillworks.plans.catalog import BUYERS, MODELS, REPORT, Catalog
 from tillworks.sources import storage
+from tillworks.sources.landing import list_landing_folder, read_files
 from tillworks.sources.warehouse import Warehouse
 
 
@@ -117,3 +118,18 @@ def test_a_recovery_splits_the_fact_table_without_a_shuffle(spark, source, writt
     good, bad = (plan for plan in written_plans if "_repeated_" in plan and "Join" in plan)
     assert "hashpartitioning" not in good + bad
     assert "order_id" not in report_shuffle_keys(written_plans)
+
+
+def test_the_market_job_joins_payments_without_a_shuffle(spark, source, tmp_path, written_plans):
+    landing = land(tmp_path / "landing", "raw_market_orders", "1.csv", "o1,c2,delivered,,,,,")
+    outcome = market_batch.run_market_batch(spark, landing, source=source, raise_on_failure=False)
+    assert rows_of(outcome, "rows_loaded", "report_rows", "delivered_revenue") == {(1, 31, 1395): 1}
+    assert "order_id" not in report_shuffle_keys(written_plans)
+
+
+def test_the_working_copy_of_landed_text_is_compact(spark, tmp_path):
+    landing = land(tmp_path, "raw_market_sellers", "1.csv", "a,,,")
+    with storage.Scratch(spark) as scratch:
+        lines = read_files(list(list_landing_folder(spark, landing)), scratch)
+        (text,) = (file for file in lines.inputFiles() if "/feed=" in file)
+    assert text.endswith(".zstd.parquet")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.expressions import literal, named
 from tillworks.operators.frames import literal_rows
 from tillworks.sources.schemas import LANDING_LINES, TABLES
-from tillworks.sources.storage import FileInfo, Scratch, StoragePath, is_hidden
+from tillworks.sources.storage import COMPACT, FileInfo, Scratch, StoragePath, is_hidden
 
 LINES_PER_PIECE = 500_000
 # Files are taken in batches until none is left, so no list of them grows with the folder.
@@ -154,6 +154,7 @@ def read_files(batch: Sequence[LandedFile], scratch: Scratch) -> DataFrame:
         .join(pieces, "path", "left")
         .withColumn("feed", F.expr("coalesce(feed, raise_error('unlisted file ' || path))")),
         partition_by=["feed"],
+        compression=COMPACT,
     )
     blocks = scratch.save(_number_blocks(text))
     # A batch of bounded size has few blocks. Only a single larger file leaves the choice to Spark.
